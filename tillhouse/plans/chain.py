@@ -6,8 +6,11 @@ reports on that restaurant alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.models import assistant
 from tillhouse.reports import chain
 from tillhouse.reports.chain import Scopes
 from tillhouse.sources.guest_program import GuestProgram
@@ -45,6 +48,18 @@ def business_digest_json(
     return chain.digests(scopes, program.profiles, program.orders)
 
 
+def business_question_prompts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    restaurant_id: int | None = None,
+    questions: Sequence[str] = assistant.STANDING_QUESTIONS,
+) -> DataFrame:
+    """The standing strategy questions with their digest, ready for `assistant.answers`."""
+    digests = business_digest_json(spark, data_dir, restaurant_id=restaurant_id)
+    return assistant.prompts(digests, questions)
+
+
 def channel_order_counts(
     spark: SparkSession, data_dir: str, *, restaurant_id: int | None = None
 ) -> DataFrame:
@@ -75,6 +90,13 @@ def top_customers(
     return chain.top_customers(scopes, program.profiles, program.orders, limit)
 
 
+def orders_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its guest's name, amount, server and date."""
+    program = GuestProgram(spark, data_dir)
+    named = chain.orders_with_customer(program.profiles, program.orders)
+    return named.select("guest_order_id", "customer_name", "amount", "server_name", "order_date")
+
+
 def recent_orders(
     spark: SparkSession, data_dir: str, *, restaurant_id: int | None = None, limit: int = 10
 ) -> DataFrame:

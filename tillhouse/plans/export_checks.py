@@ -20,6 +20,11 @@ def _cells(
     return {layout: exports.cells(layout) for layout in layouts}
 
 
+def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores in an export tree, each with its number and range of days."""
+    return quality.locations(open_export_files(spark, data_dir).files())
+
+
 def list_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores and days that have a folder of files, newest day first."""
     return quality.business_days(open_export_files(spark, data_dir).files())
@@ -47,6 +52,14 @@ def scan_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_payment_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts of all payment files, aligned by header name, whatever a file calls its total."""
+    payments = open_export_files(spark, data_dir).rows(PAYMENTS)
+    return payments.select(
+        *LOAD_ORDER, "payment_id", "check_id", "payment_type", "amount", "tip", "total"
+    )
+
+
 def export_file_audit(
     spark: SparkSession, data_dir: str, *, quarantine_dir: str | None = None
 ) -> DataFrame:

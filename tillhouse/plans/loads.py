@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
-from tillhouse.functions.rules import STORE_DAY
+from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
 from tillhouse.operators.grouping import aggregate
 from tillhouse.plans.star_schema import Target
 from tillhouse.scratch import store
 from tillhouse.sources.exports import open_export_files, open_exports
-from tillhouse.warehouse import constraints, totals
+from tillhouse.sources.layouts import ITEMS, MODIFIERS, PAYMENTS
+from tillhouse.warehouse import checks, constraints, totals
 from tillhouse.warehouse.batch import Batch, layouts_for
 from tillhouse.warehouse.catalog import open_warehouse
 from tillhouse.warehouse.load import Load, load_sound_days
@@ -76,6 +77,36 @@ def etl_run_log(spark: SparkSession, data_dir: str, *, warehouse: Target = None)
     return target.read(RUN_LOG).drop("started_at", "finished_at", "load_run")
 
 
+def loadable_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading: each store-day's rows in each export, and whether a load would take them."""
+    return constraints.day_inventory(open_exports(spark, data_dir))
+
+
+def check_payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's checks as their payment attempts add up."""
+    return checks.from_payments(open_exports(spark, data_dir).rows(PAYMENTS))
+
+
+def reconcile_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's checks from payments and dish lines, before later days replace any of them."""
+    exports = open_exports(spark, data_dir)
+    return checks.reconcile(exports.rows(PAYMENTS), exports.rows(ITEMS))
+
+
+def modifiers_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a modifier that a load keeps; the fact holds only the latest use of each."""
+    kept = Batch(open_exports(spark, data_dir)).submitted(MODIFIERS)
+    return kept.select(
+        *LOAD_ORDER, "modifier_selection_id", "item_selection_id", "modifier_name", "net_price"
+    )
+
+
+def set_aside_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading: where to find each row that a table would refuse, and the reason."""
+    batch = Batch(open_exports(spark, data_dir).staged(layouts_for(LOADED_TABLES)))
+    return batch.set_aside(LOADED_TABLES).drop("record")
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: each export's missing and repeated keys and missing names, by store."""
     return constraints.key_violations(open_exports(spark, data_dir))

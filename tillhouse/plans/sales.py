@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.rules import STORE_DAY
-from tillhouse.operators.filters import search_orders
+from tillhouse.operators import filters
 from tillhouse.reports import dashboards, menu, sales
 from tillhouse.sources.exports import open_export_files, open_exports
 from tillhouse.sources.layouts import ITEMS, ORDERS, PAYMENTS, SHIFTS
@@ -28,6 +28,15 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.key_figures(_orders(spark, data_dir), STORE_DAY)
 
 
+def sales_summary_strict(
+    spark: SparkSession, data_dir: str, *, preset: str = "all_available"
+) -> DataFrame:
+    """Each store's key figures for a period; net sales leave out orders of unknown discount."""
+    orders = open_exports(spark, data_dir).within(preset).rows(ORDERS)
+    figures = sales.key_figures(orders, strict=True).drop("net_sales")
+    return figures.withColumnRenamed("strict_net_sales", "net_sales")
+
+
 def date_preset_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales under every date preset, from its newest day with orders or shifts."""
     exports = open_exports(spark, data_dir)
@@ -54,6 +63,11 @@ def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_by_day(_orders(spark, data_dir))
 
 
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's revenue by the calendar month in which orders were opened."""
+    return sales.revenue_by_month(_orders(spark, data_dir))
+
+
 def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's revenue by month, beside the same month of the year before."""
     return sales.year_over_year(_orders(spark, data_dir))
@@ -64,6 +78,24 @@ def order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.order_listing(_orders(spark, data_dir))
 
 
+def search_orders(
+    spark: SparkSession, data_dir: str, *, pattern: str = SERVICE_SEARCH
+) -> DataFrame:
+    """The listing of the orders whose server, dining option or source matches a pattern."""
+    return sales.order_listing(filters.search_orders(_orders(spark, data_dir), pattern))
+
+
+def server_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's servers ranked by the revenue of all their orders."""
+    return sales.server_performance(_orders(spark, data_dir))
+
+
+def headline_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's top dish, its first channel by name and its best channel by sales."""
+    exports = open_exports(spark, data_dir)
+    return dashboards.headline_leaders(exports.rows(ORDERS), exports.rows(ITEMS))
+
+
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, discounts, voids and median stay by store, month and service period, with subtotals."""
     return sales.rollup(Batch(open_exports(spark, data_dir)).stored(ORDERS))
@@ -119,7 +151,7 @@ def service_report(
 ) -> DataFrame:
     """Write the orders that match a search and their servers by revenue; return the servers."""
     exports = open_exports(spark, data_dir).select(location_id).within(preset)
-    found = search_orders(exports.rows(ORDERS), pattern)
+    found = filters.search_orders(exports.rows(ORDERS), pattern)
     parts = ReportFolder(spark, output_dir).write(
         orders=sales.order_listing(found), servers=sales.server_performance(found)
     )

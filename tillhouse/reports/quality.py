@@ -37,6 +37,18 @@ def business_days(files: DataFrame) -> DataFrame:
     return rank_within(days, STORE, ["business_date DESC"], "recency_rank")
 
 
+def locations(files: DataFrame) -> DataFrame:
+    """The stores that have a day folder, with how much and for how long they have delivered."""
+    return aggregate(
+        business_days(files),
+        STORE,
+        business_days="count(*)",
+        days_with_order_file="count_if(has_order_file)",
+        first_day="min(business_date)",
+        last_day="max(business_date)",
+    )
+
+
 def audit_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each file's encoding and record counts, and the malformed records, from one reading."""
     described = files.selectExpr(

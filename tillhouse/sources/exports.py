@@ -32,6 +32,7 @@ from tillhouse.operators.grouping import union_all
 from tillhouse.operators.joins import skew_join
 from tillhouse.scratch import new_folder, store
 from tillhouse.sources import csv_files
+from tillhouse.sources.landing import stream_options, stream_table
 from tillhouse.sources.layouts import LAYOUTS, ORDERS, SHIFTS, Layout
 
 ARCHIVE_NAME = "export_files.parquet"
@@ -200,8 +201,8 @@ class ExportArchive(ExportFiles):
         return files.where(f"endswith(file_path, {text_literal(name)})") if name else files
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(csv_files.FILES_SCHEMA)
-        return reader.options(**stream_options(files_per_batch)).parquet(self.path).select("file_path")
+        files = stream_table(self.spark, self.path, csv_files.FILES_SCHEMA, files_per_batch)
+        return files.select("file_path")
 
 
 @dataclass(frozen=True, eq=False)
@@ -261,12 +262,9 @@ class ExportTree(ExportFiles):
         return found.selectExpr(self._relative_path())
 
 
-def stream_options(files_per_batch: int | None) -> dict[str, str]:
-    """Options for a file stream, which would otherwise skip files a week older than its newest."""
-    options = {"maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return options
+def stream_rows(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """A stream of typed rows from a landing folder with Parquet files of one export's cells."""
+    return read_cells(stream_table(spark, folder, layout.table_schema), layout)
 
 
 def open_export_files(spark: SparkSession, path: str) -> ExportFiles:

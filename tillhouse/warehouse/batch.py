@@ -112,8 +112,12 @@ class Batch:
         derive, layouts = _DERIVATIONS[table]
         return derive(*map(self.submitted, layouts))
 
-    def set_aside(self, table: Table) -> DataFrame | None:
-        """The export rows that cannot enter a table and why, or None if it takes every row."""
+    def set_aside(self, tables: Iterable[Table]) -> DataFrame | None:
+        """The export rows that cannot enter the tables and why, or None if they take any row."""
+        refused = [rows for rows in map(self._refused_by, tables) if rows is not None]
+        return union_all(refused) if refused else None
+
+    def _refused_by(self, table: Table) -> DataFrame | None:
         layout = _DERIVATIONS[table][1][0]
         if table == schema.FACT_ORDER_ITEM_MODIFIER:
             rows, problem = self.screened_modifiers, "problem"

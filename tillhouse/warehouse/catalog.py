@@ -180,7 +180,7 @@ class Warehouse:
         """Every table as SQL sees it, with its declared key and its number of columns and rows."""
         entries = []
         for table in TABLES:
-            rows = self.spark.table(self.sql_name(table))
+            rows = self.spark.table(self.sql_name(table)).drop("period")
             entries.append(
                 aggregate(
                     rows,

@@ -27,6 +27,23 @@ _NAMES = {
     SHIFTS: NAMED_BY[schema.DIM_EMPLOYEE],
 }
 
+# A dish line also needs its check and its dish, while a modifier without an id is only free text.
+_LACKS_KEY = {
+    ITEMS: "item_selection_id IS NULL OR check_id IS NULL OR menu_item_id IS NULL",
+    MODIFIERS: "false",
+}
+
+
+def day_inventory(exports: Exports) -> DataFrame:
+    """Each store-day's number of rows in each export. Without orders, none of them is loaded."""
+    records = union_all(
+        exports.cells(layout).selectExpr(*STORE_DAY, f"{number} AS export")
+        for number, layout in enumerate(DAILY_RECORDS)
+    )
+    counts = {kind.table: f"count_if(export = {n})" for n, kind in enumerate(DAILY_RECORDS)}
+    days = aggregate(records, STORE_DAY, **counts)
+    return days.selectExpr("*", f"{ORDERS.table} > 0 AS is_loadable")
+
 
 def key_violations(exports: Exports) -> DataFrame:
     """Per export and store: rows without a key or a required name, and keys that come again."""
@@ -109,8 +126,7 @@ def judge_days(exports: Exports) -> DataFrame:
         ),
     ]
     for layout in layouts_for(schema.LOADED_TABLES):
-        keys = [layout.key, "check_id", "menu_item_id"] if layout == ITEMS else [layout.key]
-        lacks_key = " OR ".join(f"{key} IS NULL" for key in keys)
+        lacks_key = _LACKS_KEY.get(layout, f"{layout.key} IS NULL")
         findings.append(batch.rows(layout).selectExpr(*STORE_DAY, f"{lacks_key} AS null_key"))
     for layout in (ITEMS, MODIFIERS, SHIFTS):
         key, name = _NAMES[layout]

@@ -15,7 +15,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import run_together
-from tillhouse.operators.grouping import union_all
 from tillhouse.scratch import checkpoint, store
 from tillhouse.sources.exports import Exports
 from tillhouse.warehouse import constraints, facts, merge, run_log
@@ -68,9 +67,8 @@ class Load:
         return merge.upsert(self.warehouse.snapshot(table), rows, keep_later=self.keep_later)
 
     def _set_aside(self) -> None:
-        refused = [rows for rows in map(self.batch.set_aside, self.tables) if rows is not None]
-        if refused:
-            store(union_all(refused), f"{self.folder}/{SET_ASIDE_ROWS}")
+        if (refused := self.batch.set_aside(self.tables)) is not None:
+            store(refused, f"{self.folder}/{SET_ASIDE_ROWS}")
         if (malformed := self.batch.exports.malformed_records()) is not None:
             store(malformed, f"{self.folder}/{MALFORMED_RECORDS}")
 

@@ -96,17 +96,20 @@ def _affected_periods(target: Snapshot, batch: DataFrame) -> set[str]:
     return affected | {row.period for row in moved.selectExpr(period).distinct().collect()}
 
 
-def upsert(target: Snapshot, batch: DataFrame, *, keep_later: bool = False) -> Snapshot:
+def upsert(
+    target: Snapshot, batch: DataFrame, *, keep_later: bool = False, materialized: bool = False
+) -> Snapshot:
     """Write a table's next version with a batch merged in, and return it for `commit`.
 
     Only affected periods are read and rewritten. A key whose date changes leaves its old period,
     so it is stored once. A null in a required column fails the write, which changes nothing.
+    The batch may be read several times, so it is checkpointed unless it is `materialized` already.
     """
     table = target.table
     batch = batch.select(*(name for name in table.names if name in batch.columns))
     periods = set(target.periods)
     if periods and table.dated_by:
-        batch = checkpoint(batch)
+        batch = batch if materialized else checkpoint(batch)
         periods = _affected_periods(target, batch)
         if not periods:
             return target
