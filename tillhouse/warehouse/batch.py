@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
-from tillhouse.operators.grouping import last_loaded
+from tillhouse.operators.grouping import last_loaded, union_all
 from tillhouse.operators.joins import skew_join
 from tillhouse.scratch import checkpoint
 from tillhouse.sources.exports import Exports
