@@ -16,7 +16,6 @@ ROWS_PER_TASK = 100_000
 
 def cluster(
     points: DataFrame,
-    count: int,
     key: str,
     *,
     groups: int,
@@ -25,12 +24,14 @@ def cluster(
     starts: int = 1,
     iterations: int = 100,
 ) -> DataFrame:
-    """Label each of `count` rows by its `features`, keeping the tightest of several starts.
+    """Label each row by its `features`, keeping the tightest of several starts.
 
     The first centers are sampled partition by partition, so the rows are first laid out in a way
     that depends only on their unique `key` and their number.
     """
-    if count == 0:
+    varied = "min(xxhash64(features)) < max(xxhash64(features))"
+    count, can_be_divided = points.selectExpr("count(*)", varied).first()
+    if not can_be_divided:
         return points.selectExpr("*", f"0 AS {label}").drop("features")
     tasks = math.ceil(count / ROWS_PER_TASK)
     arranged = checkpoint(points.repartition(tasks, key).sortWithinPartitions(key))

@@ -41,7 +41,6 @@ def segments(profiles: DataFrame, orders: DataFrame, as_of: date, count: int = 4
     moments = aggregate(
         guests,
         [],
-        guests="count(*)",
         means=f"array({', '.join(f'round(avg({axis}), 9)' for axis in axes)})",
         spreads=f"array({', '.join(f'round(stddev_pop({axis}), 9)' for axis in axes)})",
     ).first()
@@ -50,7 +49,7 @@ def segments(profiles: DataFrame, orders: DataFrame, as_of: date, count: int = 4
         for axis, mean, spread in zip(axes, moments.means, moments.spreads, strict=True)
     ]
     points = _with_features(guests, scaled)
-    return cluster(points, moments.guests, "customer_id", groups=count, label="segment", starts=3)
+    return cluster(points, "customer_id", groups=count, label="segment", starts=3)
 
 
 def return_probabilities(

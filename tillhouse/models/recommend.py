@@ -26,20 +26,20 @@ CHAIN_WEIGHT = 10
 
 def _taste_groups(tried: DataFrame, groups: int) -> DataFrame:
     """Each guest's `taste` and number of `dishes` tried. Rare dishes say most about a taste."""
-    guests = aggregate(
-        tried, ["customer_id"], dishes="count(*)", terms=f"collect_set(pmod(hash(item_name), {FEATURES}))"
-    )
+    terms = f"collect_set(pmod(hash(item_name), {FEATURES}))"
+    guests = checkpoint(aggregate(tried, ["customer_id"], dishes="count(*)", terms=terms))
+    if guests.isEmpty():
+        return guests.selectExpr("customer_id", "dishes", "0 AS taste")
     marked = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="marks")
     guests = marked.transform(guests).drop("terms")
-    count = guests.count()
-    rarity = IDF(inputCol="marks").fit(guests).idf.toArray() if count else [0.0] * FEATURES
+    rarity = IDF(inputCol="marks").fit(guests).idf.toArray()
     # The offset keeps a dish that everyone orders from leaving a guest with no direction at all.
     weighted = ElementwiseProduct(
         scalingVec=[weight + 0.5 for weight in rarity], inputCol="marks", outputCol="features"
     )
     points = weighted.transform(guests).drop("marks")
     return cluster(
-        points, count, "customer_id", groups=groups, label="taste", distance="cosine", iterations=15
+        points, "customer_id", groups=groups, label="taste", distance="cosine", iterations=15
     )
 
 

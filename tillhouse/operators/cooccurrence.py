@@ -5,10 +5,9 @@ Both operators take `members`: distinct `basket` and `item` ids, already checkpo
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.grouping import aggregate
+from tillhouse.operators.grouping import aggregate, union_all
 from tillhouse.operators.joins import skew_join
 from tillhouse.scratch import checkpoint
 
@@ -16,6 +15,11 @@ from tillhouse.scratch import checkpoint
 TILE_SIZE = 256
 
 
+def _after(items: str) -> str:
+    """The elements of an array after the zero-based position `place`."""
+    return f"slice({items}, place + 2, size({items}))"
+
+
 def _count_in_tiles(members: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
     """Count pairs from tiles of bounded size, spreading the tiles of a wide basket over tasks."""
     wide = sizes.where(f"size > {tile_size}").selectExpr(
@@ -27,7 +31,7 @@ def _count_in_tiles(members: DataFrame, sizes: DataFrame, tile_size: int) -> Dat
         items="sort_array(collect_list(item))",
     )
     within = tiles.selectExpr("items", "posexplode(items) AS (place, one)").selectExpr(
-        "one", "explode(slice(items, place + 2, size(items))) AS other"
+        "one", f"explode({_after('items')}) AS other"
     )
     parts = tiles.where("tile IS NOT NULL")
     across = (
@@ -71,20 +75,36 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_S
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
-    """Every set of two or more `items` in at least `min_baskets` baskets, found by FP-growth.
+    """Every set of two or more `items` that at least `min_baskets` baskets hold.
 
-    Rare items are removed first, which bounds a basket by the number of frequent items.
+    Sets grow by one item per pass. For each frequent set, a basket keeps only the larger items that
+    extend it to another frequent set, and baskets that become equal are merged into one weighted
+    row, so the data shrinks quickly. No row is ever wider than the number of frequent items.
+    Spark's own FP-growth is not used, since one very wide basket overflows its stack.
     """
     frequent = aggregate(members, ["item"], baskets="count(*)").where(f"baskets >= {min_baskets}")
-    kept = skew_join(members, frequent, ["item"], "left_semi")
-    baskets = checkpoint(
-        aggregate(kept, ["basket"], items="collect_list(item)").where("size(items) > 1")
-    )
-    count = baskets.count()
-    if count < min_baskets:
-        return baskets.selectExpr("items", "0L AS baskets").where("false")
-    # Half a basket below the threshold, so that rounding the share up lands exactly on it.
-    model = FPGrowth(itemsCol="items", minSupport=(min_baskets - 0.5) / count).fit(baskets)
-    return model.freqItemsets.where("size(items) > 1").selectExpr(
-        "sort_array(items) AS items", "freq AS baskets"
-    )
+    remaining = aggregate(
+        skew_join(members, frequent, ["item"], "left_semi"),
+        ["basket"],
+        rest="sort_array(collect_list(item))",
+    ).selectExpr("CAST(array() AS array<bigint>) AS stem", "rest", "1L AS weight")
+
+    found = []
+    while True:
+        merged = aggregate(remaining.where("size(rest) > 1"), ["stem", "rest"], weight="sum(weight)")
+        branches = (
+            checkpoint(merged)
+            .selectExpr("*", "posexplode(rest) AS (place, item)")
+            .selectExpr("array_append(stem, item) AS stem", f"{_after('rest')} AS rest", "weight")
+        )
+        grown = branches.selectExpr("stem", "explode(rest) AS item", "weight")
+        counts = aggregate(grown, ["stem", "item"], baskets="sum(weight)")
+        counts = checkpoint(counts.where(f"baskets >= {min_baskets}"))
+        found.append(counts.selectExpr("array_append(stem, item) AS items", "baskets"))
+
+        stems = aggregate(counts, ["stem"], useful="collect_list(item)").where("size(useful) > 1")
+        if stems.isEmpty():
+            return union_all(found)
+        remaining = skew_join(branches, stems, ["stem"]).selectExpr(
+            "stem", "sort_array(array_intersect(rest, useful)) AS rest", "weight"
+        )

@@ -23,6 +23,9 @@ from tillhouse.warehouse.schema import WALL_CLOCK, Column, Table
 
 URL_SETTING = "spark.tillhouse.database.url"
 
+# Databases cannot index or compare text of unlimited length.
+_TEXT_KEY = "varchar(1000)"
+
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -70,13 +73,12 @@ class Database:
         return ".".join(_quoted(part) for part in (self.namespace, table_name) if part)
 
     def _sql_type(self, column: Column, is_key: bool) -> str:
-        if column.data_type == WALL_CLOCK:
-            return "timestamp"
-        if column.data_type != "string":
-            return column.data_type
         if self.url.startswith("jdbc:derby:"):
-            return "varchar(1000)" if is_key else "clob"
-        return "text"
+            # Derby's own timestamps cannot hold a time that daylight saving skips in its zone.
+            own_names = {"string": _TEXT_KEY if is_key else "clob", WALL_CLOCK: "varchar(32)"}
+        else:
+            own_names = {"string": "text", WALL_CLOCK: "timestamp", "timestamp": "timestamptz"}
+        return own_names.get(column.data_type, column.data_type)
 
     @contextmanager
     def _connect(self) -> Iterator:
@@ -118,6 +120,9 @@ class Database:
 
     def _send(self, rows: DataFrame, staging: str) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        key, key_type = rows.dtypes[0]
+        if key_type == "string":
+            writer = writer.option("createTableColumnTypes", f"{key} {_TEXT_KEY}")
         writer.jdbc(self.url, staging, "append", self._login)
 
     def _stage(self, rows: DataFrame, key: str, staging: str) -> None:
@@ -243,11 +248,11 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 
 @contextmanager
-def open_database(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
-    """The given database, or the one that the session names, or else an embedded one."""
-    url = spark.conf.get(URL_SETTING, None)
-    if database or url:
-        yield database or Database.at(spark, url)
-    else:
+def open_database(spark: SparkSession, database: Database | str | None) -> Iterator[Database]:
+    """The given database or URL, or the one that the session names, or else an embedded one."""
+    database = database or spark.conf.get(URL_SETTING, None)
+    if database is None:
         with embedded_database(spark) as embedded:
             yield embedded
+    else:
+        yield database if isinstance(database, Database) else Database.at(spark, database)

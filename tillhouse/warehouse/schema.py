@@ -327,4 +327,3 @@ LOADED_TABLES = (
     FACT_TIME_ENTRY,
 )
 TABLES = (*LOADED_TABLES, FACT_KITCHEN_TIMING, FACT_HOUSE_ACCOUNT_TXN, RUN_LOG)
-TABLES_BY_NAME = {table.name: table for table in TABLES}
