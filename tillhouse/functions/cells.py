@@ -38,11 +38,11 @@ MISSING_TOKENS = (
     "null",
 )
 
-# The forms of typed cells. Exponents stop at four digits, since longer ones make even
-# `try_cast` fail.
+# The forms of typed cells. Exponents and the parts of a duration are limited to lengths that cannot
+# overflow the arithmetic.
 DECIMAL_FORM = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
 WHOLE_FORM = r"[+-]?\d++(?:\.0*+)?"
-DURATION_FORM = r"[+-]?\d++:[+-]?\d++:[+-]?\d++"
+DURATION_FORM = r"[+-]?0*\d{1,15}:[+-]?0*\d{1,15}:[+-]?0*\d{1,15}"
 TIME_FORMS = {
     "M/d/yy h:mm a": r"\d\d?/\d\d?/\d\d \d\d?:\d\d [AP]M",
     "M/d/yyyy h:mm a": r"\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d [AP]M",
@@ -94,9 +94,8 @@ def read_time(cell: str) -> str:
 
 def read_duration(cell: str) -> str:
     """Seconds in `hours:minutes:seconds`. Parts may be signed and are not range-checked."""
-    hours, minutes, seconds = (
-        f"try_cast(split_part({cell}, ':', {part}) AS decimal(30,0))" for part in (1, 2, 3)
-    )
+    hours, seconds = (f"BIGINT(substring_index({cell}, ':', {end}))" for end in (1, -1))
+    minutes = f"BIGINT(substring_index(substring_index({cell}, ':', 2), ':', -1))"
     length = f"3600 * {hours} + 60 * {minutes} + {seconds}"
     return f"CASE WHEN {_fits(cell, DURATION_FORM)} THEN try_cast({length} AS int) END"
 
