@@ -8,7 +8,7 @@ from itertools import product
 
 from tillhouse.plans import menu, operations
 from tillhouse.reports import estimates
-from tillhouse.sources.exports import open_exports
+from tillhouse.sources import open_exports
 from tillhouse.sources.layouts import MODIFIERS, PAYMENTS, TICKETS
 
 

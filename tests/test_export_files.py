@@ -10,7 +10,8 @@ import pytest
 
 from tests.builders import physical_plan, rows_of, write_tree
 from tillhouse.plans import export_checks, sales
-from tillhouse.sources.exports import ExportTree, open_exports
+from tillhouse.sources import open_exports
+from tillhouse.sources.export_files import ExportTree
 from tillhouse.sources.layouts import HOUSE_ACCOUNTS, ITEMS, ORDERS, PAYMENTS
 
 
@@ -122,6 +123,18 @@ def test_a_folder_tree_reads_like_its_archive(spark, odd_dir, tree, plan):
     assert rows_of(plan(spark, exports.path)) == rows_of(plan(spark, odd_dir))
 
 
+def test_large_files_are_divided_among_tasks_and_read_the_same(spark, odd_dir, tree, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    archive = pq.read_table(f"{odd_dir}/export_files.parquet").to_pylist()
+    files = {file["file_path"]: file["content"] for file in archive if "/202503" in file["file_path"]}
+    whole = tree(files | {"07/20250301/notes.txt": "stray\n" * 500})
+    divided = ExportTree(spark, whole.path, large_file_bytes=1500)
+    assert whole.files().where("byte_count > 1500").count() > 10
+    columns = ("file_path", "line_no", "byte_count", "header", "record", "fields")
+    assert rows_of(divided.records(), *columns) == rows_of(whole.records(), *columns)
+    assert rows_of(divided.rows(ITEMS)) == rows_of(whole.rows(ITEMS))
+
+
 def test_selections_and_columns_reach_the_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     orders = open_exports(spark, sample_dir).select("4100", [date(2025, 3, 29)]).rows(ORDERS)

@@ -158,6 +158,10 @@ def test_each_reason_rejects_its_day_and_only_that(delivered, warehouse):
             delivered.add(ORDERS, order(1), store=store)
     delivered.add(SHIFTS, {"time_entry_id": None}, store="0")
 
+    with pytest.raises(load.RejectedDayError, match="Store 2 on 2025-01-10: orphan_modifier"):
+        load.load_sound_days(warehouse, delivered.exports, all_or_nothing=True)
+    assert warehouse.read(schema.FACT_ORDER).count() == 0
+
     statuses = load.load_sound_days(warehouse, delivered.exports)
     assert rows_of(statuses, "status", "reason") == [
         ("loaded", None),

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import FEBRUARY, JANUARY, MARCH, rows_of, write_tree
-from tillhouse.sources.exports import ExportTree, stream_rows
+from tillhouse.sources.export_files import ExportTree
+from tillhouse.sources.exports import stream_rows
 from tillhouse.sources.landing import stream_table
 from tillhouse.sources.layouts import ORDERS, PAYMENTS, TICKETS
 from tillhouse.streaming.incremental import follow_exports

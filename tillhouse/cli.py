@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import plans
 from tillhouse.scratch import store
 from tillhouse.session import build_session
+from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.database import Database
-from tillhouse.sources.exports import open_export_files, open_exports
 from tillhouse.streaming.incremental import follow_exports
 from tillhouse.warehouse import load, schema, totals
 from tillhouse.warehouse.catalog import Warehouse
@@ -61,8 +61,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load exports, replacing what earlier runs stored for the same keys."""
     warehouse = _warehouse(spark, args)
     exports = open_exports(spark, args.exports).select(args.location, args.date)
-    if args.sound_days_only:
-        load.load_sound_days(warehouse, exports).groupBy("status", "reason").count().show()
+    if args.sound_days_only or args.all_or_nothing:
+        statuses = load.load_sound_days(warehouse, exports, all_or_nothing=args.all_or_nothing)
+        statuses.groupBy("status", "reason").count().show()
     else:
         run = load.Load(warehouse, exports, require_orders=not args.days_without_orders)
         run.run(report_orphans=True)
@@ -133,10 +134,12 @@ def _add_plans(run: argparse.ArgumentParser) -> None:
         parser.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         for option in _options(plan).values():
+            required = option.default is option.empty
             parser.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 default=argparse.SUPPRESS,
-                help=f"default: {option.default}",
+                required=required,
+                help=None if required else f"default: {option.default}",
                 **_OPTION_TYPES.get(option.annotation.removesuffix(" | None"), {}),
             )
 
@@ -165,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     policy = loading.add_mutually_exclusive_group()
     policy.add_argument("--sound-days-only", action="store_true", help="reject days with bad rows")
+    policy.add_argument("--all-or-nothing", action="store_true", help="fail if a day has bad rows")
     policy.add_argument("--days-without-orders", action="store_true", help="load these days too")
 
     command(_resume, "exports", "warehouse")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,3 +23,16 @@ def run_together(
             name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
         }
     return {name: job.result() for name, job in running.items()}
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Put off a job until its result is wanted, and run it once however many threads want it."""
+    running, results = Lock(), []
+
+    def result() -> Result:
+        with running:
+            if not results:
+                results.append(compute())
+        return results[0]
+
+    return result

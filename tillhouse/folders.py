@@ -11,7 +11,7 @@ class Folder:
     """A folder that may or may not exist yet. There is deliberately no way to delete from it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._to_path(str(path))
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(location).toString().rstrip("/")

@@ -12,6 +12,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.scratch import checkpoint
 
 ROWS_PER_TASK = 100_000
+MIN_TASKS = 8
 
 
 def cluster(
@@ -33,7 +34,7 @@ def cluster(
     count, can_be_divided = points.selectExpr("count(*)", varied).first()
     if not can_be_divided:
         return points.selectExpr("*", f"0 AS {label}").drop("features")
-    tasks = math.ceil(count / ROWS_PER_TASK)
+    tasks = max(math.ceil(count / ROWS_PER_TASK), MIN_TASKS)
     arranged = checkpoint(points.repartition(tasks, key).sortWithinPartitions(key))
     estimators = {
         seed: KMeans(

@@ -54,7 +54,7 @@ def _fit(history: DataFrame) -> DataFrame:
         .selectExpr(
             "location_id",
             "weekday",
-            f"pow(factor * {level}, 2) AS forecast",
+            f"round(pow(factor * {level}, 2), 2) AS forecast",
             f"coalesce(latest, max(latest) {store}).sales AS baseline",
         )
     )

@@ -5,6 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most data that is ever broadcast on request, by its size as CSV plus a share for each row.
+BROADCAST_BYTES = 256 * 2**20
+_ROW_OVERHEAD = 48
+
+
+def _spark_decides(lookup: DataFrame) -> bool:
+    """Whether broadcasting is switched off, or Spark's own estimate is already below its limit."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit < 0 or lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a checkpointed lookup table, and mark it for broadcast only if it proves small.
+
+    Spark takes whatever is derived from a huge table to be huge. It learns better at run time, but
+    by then it has also shuffled the other side of the join.
+    """
+    if _spark_decides(lookup):
+        return lookup
+    size = f"coalesce(sum(octet_length(to_csv(struct(*))) + {_ROW_OVERHEAD}), 0)"
+    return F.broadcast(lookup) if lookup.selectExpr(size).first()[0] <= BROADCAST_BYTES else lookup
 
 
 def skew_join(

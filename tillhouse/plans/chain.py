@@ -6,6 +6,7 @@ reports on that restaurant alone.
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +56,30 @@ def business_question_prompts(
     restaurant_id: int | None = None,
     questions: Sequence[str] = assistant.STANDING_QUESTIONS,
 ) -> DataFrame:
-    """The standing strategy questions with their digest, ready for `assistant.answers`."""
+    """The standing strategy questions with their digest, ready to be sent to a language model."""
     digests = business_digest_json(spark, data_dir, restaurant_id=restaurant_id)
     return assistant.prompts(digests, questions)
 
 
+def business_question_answers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str,
+    restaurant_id: int | None = None,
+    questions: Sequence[str] = assistant.STANDING_QUESTIONS,
+) -> DataFrame:
+    """A language model's answers to the standing strategy questions.
+
+    `model` names, as `package.module:function`, a function that connects to your model and returns
+    a function from a prompt to its answer.
+    """
+    asked = business_question_prompts(
+        spark, data_dir, restaurant_id=restaurant_id, questions=questions
+    )
+    return assistant.answers(asked, pkgutil.resolve_name(model))
+
+
 def channel_order_counts(
     spark: SparkSession, data_dir: str, *, restaurant_id: int | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.operators.grouping import last_loaded
 from tillhouse.operators.joins import flag_matches
 from tillhouse.plans.periods import LAST_MONTH_START, QUARTER_START
 from tillhouse.scratch import checkpoint, new_folder
-from tillhouse.sources.exports import open_exports
+from tillhouse.sources import open_exports
 from tillhouse.sources.layouts import ITEMS, PAYMENTS
 from tillhouse.warehouse import facts, merge, totals
 from tillhouse.warehouse.catalog import Warehouse

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.rules import LOAD_ORDER
 from tillhouse.reports import quality
 from tillhouse.scratch import store
-from tillhouse.sources.exports import open_export_files, open_exports
+from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.layouts import DAILY_RECORDS, ITEMS, ORDERS, PAYMENTS, Layout
 
 _SALES_RECORDS = (ORDERS, PAYMENTS, ITEMS)
@@ -64,14 +64,14 @@ def export_file_audit(
     spark: SparkSession, data_dir: str, *, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Each file's encoding and good, short and malformed records; the last go to a quarantine."""
-    audit, malformed = quality.audit_files(open_export_files(spark, data_dir).files())
+    audit, malformed = quality.audit_files(open_export_files(spark, data_dir).records())
     store(malformed, quarantine_dir)
     return audit
 
 
 def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that lack, add or reorder columns against the usual header of their kind."""
-    return quality.header_drift(open_export_files(spark, data_dir).files())
+    return quality.header_drift(open_export_files(spark, data_dir).records())
 
 
 def preview_rows(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
 from tillhouse.operators.grouping import aggregate
 from tillhouse.plans.star_schema import Target
 from tillhouse.scratch import store
-from tillhouse.sources.exports import open_export_files, open_exports
+from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.layouts import ITEMS, MODIFIERS, PAYMENTS
 from tillhouse.warehouse import checks, constraints, totals
 from tillhouse.warehouse.batch import Batch, layouts_for

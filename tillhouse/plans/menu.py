@@ -10,7 +10,7 @@ from tillhouse.operators.filters import filter_location, filter_lookback, lookba
 from tillhouse.plans.periods import AS_OF
 from tillhouse.plans.star_schema import Target
 from tillhouse.reports import estimates, menu
-from tillhouse.sources.exports import open_exports
+from tillhouse.sources import open_exports
 from tillhouse.sources.layouts import ITEMS, MODIFIERS, TICKETS
 from tillhouse.warehouse.batch import Batch
 from tillhouse.warehouse.catalog import open_warehouse

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import estimates, labor, money
-from tillhouse.sources.exports import open_exports
+from tillhouse.sources import open_exports
 from tillhouse.sources.layouts import CASH, ITEMS, ORDERS, PAYMENTS, SHIFTS, Layout
 from tillhouse.warehouse.batch import Batch
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.literals import date_literal
 from tillhouse.models import forecast, guests, recommend
 from tillhouse.plans.periods import AS_OF, QUARTER_START
-from tillhouse.sources.exports import open_exports
+from tillhouse.sources import open_exports
 from tillhouse.sources.guest_program import GuestProgram
 from tillhouse.sources.layouts import ORDERS
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.rules import STORE_DAY
 from tillhouse.operators import filters
 from tillhouse.reports import dashboards, menu, sales
-from tillhouse.sources.exports import open_export_files, open_exports
+from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.layouts import ITEMS, ORDERS, PAYMENTS, SHIFTS
 from tillhouse.sources.report_files import ReportFolder
 from tillhouse.warehouse.batch import Batch

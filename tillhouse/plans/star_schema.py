@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.exports import open_exports
+from tillhouse.sources import open_exports
 from tillhouse.sources.layouts import PAYMENTS
 from tillhouse.warehouse import schema
 from tillhouse.warehouse.batch import Batch

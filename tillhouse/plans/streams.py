@@ -7,13 +7,17 @@ between deliveries, as it is when a scheduler runs it. To follow a live feed, st
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import to_seconds
 from tillhouse.scratch import new_folder
-from tillhouse.sources.exports import ExportArchive, ExportTables, open_export_files, stream_rows
+from tillhouse.sources import open_export_files
+from tillhouse.sources.export_files import ExportArchive
+from tillhouse.sources.exports import ExportTables, stream_rows
 from tillhouse.sources.guest_program import GUEST_ORDERS_SCHEMA, GuestProgram
 from tillhouse.sources.landing import stream_table
 from tillhouse.sources.layouts import ORDERS, PAYMENTS, TICKETS, Layout
@@ -37,14 +41,23 @@ def _new_job(spark: SparkSession, kind: type[Job]) -> Job:
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, deliveries: int, kind: type[StreamingJob], *layouts: Layout
+    spark: SparkSession,
+    data_dir: str,
+    deliveries: int,
+    kind: type[StreamingJob],
+    inputs: Mapping[Layout, Sequence[str]],
 ) -> DataFrame:
+    """Replay the columns that a job reads from each of its exports."""
     tables, job = ExportTables(spark, data_dir), _new_job(spark, kind)
-    feeds = {layout: Feed(tables.cells(layout), _BY_ARRIVAL, deliveries) for layout in layouts}
-    replay(
-        lambda: job.start(*(stream_rows(spark, feeds[each].landing, each) for each in layouts)),
-        *feeds.values(),
-    )
+    feeds = {
+        layout: Feed(tables.cells(layout), columns, _BY_ARRIVAL, deliveries)
+        for layout, columns in inputs.items()
+    }
+
+    def start() -> StreamingQuery:
+        return job.start(*(stream_rows(spark, feeds[layout].landing, layout) for layout in inputs))
+
+    replay(start, *feeds.values())
     return job.result()
 
 
@@ -52,28 +65,29 @@ def stream_daily_sales(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Each store-day's sales from a stream of orders, with late corrections applied."""
-    return _backfill(spark, data_dir, deliveries, DailySales, ORDERS)
+    return _backfill(spark, data_dir, deliveries, DailySales, {ORDERS: DailySales.ORDERS.names})
 
 
 def stream_hourly_revenue(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Each store's revenue over the past hour, every half hour."""
-    return _backfill(spark, data_dir, deliveries, HourlyRevenue, ORDERS)
+    return _backfill(spark, data_dir, deliveries, HourlyRevenue, {ORDERS: HourlyRevenue.READS})
 
 
 def stream_order_payment_match(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Each order with its payments of the first two hours, showing those that went unpaid."""
-    return _backfill(spark, data_dir, deliveries, OrderPaymentMatch, ORDERS, PAYMENTS)
+    inputs = {ORDERS: OrderPaymentMatch.ORDERS.names, PAYMENTS: OrderPaymentMatch.PAYMENTS.names}
+    return _backfill(spark, data_dir, deliveries, OrderPaymentMatch, inputs)
 
 
 def stream_kitchen_rushes(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Unbroken bursts of tickets at each kitchen station."""
-    return _backfill(spark, data_dir, deliveries, KitchenRushes, TICKETS)
+    return _backfill(spark, data_dir, deliveries, KitchenRushes, {TICKETS: KitchenRushes.READS})
 
 
 def stream_loyalty_points(
@@ -81,7 +95,7 @@ def stream_loyalty_points(
 ) -> DataFrame:
     """Active members' points and rewards from the order feed, replayed in its stored order."""
     program, job = GuestProgram(spark, data_dir), _new_job(spark, LoyaltyPoints)
-    feed = Feed(program.orders, "_metadata.row_index", deliveries)
+    feed = Feed(program.orders, LoyaltyPoints.READS, "_metadata.row_index", deliveries)
     replay(
         lambda: job.start(stream_table(spark, feed.landing, GUEST_ORDERS_SCHEMA), program.profiles),
         feed,
@@ -93,7 +107,7 @@ def incremental_load(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Fill a warehouse from export files as they arrive; return each store-day's control totals."""
-    files = open_export_files(spark, data_dir).files().select("file_path", "arrived_at", "content")
-    feed, warehouse = Feed(files, _BY_ARRIVAL, deliveries), Warehouse.scratch(spark)
+    files, warehouse = open_export_files(spark, data_dir).files(), Warehouse.scratch(spark)
+    feed = Feed(files, ["file_path", "arrived_at", "content"], _BY_ARRIVAL, deliveries)
     replay(lambda: follow_exports(warehouse, ExportArchive(spark, feed.landing)), feed)
     return totals.by_day(warehouse).drop("finished_by", "log_rows")

@@ -21,7 +21,8 @@ from tillhouse.functions.measures import (
 from tillhouse.functions.rules import IS_MEMBER, UNKNOWN_GUEST
 from tillhouse.operators.filters import filter_location
 from tillhouse.operators.grouping import aggregate, over, top_per_group, union_all
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import broadcast_if_small, skew_join
+from tillhouse.scratch import checkpoint
 
 WHOLE_CHAIN = "all"
 
@@ -149,7 +150,8 @@ def top_customers(
 
 def _add_details(few: DataFrame, many: DataFrame, on: list[str]) -> DataFrame:
     """A left join that narrows `many` first, as Spark cannot broadcast the side that is kept."""
-    return few.join(many.join(few, on, "left_semi"), on, "left")
+    few = checkpoint(few)
+    return few.join(many.join(broadcast_if_small(few), on, "left_semi"), on, "left")
 
 
 def _names(profiles: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.functions.measures import money_total, ratio, total
 from tillhouse.functions.rules import IS_NOT_VOIDED, STORE, UNKNOWN_ITEM
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.grouping import aggregate, first_per_group, over, top_per_group
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import broadcast_if_small, skew_join
 from tillhouse.scratch import checkpoint
 
 
@@ -36,9 +36,9 @@ def item_sales(fact_items: DataFrame, fact_orders: DataFrame, menu: DataFrame) -
         "item_selection_id", "order_id", "menu_item_id", "business_date", "qty", "net_price"
     )
     orders = fact_orders.select("order_id", "location_id", "order_source")
-    dishes = menu.select("menu_item_id", "menu_item_name", "menu_group")
+    dishes = checkpoint(menu.select("menu_item_id", "menu_item_name", "menu_group"))
     placed = skew_join(lines, orders, ["order_id"])
-    return skew_join(placed, dishes, ["menu_item_id"], "left").selectExpr(
+    return skew_join(placed, broadcast_if_small(dishes), ["menu_item_id"], "left").selectExpr(
         "item_selection_id",
         "order_id",
         "location_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import ID, TEXT, is_missing
 from tillhouse.functions.measures import total
 from tillhouse.functions.rules import STORE, STORE_DAY
+from tillhouse.operators.cleaning import clean_columns
 from tillhouse.operators.grouping import (
     aggregate,
     first_per_group,
@@ -20,7 +21,6 @@ from tillhouse.operators.grouping import (
 )
 from tillhouse.operators.intervals import number_runs
 from tillhouse.scratch import checkpoint, store
-from tillhouse.sources import csv_files
 from tillhouse.sources.layouts import ITEMS, ORDERS, Layout
 
 _KIND = "substring_index(export_name, '.', 1) AS kind"
@@ -49,21 +49,17 @@ def locations(files: DataFrame) -> DataFrame:
     )
 
 
-def audit_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each file's encoding and record counts, and the malformed records, from one reading."""
-    described = files.selectExpr(
-        "file_path",
-        _KIND,
-        "CAST(length(content) AS bigint) AS byte_count",
-        f"""CASE WHEN export_name IS NULL THEN NULL WHEN length(content) = 0 THEN 'empty'
-                 WHEN {csv_files.IS_UTF8} THEN 'utf-8' ELSE 'latin-1' END AS encoding""",
-        "IF(export_name IS NULL, NULL, content) AS content",
-    )
+def audit_files(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From files split into records: each file's encoding and counts, and the malformed records."""
     file = ["file_path", "kind", "byte_count", "encoding"]
     records = store(
-        csv_files.split_records(described).selectExpr(
-            *file,
-            "CAST(line_no AS bigint) AS line_no",
+        split.selectExpr(
+            "file_path",
+            _KIND,
+            "byte_count",
+            """CASE WHEN export_name IS NULL THEN NULL WHEN byte_count = 0 THEN 'empty'
+                    WHEN is_utf8 THEN 'utf-8' ELSE 'latin-1' END AS encoding""",
+            "line_no",
             "array_size(header) AS expected",
             "IF(line_no > 0, array_size(fields), NULL) AS found",
             "IF(array_size(fields) > array_size(header), record, NULL) AS record",
@@ -81,10 +77,9 @@ def audit_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return audit, records.where("record IS NOT NULL").select("file_path", "line_no", "record")
 
 
-def header_drift(files: DataFrame) -> DataFrame:
+def header_drift(split: DataFrame) -> DataFrame:
     """The exports whose header is not the one that most files of their kind have, and how."""
-    exports = csv_files.with_header(files.dropna(subset=["export_name"]))
-    headers = checkpoint(exports.selectExpr("file_path", _KIND, "header")).dropna()
+    headers = checkpoint(split.where("line_no = 0").selectExpr("file_path", _KIND, "header"))
     variants = aggregate(headers, ["kind", "header"], files="count(*)", first_path="min(file_path)")
     usual = first_per_group(variants, ["kind"], ["files DESC", "first_path"])
     # There is one usual header for each of the eight kinds of export.
@@ -101,7 +96,7 @@ def header_drift(files: DataFrame) -> DataFrame:
 def preview(cells: Mapping[Layout, DataFrame], limit: int = 5) -> DataFrame:
     """The first rows of each day's exports, with the amount exactly as it was delivered."""
     records = union_all(
-        rows.selectExpr(
+        clean_columns(rows, {layout.key: ID}).selectExpr(
             f"'{layout.table}' AS table_name",
             *STORE_DAY,
             "line_no",

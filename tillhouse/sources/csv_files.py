@@ -1,32 +1,33 @@
-"""Turning a table of export files into rows.
+"""Turning export files into rows.
 
 Spark's CSV source needs one encoding and one column order for a whole scan, while exports change
 both from file to file. So files are read as bytes, and decoded, split and matched to their own
-header by column expressions, in a single pass and without a shuffle.
+header by column expressions. Ordinary files take a single pass without a shuffle; a file that is
+too large for one task is divided among many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.cells import read_folder_date
 from tillhouse.functions.literals import text_list, text_literal
-from tillhouse.functions.rules import STORE_DAY
+from tillhouse.functions.rules import LOAD_ORDER
+from tillhouse.operators.grouping import aggregate
+from tillhouse.operators.joins import broadcast_if_small, skew_join
+from tillhouse.operators.running import running_totals
+from tillhouse.scratch import checkpoint
 from tillhouse.sources.layouts import LAYOUTS, Field, Layout
 
 FILES_SCHEMA = "file_path string, arrived_at timestamp_ntz, content binary"
 
-IS_UTF8 = "is_valid_utf8(CAST(content AS string))"
-
 _DAY_FOLDER = r"^(\d+)/(\d{8})/"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # A record runs to the next line ending outside quotes. A quote opens only at the start of a field.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
-_TEXT = f"""
-    CASE WHEN NOT {IS_UTF8} THEN decode(content, 'ISO-8859-1')
-         WHEN substring(content, 1, 3) = X'EFBBBF' THEN CAST(substring(content, 4) AS string)
-         ELSE CAST(content AS string) END"""
 
 
 def locate(files: DataFrame) -> DataFrame:
@@ -44,6 +45,11 @@ def locate(files: DataFrame) -> DataFrame:
     )
 
 
+def _decode(raw: str) -> str:
+    """The text of some bytes. A file that is not valid UTF-8 is Latin-1 as a whole."""
+    return f"IF(is_utf8, CAST({raw} AS string), decode({raw}, 'ISO-8859-1'))"
+
+
 def _split_fields(record: str) -> str:
     unquoted = """
         IF(startswith(field, '"') AND endswith(field, '"') AND length(field) > 1,
@@ -54,60 +60,90 @@ def _split_fields(record: str) -> str:
            split({record}, ','))"""
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add each file's field names as `header`, which is null if the file has no record."""
-    first = files.selectExpr("*", f"explode(array(regexp_extract({_TEXT}, r'{_RECORD}', 0))) AS _line")
-    return first.selectExpr("*", f"IF(_line = '', NULL, {_split_fields('_line')}) AS header").drop(
-        "_line"
+def _with_fields(records: DataFrame) -> DataFrame:
+    # Generating `fields` keeps later filters from being pushed below the split and repeating it.
+    return records.selectExpr(
+        "* EXCEPT (line_no)",
+        "CAST(line_no AS bigint) AS line_no",
+        f"explode(array({_split_fields('record')})) AS fields",
     )
 
 
-def _with_lines(files: DataFrame) -> DataFrame:
-    lines = files.selectExpr("*", f"regexp_extract_all({_TEXT}, r'{_RECORD}', 0) AS _lines")
-    return lines.selectExpr("*", f"{_split_fields('get(_lines, 0)')} AS header").drop("content")
+def split_files(files: DataFrame, per_file: Sequence[str] = ()) -> DataFrame:
+    """One row per record of located files, with its `line_no`, its text `record` and its `fields`.
 
-
-def _explode_lines(files: DataFrame) -> DataFrame:
-    lines = files.selectExpr("*", "posexplode_outer(_lines) AS (line_no, record)").drop("_lines")
-    # Generating `fields` keeps later filters from being pushed below the split and repeating it.
-    return lines.selectExpr("*", f"explode(array({_split_fields('record')})) AS fields")
+    Each row also has its file's `header` and `is_utf8`, and the `per_file` expressions, which are
+    evaluated once for a file. The header is line 0, and empty lines are not records. A stray or a
+    file without records keeps one row with a null `line_no`.
+    """
+    has_mark = "is_utf8 AND substring(content, 1, 3) = X'EFBBBF'"
+    text = _decode(f"IF({has_mark}, substring(content, 4), content)")
+    records = f"IF(export_name IS NULL, NULL, regexp_extract_all({text}, r'{_RECORD}', 0))"
+    return _with_fields(
+        files.selectExpr("*", "is_valid_utf8(CAST(content AS string)) AS is_utf8")
+        .selectExpr("* EXCEPT (content)", f"{records} AS records")
+        .selectExpr("*", f"{_split_fields('get(records, 0)')} AS header")
+        .selectExpr("*", *per_file)
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (line_no, record)")
+    )
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its `line_no`, its text `record`, its `fields` and the `header`.
+def join_lines(lines: DataFrame, files: DataFrame, per_file: Sequence[str] = ()) -> DataFrame:
+    """What `split_files` gives, for `files` that many tasks have read as `lines`.
 
-    The header is line 0. Empty lines are not records, and a file without any keeps one row with a
-    null `line_no`.
+    A line has its `file_path`, its `position` in the file and its undecoded text `line`. It
+    continues a record if an odd number of quotes precede it, so quotes must be properly paired.
     """
-    return _explode_lines(_with_lines(files))
+    in_order = (["file_path"], ["position"])
+    quotes = "octet_length(line) - octet_length(replace(line, '\"', ''))"
+    marked = (
+        running_totals(lines, *in_order, quotes_so_far=quotes)
+        .selectExpr("*", f"(quotes_so_far - ({quotes})) % 2 = 1 AS continues")
+        .where(r"continues OR line NOT IN ('', '\r')")
+    )
+    joined = r"array_join(sort_array(collect_list(struct(position, line))).line, '\n')"
+    records = checkpoint(
+        aggregate(
+            running_totals(marked, *in_order, records_so_far="IF(continues, 0, 1)"),
+            ["file_path", "records_so_far - 1 AS line_no"],
+            raw=f"CAST({joined} AS binary)",
+        ).selectExpr(
+            "file_path",
+            "line_no",
+            "IF(endswith(raw, X'0D'), substring(raw, 1, length(raw) - 1), raw) AS raw",
+        )
+    )
+    headers = aggregate(
+        records,
+        ["file_path"],
+        is_utf8="bool_and(is_valid_utf8(CAST(raw AS string)))",
+        raw="max(IF(line_no = 0, raw, NULL))",
+    ).selectExpr("file_path", "is_utf8", f"{_split_fields(_decode('raw'))} AS header")
+    described = files.drop("content").join(headers, "file_path").selectExpr("*", *per_file)
+    placed = skew_join(records, broadcast_if_small(checkpoint(described)), ["file_path"])
+    return _with_fields(placed.selectExpr("* EXCEPT (raw)", f"{_decode('raw')} AS record"))
+
 
+def header_positions(layout: Layout) -> list[str]:
+    """The `per_file` expressions that `to_cells` needs: where a header has each of the fields."""
 
-def _position(field: Field) -> str:
-    headers = [field.header] if field.other_header is None else [field.header, field.other_header]
-    places = (f"nullif(array_position(header, {text_literal(name)}), 0)" for name in headers)
-    return f"CAST(coalesce({', '.join(places)}) - 1 AS int)"
+    def position(field: Field) -> str:
+        names = filter(None, (field.header, field.other_header))
+        places = (f"nullif(array_position(header, {text_literal(name)}), 0)" for name in names)
+        return f"CAST(coalesce({', '.join(places)}) - 1 AS int) AS _at_{field.name}"
 
+    return ["size(header) AS _width", *map(position, layout.fields)]
 
-def split_cells(files: DataFrame, layout: Layout) -> DataFrame:
+
+def to_cells(records: DataFrame, layout: Layout) -> DataFrame:
     """The records of one kind of export, with a text column for each of the layout's fields.
 
-    Columns are found by header name; absent ones and the ends of short records are null. A record
-    with more fields than its header cannot be trusted, and has its text in `malformed_record`.
+    Absent columns and the ends of short records are null. A record with more fields than its
+    header cannot be trusted, and has its text in `malformed_record`.
     """
-    exports = files.where(f"export_name = {text_literal(layout.file_name)}")
-    placed = _with_lines(exports).selectExpr(
-        "*",
-        "size(header) AS _width",
-        *(f"{_position(field)} AS _at_{field.name}" for field in layout.fields),
-    )
-    return (
-        _explode_lines(placed)
-        .where("line_no > 0")
-        .selectExpr(
-            *STORE_DAY,
-            "CAST(line_no AS bigint) AS line_no",
-            "arrived_at",
-            *(f"get(fields, _at_{field.name}) AS {field.name}" for field in layout.fields),
-            "IF(size(fields) > _width, record, NULL) AS malformed_record",
-        )
+    return records.where("line_no > 0").selectExpr(
+        *LOAD_ORDER,
+        "arrived_at",
+        *(f"get(fields, _at_{field.name}) AS {field.name}" for field in layout.fields),
+        "IF(size(fields) > _width, record, NULL) AS malformed_record",
     )

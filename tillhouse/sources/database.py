@@ -64,6 +64,12 @@ class Database:
             url = "jdbc:" + parts._replace(scheme="postgresql", netloc=server).geturl()
         return cls(spark, url, **options)
 
+    @classmethod
+    def named(cls, spark: SparkSession, database: Database | str | None) -> Database | None:
+        """The given database or URL, or else the one that the session names, if any."""
+        database = database or spark.conf.get(URL_SETTING, None)
+        return cls.at(spark, database) if isinstance(database, str) else database
+
     @property
     def _login(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}
@@ -184,7 +190,7 @@ class Database:
             is_new = not self.has_table(table.name)
             with self.transaction() as execute:
                 if is_new:
-                    execute(f"CREATE TABLE {target} ({', '.join(map(definition, columns))})")
+                    execute(f"CREATE TABLE {target} ({', '.join(map(definition, table.columns))})")
                 execute(statement)
         finally:
             if self.has_table(staging_name):
@@ -245,14 +251,3 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports even a successful shutdown as an exception.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"jdbc:derby:{path}/data;shutdown=true")
-
-
-@contextmanager
-def open_database(spark: SparkSession, database: Database | str | None) -> Iterator[Database]:
-    """The given database or URL, or the one that the session names, or else an embedded one."""
-    database = database or spark.conf.get(URL_SETTING, None)
-    if database is None:
-        with embedded_database(spark) as embedded:
-            yield embedded
-    else:
-        yield database if isinstance(database, Database) else Database.at(spark, database)

@@ -8,19 +8,15 @@ reports work the same on all of them.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
 from datetime import date
-from functools import cached_property, partial
-from urllib.parse import unquote, urlsplit
+from typing import Self
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.concurrency import run_together
-from tillhouse.folders import Folder
-from tillhouse.functions.literals import text_literal
-from tillhouse.functions.rules import DAY_FOLDER, STORE_DAY
+from tillhouse.functions.rules import STORE_DAY
+from tillhouse.operators.cleaning import clean_columns
 from tillhouse.operators.filters import (
     PRESET_DAYS,
     filter_date_preset,
@@ -29,24 +25,14 @@ from tillhouse.operators.filters import (
     filter_location,
 )
 from tillhouse.operators.grouping import union_all
-from tillhouse.operators.joins import skew_join
-from tillhouse.scratch import new_folder, store
-from tillhouse.sources import csv_files
-from tillhouse.sources.landing import stream_options, stream_table
-from tillhouse.sources.layouts import LAYOUTS, ORDERS, SHIFTS, Layout
-
-ARCHIVE_NAME = "export_files.parquet"
+from tillhouse.operators.store_days import StoreDays
+from tillhouse.sources.landing import stream_table
+from tillhouse.sources.layouts import ORDERS, SHIFTS, Layout
 
 
 def read_cells(cells: DataFrame, layout: Layout) -> DataFrame:
     """Replace each text cell by its typed value. Ids that are numbers already stay as they are."""
-    readers = {field.name: field.cell.read for field in layout.fields}
-    return cells.selectExpr(
-        *(
-            f"{readers[name](name)} AS {name}" if name in readers and kind == "string" else name
-            for name, kind in cells.dtypes
-        )
-    )
+    return clean_columns(cells, {field.name: field.cell for field in layout.fields})
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,7 +45,7 @@ class Exports(ABC):
     dates: tuple[date, ...] = ()
     since: date | None = None
     before: date | None = None
-    chosen_days: DataFrame | None = None
+    chosen_days: StoreDays | None = None
 
     @abstractmethod
     def cells(self, layout: Layout) -> DataFrame:
@@ -73,21 +59,21 @@ class Exports(ABC):
         """The store-days on which a store reported, if only its staff's hours."""
         return union_all(self.cells(kind).select(*STORE_DAY) for kind in (ORDERS, SHIFTS)).distinct()
 
-    def select(self, location_id: str | None = None, dates: Iterable[date] = ()) -> Exports:
+    def select(self, location_id: str | None = None, dates: Iterable[date] = ()) -> Self:
         """Only one store, only some dates, or both. Stores and days that don't exist are ignored."""
         return replace(
             self, location_id=location_id or self.location_id, dates=tuple(dates) or self.dates
         )
 
-    def between(self, since: date | None = None, before: date | None = None) -> Exports:
+    def between(self, since: date | None = None, before: date | None = None) -> Self:
         """Only the dates from `since` up to, but not including, `before`."""
         return replace(self, since=since or self.since, before=before or self.before)
 
-    def on_days(self, days: DataFrame) -> Exports:
+    def on_days(self, days: DataFrame) -> Self:
         """Only the given store-days, which must be among this source's own."""
-        return replace(self, chosen_days=store(days.select(*STORE_DAY).distinct()))
+        return replace(self, chosen_days=StoreDays(days))
 
-    def within(self, preset: str) -> Exports:
+    def within(self, preset: str) -> Self:
         """Only the days within a date preset of each store's newest day."""
         if PRESET_DAYS.get(preset) is None:
             return self
@@ -104,9 +90,7 @@ class Exports(ABC):
     def _narrow(self, rows: DataFrame) -> DataFrame:
         rows = filter_dates(filter_location(rows, self.location_id), self.dates)
         rows = filter_date_range(rows, self.since, self.before)
-        if self.chosen_days is None:
-            return rows
-        return skew_join(rows, self.chosen_days, STORE_DAY, "left_semi")
+        return rows if self.chosen_days is None else self.chosen_days.keep(rows)
 
 
 @dataclass(frozen=True, eq=False)
@@ -120,162 +104,6 @@ class ExportTables(Exports):
         return self._narrow(reader.parquet(f"{self.path}/{layout.table}.parquet"))
 
 
-@dataclass(frozen=True, eq=False)
-class SplitExports(Exports):
-    """Export files that were split into cells once and kept in the scratch folder."""
-
-    records: Mapping[Layout, DataFrame]
-
-    def cells(self, layout: Layout) -> DataFrame:
-        return self._narrow(_well_formed(self.records[layout]))
-
-    def malformed_records(self) -> DataFrame:
-        return union_all(
-            records.where("malformed_record IS NOT NULL").selectExpr(
-                f"concat({DAY_FOLDER}, '/', {text_literal(layout.file_name)}) AS file_path",
-                "line_no",
-                "malformed_record AS record",
-            )
-            for layout, records in self.records.items()
-        )
-
-
-def _well_formed(records: DataFrame) -> DataFrame:
-    return records.where("malformed_record IS NULL").drop("malformed_record")
-
-
-@dataclass(frozen=True, eq=False)
-class ExportFiles(Exports):
-    """Exports that are still CSV files, at paths like `<store>/<yyyyMMdd>/OrderDetails.csv`."""
-
-    path: str
-
-    @abstractmethod
-    def _scan(self, name: str | None) -> DataFrame:
-        """Files in `FILES_SCHEMA`. Given a `name`, other and empty files may be left out."""
-
-    @abstractmethod
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the `file_path` of each new file."""
-
-    def files(self, name: str | None = None) -> DataFrame:
-        """Every file, strays included, with its bytes and what its path says about it."""
-        return self._narrow(csv_files.locate(self._scan(name)))
-
-    def _records(self, layout: Layout) -> DataFrame:
-        return csv_files.split_cells(self.files(layout.file_name), layout)
-
-    def cells(self, layout: Layout) -> DataFrame:
-        return _well_formed(self._records(layout))
-
-    def days(self) -> DataFrame:
-        """The day folders that hold a file. No content is read."""
-        return self.files().where("business_date IS NOT NULL").select(*STORE_DAY).distinct()
-
-    def staged(self, layouts: Sequence[Layout]) -> Exports:
-        folder = new_folder(self.spark, "split-exports")
-
-        def split(layout: Layout) -> DataFrame:
-            return store(self._records(layout), f"{folder}/{layout.table}")
-
-        jobs = {layout: partial(split, layout) for layout in layouts}
-        return SplitExports(self.spark, run_together(self.spark, jobs))
-
-
-@dataclass(frozen=True, eq=False)
-class ExportArchive(ExportFiles):
-    """A Parquet table with one row per file, which spares a cluster millions of small reads."""
-
-    @cached_property
-    def _parts(self) -> list[str]:
-        """The Parquet files to read: for chosen days, those that a scan of the paths finds."""
-        if self.chosen_days is None:
-            return [self.path]
-        archive = self.spark.read.schema(csv_files.FILES_SCHEMA).parquet(self.path)
-        paths = archive.selectExpr("file_path", "_metadata.file_path AS part")
-        found = self._narrow(csv_files.locate(paths)).select("part").distinct()
-        return [unquote(row.part) for row in found.collect()]
-
-    def _scan(self, name: str | None) -> DataFrame:
-        files = self.spark.read.schema(csv_files.FILES_SCHEMA).parquet(*self._parts)
-        return files.where(f"endswith(file_path, {text_literal(name)})") if name else files
-
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        files = stream_table(self.spark, self.path, csv_files.FILES_SCHEMA, files_per_batch)
-        return files.select("file_path")
-
-
-@dataclass(frozen=True, eq=False)
-class ExportTree(ExportFiles):
-    """The folder tree that stores deliver to. A selection lists only the folders it names."""
-
-    _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-    @cached_property
-    def _root(self) -> str:
-        root = Folder(self.spark, self.path)
-        if not root.exists():
-            raise FileNotFoundError(f"No export tree at {root.uri}")
-        return root.uri
-
-    @cached_property
-    def _folders(self) -> list[str]:
-        if self.chosen_days is not None:
-            chosen = self.chosen_days.selectExpr(f"{DAY_FOLDER} AS folder").collect()
-            return [f"{self._root}/{row.folder}" for row in chosen]
-        if self.dates:
-            names = ",".join(f"{day:%Y%m%d}" for day in sorted(set(self.dates)))
-            return [f"{self._root}/{self.location_id or '*'}/{{{names}}}"]
-        return [f"{self._root}/{self.location_id or ''}"]
-
-    def _relative_path(self) -> str:
-        return f"substring(path, {len(self._root) + 2}) AS file_path"
-
-    def _scan(self, name: str | None) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").options(
-            recursiveFileLookup=True, pathGlobFilter=name or "*"
-        )
-        try:
-            found = reader.load(self._folders)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            found = reader.load([])
-        files = found.selectExpr(
-            self._relative_path(), "CAST(modificationTime AS timestamp_ntz) AS arrived_at", "content"
-        )
-        return files if name else files.unionByName(self._empty_files(files))
-
-    def _empty_files(self, files: DataFrame) -> DataFrame:
-        """Spark lists files without bytes but gives them no row, so they are added here."""
-        prefix = len(urlsplit(self._root).path) + 1
-        listed = [(unquote(urlsplit(uri).path)[prefix:],) for uri in files.inputFiles()]
-        return (
-            self.spark.createDataFrame(listed, "file_path string")
-            .join(files, "file_path", "left_anti")
-            .selectExpr("file_path", "CAST(NULL AS timestamp_ntz) AS arrived_at", "X'' AS content")
-        )
-
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").schema(self._LISTING_SCHEMA)
-        found = reader.load(self._root, recursiveFileLookup=True, **stream_options(files_per_batch))
-        return found.selectExpr(self._relative_path())
-
-
 def stream_rows(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """A stream of typed rows from a landing folder with Parquet files of one export's cells."""
     return read_cells(stream_table(spark, folder, layout.table_schema), layout)
-
-
-def open_export_files(spark: SparkSession, path: str) -> ExportFiles:
-    """The export files at `path`: the archive table in it if there is one, else the tree itself."""
-    if Folder(spark, path).exists(ARCHIVE_NAME):
-        return ExportArchive(spark, f"{path}/{ARCHIVE_NAME}")
-    return ExportTree(spark, path)
-
-
-def open_exports(spark: SparkSession, path: str) -> Exports:
-    """The exports at `path`: its tables of cells if it has them, else its files."""
-    if Folder(spark, path).matches("{" + ",".join(kind.table for kind in LAYOUTS) + "}.parquet"):
-        return ExportTables(spark, path)
-    return open_export_files(spark, path)

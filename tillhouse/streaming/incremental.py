@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from threading import Lock
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.concurrency import once
 from tillhouse.functions.literals import text_list
 from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
 from tillhouse.operators.grouping import first_per_group
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources import csv_files
-from tillhouse.sources.exports import ExportFiles, Exports
+from tillhouse.sources.export_files import ExportFiles
+from tillhouse.sources.exports import Exports
 from tillhouse.sources.layouts import MODIFIERS
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.warehouse import dimensions, facts, merge, schema
@@ -63,14 +63,12 @@ class CatchUpLoad(Load):
 
     def __init__(self, warehouse: Warehouse, exports: Exports) -> None:
         super().__init__(warehouse, exports, keep_later=True)
-        self._contenders: DataFrame | None = None
-        self._updating = Lock()
+        self._contenders = once(self._update_contenders)
 
     def _other_days(self, stored: Snapshot) -> DataFrame:
         position = stored.table.position
-        return skew_join(
-            stored.read(), self.batch.loadable_days.toDF(*position), position, "left_anti"
-        )
+        reloaded = self.batch.loadable_days().unpack().toDF(*position)
+        return skew_join(stored.read(), reloaded, position, "left_anti")
 
     def _update_contenders(self) -> DataFrame:
         path = f"{self.warehouse.root}/{_STATE_FOLDER}/{_CONTENDERS.name}"
@@ -90,11 +88,8 @@ class CatchUpLoad(Load):
     def draft(self, table: Table) -> Snapshot:
         if table not in _FROM_MODIFIERS:
             return super().draft(table)
-        with self._updating:
-            if self._contenders is None:
-                self._contenders = self._update_contenders()
         stored = self.warehouse.snapshot(table)
-        winners = self.stamp(_FROM_MODIFIERS[table](self._contenders))
+        winners = self.stamp(_FROM_MODIFIERS[table](self._contenders()))
         return stored.rewrite(merge.merge(self._other_days(stored), winners, table, keep_later=True))
 
 
@@ -113,5 +108,10 @@ def follow_exports(
     """
     loaded = text_list(layout.file_name for layout in layouts_for(schema.LOADED_TABLES))
     arrivals = csv_files.locate(files.arrivals(files_per_batch)).where(f"export_name IN ({loaded})")
+
+    def reload_days(arrived: DataFrame) -> None:
+        if not arrived.isEmpty():
+            CatchUpLoad(warehouse, files.on_days(arrived)).run()
+
     job = StreamingJob(warehouse.spark, f"{warehouse.root}/{_STATE_FOLDER}", every)
-    return job.follow(arrivals, lambda new: CatchUpLoad(warehouse, files.on_days(new)).run())
+    return job.follow(arrivals.select(*STORE_DAY), reload_days)

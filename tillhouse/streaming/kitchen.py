@@ -23,6 +23,7 @@ class KitchenRushes(StreamingJob):
     always belong to the same burst, and bursts are runs of those small, stable summaries.
     """
 
+    READS = ("kitchen_event_id", *_STATION, "fired_at")
     SLOTS = Table(
         "ticket_slots",
         (
@@ -40,7 +41,7 @@ class KitchenRushes(StreamingJob):
     def start(self, tickets: DataFrame) -> StreamingQuery:
         """Follow a stream of typed ticket rows. A repeated ticket counts once."""
         slots = aggregate(
-            tickets.select("kitchen_event_id", *_STATION, "fired_at").dropna().dropDuplicates(),
+            tickets.select(*self.READS).dropna().dropDuplicates(),
             [*_STATION, f"window(fired_at, '{LONGEST_PAUSE}')"],
             first_fired="min(fired_at)",
             last_fired="max(fired_at)",

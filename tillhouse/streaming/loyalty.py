@@ -18,6 +18,7 @@ POINTS_PER_REWARD = 100
 class LoyaltyPoints(StreamingJob):
     """The points and rewards that active members have earned, counting each order once."""
 
+    READS = ("guest_order_id", "customer_id", "amount", "order_date")
     BALANCES = Table(
         "balances",
         (
@@ -32,9 +33,7 @@ class LoyaltyPoints(StreamingJob):
     def start(self, orders: DataFrame, profiles: DataFrame) -> StreamingQuery:
         """Follow a stream of guest orders against a static table of profiles."""
         earned = aggregate(
-            orders.select("guest_order_id", "customer_id", "amount", "order_date").dropDuplicates(
-                ["guest_order_id"]
-            ),
+            orders.select(*self.READS).dropDuplicates(["guest_order_id"]),
             ["customer_id"],
             orders="count(*)",
             points_earned=total(loyalty_points("amount")),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,18 +15,20 @@ DELIVERIES = 3
 
 
 class Feed:
-    """A stored table that is delivered to a landing folder in parts of about equal size.
+    """Columns of a stored table, delivered to a landing folder in parts of about equal size.
 
     `arrival` is SQL for a non-null whole number that says how early a row came.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> None:
+    def __init__(
+        self, rows: DataFrame, columns: Sequence[str], arrival: str, deliveries: int = DELIVERIES
+    ) -> None:
         self.landing = new_folder(rows.sparkSession, "landing")
         self.deliveries = deliveries
         shares = ", ".join(f"{part / deliveries}D" for part in range(1, deliveries + 1))
         bounds = rows.selectExpr(f"percentile_approx({arrival}, array({shares}))").first()[0] or []
         passed = " + ".join(["0", *(f"IF({arrival} > {bound}L, 1, 0)" for bound in bounds[:-1])])
-        self.rows = rows.selectExpr("*", f"{passed} AS _delivery")
+        self.rows = rows.selectExpr(*columns, f"{passed} AS _delivery")
 
     def deliver(self, part: int) -> None:
         """Put one part, counted from 0, in the landing folder."""

@@ -76,6 +76,7 @@ class DailySales(StreamingJob):
 class HourlyRevenue(StreamingJob):
     """Each store's orders and revenue in every hour that begins on a full or half hour."""
 
+    READS = ("location_id", "opened_at", "amount")
     REVENUE = Table(
         "hourly_revenue",
         (
@@ -91,7 +92,7 @@ class HourlyRevenue(StreamingJob):
     def start(self, orders: DataFrame) -> StreamingQuery:
         """Follow a stream of order rows. Every row counts, repeated or voided."""
         hours = aggregate(
-            orders,
+            orders.select(*self.READS),
             ["location_id", "window(opened_at, '60 minutes', '30 minutes')"],
             orders="count(*)",
             revenue=money_total("amount"),

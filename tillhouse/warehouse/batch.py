@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cached_property
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
+from tillhouse.concurrency import once
+from tillhouse.functions.rules import LOAD_ORDER
 from tillhouse.operators.grouping import last_loaded, union_all
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.store_days import StoreDays
 from tillhouse.scratch import checkpoint
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.layouts import (
@@ -71,20 +70,17 @@ class Batch:
         self.exports = exports
         self._require_orders = require_orders
         self._rows: dict[Layout, DataFrame] = {}
-        self._screened: DataFrame | None = None
-        self._screening = Lock()
-
-    @cached_property
-    def loadable_days(self) -> DataFrame:
-        """The store-days that have an order row."""
-        return self.exports.cells(ORDERS).select(*STORE_DAY).distinct()
+        self.loadable_days = once(lambda: StoreDays(exports.cells(ORDERS)))
+        self._screened_modifiers = once(
+            lambda: checkpoint(facts.screen_modifiers(self.rows(MODIFIERS), exports.rows(ITEMS)))
+        )
 
     def rows(self, layout: Layout) -> DataFrame:
         """One export's typed rows, repeats and corrections included."""
         if layout not in self._rows:
             rows = self.exports.rows(layout)
             if self._require_orders and layout != ORDERS:
-                rows = skew_join(rows, self.loadable_days, STORE_DAY, "left_semi")
+                rows = self.loadable_days().keep(rows)
             self._rows[layout] = rows
         return self._rows[layout]
 
@@ -92,19 +88,10 @@ class Batch:
         """The rows that a load keeps: for each id, the last in load order."""
         return last_loaded(self.rows(layout), layout.key)
 
-    @property
-    def screened_modifiers(self) -> DataFrame:
-        """All modifiers, matched against the dish lines once for the several jobs that ask."""
-        with self._screening:
-            if self._screened is None:
-                screened = facts.screen_modifiers(self.rows(MODIFIERS), self.rows(ITEMS))
-                self._screened = checkpoint(screened)
-        return self._screened
-
     def submitted(self, layout: Layout) -> DataFrame:
         """The rows that are offered to the tables: all of them, but only the kept modifiers."""
         if layout == MODIFIERS:
-            return self.screened_modifiers.where("problem IS NULL").drop("problem")
+            return self._screened_modifiers().where("problem IS NULL").drop("problem")
         return self.rows(layout)
 
     def table(self, table: Table) -> DataFrame:
@@ -120,7 +107,7 @@ class Batch:
     def _refused_by(self, table: Table) -> DataFrame | None:
         layout = _DERIVATIONS[table][1][0]
         if table == schema.FACT_ORDER_ITEM_MODIFIER:
-            rows, problem = self.screened_modifiers, "problem"
+            rows, problem = self._screened_modifiers(), "problem"
         elif table in NAMED_BY:
             key, name = NAMED_BY[table]
             rows = self.submitted(layout)

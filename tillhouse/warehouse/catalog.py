@@ -10,9 +10,11 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import run_together
 from tillhouse.folders import Folder
 from tillhouse.functions.literals import text_literal
 from tillhouse.functions.rules import LOAD_ORDER
@@ -75,18 +77,19 @@ class Warehouse:
     def provision(self, tables: Sequence[Table] = TABLES) -> None:
         """Create the schemas and tables that are absent. Stored rows are never touched."""
         for namespace in NAMESPACES:
-            location = text_literal(f"{self.root}/{namespace}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{namespace} LOCATION {location}")
-        for table in tables:
+            schema, folder = self.prefix + namespace, text_literal(f"{self.root}/{namespace}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {folder}")
+        run_together(self.spark, {table: partial(self._register, table) for table in tables})
+
+    def _register(self, table: Table) -> None:
+        if not self.spark.catalog.tableExists(self.sql_name(table)):
             self.spark.sql(self._create_statement(table))
-            declared = self.properties(table)
-            if declared.get("warehouse") != self.root:
-                raise ValueError(
-                    f"{self.sql_name(table)} exists and is not part of {self.root}; use a prefix"
-                )
-            snapshot = self.snapshot(table)
-            if int(declared["version"]) != snapshot.version:
-                self._point_at(snapshot, self._catalog_periods(table), set(snapshot.periods))
+        declared = self.properties(table)
+        if declared.get("warehouse") != self.root:
+            raise ValueError(f"{self.sql_name(table)} is not part of {self.root}; use a prefix")
+        snapshot = self.snapshot(table)
+        if int(declared["version"]) != snapshot.version:
+            self._point_at(snapshot, self._catalog_periods(table), set(snapshot.periods))
 
     def _create_statement(self, table: Table) -> str:
         columns = ", ".join(
@@ -142,11 +145,12 @@ class Warehouse:
         """Make new versions of provisioned tables current, in the order given."""
         for draft in drafts:
             draft.commit()
-        for draft in drafts:
-            if draft.parent is not None:
-                changed = draft.changed_periods
-                stale, fresh = changed & draft.parent.periods.keys(), changed & draft.periods.keys()
-                self._point_at(draft, stale, fresh)
+        updates = {
+            draft.table: partial(self._point_at, draft, changed, changed & draft.periods.keys())
+            for draft in drafts
+            if (changed := draft.changed_periods)
+        }
+        run_together(self.spark, updates)
 
     def upsert(self, table: Table, batch: DataFrame) -> DataFrame:
         """Merge a batch into a table by key. Of a key's rows, the last in load order counts.
@@ -161,8 +165,7 @@ class Warehouse:
         return merge.merge(before.read(), latest, table).select(*table.keys, "outcome")
 
     def append_log(self, entries: DataFrame) -> None:
-        """Add rows to the run log, which only ever grows."""
-        self.provision([RUN_LOG])
+        """Add rows to the provisioned run log, which only ever grows."""
         merge.conform(entries, RUN_LOG).write.mode("append").insertInto(self.sql_name(RUN_LOG))
 
     def begin_run(self) -> int:
@@ -178,21 +181,20 @@ class Warehouse:
 
     def describe(self) -> DataFrame:
         """Every table as SQL sees it, with its declared key and its number of columns and rows."""
-        entries = []
-        for table in TABLES:
-            rows = self.spark.table(self.sql_name(table)).drop("period")
-            entries.append(
-                aggregate(
-                    rows,
-                    [],
-                    schema_name=text_literal(table.namespace),
-                    table_name=text_literal(table.name),
-                    key_column=text_literal(self.properties(table)["primary_key"]),
-                    column_count=str(len(rows.columns)),
-                    row_count="count(*)",
-                )
-            )
-        return union_all(entries)
+        tables = {table: self.spark.table(self.sql_name(table)).drop("period") for table in TABLES}
+        declared = ", ".join(
+            f"('{table.namespace}', '{table.name}',"
+            f" {text_literal(self.properties(table)['primary_key'])}, {len(rows.columns)})"
+            for table, rows in tables.items()
+        )
+        names = ["schema_name", "table_name", "key_column", "column_count"]
+        counts = aggregate(
+            union_all(rows.selectExpr(f"'{t.name}' AS table_name") for t, rows in tables.items()),
+            ["table_name"],
+            row_count="count(*)",
+        )
+        listed = self.spark.sql(f"VALUES {declared}").toDF(*names).join(counts, "table_name", "left")
+        return listed.selectExpr(*names, "coalesce(row_count, 0) AS row_count")
 
 
 def open_warehouse(spark: SparkSession, warehouse: Warehouse | str | None) -> Warehouse:

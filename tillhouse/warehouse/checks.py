@@ -9,6 +9,7 @@ from tillhouse.functions.measures import money_total
 from tillhouse.functions.rules import STORE_DAY
 from tillhouse.operators.grouping import aggregate, first_per_group, last_loaded
 from tillhouse.operators.joins import flag_matches
+from tillhouse.operators.store_days import StoreDays
 
 _DAY_CHECK = [*STORE_DAY, "check_id"]
 _ON_BOTH_SIDES = ("order_id", "check_number", "tab_name", "dining_option")
@@ -54,7 +55,7 @@ def detach_unknown_orders(checks: DataFrame, orders: DataFrame) -> DataFrame:
     """
     known = orders.where("order_id IS NOT NULL")
     flagged = flag_matches(checks, known, [*STORE_DAY, "order_id"], "_known")
-    flagged = flag_matches(flagged, known, STORE_DAY, "_day_has_ids")
+    flagged = StoreDays(known).flag(flagged, "_day_has_ids")
     order_id = F.expr("IF(_known OR NOT _day_has_ids, order_id, NULL)")
     return flagged.withColumn("order_id", order_id).drop("_known", "_day_has_ids")
 

@@ -10,6 +10,7 @@ from tillhouse.functions.rules import CENTER_ID, IS_REFUNDED, MOVED_MONEY, STORE
 from tillhouse.operators.grouping import last_loaded
 from tillhouse.operators.joins import flag_matches
 from tillhouse.operators.running import running_totals
+from tillhouse.operators.store_days import StoreDays
 from tillhouse.warehouse import schema
 from tillhouse.warehouse.schema import Table
 
@@ -58,7 +59,8 @@ def screen_modifiers(modifiers: DataFrame, items: DataFrame) -> DataFrame:
     lines = items.where("item_selection_id IS NOT NULL")
     matched = flag_matches(modifiers, lines, [*STORE_DAY, "item_selection_id"], "on_known_line")
     return (
-        flag_matches(matched, lines, STORE_DAY, "_day_has_lines")
+        StoreDays(lines)
+        .flag(matched, "_day_has_lines")
         .selectExpr(
             "*",
             """CASE WHEN modifier_selection_id IS NULL THEN 'null_key'

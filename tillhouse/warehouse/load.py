@@ -15,12 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions.rules import STORE_DAY
 from tillhouse.scratch import checkpoint, store
 from tillhouse.sources.exports import Exports
 from tillhouse.warehouse import constraints, facts, merge, run_log
 from tillhouse.warehouse.batch import Batch, layouts_for
 from tillhouse.warehouse.catalog import Warehouse
-from tillhouse.warehouse.schema import FACT_HOUSE_ACCOUNT_TXN, LOADED_TABLES, Table
+from tillhouse.warehouse.schema import FACT_HOUSE_ACCOUNT_TXN, LOADED_TABLES, RUN_LOG, Table
 from tillhouse.warehouse.storage import Snapshot
 
 logger = logging.getLogger(__name__)
@@ -32,6 +33,10 @@ ORPHANED_ROWS = "orphaned_rows"
 DAY_STATUS = "day_status"
 
 
+class RejectedDayError(ValueError):
+    """A store-day breaks a constraint, so nothing was loaded."""
+
+
 class Load:
     """One numbered run that fills `tables` from `exports`.
 
@@ -49,7 +54,7 @@ class Load:
         keep_later: bool = False,
     ) -> None:
         self.started_at = datetime.now(UTC)
-        warehouse.provision(tables)
+        warehouse.provision([*tables, RUN_LOG])
         self.warehouse = warehouse
         self.tables = tables
         self.keep_later = keep_later
@@ -103,15 +108,20 @@ class Load:
         return self
 
 
-def load_sound_days(warehouse: Warehouse, exports: Exports) -> DataFrame:
-    """Load each store-day all or nothing, and return every day's status.
+def load_sound_days(
+    warehouse: Warehouse, exports: Exports, *, all_or_nothing: bool = False
+) -> DataFrame:
+    """Load each store-day whole or not at all, and return every day's status.
 
-    A day that would break a key, a required name or a foreign key writes no row at all, and holds
-    up no other day. The statuses are kept in the run's folder.
+    A day that would break a key, a required name or a foreign key writes no row. It holds up no
+    other day, unless `all_or_nothing` is asked for. The statuses are kept in the run's folder.
     """
     exports = exports.staged(layouts_for(LOADED_TABLES))
     statuses = checkpoint(constraints.judge_days(exports))
-    load = Load(warehouse, exports.on_days(statuses.where("status = 'loaded'")), require_orders=False)
+    if all_or_nothing and (bad := statuses.where("status = 'rejected'").orderBy(*STORE_DAY).first()):
+        raise RejectedDayError(f"Store {bad.location_id} on {bad.business_date}: {bad.reason}")
+    sound = exports.on_days(statuses.where("status = 'loaded'"))
+    load = Load(warehouse, sound, require_orders=False)
     statuses = store(statuses, f"{load.folder}/{DAY_STATUS}")
     load.run()
     return statuses

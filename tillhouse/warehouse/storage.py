@@ -86,17 +86,14 @@ class Snapshot:
         """Write `rows` in place of the given periods, or of all. Nobody sees it until `commit`."""
         version = max(self._versions(), default=0) + 1
         draft = Folder(self.spark, f"{self.folder.uri}/version={version}")
-        # Rebalancing splits a large period among tasks and merges small ones. Sorting lets
-        # Parquet's statistics skip the other dates and stores.
-        even = ["period"] if self.table.dated_by else []
+        rows = rows.selectExpr(*self.table.names, f"{self.period_of_row} AS period")
+        if self.table.dated_by:
+            # Rebalancing splits a large period among tasks and gives a small one a single file.
+            rows = rows.hint("rebalance", "period")
+        # Sorting lets Parquet's statistics skip the other dates and stores.
         order = [name for name in (self.table.dated_by, "location_id") if name in self.table.names]
-        (
-            rows.selectExpr(*self.table.names, f"{self.period_of_row} AS period")
-            .hint("rebalance", *even)
-            .sortWithinPartitions("period", *order)
-            .write.mode("errorifexists")
-            .parquet(draft.uri, partitionBy="period")
-        )
+        writer = rows.sortWithinPartitions("period", *order).write.mode("errorifexists")
+        writer.parquet(draft.uri, partitionBy="period")
         written = dict.fromkeys(draft.labels("period"), version)
         kept = {} if periods is None else {p: v for p, v in self.periods.items() if p not in periods}
         if strays := sorted(kept.keys() & written.keys()):
