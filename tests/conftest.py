@@ -48,7 +48,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 

@@ -46,7 +46,9 @@ VALID = {
     "boolean": ["false", "false", "FALSE", " True "],
     "duration": ["00:20:09", "-1:30:00", "0:75:+5", "00:00:01", "500000:00:00"],
 }
-JUNK = [None, "", "N/A", "None", " NA", "$1.50", "1,204.00", "1e10", "2.5", "yes", "2/30/25 1:05 PM"]
+JUNK = [
+    None, "", "N/A", "None", " NA", "$1.50", "1,204.00", "1e10", "2.5", "yes", "2/30/25 1:05 PM"
+]
 
 
 def _time_text(random: Random, day: date) -> str:
@@ -87,7 +89,9 @@ def _file_bytes(random: Random, layout: Layout, records: list[dict]) -> bytes:
 
 def _exports(random: Random) -> dict[str, pa.Table]:
     records: dict[Layout, list[dict]] = {layout: [] for layout in DAILY_RECORDS}
-    strays = ["07/20250230/OrderDetails.csv", "07/20250402/old/OrderDetails.csv", "8/20250101/a.txt"]
+    strays = [
+        "07/20250230/OrderDetails.csv", "07/20250402/old/OrderDetails.csv", "8/20250101/a.txt"
+    ]
     files = [(path, datetime(2025, 4, 3), b"Order Id\n1\n") for path in strays]
     files.append(("07/20250401/OrderDetails.csv", datetime(2025, 4, 2), b""))
     for number, (store, day) in enumerate((store, day) for store in STORES for day in DATES):
@@ -96,7 +100,9 @@ def _exports(random: Random) -> dict[str, pa.Table]:
         for layout in DAILY_RECORDS:
             if random.random() < 0.12:
                 continue
-            arrived = datetime.combine(day, time()) + timedelta(hours=random.choice([30, 48, 49, 600]))
+            arrived = datetime.combine(day, time()) + timedelta(
+                hours=random.choice([30, 48, 49, 600])
+            )
             rows = []
             for line in range(random.randint(1, 14 if layout == ITEMS else 6)):
                 own = {layout.key: [fresh + line]} if layout.key != "modifier_selection_id" else {}
@@ -113,7 +119,9 @@ def _exports(random: Random) -> dict[str, pa.Table]:
         for layout, rows in records.items()
     }
     columns = map(list, zip(*files, strict=True))
-    return tables | {"export_files": pa.table(list(columns), ["file_path", "arrived_at", "content"])}
+    return tables | {
+        "export_files": pa.table(list(columns), ["file_path", "arrived_at", "content"])
+    }
 
 
 def _guest_program(random: Random) -> dict[str, pa.Table]:
@@ -135,7 +143,9 @@ def _guest_program(random: Random) -> dict[str, pa.Table]:
     points = pool(0, 15, 18, -5, 250, kind=pa.int32())
     dishes = pool(*(random.choices([*LABELS, "饺子🥟", None], k=n % 5) for n in range(40)))
     return {
-        "restaurants": table("restaurant_id", 5, restaurant_name=pool("Quay", "quay"), address=labels),
+        "restaurants": table(
+            "restaurant_id", 5, restaurant_name=pool("Quay", "quay"), address=labels
+        ),
         "guest_profiles": table(
             "customer_id",
             30,

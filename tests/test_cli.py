@@ -34,7 +34,9 @@ def test_load_one_day_resume_the_rest_and_publish(spark, warehouse, tree, capsys
 
 def test_run_passes_typed_options_to_a_plan(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["run", "top_customers", odd_dir, "--restaurant-id", "1", "--limit", "2", "--save", output])
+    cli.main(
+        ["run", "top_customers", odd_dir, "--restaurant-id", "1", "--limit", "2", "--save", output]
+    )
     assert rows_of(spark.read.parquet(output), "scope", "customer_rank") == [("1", 1), ("1", 2)]
 
 

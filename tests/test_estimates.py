@@ -38,7 +38,8 @@ def check_percentiles(tickets, estimated):
     for row in rows:
         exact = sorted(times[row[:2]])
         assert (row.tickets, row.max_seconds) == (len(exact), exact[-1])
-        for share, value in {0.5: row.p50_seconds, 0.9: row.p90_seconds, 0.99: row.p99_seconds}.items():
+        quantiles = {0.5: row.p50_seconds, 0.9: row.p90_seconds, 0.99: row.p99_seconds}
+        for share, value in quantiles.items():
             assert value in exact
             assert bisect_left(exact, value) <= (share + 0.005) * len(exact)
             assert bisect_right(exact, value) >= (share - 0.005) * len(exact)
@@ -73,7 +74,7 @@ def test_estimates_where_the_sketches_overflow(spark):
         "timestampadd(SECOND, id * id % 99991 - 50, fired_at) AS bumped_at",
         "CAST(NULL AS bigint) AS modifier_selection_id",
         # Request n comes 10n + 5 times, which crosses the threshold; the others come once each.
-        "IF(id < 72000, concat(' Request ', INT(sqrt(id / 5))), CAST(id AS string)) AS modifier_name",
+        "IF(id < 72000, concat(' Request ', INT(sqrt(id / 5))), STRING(id)) AS modifier_name",
     )
     check_cards(rows, estimates.distinct_cards(rows))
     check_percentiles(rows, estimates.ticket_percentiles(rows))

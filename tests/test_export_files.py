@@ -82,7 +82,9 @@ def test_strays_and_empty_files_are_listed_but_give_no_rows(spark, tree, tmp_pat
     quarantine = str(tmp_path / "quarantine")
     audit = export_checks.export_file_audit(spark, exports.path, quarantine_dir=quarantine)
     assert rows_of(audit, "encoding") == [("empty",), ("utf-8",), *[(None,)] * 5]
-    assert rows_of(spark.read.parquet(quarantine)) == [("1/20250102/HouseAccountExport.csv", 1, "a,b")]
+    assert rows_of(spark.read.parquet(quarantine)) == [
+        ("1/20250102/HouseAccountExport.csv", 1, "a,b")
+    ]
 
 
 def test_a_selection_opens_only_its_own_folders(tree):
@@ -102,6 +104,15 @@ def test_a_selection_opens_only_its_own_folders(tree):
     assert exports.select("3").within("past_day").days().count() == 0
 
 
+def test_packing_adds_each_file_to_the_archive_once(tree, tmp_path):
+    path = str(tmp_path / "archive.parquet")
+    tree({"1/20250101/OrderDetails.csv": "Order Id\n1\n", "1/20250101/a+b é%.txt": ""}).pack(path)
+    archive = tree({"1/20250102/OrderDetails.csv": "Order Id\n2\n"}).pack(path)
+    assert rows_of(archive.rows(ORDERS), "order_id") == [(1,), (2,)]
+    empty = archive.files().where("byte_count = 0")
+    assert rows_of(empty, "file_path") == [("1/20250101/a+b é%.txt",)]
+
+
 def test_a_missing_tree_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_exports(spark, str(tmp_path / "nowhere")).rows(ORDERS)
@@ -126,7 +137,9 @@ def test_a_folder_tree_reads_like_its_archive(spark, odd_dir, tree, plan):
 def test_large_files_are_divided_among_tasks_and_read_the_same(spark, odd_dir, tree, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
     archive = pq.read_table(f"{odd_dir}/export_files.parquet").to_pylist()
-    files = {file["file_path"]: file["content"] for file in archive if "/202503" in file["file_path"]}
+    files = {
+        file["file_path"]: file["content"] for file in archive if "/202503" in file["file_path"]
+    }
     whole = tree(files | {"07/20250301/notes.txt": "stray\n" * 500})
     divided = ExportTree(spark, whole.path, large_file_bytes=1500)
     assert whole.files().where("byte_count > 1500").count() > 10

@@ -30,7 +30,9 @@ READINGS = {
         "12/31/99 12:00 PM": datetime(2099, 12, 31, 12, 0),
         " 2025-03-04 13:05:09 ": datetime(2025, 3, 4, 13, 5, 9),
         "3/9/25 2:30 AM": datetime(2025, 3, 9, 2, 30),
-        **dict.fromkeys(["2/29/25 1:05 PM", "3/4/25 13:05 PM", "2025-03-04", "2025-03-04 24:00:00"]),
+        **dict.fromkeys(
+            ["2/29/25 1:05 PM", "3/4/25 13:05 PM", "2025-03-04", "2025-03-04 24:00:00"]
+        ),
     },
     cells.DURATION: {
         " 01:02:03 ": 3723,

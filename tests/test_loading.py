@@ -105,7 +105,9 @@ def test_a_second_load_changes_no_table_and_adds_to_the_log(spark, delivered, wa
     assert contents() == before
 
     log = spark.table(warehouse.sql_name(schema.RUN_LOG)).orderBy("run_id").collect()
-    assert [(row.load_run, row.source_folder) for row in log] == [(1, "1/20250110"), (2, "1/20250110")]
+    assert [(row.load_run, row.source_folder) for row in log] == [
+        (1, "1/20250110"), (2, "1/20250110")
+    ]
     assert log[0].started_at < log[0].finished_at < log[1].started_at
     assert json.loads(log[0].row_counts)["fact_order"] == 3
     refused = spark.read.parquet(f"{first.folder}/{load.SET_ASIDE_ROWS}")
@@ -134,11 +136,14 @@ def test_a_load_that_dies_between_commits_is_resumed(delivered, warehouse, monke
         patched.setattr(Snapshot, "commit", fail_at_payments)
         load.resume(warehouse, delivered.exports)
     assert warehouse.read(schema.FACT_ORDER).count() == 2
-    assert warehouse.read(schema.FACT_PAYMENT).count() == warehouse.read(schema.RUN_LOG).count() == 1
+    assert warehouse.read(schema.FACT_PAYMENT).count() == 1
+    assert warehouse.read(schema.RUN_LOG).count() == 1
 
     load.resume(warehouse, delivered.exports)
     columns = ("business_date", "finished_by", "log_rows", "orders", "payments")
-    assert rows_of(totals.by_day(warehouse), *columns) == [(JANUARY, 1, 1, 1, 1), (MARCH, 3, 1, 1, 1)]
+    assert rows_of(totals.by_day(warehouse), *columns) == [
+        (JANUARY, 1, 1, 1, 1), (MARCH, 3, 1, 1, 1)
+    ]
     orders = warehouse.spark.table(warehouse.sql_name(schema.FACT_ORDER))
     assert rows_of(orders, "order_id", "load_run") == [(1, 1), (2, 3)]
 
@@ -168,7 +173,8 @@ def test_each_reason_rejects_its_day_and_only_that(delivered, warehouse):
         *(("rejected", reason) for reason in constraints.REJECTION_REASONS),
         ("skipped", None),
     ]
-    assert rows_of(totals.by_table(warehouse).where("row_count > 0"), "table_name", "row_count") == [
+    filled = totals.by_table(warehouse).where("row_count > 0")
+    assert rows_of(filled, "table_name", "row_count") == [
         ("dim_location", 1),
         ("dim_revenue_center", 1),
         ("fact_order", 1),

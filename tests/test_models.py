@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows_of
-from tillhouse.models import assistant, forecast, guests, recommend
+from tillhouse.models import forecast, guests, recommend
 from tillhouse.plans import chain, predictions
 from tillhouse.plans.periods import AS_OF, QUARTER_START
 from tillhouse.sources.guest_program import GuestProgram
@@ -157,7 +159,7 @@ def test_recommendations_from_a_tiny_menu(spark, odd_dir):
     assert recommend.untried_dishes(alike.select("customer_id"), alike).count() == 0
 
 
-def test_a_model_answers_every_prompt_and_failures_stay_apart(spark, odd_dir):
+def test_a_model_answers_every_prompt_and_failures_stay_apart(spark, odd_dir, monkeypatch):
     # The model and its replies are made up for the test.
     def connect():
         def complete(prompt):
@@ -167,8 +169,11 @@ def test_a_model_answers_every_prompt_and_failures_stay_apart(spark, odd_dir):
 
         return complete
 
-    asked = chain.business_question_prompts(spark, odd_dir, restaurant_id=1, questions=["How?", "Why?"])
-    good, bad = assistant.answers(asked, connect).orderBy("question").collect()
+    monkeypatch.setitem(sys.modules, "made_up_model", SimpleNamespace(connect=connect))
+    answered = chain.business_question_answers(
+        spark, odd_dir, model="made_up_model:connect", restaurant_id=1, questions=["How?", "Why?"]
+    )
+    good, bad = answered.orderBy("question").collect()
     assert 'restaurant 1: {"revenue":' in good.prompt
     assert (good.answer, good.error) == (f"read {len(good.prompt)} characters", None)
     assert (bad.answer, bad.error) == (None, "TimeoutError: no reply")

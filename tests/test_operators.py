@@ -23,7 +23,9 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_is_an_ordinary_join(spark, how):
     rows = spark.createDataFrame([(1, "a", 1), (1, None, 2), (2, "a", 3)], "x int, y string, v int")
-    lookup = spark.createDataFrame([(1, "a", 7), (1, "a", 8), (1, None, 9)], "x int, y string, w int")
+    lookup = spark.createDataFrame(
+        [(1, "a", 7), (1, "a", 8), (1, None, 9)], "x int, y string, w int"
+    )
     assert rows_of(skew_join(rows, lookup, ["x", "y"], how)) == rows_of(
         rows.join(lookup, ["x", "y"], how)
     )
@@ -40,7 +42,9 @@ def test_skew_join_splits_a_hot_key_between_two_aggregations(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 999) AS k", "id")
+    rows = spark.range(300_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 999) AS k", "id"
+    )
     joined = skew_join(rows, aggregate(rows, ["k"], n="count(*)"), ["k"])
     result = aggregate(joined, ["k"], weight="sum(id * n)")
     result.collect()
@@ -56,8 +60,9 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
 def test_running_totals_carry_across_slices(spark, configure):
     configure(MANY_PARTITIONS)
     random = Random(1)
+    days = [None, *range(9)]
     data = [
-        (random.choice(["hot", "hot", None, f"k{n % 40}"]), random.choice([None, *range(9)]), n, n % 7)
+        (random.choice(["hot", "hot", None, f"k{n % 40}"]), random.choice(days), n, n % 7)
         for n in range(600)
     ]
     data += [("hot", 3, 1000, 5)] * 300 + [("hot", 4, 1001, None)]
@@ -103,7 +108,9 @@ def test_pairs_are_exact_with_very_wide_baskets(spark, min_baskets, tile_size):
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     found = cooccurrence.frequent_pairs(members_of(spark, baskets), min_baskets, tile_size)
     assert rows_of(found) == sorted(
-        (a, b, count, holders[a], holders[b]) for (a, b), count in pairs.items() if count >= min_baskets
+        (a, b, count, holders[a], holders[b])
+        for (a, b), count in pairs.items()
+        if count >= min_baskets
     )
 
 
@@ -111,7 +118,10 @@ def test_frequent_sets_of_any_size(spark):
     random = Random(4)
     baskets = [sorted(random.sample(range(9), random.randint(1, 7))) for _ in range(60)]
     sets = Counter(
-        subset for basket in baskets for size in range(2, 8) for subset in combinations(basket, size)
+        subset
+        for basket in baskets
+        for size in range(2, 8)
+        for subset in combinations(basket, size)
     )
     found = cooccurrence.frequent_sets(members_of(spark, baskets), 7)
     assert rows_of(found) == sorted((list(items), n) for items, n in sets.items() if n >= 7)
@@ -142,7 +152,9 @@ def test_each_moment_finds_its_preferred_span(spark):
     ]
     found = covering_span(
         spark.createDataFrame(moments, "k int, second bigint"),
-        spark.createDataFrame([*spans, (1, -1, 0, None)], "k int, id int, starts bigint, ends bigint"),
+        spark.createDataFrame(
+            [*spans, (1, -1, 0, None)], "k int, id int, starts bigint, ends bigint"
+        ),
         ["k"],
         prefer=["id"],
     )
@@ -155,7 +167,9 @@ def test_a_lookback_reaches_at_least_one_day_and_has_no_end(spark):
     assert rows_of(kept, "day(business_date)") == [(9,), (30,)]
 
 
-@pytest.mark.parametrize(("pattern", "count"), [("", 3), ("^ÉM", 1), ("nan|null", 0), (r"o'\w+$", 1)])
+@pytest.mark.parametrize(
+    ("pattern", "count"), [("", 3), ("^ÉM", 1), ("nan|null", 0), (r"o'\w+$", 1)]
+)
 def test_order_search(spark, pattern, count):
     orders = spark.createDataFrame(
         [("émile", None, None), (None, None, "Mo's"), (None, None, None)],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import physical_plan
@@ -14,11 +16,25 @@ PLANS = {name: plan for name, plan in all_plans().items() if has_statement(name)
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_matches_its_statement(spark, data_dir, name):
-    result = PLANS[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), duckdb_over(data_dir).sql(statement(name)))
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected plans, run a few at a time since each alone leaves most cores idle."""
+
+    def run(name):
+        result = PLANS[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    cases = (getattr(item, "callspec", None) for item in request.session.items)
+    selected = dict.fromkeys(case.params.get("plan_name") for case in cases if case)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in selected if name}
+
+
+@pytest.mark.parametrize("plan_name", PLANS)
+def test_plan_matches_its_statement(results, data_dir, plan_name):
+    rows, steps = results[plan_name].result()
+    assert_same_rows(rows, duckdb_over(data_dir).sql(statement(plan_name)))
+    assert not [step for step in UNSCALABLE_STEPS if step in steps]
 
 
 def test_run_log_counts_submitted_rows_under_unique_ids(spark, data_dir):

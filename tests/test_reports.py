@@ -67,7 +67,9 @@ def test_digest_of_the_chain_and_of_an_idle_restaurant(restaurants, profiles, or
 
 def test_shares_are_of_the_dishes_shown(restaurants, orders):
     top = chain.top_items(chain.Scopes(restaurants), orders).where("scope = 'all'")
-    assert rows_of(top, "item_rank", "share_percent") == [(1, 38), (2, 25), (3, 13), (4, 13), (5, 13)]
+    assert rows_of(top, "item_rank", "share_percent") == [
+        (1, 38), (2, 25), (3, 13), (4, 13), (5, 13)
+    ]
 
 
 def test_a_restaurant_does_not_see_the_names_of_visitors(restaurants, profiles, orders):
@@ -125,7 +127,9 @@ def test_the_two_kinds_of_net_sales(delivered):
 
 def test_a_day_with_only_shifts_anchors_the_presets(spark, delivered, tmp_path):
     for day in (date(2025, 3, 2), date(2025, 3, 3)):
-        delivered.add(ORDERS, {"server_name": "Ann", "amount": "5"}, {"server_name": "Ann"}, day=day)
+        delivered.add(
+            ORDERS, {"server_name": "Ann", "amount": "5"}, {"server_name": "Ann"}, day=day
+        )
     delivered.add(ORDERS, {"server_name": "Bo"}, store="2", day=MARCH)
     delivered.add(SHIFTS, {}, day=MARCH)
     options = {"location_id": "1", "preset": "past_week", "output_dir": str(tmp_path / "report")}

@@ -39,7 +39,9 @@ def test_an_upsert_overwrites_only_supplied_columns_even_with_null(spark, wareho
         (3, "OPEN", 5, True),
         (4, "NEW", None, False),
     ]
-    assert rows_of(outcomes) == [(1, "updated"), (2, "unchanged"), (3, "untouched"), (4, "inserted")]
+    assert rows_of(outcomes) == [
+        (1, "updated"), (2, "unchanged"), (3, "untouched"), (4, "inserted")
+    ]
 
 
 def test_of_repeated_keys_the_last_in_load_order_is_stored(spark, warehouse):
@@ -59,7 +61,9 @@ def test_a_key_that_changes_date_leaves_its_period_and_others_are_not_rewritten(
 
 def test_a_batch_without_dates_finds_its_keys(spark, warehouse):
     warehouse.upsert(FACT_PAYMENT, payments(spark, (1, JANUARY, "A")))
-    warehouse.upsert(FACT_PAYMENT, payments(spark, (1, None, "B"), (2, None, "C")).drop("business_date"))
+    warehouse.upsert(
+        FACT_PAYMENT, payments(spark, (1, None, "B"), (2, None, "C")).drop("business_date")
+    )
     assert stored(warehouse) == [(1, JANUARY, "B"), (2, None, "C")]
 
 
@@ -114,14 +118,17 @@ def test_provisioning_restores_a_lost_or_stale_catalog(spark, warehouse):
 
 def test_constraints_are_declared_and_other_warehouses_are_left_alone(spark, warehouse, tmp_path):
     warehouse.provision()
-    assert warehouse.properties(DIM_MENU_ITEM)["not_null"] == "menu_item_id,menu_item_name,created_at"
+    required = warehouse.properties(DIM_MENU_ITEM)["not_null"]
+    assert required == "menu_item_id,menu_item_name,created_at"
     assert "check_id:fact_check" in warehouse.properties(FACT_ORDER_ITEM)["foreign_keys"]
     with pytest.raises(ValueError, match="use a prefix"):
         Warehouse(spark, str(tmp_path), prefix=warehouse.prefix).provision()
 
 
 def test_conforming_casts_fills_defaults_and_drops_nan(spark):
-    rows = spark.createDataFrame([("1", float("nan"), 2.5, "x")], ["payment_id", "tip", "total", "y"])
+    rows = spark.createDataFrame(
+        [("1", float("nan"), 2.5, "x")], ["payment_id", "tip", "total", "y"]
+    )
     conformed = merge.conform(rows, FACT_PAYMENT)
     assert conformed.columns == FACT_PAYMENT.names
     assert rows_of(conformed, "payment_id", "tip", "total", "refunded") == [

@@ -112,7 +112,9 @@ def test_a_late_ticket_unites_two_rushes(delivered, catch_up):
 
 def test_points_count_each_order_once(spark, tmp_path):
     columns = "guest_order_id bigint, customer_id bigint, amount decimal(12,2), order_date date"
-    profiles = spark.createDataFrame([(1, "active"), (2, "Active")], ["customer_id", "loyalty_status"])
+    profiles = spark.createDataFrame(
+        [(1, "active"), (2, "Active")], ["customer_id", "loyalty_status"]
+    )
     job, landing = LoyaltyPoints(spark, str(tmp_path / "job")), str(tmp_path / "landing")
 
     def balances(*orders):

@@ -84,6 +84,11 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     follow_exports(_warehouse(spark, args), files, **options).awaitTermination()
 
 
+def _pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy new export files into an archive table, whose folder name must end in .parquet."""
+    open_export_files(spark, args.exports).select(args.location, args.date).pack(args.archive)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the loaded tables into a SQL database. The password is taken from PGPASSWORD."""
     warehouse = _warehouse(spark, args)
@@ -155,17 +160,20 @@ def build_parser() -> argparse.ArgumentParser:
         for folder in folders:
             added.add_argument(folder, help=f"root folder of the {folder}")
         if "warehouse" in folders:
-            added.add_argument("--prefix", default="", help="goes before the catalog's schema names")
+            added.add_argument(
+                "--prefix", default="", help="goes before the catalog's schema names"
+            )
             added.add_argument("--grain", choices=PERIOD_WIDTH, default="day", help="for new facts")
         return added
 
     command(_provision, "warehouse")
 
     loading = command(_load, "exports", "warehouse")
-    loading.add_argument("--location", help="load only this store")
-    loading.add_argument(
-        "--date", type=date.fromisoformat, action="append", default=[], help="may be repeated"
-    )
+    for selecting in (loading, command(_pack, "exports", "archive")):
+        selecting.add_argument("--location", help="only this store")
+        selecting.add_argument(
+            "--date", type=date.fromisoformat, action="append", default=[], help="may be repeated"
+        )
     policy = loading.add_mutually_exclusive_group()
     policy.add_argument("--sound-days-only", action="store_true", help="reject days with bad rows")
     policy.add_argument("--all-or-nothing", action="store_true", help="fail if a day has bad rows")

@@ -37,7 +37,9 @@ def prompts(digests: DataFrame, questions: Sequence[str] = STANDING_QUESTIONS) -
         "concat('Question: ', question)",
     ]
     asked = digests.selectExpr("*", f"explode(array({text_list(questions)})) AS question")
-    return asked.selectExpr("scope", "question", rf"concat_ws('\n\n', {', '.join(parts)}) AS prompt")
+    return asked.selectExpr(
+        "scope", "question", rf"concat_ws('\n\n', {', '.join(parts)}) AS prompt"
+    )
 
 
 def answers(

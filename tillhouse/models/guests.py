@@ -83,11 +83,13 @@ def return_probabilities(
         # How many of the guest's usual gaps between orders have gone by since the last one.
         "ln(1 + prior_orders * recency_days / tenure_days)",
     ]
-    cases = _with_features(checkpoint(histories.join(profiles, "customer_id", "left_semi")), features)
+    cases = _with_features(
+        checkpoint(histories.join(profiles, "customer_id", "left_semi")), features
+    )
     past = cases.where(f"asked_on = {earlier}").selectExpr("features", "INT(returned) AS label")
     present = cases.where(f"asked_on = {final}")
 
-    known, came_back = aggregate(past, [], known="count(*)", came_back="count_if(label = 1)").first()
+    known, came_back = past.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < came_back < known:
         # A unit-variance prior on the weights: it steadies a small sample and fades in a large one.
         model = LogisticRegression(regParam=1 / known).fit(past)

@@ -52,7 +52,9 @@ def _menu_rankings(tried: DataFrame, guests: DataFrame) -> DataFrame:
         f" / {members + CHAIN_WEIGHT}"
         for taste, members in sizes.items()
     )
-    dishes = aggregate(skew_join(tried, guests, ["customer_id"]), ["item_name"], scores=f"map({scores})")
+    dishes = aggregate(
+        skew_join(tried, guests, ["customer_id"]), ["item_name"], scores=f"map({scores})"
+    )
     scored = dishes.selectExpr("item_name", "explode(scores) AS (taste, score)")
     return running_totals(
         scored.withColumn("descending", -F.col("score")),

@@ -53,7 +53,7 @@ def _shorten_paths(edges: DataFrame, chunk_size: int) -> DataFrame:
 
 def _alternate_stars(edges: DataFrame) -> DataFrame:
     # Large star: a node's larger neighbors move to its smallest neighbor.
-    smallest = aggregate(edges, ["node"], target="min(smaller)").withColumnRenamed("node", "smaller")
+    smallest = aggregate(edges, ["node"], target="min(smaller)").toDF("smaller", "target")
     lowered = skew_join(edges, smallest, ["smaller"], "left").selectExpr(
         "node", "coalesce(target, smaller) AS smaller"
     )

@@ -55,7 +55,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_S
     """
     sizes = aggregate(members, ["basket"], size="count(*)")
     widest = sizes.orderBy(["size", "basket"], ascending=False).take(min_baskets - 1)
-    is_widest = f"basket IN ({', '.join(f'{row.basket}L' for row in widest)})" if widest else "false"
+    ids = ", ".join(f"{row.basket}L" for row in widest)
+    is_widest = f"basket IN ({ids})" if widest else "false"
     items = aggregate(
         members, ["item"], baskets="count(*)", widest=f"collect_list(IF({is_widest}, basket, NULL))"
     ).where(f"baskets >= {min_baskets}")
@@ -91,7 +92,9 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
     found = []
     while True:
-        merged = aggregate(remaining.where("size(rest) > 1"), ["stem", "rest"], weight="sum(weight)")
+        merged = aggregate(
+            remaining.where("size(rest) > 1"), ["stem", "rest"], weight="sum(weight)"
+        )
         branches = (
             checkpoint(merged)
             .selectExpr("*", "posexplode(rest) AS (place, item)")

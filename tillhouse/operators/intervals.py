@@ -32,7 +32,7 @@ def split_by_hour(spans: DataFrame) -> DataFrame:
 def covering_span(
     moments: DataFrame, spans: DataFrame, on: Sequence[str], prefer: Sequence[str]
 ) -> DataFrame:
-    """Join each moment, a distinct `on` and `second`, to the first by `prefer` of its covering spans.
+    """Join each distinct `on` and `second` to the first, by `prefer`, of the spans that cover it.
 
     Matching is an equi-join on the hour. Spans that cover the same part of an hour are reduced to
     the preferred one first, so the work for an hour is bounded by the clock's resolution, however

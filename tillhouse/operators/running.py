@@ -34,7 +34,9 @@ def running_totals(
         .selectExpr(*columns, group, "spark_partition_id() AS _slice")
     )
 
-    earlier_slices = over(["_group"], ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    earlier_slices = over(
+        ["_group"], ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
     carried = (
         aggregate(sliced, ["_group", "_slice"], **{name: total(v) for name, v in totals.items()})
         .selectExpr(

@@ -46,6 +46,14 @@ def customer_order_history(
     )
 
 
+def customer_activity(
+    spark: SparkSession, data_dir: str, *, newest_first: bool = False
+) -> DataFrame:
+    """The four orders on each guest's activity panel, written for display."""
+    program = GuestProgram(spark, data_dir)
+    return guests.activity(program.profiles, program.orders, newest_first=newest_first)
+
+
 def loyalty_ledger(spark: SparkSession, data_dir: str, *, newest_first: bool = False) -> DataFrame:
     """Each guest's points per order, with a balance counted down from today's points."""
     program = GuestProgram(spark, data_dir)

@@ -87,6 +87,11 @@ def check_payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.from_payments(open_exports(spark, data_dir).rows(PAYMENTS))
 
 
+def checks_from_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's checks as their first dish line shows them, paid or not."""
+    return checks.from_items(open_exports(spark, data_dir).rows(ITEMS))
+
+
 def reconcile_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's checks from payments and dish lines, before later days replace any of them."""
     exports = open_exports(spark, data_dir)

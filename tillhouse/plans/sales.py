@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.rules import STORE_DAY
 from tillhouse.operators import filters
+from tillhouse.plans.periods import AS_OF
 from tillhouse.reports import dashboards, menu, sales
 from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.layouts import ITEMS, ORDERS, PAYMENTS, SHIFTS
@@ -73,6 +74,14 @@ def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.year_over_year(_orders(spark, data_dir))
 
 
+def revenue_by_year(
+    spark: SparkSession, data_dir: str, *, last_year: int = AS_OF.year, years: int = 2
+) -> DataFrame:
+    """Each store's revenue with a row per month of the year and a column per year."""
+    shown = range(last_year - years + 1, last_year + 1)
+    return sales.revenue_by_year(_orders(spark, data_dir), shown)
+
+
 def order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its amount and time written for display."""
     return sales.order_listing(_orders(spark, data_dir))
@@ -97,7 +106,7 @@ def headline_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, discounts, voids and median stay by store, month and service period, with subtotals."""
+    """Sales, discounts, voids and median stay by store, month and service, with subtotals."""
     return sales.rollup(Batch(open_exports(spark, data_dir)).stored(ORDERS))
 
 
@@ -130,7 +139,7 @@ def daily_dashboard(
     day: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write each store-day's mixes, top dishes and summary from export files; return the summary."""
+    """From export files, write each store-day's mixes and top dishes, and return its summary."""
     chosen = open_export_files(spark, data_dir).select(location_id, [day] if day else [])
     orders, payments, items = map(chosen.rows, (ORDERS, PAYMENTS, ITEMS))
     folder = ReportFolder(spark, output_dir)

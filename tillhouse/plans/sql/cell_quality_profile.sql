@@ -2,7 +2,8 @@ WITH typed AS (
     SELECT table_name, cell_type, unnest(names) AS column_name FROM (VALUES
         ('order_details', 'whole', ['order_number', 'checks', 'guest_count']),
         ('order_details', 'time', ['opened_at', 'paid_at', 'closed_at']),
-        ('order_details', 'money', ['discount_amount', 'amount', 'tax', 'tip', 'gratuity', 'total']),
+        ('order_details', 'money', ['discount_amount', 'amount', 'tax', 'tip', 'gratuity',
+                                    'total']),
         ('order_details', 'boolean', ['voided']),
         ('order_details', 'duration', ['duration']),
         ('payment_details', 'whole', ['check_number']),

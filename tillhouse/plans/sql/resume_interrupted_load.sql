@@ -13,7 +13,8 @@ WITH kept AS (
 )
 SELECT location_id, business_date, if(business_date < '2025-01-01', 1, 3) AS finished_by,
        1::BIGINT AS log_rows, count(*) FILTER (kind = 'order') AS orders,
-       count(*) FILTER (kind = 'payment') AS payments, count(*) FILTER (kind = 'item') AS item_lines,
+       count(*) FILTER (kind = 'payment') AS payments,
+       count(*) FILTER (kind = 'item') AS item_lines,
        coalesce(sum(amount), 0)::DECIMAL(22,2) AS order_amount
 FROM order_days LEFT JOIN kept USING (location_id, business_date)
 GROUP BY location_id, business_date

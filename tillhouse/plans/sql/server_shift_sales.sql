@@ -12,6 +12,7 @@ WITH shifts AS (
     QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY clock_in DESC, time_entry_id) = 1
 )
 SELECT time_entry_id, location_id, employee_id, server_name, count(order_id) AS orders,
-       coalesce(sum(amount), 0)::DECIMAL(22,2) AS sales, coalesce(sum(tip), 0)::DECIMAL(22,2) AS tips
+       coalesce(sum(amount), 0)::DECIMAL(22,2) AS sales,
+       coalesce(sum(tip), 0)::DECIMAL(22,2) AS tips
 FROM shifts LEFT JOIN credited USING (time_entry_id)
 GROUP BY ALL

@@ -7,6 +7,7 @@ between deliveries, as it is when a scheduler runs it. To follow a live feed, st
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import TypeVar
 
@@ -33,11 +34,15 @@ from tillhouse.warehouse.catalog import Warehouse
 Job = TypeVar("Job", bound=StreamingJob)
 
 _BY_ARRIVAL = f"coalesce({to_seconds('arrived_at')}, 0)"
+_ROWS_PER_STATE_PARTITION = 2_000_000
 
 
-def _new_job(spark: SparkSession, kind: type[Job]) -> Job:
+def _new_job(spark: SparkSession, kind: type[Job], *feeds: Feed) -> Job:
+    """A job in a scratch folder, with as many state partitions as its feeds call for."""
+    needed = math.ceil(sum(feed.size for feed in feeds) / _ROWS_PER_STATE_PARTITION)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
     # Every delivery of a backfill spans months, so daily periods would only make small files.
-    return kind(spark, new_folder(spark, "stream"), grain="month")
+    return kind(spark, new_folder(spark, "stream"), grain="month", state_partitions=partitions)
 
 
 def _backfill(
@@ -48,11 +53,12 @@ def _backfill(
     inputs: Mapping[Layout, Sequence[str]],
 ) -> DataFrame:
     """Replay the columns that a job reads from each of its exports."""
-    tables, job = ExportTables(spark, data_dir), _new_job(spark, kind)
+    tables = ExportTables(spark, data_dir)
     feeds = {
         layout: Feed(tables.cells(layout), columns, _BY_ARRIVAL, deliveries)
         for layout, columns in inputs.items()
     }
+    job = _new_job(spark, kind, *feeds.values())
 
     def start() -> StreamingQuery:
         return job.start(*(stream_rows(spark, feeds[layout].landing, layout) for layout in inputs))
@@ -94,8 +100,9 @@ def stream_loyalty_points(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Active members' points and rewards from the order feed, replayed in its stored order."""
-    program, job = GuestProgram(spark, data_dir), _new_job(spark, LoyaltyPoints)
+    program = GuestProgram(spark, data_dir)
     feed = Feed(program.orders, LoyaltyPoints.READS, "_metadata.row_index", deliveries)
+    job = _new_job(spark, LoyaltyPoints, feed)
     replay(
         lambda: job.start(stream_table(spark, feed.landing, GUEST_ORDERS_SCHEMA), program.profiles),
         feed,

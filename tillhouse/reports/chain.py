@@ -59,7 +59,7 @@ class Scopes:
 
 
 def _totals(scopes: Scopes, profiles: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sums over each scope's orders and over the guests whose home it is; 0 where there are none."""
+    """Sums over each scope's orders and the guests whose home it is; 0 where there are none."""
     sold = orders.selectExpr("restaurant_id", "true AS is_order", "amount", "tip", "tip_percent")
     guests = profiles.selectExpr("restaurant_id", f"{IS_MEMBER} AS is_member")
     return aggregate(

@@ -39,7 +39,9 @@ def performance(
     sections = {
         "kpi": (kpis, "kpi", "coalesce(figure, 0)"),
         "day": (sales.revenue_by_day(orders), "CAST(opened_date AS string)", "revenue"),
-        "month": (sales.revenue_by_month(orders), "left(CAST(month_start AS string), 7)", "revenue"),
+        "month": (
+            sales.revenue_by_month(orders), "left(CAST(month_start AS string), 7)", "revenue"
+        ),
         "dining_option": (sales.sales_mix(orders, "dining_option"), "dining_option", "sales"),
         "order_source": (sales.sales_mix(orders, "order_source"), "order_source", "sales"),
         "top_item": (menu.top_dishes(items), "menu_item_name", "sales"),
@@ -95,7 +97,7 @@ def daily_summary(orders: DataFrame, mixes: DataFrame, top_dishes: DataFrame) ->
 
 
 def headline_leaders(orders: DataFrame, items: DataFrame, by: Sequence[str] = STORE) -> DataFrame:
-    """The top dish, and two channels: the `leading` one of the list by name, and the `best` seller."""
+    """The top dish, the channel that is `leading` the list by name, and the `best` by sales."""
     channels = sales.sales_mix(orders, "order_source", by).select(*by, "order_source", "sales_rank")
     dishes = menu.top_dishes(items, by, limit=1).select(*by, "menu_item_name")
     return aggregate(

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.display import full_name, initials, long_date, short_date
+from tillhouse.functions.display import dollars, full_name, initials, long_date, short_date
 from tillhouse.functions.literals import date_literal
 from tillhouse.functions.measures import (
     loyalty_points,
@@ -111,6 +111,20 @@ def order_history(
     )
 
 
+def activity(profiles: DataFrame, orders: DataFrame, *, newest_first: bool = False) -> DataFrame:
+    """Only the activity panel's entries, which is much cheaper than numbering every order."""
+    order = [f"order_date {'DESC' if newest_first else 'ASC'} NULLS LAST", "guest_order_id"]
+    first = top_per_group(orders, GUEST, order, ACTIVITY_ENTRIES, "order_no")
+    return first.join(profiles, GUEST, "left_semi").selectExpr(
+        "customer_id",
+        "order_no",
+        "guest_order_id",
+        "order_type",
+        f"{dollars('amount')} AS amount_text",
+        f"{long_date('order_date')} AS long_date",
+    )
+
+
 def loyalty_ledger(
     profiles: DataFrame, orders: DataFrame, restaurants: DataFrame, *, newest_first: bool = False
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What sells: dish rankings, the menu's history, modifiers, and dishes that are ordered together."""
+"""What sells: dish rankings, the menu's history, modifiers, and dishes ordered together."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def top_dishes(items: DataFrame, by: Sequence[str] = STORE, limit: int = 10) ->
 
 
 def item_sales(fact_items: DataFrame, fact_orders: DataFrame, menu: DataFrame) -> DataFrame:
-    """Dish lines of known orders, with the order's store and source and the menu's name and group."""
+    """Dish lines of known orders, with the order's store and source and the menu's labels."""
     lines = fact_items.select(
         "item_selection_id", "order_id", "menu_item_id", "business_date", "qty", "net_price"
     )
@@ -52,7 +52,7 @@ def item_sales(fact_items: DataFrame, fact_orders: DataFrame, menu: DataFrame) -
 
 
 def leaders(sales: DataFrame, by: Sequence[str] = STORE, limit: int = 5) -> DataFrame:
-    """The dishes of `item_sales` that sold most, by quantity and then sales. Unknown sums stay null."""
+    """The dishes of `item_sales` that sold most, by quantity, then sales. Sums may be null."""
     dishes = aggregate(sales, [*by, "menu_item_name"], qty_sold="sum(qty)", sales="sum(net_price)")
     best_first = ["qty_sold DESC NULLS LAST", "sales DESC NULLS LAST", "menu_item_name"]
     top = top_per_group(dishes, by, best_first, limit, "item_rank")

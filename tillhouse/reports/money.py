@@ -13,7 +13,7 @@ from tillhouse.scratch import checkpoint
 
 
 def reconcile_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Stored orders whose amount differs from their dish lines, or whose total from what was paid."""
+    """Stored orders whose amount is not that of their lines, or whose total was not paid."""
     entries = union_all(
         [
             items.where(IS_NOT_VOIDED).select("order_id", "net_price"),

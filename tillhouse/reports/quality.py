@@ -72,7 +72,9 @@ def audit_files(split: DataFrame) -> tuple[DataFrame, DataFrame]:
         "malformed_records": "count_if(found > expected)",
     }
     audit = aggregate(
-        records, file, **{name: f"IF(kind IS NULL, NULL, {count})" for name, count in counts.items()}
+        records, file, **{
+            name: f"IF(kind IS NULL, NULL, {count})" for name, count in counts.items()
+        }
     )
     return audit, records.where("record IS NOT NULL").select("file_path", "line_no", "record")
 
@@ -153,7 +155,8 @@ def delivery_gaps(cells: Mapping[Layout, DataFrame], grace_hours: int = 48) -> D
     than `grace_hours` after the start of its date.
     """
     arrivals = union_all(
-        rows.selectExpr(*STORE_DAY, f"arrived_at AS {layout.table}") for layout, rows in cells.items()
+        rows.selectExpr(*STORE_DAY, f"arrived_at AS {layout.table}")
+        for layout, rows in cells.items()
     )
     tables = [layout.table for layout in cells]
     days = aggregate(arrivals, STORE_DAY, **{table: f"min({table})" for table in tables})

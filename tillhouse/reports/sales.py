@@ -110,11 +110,13 @@ def order_listing(orders: DataFrame) -> DataFrame:
 
 
 def _revenue_by(orders: DataFrame, by: Sequence[str], period: str) -> DataFrame:
-    return aggregate(orders.dropna(subset=["opened_at"]), [*by, period], revenue=money_total("amount"))
+    return aggregate(
+        orders.dropna(subset=["opened_at"]), [*by, period], revenue=money_total("amount")
+    )
 
 
 def revenue_by_day(orders: DataFrame, by: Sequence[str] = STORE) -> DataFrame:
-    """Revenue by the calendar date of opening, so an order after midnight counts for the new day."""
+    """Revenue by the date of opening, so an order after midnight counts for the new day."""
     return _revenue_by(orders, by, "CAST(opened_at AS date) AS opened_date")
 
 
@@ -132,12 +134,23 @@ def revenue_by_month(orders: DataFrame, by: Sequence[str] = STORE) -> DataFrame:
 
 def year_over_year(orders: DataFrame, by: Sequence[str] = STORE) -> DataFrame:
     """Monthly revenue beside that of the same month exactly one year earlier."""
-    last_year = over([*by, "sales_month"], ["sales_year"], "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
+    last_year = over(
+        [*by, "sales_month"], ["sales_year"], "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    )
     return revenue_by_month(orders, by).selectExpr(
         "*", f"max(revenue) {last_year} AS prior_year_revenue"
     )
 
 
+def revenue_by_year(
+    orders: DataFrame, years: Sequence[int], by: Sequence[str] = STORE
+) -> DataFrame:
+    """Monthly revenue laid out for a chart: a row per month, and a column per year."""
+    months = revenue_by_month(orders, by).selectExpr("*", "'revenue_' || sales_year AS series")
+    series = [f"revenue_{year}" for year in years]
+    return months.groupBy(*by, "sales_month").pivot("series", series).max("revenue")
+
+
 def rollup(orders: DataFrame) -> DataFrame:
     """Totals and the exact median stay by store, month and service period, with all subtotals.
 

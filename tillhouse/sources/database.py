@@ -53,7 +53,7 @@ class Database:
         database: str = "postgres",
         **options: str | int | None,
     ) -> Database:
-        """From a JDBC or `postgresql://` URL or, without one, from a PostgreSQL server's address."""
+        """From a JDBC or `postgresql://` URL, or else from a PostgreSQL server's address."""
         if url is None:
             url = f"jdbc:postgresql://{host}:{port}/{database}"
         elif not url.startswith("jdbc:"):
@@ -217,7 +217,8 @@ class Database:
         partitioning = {}
         if columns[0].data_type == "bigint":
             key = _quoted(table.key)
-            low, high = self._query(f"SELECT MIN({key}) AS low, MAX({key}) AS high {source}").first()
+            extremes = self._query(f"SELECT MIN({key}) AS low, MAX({key}) AS high {source}")
+            low, high = extremes.first()
             if low is not None:
                 partitioning = {
                     "partitionColumn": table.key,
@@ -228,7 +229,8 @@ class Database:
 
         def fetched(column: Column) -> str:
             name = _quoted(column.name)
-            return f"CAST({name} AS varchar(32)) AS {name}" if column.data_type == WALL_CLOCK else name
+            as_text = f"CAST({name} AS varchar(32)) AS {name}"
+            return as_text if column.data_type == WALL_CLOCK else name
 
         rows = self._query(f"SELECT {', '.join(map(fetched, columns))} {source}", **partitioning)
         types = {column.name: column.data_type for column in columns}

@@ -6,7 +6,7 @@ from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -89,6 +89,8 @@ class ExportFiles(Exports):
 
     def staged(self, layouts: Sequence[Layout]) -> Exports:
         folder = new_folder(self.spark, "parsed-exports")
+        # Listing first lets the jobs below share the one listing.
+        self._scan(layouts[0].file_name)
 
         def parse(layout: Layout) -> DataFrame:
             return store(read_cells(self._all_cells(layout), layout), f"{folder}/{layout.table}")
@@ -96,6 +98,15 @@ class ExportFiles(Exports):
         jobs = {layout: partial(parse, layout) for layout in layouts}
         return StagedExports(self.spark, run_together(self.spark, jobs))
 
+    def pack(self, path: str) -> ExportArchive:
+        """Add the files that the archive at `path` does not have yet to it."""
+        files = self.files().select("file_path", "arrived_at", "content")
+        archive = ExportArchive(self.spark, path)
+        if Folder(self.spark, path).exists():
+            files = files.join(archive.files(), "file_path", "left_anti")
+        files.write.mode("append").parquet(path)
+        return archive
+
 
 @dataclass(frozen=True, eq=False)
 class ExportArchive(ExportFiles):
@@ -127,7 +138,8 @@ class ExportArchive(ExportFiles):
 class ExportTree(ExportFiles):
     """The folder tree that stores deliver to. A selection lists only the folders that it names.
 
-    A file of more than `large_file_bytes` is read by many tasks instead of one.
+    The tree is listed when it is first read. A file of more than `large_file_bytes` is read by
+    many tasks instead of one.
     """
 
     large_file_bytes: int = 128 * 2**20
@@ -139,7 +151,6 @@ class ExportTree(ExportFiles):
             raise FileNotFoundError(f"No export tree at {root.uri}")
         return root.uri
 
-    @cached_property
     def _folders(self) -> list[str]:
         if self.chosen_days is not None:
             chosen = self.chosen_days.unpack().selectExpr(f"{DAY_FOLDER} AS folder").collect()
@@ -152,17 +163,21 @@ class ExportTree(ExportFiles):
     def _relative(self, path: str) -> str:
         return f"substring({path}, {len(self._root) + 2}) AS file_path"
 
-    def _scan(self, name: str | None) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").options(
-            recursiveFileLookup=True, pathGlobFilter=name or "*"
-        )
+    @cached_property
+    def _listing(self) -> DataFrame:
+        """The selected folders, listed once for all kinds of export."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         try:
-            found = reader.load(self._folders)
+            return reader.load(self._folders())
         except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
+            if error.getCondition() != "PATH_NOT_FOUND" or self.chosen_days is not None:
                 raise
-            found = reader.load([])
-        files = found.selectExpr(
+            return reader.load([])
+
+    def _scan(self, name: str | None) -> DataFrame:
+        # A filter on the metadata skips other files without opening them.
+        wanted = f"_metadata.file_name = {text_literal(name)}" if name else "true"
+        files = self._listing.where(wanted).selectExpr(
             self._relative("path"),
             "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
             "content",
@@ -172,12 +187,14 @@ class ExportTree(ExportFiles):
 
     def _empty_files(self, files: DataFrame) -> DataFrame:
         """Spark lists files without bytes but gives them no row, so they are added here."""
-        prefix = len(urlsplit(self._root).path) + 1
-        listed = [(unquote(urlsplit(uri).path)[prefix:],) for uri in files.inputFiles()]
+        java = self.spark._jvm
+        uris = java.scala.runtime.ScalaRunTime.genericWrapArray(self._listing._jdf.inputFiles())
+        listed = self.spark._jsparkSession.createDataset(uris, java.Encoders.STRING()).toDF()
+        path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^file:///', 'file:/')"
         return (
-            self.spark.createDataFrame(listed, "file_path string")
+            DataFrame(listed, self.spark)
+            .selectExpr(self._relative(path), "X'' AS content", "0L AS byte_count")
             .join(files, "file_path", "left_anti")
-            .selectExpr("file_path", "X'' AS content", "0L AS byte_count")
         )
 
     def records(self, name: str | None = None, per_file: Sequence[str] = ()) -> DataFrame:

@@ -57,10 +57,11 @@ class Exports(ABC):
 
     def days(self) -> DataFrame:
         """The store-days on which a store reported, if only its staff's hours."""
-        return union_all(self.cells(kind).select(*STORE_DAY) for kind in (ORDERS, SHIFTS)).distinct()
+        reported = (self.cells(kind).select(*STORE_DAY) for kind in (ORDERS, SHIFTS))
+        return union_all(reported).distinct()
 
     def select(self, location_id: str | None = None, dates: Iterable[date] = ()) -> Self:
-        """Only one store, only some dates, or both. Stores and days that don't exist are ignored."""
+        """Only one store, only some dates, or both. Unknown stores and days are ignored."""
         return replace(
             self, location_id=location_id or self.location_id, dates=tuple(dates) or self.dates
         )

@@ -17,4 +17,5 @@ def stream_table(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows that land in `folder`, read with a declared schema."""
-    return spark.readStream.schema(schema).options(**stream_options(files_per_batch)).parquet(folder)
+    reader = spark.readStream.schema(schema).options(**stream_options(files_per_batch))
+    return reader.parquet(folder)

@@ -80,9 +80,8 @@ class CatchUpLoad(Load):
         for_fact = first_per_group(
             pool, ["modifier_selection_id", rivals], [f"{name} DESC" for name in LOAD_ORDER]
         )
-        for_dimension = first_per_group(
-            pool.dropna(subset=["modifier_name"]), ["modifier_id", rivals], dimensions.NEWEST_MENTION
-        )
+        named = pool.dropna(subset=["modifier_name"])
+        for_dimension = first_per_group(named, ["modifier_id", rivals], dimensions.NEWEST_MENTION)
         return stored.rewrite(for_fact.union(for_dimension).distinct()).commit().read()
 
     def draft(self, table: Table) -> Snapshot:
@@ -90,7 +89,9 @@ class CatchUpLoad(Load):
             return super().draft(table)
         stored = self.warehouse.snapshot(table)
         winners = self.stamp(_FROM_MODIFIERS[table](self._contenders()))
-        return stored.rewrite(merge.merge(self._other_days(stored), winners, table, keep_later=True))
+        return stored.rewrite(
+            merge.merge(self._other_days(stored), winners, table, keep_later=True)
+        )
 
 
 def follow_exports(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,21 @@ from tillhouse.warehouse import merge
 from tillhouse.warehouse.schema import Table
 from tillhouse.warehouse.storage import Snapshot
 
+_STARTING = Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting just while a stream starts, which is when it copies the session's."""
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -22,12 +39,16 @@ class StreamingJob:
     With `every`, such as `"5 minutes"`, it runs until stopped. Without, it works off what has
     arrived and then ends. Spark repeats a micro-batch that was cut short, so applying one twice
     must be the same as applying it once.
+
+    `state_partitions` is the number of parts into which Spark divides the job's state. It is fixed
+    by the first start, and defaults to the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
     grain: str = "day"
+    state_partitions: int | None = None
 
     def _snapshot(self, table: Table) -> Snapshot:
         return Snapshot.current(self.spark, table, f"{self.folder}/{table.name}", self.grain)
@@ -47,13 +68,14 @@ class StreamingJob:
     def follow(self, stream: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start passing each micro-batch of a stream to `apply`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, _: apply(self._adopt(batch)))
             .trigger(**trigger)
-            .start()
         )
+        with _shuffle_partitions(self.spark, self.state_partitions):
+            return writer.start()
 
     def _keep_stored(self, totals: DataFrame, table: Table) -> StreamingQuery:
         """Upsert the groups that each micro-batch changes in a streaming aggregate."""

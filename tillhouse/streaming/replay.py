@@ -26,8 +26,9 @@ class Feed:
         self.landing = new_folder(rows.sparkSession, "landing")
         self.deliveries = deliveries
         shares = ", ".join(f"{part / deliveries}D" for part in range(1, deliveries + 1))
-        bounds = rows.selectExpr(f"percentile_approx({arrival}, array({shares}))").first()[0] or []
-        passed = " + ".join(["0", *(f"IF({arrival} > {bound}L, 1, 0)" for bound in bounds[:-1])])
+        quantiles = f"percentile_approx({arrival}, array({shares}))"
+        self.size, ends = rows.selectExpr("count(*)", quantiles).first()
+        passed = " + ".join(["0", *(f"IF({arrival} > {end}L, 1, 0)" for end in (ends or [])[:-1])])
         self.rows = rows.selectExpr(*columns, f"{passed} AS _delivery")
 
     def deliver(self, part: int) -> None:
@@ -37,7 +38,7 @@ class Feed:
 
 
 def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:
-    """After each delivery, start the job from its checkpoint and let it run until it is caught up."""
+    """After each delivery, start the job from its checkpoint and let it catch up."""
     spark = feeds[0].rows.sparkSession
     for part in range(max(feed.deliveries for feed in feeds)):
         run_together(spark, {feed: partial(feed.deliver, part) for feed in feeds})

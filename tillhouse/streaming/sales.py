@@ -97,7 +97,9 @@ class HourlyRevenue(StreamingJob):
             orders="count(*)",
             revenue=money_total("amount"),
         )
-        return self._keep_stored(hours.selectExpr("*", "window.start AS period_start"), self.REVENUE)
+        return self._keep_stored(
+            hours.selectExpr("*", "window.start AS period_start"), self.REVENUE
+        )
 
     def result(self) -> DataFrame:
         """Every period so far, the open ones included."""
@@ -127,7 +129,9 @@ class OrderPaymentMatch(StreamingJob):
     both sides are kept as tables and the orders that a micro-batch touches are matched again.
     """
 
-    ORDERS = _latest_records("orders", Column("order_id", "bigint"), Column("opened_at", WALL_CLOCK))
+    ORDERS = _latest_records(
+        "orders", Column("order_id", "bigint"), Column("opened_at", WALL_CLOCK)
+    )
     PAYMENTS = _latest_records(
         "payments",
         Column("payment_id", "bigint"),

@@ -1 +1 @@
-"""The star schema: its tables, how exports become their rows, and the loads that keep it current."""
+"""The star schema: its tables, how exports become their rows, and the loads that fill them."""

@@ -104,7 +104,9 @@ class Warehouse:
             "not_null": ",".join(table.required),
             "foreign_keys": ",".join(f"{c.name}:{c.parent}" for c in table.foreign_keys),
         }
-        properties = ", ".join(f"'{key}' = {text_literal(value)}" for key, value in declared.items())
+        properties = ", ".join(
+            f"'{key}' = {text_literal(value)}" for key, value in declared.items()
+        )
         # Until its first commit, a versioned table points at a folder that no draft is written to.
         location = self.path(table) if table == RUN_LOG else f"{self.path(table)}/version=0"
         return f"""
@@ -132,8 +134,8 @@ class Warehouse:
             # The tables are external, so dropping a partition only forgets where it was.
             dropped = [f"PARTITION (period = '{period}')" for period in sorted(stale)]
             added = [
-                f"PARTITION (period = '{period}') LOCATION {text_literal(snapshot.location(period))}"
-                for period in sorted(fresh)
+                f"PARTITION (period = '{each}') LOCATION {text_literal(snapshot.location(each))}"
+                for each in sorted(fresh)
             ]
             if dropped:
                 self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(dropped)}")
@@ -193,8 +195,9 @@ class Warehouse:
             ["table_name"],
             row_count="count(*)",
         )
-        listed = self.spark.sql(f"VALUES {declared}").toDF(*names).join(counts, "table_name", "left")
-        return listed.selectExpr(*names, "coalesce(row_count, 0) AS row_count")
+        listed = self.spark.sql(f"VALUES {declared}").toDF(*names)
+        counted = listed.join(counts, "table_name", "left")
+        return counted.selectExpr(*names, "coalesce(row_count, 0) AS row_count")
 
 
 def open_warehouse(spark: SparkSession, warehouse: Warehouse | str | None) -> Warehouse:

@@ -109,7 +109,7 @@ def foreign_key_violations(
 
 
 def judge_days(exports: Exports) -> DataFrame:
-    """Give every store-day a `status` (loaded, rejected or skipped) and, if rejected, a `reason`."""
+    """Every store-day's `status` (loaded, rejected or skipped) and, if rejected, the `reason`."""
     batch = Batch(exports, require_orders=False)
     findings = [
         batch.rows(ORDERS).selectExpr(

@@ -108,7 +108,8 @@ def house_account_ledger(stored_payments: DataFrame) -> DataFrame:
     A payment makes at most one entry, so its id also serves as the entry's.
     """
     net = "coalesce(total, 0) - coalesce(refund_amount, 0) - coalesce(refund_tip_amount, 0)"
-    charges = stored_payments.where(f"house_account_number IS NOT NULL AND {MOVED_MONEY}").selectExpr(
+    on_account = stored_payments.where(f"house_account_number IS NOT NULL AND {MOVED_MONEY}")
+    charges = on_account.selectExpr(
         "house_account_number AS account_number",
         "payment_id",
         *STORE_DAY,

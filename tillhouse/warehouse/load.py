@@ -118,7 +118,9 @@ def load_sound_days(
     """
     exports = exports.staged(layouts_for(LOADED_TABLES))
     statuses = checkpoint(constraints.judge_days(exports))
-    if all_or_nothing and (bad := statuses.where("status = 'rejected'").orderBy(*STORE_DAY).first()):
+    if all_or_nothing and (
+        bad := statuses.where("status = 'rejected'").orderBy(*STORE_DAY).first()
+    ):
         raise RejectedDayError(f"Store {bad.location_id} on {bad.business_date}: {bad.reason}")
     sound = exports.on_days(statuses.where("status = 'loaded'"))
     load = Load(warehouse, sound, require_orders=False)

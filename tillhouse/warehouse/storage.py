@@ -47,6 +47,9 @@ class Snapshot:
     def _versions(self) -> list[int]:
         return sorted(map(int, self.folder.labels("version")), reverse=True)
 
+    def _version_folder(self, version: int) -> Folder:
+        return Folder(self.spark, f"{self.folder.uri}/version={version}")
+
     def _newest(self) -> Snapshot:
         for version in self._versions():
             name = f"version={version}/{_CONTENTS}"
@@ -85,7 +88,7 @@ class Snapshot:
     def rewrite(self, rows: DataFrame, periods: Collection[str] | None = None) -> Snapshot:
         """Write `rows` in place of the given periods, or of all. Nobody sees it until `commit`."""
         version = max(self._versions(), default=0) + 1
-        draft = Folder(self.spark, f"{self.folder.uri}/version={version}")
+        draft = self._version_folder(version)
         rows = rows.selectExpr(*self.table.names, f"{self.period_of_row} AS period")
         if self.table.dated_by:
             # Rebalancing splits a large period among tasks and gives a small one a single file.
@@ -95,7 +98,9 @@ class Snapshot:
         writer = rows.sortWithinPartitions("period", *order).write.mode("errorifexists")
         writer.parquet(draft.uri, partitionBy="period")
         written = dict.fromkeys(draft.labels("period"), version)
-        kept = {} if periods is None else {p: v for p, v in self.periods.items() if p not in periods}
+        kept = {} if periods is None else {
+            p: v for p, v in self.periods.items() if p not in periods
+        }
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows for {self.table.name} fall in periods not replaced: {strays}")
         return replace(self, version=version, periods={**kept, **written}, parent=self)
@@ -112,10 +117,10 @@ class Snapshot:
 
     def superseded(self) -> list[str]:
         """Folders of older versions that this one no longer reads, for a retention policy."""
+        older = {v: self._version_folder(v) for v in self._versions() if v < self.version}
         return [
-            f"{self.folder.uri}/version={version}/period={period}"
-            for version in self._versions()
-            if version < self.version
-            for period in Folder(self.spark, f"{self.folder.uri}/version={version}").labels("period")
+            f"{folder.uri}/period={period}"
+            for version, folder in older.items()
+            for period in folder.labels("period")
             if self.periods.get(period) != version
         ]
