@@ -25,7 +25,7 @@ def test_load_one_day_resume_the_rest_and_publish(spark, warehouse, tree, capsys
 
     capsys.readouterr()
     cli.main(["superseded", *target])
-    assert f"{warehouse.root}/core/dim_location/version=1/period=all" in capsys.readouterr().out
+    assert f"{warehouse.root}/core/dim_location/version=1" in capsys.readouterr().out.splitlines()
 
     with embedded_database(spark) as database:
         cli.main(["publish", *target, "--url", database.url, "--from-run", "2"])

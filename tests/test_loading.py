@@ -119,6 +119,17 @@ def test_a_second_load_changes_no_table_and_adds_to_the_log(spark, delivered, wa
     ]
 
 
+def test_a_parent_from_an_earlier_run_is_not_missing(delivered, warehouse):
+    tables = [schema.FACT_ORDER, schema.FACT_ORDER_ITEM]
+    delivered.add(ORDERS, order(1), day=JANUARY)
+    Load(warehouse, delivered.exports, tables=tables).write_tables()
+    delivered.add(ORDERS, order(2), day=MARCH)
+    delivered.add(ITEMS, *(item(number, order_id=number) for number in (1, 2, 3)), day=MARCH)
+    later = Load(warehouse, delivered.exports.select(dates=[MARCH]), tables=tables)
+    later.write_tables()
+    assert rows_of(later.report_orphans(), "child_id", "missing_value") == [(3, "3")]
+
+
 def test_a_load_that_dies_between_commits_is_resumed(delivered, warehouse, monkeypatch):
     for number, day in enumerate([JANUARY, MARCH], start=1):
         delivered.add(ORDERS, order(number, amount="5"), day=day)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations, pairwise
 from random import Random
 
 import pytest
 
 from tests.builders import physical_plan, rows_of
-from tillhouse.operators import cooccurrence, filters
+from tillhouse.operators import cooccurrence, filters, joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.grouping import aggregate, top_per_group
 from tillhouse.operators.intervals import covering_span, split_by_hour
 from tillhouse.operators.joins import flag_matches, skew_join
 from tillhouse.operators.running import running_totals
+from tillhouse.operators.store_days import StoreDays
+from tillhouse.scratch import checkpoint
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -51,6 +53,32 @@ def test_skew_join_splits_a_hot_key_between_two_aggregations(spark, configure):
     assert "skew=true" in physical_plan(result)
 
 
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    rows = spark.range(1000)
+    lookup = checkpoint(spark.range(10).selectExpr("id", "array(repeat('x', 1000)) AS notes"))
+
+    def is_broadcast():
+        joined = skew_join(rows, joins.broadcast_if_small(lookup), ["id"])
+        assert joined.count() == 10
+        return "BroadcastHashJoin" in physical_plan(joined)
+
+    assert is_broadcast()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5000)
+    assert not is_broadcast()
+
+
+def test_packed_store_days_behave_like_a_list_of_them(spark):
+    random = Random(6)
+    every = [(store, date(1969, 9, 1) + timedelta(n)) for store in ("1", "2") for n in range(300)]
+    chosen = sorted(random.sample(every[:400], 200))
+    columns = "location_id string, business_date date"
+    days = StoreDays(spark.createDataFrame(chosen * 2, columns))
+    rows = spark.createDataFrame(every, columns)
+    assert rows_of(days.unpack()) == rows_of(days.keep(rows)) == chosen
+    assert rows_of(days.flag(rows, "known")) == [(*day, day in chosen) for day in every]
+
+
 def test_top_rows_are_chosen_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).selectExpr("id % 2 AS k", "id"), ["k"], ["id"], 2, "place")
     assert rows_of(top) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -147,3 +148,11 @@ def test_inserting_absent_rows_can_be_repeated(spark, tmp_path):
 def test_storing_never_overwrites(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         scratch.store(spark.range(1), str(tmp_path))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert scratch.new_folder(named, "rows").startswith("hdfs:///shared/rows-")

@@ -125,6 +125,7 @@ def test_points_count_each_order_once(spark, tmp_path):
     dinner = (1, 1, Decimal("102.99"), JANUARY)
     assert balances(dinner, (2, 2, Decimal(50), MARCH)) == [(1, 1, 102, 1, JANUARY)]
     assert balances(dinner, (3, 1, Decimal("-3.20"), None)) == [(1, 2, 98, 0, JANUARY)]
+    assert job.superseded() == [f"file:{job.folder}/balances/version=1"]
 
 
 def test_following_a_tree_ends_like_one_load_of_everything(spark, warehouse, tmp_path):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -23,6 +24,10 @@ class Folder:
         """Whether the folder, or the entry `name` inside it, exists."""
         return self._files.exists(self._child(name))
 
+    def create(self) -> None:
+        """Make the folder if it is absent."""
+        self._files.mkdirs(self._child(""))
+
     def matches(self, pattern: str) -> list[str]:
         """The names of the entries directly inside that match a glob pattern."""
         found = self._files.globStatus(self._child(pattern)) or []
@@ -52,3 +57,10 @@ class Folder:
             stream.close()
         if not self._files.rename(partial, self._child(name)):
             raise OSError(f"Could not create {self.uri}/{name}")
+
+
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The rows in some Parquet files or folders; an empty table if none is given."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.sql(f"SELECT CAST(NULL AS struct<{schema}>) AS none WHERE false").select("none.*")

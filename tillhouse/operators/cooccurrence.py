@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.grouping import aggregate, union_all
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import broadcast_if_small, skew_join
 from tillhouse.scratch import checkpoint
 
 # About how many of a basket's items one row holds.
@@ -20,13 +20,17 @@ def _after(items: str) -> str:
     return f"slice({items}, place + 2, size({items}))"
 
 
+def _frequent(items: DataFrame, min_baskets: int) -> DataFrame:
+    return broadcast_if_small(checkpoint(items.where(f"baskets >= {min_baskets}")))
+
+
 def _count_in_tiles(members: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
     """Count pairs from tiles of bounded size, spreading the tiles of a wide basket over tasks."""
     wide = sizes.where(f"size > {tile_size}").selectExpr(
         "basket", f"ceil(size / {tile_size}) AS tiles"
     )
     tiles = aggregate(
-        skew_join(members, wide, ["basket"], "left"),
+        skew_join(members, broadcast_if_small(checkpoint(wide)), ["basket"], "left"),
         ["basket", "pmod(xxhash64(item), tiles) AS tile"],
         items="sort_array(collect_list(item))",
     )
@@ -59,7 +63,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_S
     is_widest = f"basket IN ({ids})" if widest else "false"
     items = aggregate(
         members, ["item"], baskets="count(*)", widest=f"collect_list(IF({is_widest}, basket, NULL))"
-    ).where(f"baskets >= {min_baskets}")
+    )
+    items = _frequent(items, min_baskets)
 
     expanded = skew_join(members.where(f"NOT {is_widest}"), items, ["item"], "left_semi")
     pairs = _count_in_tiles(expanded, sizes, tile_size)
@@ -83,7 +88,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     row, so the data shrinks quickly. No row is ever wider than the number of frequent items.
     Spark's own FP-growth is not used, since one very wide basket overflows its stack.
     """
-    frequent = aggregate(members, ["item"], baskets="count(*)").where(f"baskets >= {min_baskets}")
+    frequent = _frequent(aggregate(members, ["item"], baskets="count(*)"), min_baskets)
     remaining = aggregate(
         skew_join(members, frequent, ["item"], "left_semi"),
         ["basket"],

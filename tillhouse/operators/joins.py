@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import checkpoint
+
 # The most data that is ever broadcast on request, by its size as CSV plus a share for each row.
 BROADCAST_BYTES = 256 * 2**20
 _ROW_OVERHEAD = 48
@@ -52,3 +54,22 @@ def flag_matches(rows: DataFrame, known: DataFrame, on: Sequence[str], flag: str
     keys = known.select(*on).distinct().selectExpr("*", "true AS _found")
     joined = skew_join(rows, keys, on, "left")
     return joined.selectExpr("*", f"_found IS NOT NULL AS {flag}").drop("_found")
+
+
+class IdSet:
+    """The ids in a column of some rows, computed once, by which to search much larger tables.
+
+    Ids mostly rise with time, so their range lets Parquet's statistics skip most of a table. What
+    is left is not shuffled if the ids prove few enough to broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        ids = checkpoint(rows.select(key).dropna().distinct())
+        low, high = ids.selectExpr(f"min({key})", f"max({key})").first()
+        self._key = key
+        self._ids = broadcast_if_small(ids)
+        self._in_range = F.col(key).between(F.lit(low), F.lit(high))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of these ids."""
+        return skew_join(rows.where(self._in_range), self._ids, [self._key], "left_semi")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.filters import filter_location, filter_lookback, lookback_start
+from tillhouse.operators.joins import IdSet
 from tillhouse.plans.periods import AS_OF
 from tillhouse.plans.star_schema import Target
 from tillhouse.reports import estimates, menu
@@ -39,7 +40,8 @@ def menu_leaders(
     else:
         stored = open_warehouse(spark, warehouse)
         items = stored.read(FACT_ORDER_ITEM, since=lookback_start(as_of, lookback_days))
-        orders, dishes = stored.read(FACT_ORDER), stored.read(DIM_MENU_ITEM)
+        orders = IdSet(items, "order_id").keep(stored.read(FACT_ORDER))
+        dishes = stored.read(DIM_MENU_ITEM)
     sold = menu.item_sales(items, filter_location(orders, location_id), dishes)
     return menu.leaders(sold, limit=limit)
 

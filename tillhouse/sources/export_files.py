@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import run_together
-from tillhouse.folders import Folder
+from tillhouse.folders import Folder, read_parquet
 from tillhouse.functions.literals import text_literal
 from tillhouse.functions.rules import DAY_FOLDER, STORE_DAY
 from tillhouse.operators.grouping import union_all
@@ -116,7 +116,7 @@ class ExportArchive(ExportFiles):
 
     def _read(self) -> DataFrame:
         parts = [self.path] if self.parts is None else self.parts
-        return self.spark.read.schema(csv_files.FILES_SCHEMA).parquet(*parts)
+        return read_parquet(self.spark, csv_files.FILES_SCHEMA, parts)
 
     def on_days(self, days: DataFrame) -> ExportArchive:
         """Only the given store-days. A scan of the paths finds the Parquet files that hold them."""

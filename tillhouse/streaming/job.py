@@ -53,6 +53,11 @@ class StreamingJob:
     def _snapshot(self, table: Table) -> Snapshot:
         return Snapshot.current(self.spark, table, f"{self.folder}/{table.name}", self.grain)
 
+    def superseded(self) -> list[str]:
+        """The folders that none of the job's tables reads any more, for a retention policy."""
+        tables = [each for each in vars(type(self)).values() if isinstance(each, Table)]
+        return [folder for table in tables for folder in self._snapshot(table).superseded()]
+
     def _adopt(self, batch: DataFrame) -> DataFrame:
         """Compute a micro-batch once, and move it from the stream's session to the caller's.
 

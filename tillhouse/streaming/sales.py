@@ -9,7 +9,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.measures import money_total
 from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
 from tillhouse.operators.grouping import aggregate, last_loaded, union_all
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import IdSet, skew_join
 from tillhouse.reports.sales import key_figures
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.warehouse import merge
@@ -166,23 +166,22 @@ class OrderPaymentMatch(StreamingJob):
         """Take in a micro-batch of both kinds of row."""
         new_orders, new_payments = arrivals.where("is_order"), arrivals.where("NOT is_order")
         known_payments = self._snapshot(self.PAYMENTS)
-        orders, payments = run_together(
-            self.spark,
-            {
-                "orders": lambda: _correct(self._snapshot(self.ORDERS), new_orders),
-                "payments": lambda: _correct(known_payments, new_payments),
-            },
-        ).values()
-
-        # A corrected payment may name another order, so the one it named before is touched too.
-        replaced = known_payments.read(payments.changed_periods).join(
-            new_payments.select("payment_id").distinct(), "payment_id", "left_semi"
-        )
-        touched = arrivals.select("order_id").union(replaced.select("order_id")).distinct()
-        matches = match_payments(
-            orders.read().join(touched, "order_id", "left_semi"),
-            skew_join(payments.read(), touched, ["order_id"], "left_semi"),
-        )
+
+        def find_touched() -> IdSet:
+            """The orders that the batch names, and those that its payments named before."""
+            named = arrivals.select("order_id")
+            if known_payments.periods:
+                replaced = IdSet(new_payments, "payment_id").keep(known_payments.read())
+                named = named.union(replaced.select("order_id"))
+            return IdSet(named, "order_id")
+
+        jobs = {
+            "orders": lambda: _correct(self._snapshot(self.ORDERS), new_orders),
+            "payments": lambda: _correct(known_payments, new_payments),
+            "touched": find_touched,
+        }
+        orders, payments, touched = run_together(self.spark, jobs).values()
+        matches = match_payments(touched.keep(orders.read()), touched.keep(payments.read()))
         # The sides are committed last, so that a repeated batch touches the same orders.
         for draft in (merge.upsert(self._snapshot(self.MATCHES), matches), orders, payments):
             draft.commit()

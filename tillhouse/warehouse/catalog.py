@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
-from tillhouse.folders import Folder
+from tillhouse.folders import Folder, read_parquet
 from tillhouse.functions.literals import text_literal
 from tillhouse.functions.rules import LOAD_ORDER
 from tillhouse.operators.filters import filter_date_range
@@ -68,7 +68,7 @@ class Warehouse:
         """A table's rows. With `since`, a fact's earlier periods are not even listed."""
         if table == RUN_LOG:
             written = [self.path(table)] if Folder(self.spark, self.path(table)).exists() else []
-            rows = self.spark.read.schema(table.schema).parquet(*written)
+            rows = read_parquet(self.spark, table.schema, written)
         else:
             snapshot = self.snapshot(table)
             rows = snapshot.read(snapshot.periods_since(since) if since else None)
@@ -83,6 +83,7 @@ class Warehouse:
 
     def _register(self, table: Table) -> None:
         if not self.spark.catalog.tableExists(self.sql_name(table)):
+            Folder(self.spark, self._first_location(table)).create()
             self.spark.sql(self._create_statement(table))
         declared = self.properties(table)
         if declared.get("warehouse") != self.root:
@@ -91,6 +92,10 @@ class Warehouse:
         if int(declared["version"]) != snapshot.version:
             self._point_at(snapshot, self._catalog_periods(table), set(snapshot.periods))
 
+    def _first_location(self, table: Table) -> str:
+        """While it is empty, a versioned table points at a folder that no draft is written to."""
+        return self.path(table) if table == RUN_LOG else f"{self.path(table)}/version=0"
+
     def _create_statement(self, table: Table) -> str:
         columns = ", ".join(
             f"{c.name} {c.data_type}" + (f" DEFAULT {c.default}" if c.default else "")
@@ -107,12 +112,10 @@ class Warehouse:
         properties = ", ".join(
             f"'{key}' = {text_literal(value)}" for key, value in declared.items()
         )
-        # Until its first commit, a versioned table points at a folder that no draft is written to.
-        location = self.path(table) if table == RUN_LOG else f"{self.path(table)}/version=0"
         return f"""
             CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({columns}) USING parquet
             {"PARTITIONED BY (period string)" if table.dated_by else ""}
-            LOCATION {text_literal(location)} TBLPROPERTIES ({properties})"""
+            LOCATION {text_literal(self._first_location(table))} TBLPROPERTIES ({properties})"""
 
     def properties(self, table: Table) -> dict[str, str]:
         """What the catalog declares about a table."""
@@ -127,7 +130,7 @@ class Warehouse:
     def _point_at(self, snapshot: Snapshot, stale: set[str], fresh: set[str]) -> None:
         alter = f"ALTER TABLE {self.sql_name(snapshot.table)}"
         if snapshot.table.dated_by is None:
-            empty = f"{snapshot.folder.uri}/version=0"
+            empty = self._first_location(snapshot.table)
             location = snapshot.location(WHOLE_TABLE) if snapshot.periods else empty
             self.spark.sql(f"{alter} SET LOCATION {text_literal(location)}")
         else:

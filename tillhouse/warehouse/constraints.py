@@ -10,7 +10,7 @@ from tillhouse.functions.literals import text_list
 from tillhouse.functions.measures import total
 from tillhouse.functions.rules import STORE_DAY
 from tillhouse.operators.grouping import aggregate, union_all
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import IdSet, skew_join
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.layouts import DAILY_RECORDS, ITEMS, MODIFIERS, ORDERS, SHIFTS
 from tillhouse.warehouse import schema
@@ -108,6 +108,26 @@ def foreign_key_violations(
     return union_all(orphans)
 
 
+def still_missing(violations: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Those of some checkpointed foreign key violations that further parent rows do not resolve."""
+    named = {row.parent_table for row in violations.select("parent_table").distinct().collect()}
+    found = []
+    for parent, rows in parents.items():
+        if parent.name in named:
+            wanted = violations.where(f"parent_table = '{parent.name}'").selectExpr(
+                f"try_cast(missing_value AS {parent.columns[0].data_type}) AS {parent.key}"
+            )
+            present = IdSet(wanted, parent.key).keep(rows)
+            found.append(
+                present.selectExpr(
+                    f"'{parent.name}' AS parent_table", f"STRING({parent.key}) AS missing_value"
+                )
+            )
+    if not found:
+        return violations
+    return skew_join(violations, union_all(found), ["parent_table", "missing_value"], "left_anti")
+
+
 def judge_days(exports: Exports) -> DataFrame:
     """Every store-day's `status` (loaded, rejected or skipped) and, if rejected, the `reason`."""
     batch = Batch(exports, require_orders=False)

@@ -61,6 +61,7 @@ class Load:
         self.number = warehouse.begin_run()
         self.folder = warehouse.run_folder(self.number)
         self.batch = Batch(exports.staged(layouts_for(tables)), require_orders=require_orders)
+        self._drafts: list[Snapshot] = []
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as written by this run."""
@@ -81,14 +82,22 @@ class Load:
         """Upsert every table. If any write fails, no table changes."""
         jobs = {table: partial(self.draft, table) for table in self.tables}
         done = run_together(self.warehouse.spark, {**jobs, SET_ASIDE_ROWS: self._set_aside})
-        self.warehouse.commit(*(done[table] for table in self.tables))
+        self._drafts = [done[table] for table in self.tables]
+        self.warehouse.commit(*self._drafts)
         logger.info("Run %d wrote %d tables", self.number, len(self.tables))
 
     def report_orphans(self) -> DataFrame:
-        """Write, and return, the rows of this run that point to a parent the warehouse lacks."""
-        stored = {table: self.warehouse.read(table) for table in LOADED_TABLES}
-        written = {table: rows.where(f"load_run = {self.number}") for table, rows in stored.items()}
-        orphans = constraints.foreign_key_violations(written, stored)
+        """Write, and return, the rows of this run that point to a parent the warehouse lacks.
+
+        Nearly every row comes with its parent, so only the rest are looked up in the history.
+        """
+        written = {
+            draft.table: draft.read(draft.changed_periods).where(f"load_run = {self.number}")
+            for draft in self._drafts
+        }
+        orphans = constraints.foreign_key_violations(written, written)
+        if history := {d.table: d.read() for d in self._drafts if (d.parent or d).periods}:
+            orphans = constraints.still_missing(checkpoint(orphans), history)
         return store(orphans, f"{self.folder}/{ORPHANED_ROWS}")
 
     def run(self, *, report_orphans: bool = False) -> Load:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
 from tillhouse.operators.grouping import aggregate
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.scratch import checkpoint
 from tillhouse.warehouse.schema import Table
 from tillhouse.warehouse.storage import Snapshot
@@ -91,7 +92,7 @@ def _affected_periods(target: Snapshot, batch: DataFrame) -> set[str]:
     moved = (
         target.read(elsewhere)
         .where(F.col(table.key).between(min(bounds), max(bounds)))
-        .join(batch, table.keys, "left_semi")
+        .join(broadcast_if_small(batch.select(table.keys)), table.keys, "left_semi")
     )
     return affected | {row.period for row in moved.selectExpr(period).distinct().collect()}
 

@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.folders import Folder
+from tillhouse.folders import Folder, read_parquet
 from tillhouse.warehouse.schema import Table
 
 # How much of an ISO date names a period.
@@ -82,8 +82,7 @@ class Snapshot:
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given periods, or of all."""
         wanted = self.periods if periods is None else self.periods.keys() & set(periods)
-        reader = self.spark.read.schema(self.table.schema)
-        return reader.parquet(*(self.location(period) for period in sorted(wanted)))
+        return read_parquet(self.spark, self.table.schema, sorted(map(self.location, wanted)))
 
     def rewrite(self, rows: DataFrame, periods: Collection[str] | None = None) -> Snapshot:
         """Write `rows` in place of the given periods, or of all. Nobody sees it until `commit`."""
@@ -117,10 +116,12 @@ class Snapshot:
 
     def superseded(self) -> list[str]:
         """Folders of older versions that this one no longer reads, for a retention policy."""
-        older = {v: self._version_folder(v) for v in self._versions() if v < self.version}
-        return [
-            f"{folder.uri}/period={period}"
-            for version, folder in older.items()
-            for period in folder.labels("period")
-            if self.periods.get(period) != version
-        ]
+        unused = []
+        for version in sorted(v for v in self._versions() if v < self.version):
+            folder = self._version_folder(version)
+            if version in self.periods.values():
+                replaced = (p for p in folder.labels("period") if self.periods.get(p) != version)
+                unused += [f"{folder.uri}/period={period}" for period in replaced]
+            else:
+                unused.append(folder.uri)
+        return unused
