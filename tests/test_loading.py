@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import FEBRUARY, JANUARY, MARCH, rows_of
+from tillhouse.plans.star_schema import fact_house_account_txn
 from tillhouse.sources.layouts import ITEMS, MODIFIERS, ORDERS, PAYMENTS, SHIFTS
 from tillhouse.warehouse import constraints, load, schema, totals
 from tillhouse.warehouse.batch import Batch
@@ -203,7 +204,7 @@ def test_the_house_ledger_follows_corrections(delivered, warehouse):
         return {"payment_id": payment_id, "house_account_number": "007", "total": "10"} | cells
 
     def ledger():
-        load.rebuild_house_ledger(warehouse, Batch(delivered.exports).stored(PAYMENTS))
+        fact_house_account_txn(warehouse.spark, str(delivered.folder), warehouse=warehouse)
         entries = warehouse.read(schema.FACT_HOUSE_ACCOUNT_TXN)
         return rows_of(entries, "payment_id", "balance_after", "created_at")
 

@@ -103,9 +103,17 @@ def fact_kitchen_timing(
 def fact_house_account_txn(
     spark: SparkSession, data_dir: str, *, warehouse: Target = None
 ) -> DataFrame:
-    """The house account ledger, rebuilt from every payment in the exports."""
+    """The house account ledger: each charge, and the account's balance after it.
+
+    Balances depend on all history, so in a given warehouse the exports' payments are first merged
+    with those that it already holds.
+    """
     target = open_warehouse(spark, warehouse)
-    rebuild_house_ledger(target, Batch(open_exports(spark, data_dir)).stored(PAYMENTS))
+    if warehouse is None:
+        payments = Batch(open_exports(spark, data_dir)).stored(PAYMENTS)
+    else:
+        payments = fact_payment(spark, data_dir, warehouse=target)
+    rebuild_house_ledger(target, payments)
     return target.read(schema.FACT_HOUSE_ACCOUNT_TXN).select(
         "txn_id", "account_number", "payment_id", "business_date", "amount", "balance_after"
     )

@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Folder
 from tillhouse.scratch import checkpoint, new_folder, runs_on_one_machine
+from tillhouse.warehouse.merge import insist_on_required
 from tillhouse.warehouse.schema import WALL_CLOCK, Column, Table
 
 URL_SETTING = "spark.tillhouse.database.url"
 
 # Databases cannot index or compare text of unlimited length.
 _TEXT_KEY = "varchar(1000)"
+_TIME_TEXT = "varchar(32)"
 
 
 def _quoted(name: str) -> str:
@@ -78,10 +80,11 @@ class Database:
     def _name(self, table_name: str) -> str:
         return ".".join(_quoted(part) for part in (self.namespace, table_name) if part)
 
-    def _sql_type(self, column: Column, is_key: bool) -> str:
+    def _sql_type(self, table: Table, column: Column) -> str:
         if self.url.startswith("jdbc:derby:"):
+            text = _TEXT_KEY if column.name == table.key else "clob"
             # Derby's own timestamps cannot hold a time that daylight saving skips in its zone.
-            own_names = {"string": _TEXT_KEY if is_key else "clob", WALL_CLOCK: "varchar(32)"}
+            own_names = {"string": text, WALL_CLOCK: _TIME_TEXT}
         else:
             own_names = {"string": "text", WALL_CLOCK: "timestamp", "timestamp": "timestamptz"}
         return own_names.get(column.data_type, column.data_type)
@@ -150,48 +153,48 @@ class Database:
             with self.transaction() as execute:
                 execute(f"DELETE FROM {staging} WHERE {name} IN ({repeated})")
 
+    def _create_statement(self, table: Table) -> str:
+        columns = [f"{_quoted(c.name)} {self._sql_type(table, c)}" for c in table.columns]
+        columns[0] += " NOT NULL PRIMARY KEY"
+        return f"CREATE TABLE {self._name(table.name)} ({', '.join(columns)})"
+
+    def _merge_statement(self, table: Table, columns: list[Column], staging: str) -> str:
+        values = {}
+        for column in columns:
+            value = f"sent.{_quoted(column.name)}"
+            if column.data_type == WALL_CLOCK:
+                value = f"CAST({value} AS {_TIME_TEXT})"
+            values[_quoted(column.name)] = f"CAST({value} AS {self._sql_type(table, column)})"
+        key = _quoted(table.key)
+        updates = ", ".join(f"{name} = {value}" for name, value in values.items() if name != key)
+        return f"""
+            MERGE INTO {self._name(table.name)} kept USING {staging} sent ON kept.{key} = sent.{key}
+            {f"WHEN MATCHED THEN UPDATE SET {updates}" if updates else ""}
+            WHEN NOT MATCHED THEN
+                INSERT ({", ".join(values)}) VALUES ({", ".join(values.values())})"""
+
     def publish(self, table: Table, rows: DataFrame) -> None:
         """Upsert rows, one per key, into the table of that name, creating it if it is absent.
 
         Executors fill a staging table in parallel. One transaction then merges it into the target,
         so a run that fails at any point leaves the target as it was.
         """
-        columns = [column for column in table.columns if column.name in rows.columns]
-        target, key = self._name(table.name), _quoted(table.key)
+        columns = [column for column in table.columns if column.name in {table.key, *rows.columns}]
+        outgoing = rows.selectExpr(
+            *(
+                f"CAST({c.name} AS {c.data_type.replace(WALL_CLOCK, 'string')}) AS {c.name}"
+                for c in columns
+            )
+        )
         staging_name = f"staging_{uuid.uuid4().hex}"
         staging = self._name(staging_name)
-
-        def outgoing(column: Column) -> str:
-            sent_as = "string" if column.data_type == WALL_CLOCK else column.data_type
-            value = f"CAST({column.name} AS {sent_as})"
-            if column.name == table.key:
-                value = f"coalesce({value}, raise_error('{table.key} may not be null'))"
-            return f"{value} AS {column.name}"
-
-        def incoming(column: Column) -> str:
-            value = f"sent.{_quoted(column.name)}"
-            if column.data_type == WALL_CLOCK:
-                value = f"CAST({value} AS varchar(32))"
-            return f"CAST({value} AS {self._sql_type(column, column.name == table.key)})"
-
-        def definition(column: Column) -> str:
-            is_key = column.name == table.key
-            constraint = " NOT NULL PRIMARY KEY" if is_key else ""
-            return f"{_quoted(column.name)} {self._sql_type(column, is_key)}{constraint}"
-
-        updates = ", ".join(f"{_quoted(c.name)} = {incoming(c)}" for c in columns[1:])
-        statement = f"""
-            MERGE INTO {target} stored USING {staging} sent ON stored.{key} = sent.{key}
-            {f"WHEN MATCHED THEN UPDATE SET {updates}" if updates else ""}
-            WHEN NOT MATCHED THEN INSERT ({", ".join(_quoted(c.name) for c in columns)})
-                VALUES ({", ".join(map(incoming, columns))})"""
         try:
-            self._stage(rows.selectExpr(*map(outgoing, columns)), table.key, staging)
+            self._stage(insist_on_required(outgoing, table), table.key, staging)
             is_new = not self.has_table(table.name)
             with self.transaction() as execute:
                 if is_new:
-                    execute(f"CREATE TABLE {target} ({', '.join(map(definition, table.columns))})")
-                execute(statement)
+                    execute(self._create_statement(table))
+                execute(self._merge_statement(table, columns, staging))
         finally:
             if self.has_table(staging_name):
                 with self.transaction() as execute:
@@ -229,7 +232,7 @@ class Database:
 
         def fetched(column: Column) -> str:
             name = _quoted(column.name)
-            as_text = f"CAST({name} AS varchar(32)) AS {name}"
+            as_text = f"CAST({name} AS {_TIME_TEXT}) AS {name}"
             return as_text if column.data_type == WALL_CLOCK else name
 
         rows = self._query(f"SELECT {', '.join(map(fetched, columns))} {source}", **partitioning)

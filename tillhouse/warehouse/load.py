@@ -2,7 +2,8 @@
 
 A load handles all of its stores and days in one plan per table. It first writes the next version
 of every table, then commits them parents before children, and logs its store-days last. Upserts
-can be repeated, so a load that dies at any point is mended by loading the unlogged days again.
+can be repeated, so a load that dies at any point is mended by running it again. If its days were
+new, `resume` finds them by their missing log rows.
 """
 
 from __future__ import annotations
@@ -96,7 +97,9 @@ class Load:
             for draft in self._drafts
         }
         orphans = constraints.foreign_key_violations(written, written)
-        if history := {d.table: d.read() for d in self._drafts if (d.parent or d).periods}:
+        had_rows = [draft for draft in self._drafts if (draft.parent or draft).periods]
+        if had_rows:
+            history = {draft.table: draft.read() for draft in had_rows}
             orphans = constraints.still_missing(checkpoint(orphans), history)
         return store(orphans, f"{self.folder}/{ORPHANED_ROWS}")
 
@@ -127,9 +130,8 @@ def load_sound_days(
     """
     exports = exports.staged(layouts_for(LOADED_TABLES))
     statuses = checkpoint(constraints.judge_days(exports))
-    if all_or_nothing and (
-        bad := statuses.where("status = 'rejected'").orderBy(*STORE_DAY).first()
-    ):
+    rejected = statuses.where("status = 'rejected'").orderBy(*STORE_DAY)
+    if all_or_nothing and (bad := rejected.first()):
         raise RejectedDayError(f"Store {bad.location_id} on {bad.business_date}: {bad.reason}")
     sound = exports.on_days(statuses.where("status = 'loaded'"))
     load = Load(warehouse, sound, require_orders=False)

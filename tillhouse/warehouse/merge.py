@@ -30,13 +30,14 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _insist_on_required(rows: DataFrame, table: Table) -> DataFrame:
+def insist_on_required(rows: DataFrame, table: Table) -> DataFrame:
+    """The same rows, failing the job that reads them if a key or required column is null."""
     return rows.selectExpr(
         *(
             f"coalesce({name}, raise_error('{table.name}.{name} may not be null')) AS {name}"
             if name in table.required
             else name
-            for name in table.names
+            for name in rows.columns
         )
     )
 
@@ -118,7 +119,7 @@ def upsert(
         rows = conform(batch, table)
     else:
         rows = merge(target.read(periods), batch, table, keep_later=keep_later)
-    return target.rewrite(_insist_on_required(rows, table), periods)
+    return target.rewrite(insist_on_required(rows, table), periods)
 
 
 def insert_if_absent(batch: DataFrame, path: str) -> DataFrame:
