@@ -143,7 +143,7 @@ def test_large_files_are_divided_among_tasks_and_read_the_same(spark, odd_dir, t
     whole = tree(files | {"07/20250301/notes.txt": "stray\n" * 500})
     divided = ExportTree(spark, whole.path, large_file_bytes=1500)
     assert whole.files().where("byte_count > 1500").count() > 10
-    columns = ("file_path", "line_no", "byte_count", "header", "record", "fields")
+    columns = ("file_path", "line_no", "byte_count", "header", "record")
     assert rows_of(divided.records(), *columns) == rows_of(whole.records(), *columns)
     assert rows_of(divided.rows(ITEMS)) == rows_of(whole.rows(ITEMS))
 

@@ -21,6 +21,7 @@ from tillhouse.operators.grouping import (
 )
 from tillhouse.operators.intervals import number_runs
 from tillhouse.scratch import checkpoint, store
+from tillhouse.sources.csv_files import with_field_count
 from tillhouse.sources.layouts import ITEMS, ORDERS, Layout
 
 _KIND = "substring_index(export_name, '.', 1) AS kind"
@@ -53,7 +54,7 @@ def audit_files(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From files split into records: each file's encoding and counts, and the malformed records."""
     file = ["file_path", "kind", "byte_count", "encoding"]
     records = store(
-        split.selectExpr(
+        with_field_count(split).selectExpr(
             "file_path",
             _KIND,
             "byte_count",
@@ -61,8 +62,8 @@ def audit_files(split: DataFrame) -> tuple[DataFrame, DataFrame]:
                     WHEN is_utf8 THEN 'utf-8' ELSE 'latin-1' END AS encoding""",
             "line_no",
             "array_size(header) AS expected",
-            "IF(line_no > 0, array_size(fields), NULL) AS found",
-            "IF(array_size(fields) > array_size(header), record, NULL) AS record",
+            "IF(line_no > 0, field_count, NULL) AS found",
+            "IF(field_count > array_size(header), record, NULL) AS record",
         )
     )
     counts = {

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import read_folder_date
 from tillhouse.functions.literals import text_list, text_literal
@@ -60,17 +61,16 @@ def _split_fields(record: str) -> str:
            split({record}, ','))"""
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    # Generating `fields` keeps later filters from being pushed below the split and repeating it.
-    return records.selectExpr(
-        "* EXCEPT (line_no)",
-        "CAST(line_no AS bigint) AS line_no",
-        f"explode(array({_split_fields('record')})) AS fields",
-    )
+def with_field_count(records: DataFrame) -> DataFrame:
+    """Add each record's `field_count`: one more than its commas outside quotes."""
+    unquoted = f"regexp_replace(record, r'(?<![^,]){_QUOTED}', '')"
+    bare = records.selectExpr("*", f"""IF(contains(record, '"'), {unquoted}, record) AS _bare""")
+    commas = "octet_length(_bare) - octet_length(replace(_bare, ',', ''))"
+    return bare.selectExpr("* EXCEPT (_bare)", f"{commas} + 1 AS field_count")
 
 
 def split_files(files: DataFrame, per_file: Sequence[str] = ()) -> DataFrame:
-    """One row per record of located files, with its `line_no`, its text `record` and its `fields`.
+    """One row per record of located files, with its `line_no` and its text `record`.
 
     Each row also has its file's `header` and `is_utf8`, and the `per_file` expressions, which are
     evaluated once for a file. The header is line 0, and empty lines are not records. A stray or a
@@ -79,12 +79,13 @@ def split_files(files: DataFrame, per_file: Sequence[str] = ()) -> DataFrame:
     has_mark = "is_utf8 AND substring(content, 1, 3) = X'EFBBBF'"
     text = _decode(f"IF({has_mark}, substring(content, 4), content)")
     records = f"IF(export_name IS NULL, NULL, regexp_extract_all({text}, r'{_RECORD}', 0))"
-    return _with_fields(
+    return (
         files.selectExpr("*", "is_valid_utf8(CAST(content AS string)) AS is_utf8")
         .selectExpr("* EXCEPT (content)", f"{records} AS records")
         .selectExpr("*", f"{_split_fields('get(records, 0)')} AS header")
         .selectExpr("*", *per_file)
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (line_no, record)")
+        .withColumn("line_no", F.expr("CAST(line_no AS bigint)"))
     )
 
 
@@ -121,18 +122,21 @@ def join_lines(lines: DataFrame, files: DataFrame, per_file: Sequence[str] = ())
     ).selectExpr("file_path", "is_utf8", f"{_split_fields(_decode('raw'))} AS header")
     described = files.drop("content").join(headers, "file_path").selectExpr("*", *per_file)
     placed = skew_join(records, broadcast_if_small(checkpoint(described)), ["file_path"])
-    return _with_fields(placed.selectExpr("* EXCEPT (raw)", f"{_decode('raw')} AS record"))
+    return placed.selectExpr("* EXCEPT (raw)", f"{_decode('raw')} AS record")
 
 
 def header_positions(layout: Layout) -> list[str]:
     """The `per_file` expressions that `to_cells` needs: where a header has each of the fields."""
 
-    def position(field: Field) -> str:
-        names = filter(None, (field.header, field.other_header))
-        places = (f"nullif(array_position(header, {text_literal(name)}), 0)" for name in names)
-        return f"CAST(coalesce({', '.join(places)}) - 1 AS int) AS _at_{field.name}"
+    def name_used(field: Field) -> str:
+        usual = text_literal(field.header)
+        if field.other_header is None:
+            return usual
+        return f"IF(array_contains(header, {usual}), {usual}, {text_literal(field.other_header)})"
 
-    return ["size(header) AS _width", *map(position, layout.fields)]
+    names = ", ".join(map(name_used, layout.fields))
+    places = f"transform(array({names}), name -> INT(array_position(header, name)) - 1)"
+    return ["size(header) AS _width", f"{places} AS _places"]
 
 
 def to_cells(records: DataFrame, layout: Layout) -> DataFrame:
@@ -141,9 +145,9 @@ def to_cells(records: DataFrame, layout: Layout) -> DataFrame:
     Absent columns and the ends of short records are null. A record with more fields than its
     header cannot be trusted, and has its text in `malformed_record`.
     """
-    return records.where("line_no > 0").selectExpr(
-        *LOAD_ORDER,
-        "arrived_at",
-        *(f"get(fields, _at_{field.name}) AS {field.name}" for field in layout.fields),
-        "IF(size(fields) > _width, record, NULL) AS malformed_record",
-    )
+    cells = [f"get(fields, _places[{n}]) AS {field.name}" for n, field in enumerate(layout.fields)]
+    cells.append("IF(size(fields) > _width, record, NULL) AS malformed_record")
+    # A generator keeps filters from being pushed below the split and repeating it. It also ends
+    # the generated method, which with the cell readers would be too long for the JVM to compile.
+    row = f"transform(array({_split_fields('record')}), fields -> struct({', '.join(cells)}))"
+    return records.where("line_no > 0").selectExpr(*LOAD_ORDER, "arrived_at", f"inline({row})")

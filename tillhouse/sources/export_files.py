@@ -73,7 +73,7 @@ class ExportFiles(Exports):
         return files.where(f"export_name = {text_literal(name)}") if name else files
 
     def records(self, name: str | None = None, per_file: Sequence[str] = ()) -> DataFrame:
-        """Those files split into records and fields, as `csv_files.split_files` describes."""
+        """Those files split into records, as `csv_files.split_files` describes."""
         return csv_files.split_files(self.files(name), per_file)
 
     def _all_cells(self, layout: Layout) -> DataFrame:
