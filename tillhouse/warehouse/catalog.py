@@ -90,7 +90,7 @@ class Warehouse:
             raise ValueError(f"{self.sql_name(table)} is not part of {self.root}; use a prefix")
         snapshot = self.snapshot(table)
         if int(declared["version"]) != snapshot.version:
-            self._point_at(snapshot, self._catalog_periods(table), set(snapshot.periods))
+            self._point_at(snapshot)
 
     def _first_location(self, table: Table) -> str:
         """While it is empty, a versioned table points at a folder that no draft is written to."""
@@ -121,39 +121,41 @@ class Warehouse:
         """What the catalog declares about a table."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect())
 
-    def _catalog_periods(self, table: Table) -> set[str]:
-        if table.dated_by is None:
-            return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
-        return {row.partition.removeprefix("period=") for row in listed}
-
-    def _point_at(self, snapshot: Snapshot, stale: set[str], fresh: set[str]) -> None:
-        alter = f"ALTER TABLE {self.sql_name(snapshot.table)}"
-        if snapshot.table.dated_by is None:
-            empty = self._first_location(snapshot.table)
-            location = snapshot.location(WHOLE_TABLE) if snapshot.periods else empty
-            self.spark.sql(f"{alter} SET LOCATION {text_literal(location)}")
+    def _point_at(self, snapshot: Snapshot, changed: set[str] | None = None) -> None:
+        """Bring a catalog table up to a committed version, in the `changed` periods or in all."""
+        name = self.sql_name(snapshot.table)
+        if snapshot.table.dated_by:
+            changes = self._partition_changes(snapshot, changed)
+        elif snapshot.periods:
+            changes = [f"SET LOCATION {text_literal(snapshot.location(WHOLE_TABLE))}"]
         else:
-            # The tables are external, so dropping a partition only forgets where it was.
-            dropped = [f"PARTITION (period = '{period}')" for period in sorted(stale)]
-            added = [
-                f"PARTITION (period = '{each}') LOCATION {text_literal(snapshot.location(each))}"
-                for each in sorted(fresh)
-            ]
-            if dropped:
-                self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(dropped)}")
-            if added:
-                self.spark.sql(f"{alter} ADD {' '.join(added)}")
-        self.spark.sql(f"{alter} SET TBLPROPERTIES ('version' = '{snapshot.version}')")
+            changes = [f"SET LOCATION {text_literal(self._first_location(snapshot.table))}"]
+        for change in [*changes, f"SET TBLPROPERTIES ('version' = '{snapshot.version}')"]:
+            self.spark.sql(f"ALTER TABLE {name} {change}")
+
+    def _partition_changes(self, snapshot: Snapshot, changed: set[str] | None) -> list[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(snapshot.table)}").collect()
+        known = {row.partition.removeprefix("period=") for row in listed}
+        added, others = [], []
+        for period in sorted(changed or known | snapshot.periods.keys()):
+            partition = f"PARTITION (period = '{period}')"
+            if period not in snapshot.periods:
+                # The tables are external, so dropping a partition only forgets where it was.
+                others.append(f"DROP {partition}")
+            elif period in known:
+                others.append(f"{partition} SET LOCATION {text_literal(snapshot.location(period))}")
+            else:
+                added.append(f"{partition} LOCATION {text_literal(snapshot.location(period))}")
+        return [f"ADD {' '.join(added)}", *others] if added else others
 
     def commit(self, *drafts: Snapshot) -> None:
         """Make new versions of provisioned tables current, in the order given."""
         for draft in drafts:
             draft.commit()
         updates = {
-            draft.table: partial(self._point_at, draft, changed, changed & draft.periods.keys())
+            draft.table: partial(self._point_at, draft, draft.changed_periods)
             for draft in drafts
-            if (changed := draft.changed_periods)
+            if draft.changed_periods
         }
         run_together(self.spark, updates)
 
@@ -185,8 +187,12 @@ class Warehouse:
         return f"{self.root}/staging/run={number}"
 
     def describe(self) -> DataFrame:
-        """Every table as SQL sees it, with its declared key and its number of columns and rows."""
-        tables = {table: self.spark.table(self.sql_name(table)).drop("period") for table in TABLES}
+        """The tables that SQL sees, with their declared keys and numbers of columns and rows."""
+        tables = {
+            table: self.spark.table(self.sql_name(table)).drop("period")
+            for table in TABLES
+            if self.spark.catalog.tableExists(self.sql_name(table))
+        }
         declared = ", ".join(
             f"('{table.namespace}', '{table.name}',"
             f" {text_literal(self.properties(table)['primary_key'])}, {len(rows.columns)})"

@@ -117,7 +117,7 @@ class Snapshot:
     def superseded(self) -> list[str]:
         """Folders of older versions that this one no longer reads, for a retention policy."""
         unused = []
-        for version in sorted(v for v in self._versions() if v < self.version):
+        for version in sorted(v for v in self._versions() if 0 < v < self.version):
             folder = self._version_folder(version)
             if version in self.periods.values():
                 replaced = (p for p in folder.labels("period") if self.periods.get(p) != version)
