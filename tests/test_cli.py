@@ -32,6 +32,13 @@ def test_load_one_day_resume_the_rest_and_publish(spark, warehouse, tree, capsys
         assert rows_of(database.read(FACT_ORDER, ["order_id", "amount"])) == [(11, 5)]
 
 
+def test_pack_a_day_and_follow_the_archive(warehouse, tree, tmp_path):
+    archive = str(tmp_path / "archive.parquet")
+    cli.main(["pack", tree, archive, "--date", "2025-01-11"])
+    cli.main(["follow", archive, warehouse.root, "--prefix", warehouse.prefix])
+    assert rows_of(warehouse.read(FACT_ORDER), "order_id") == [(11,)]
+
+
 def test_run_passes_typed_options_to_a_plan(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     cli.main(
