@@ -47,7 +47,9 @@ class Deliveries:
         cells = [(f.name, pa.int64() if f.cell is ID else pa.string()) for f in layout.fields]
         table = Path(self.path(layout))
         part = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(_ORIGIN + cells)), part)
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(_ORIGIN + cells)), table / ".writing")
+        (table / ".writing").rename(part)
 
     @property
     def exports(self) -> ExportTables:

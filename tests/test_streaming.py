@@ -65,6 +65,20 @@ def test_a_correction_moves_an_order_once_despite_a_crash(
     ]
 
 
+def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, delivered, tmp_path):
+    job = HourlyRevenue(spark, str(tmp_path / "job"), every="1 second", state_partitions=2)
+    running = job.start(stream_rows(spark, delivered.path(ORDERS), ORDERS))
+    try:
+        for revenue in (5, 10):
+            delivered.add(ORDERS, {"opened_at": "1/10/25 1:00 PM", "amount": "5"})
+            running.processAllAvailable()
+            assert rows_of(job.result(), "revenue") == [(revenue,), (revenue,)]
+    finally:
+        running.stop()
+    assert len(list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_hourly_revenue_takes_very_late_rows_once(delivered, catch_up, monkeypatch):
     def opened(at):
         return {"opened_at": at, "amount": "1"}
