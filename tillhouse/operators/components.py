@@ -21,22 +21,26 @@ from tillhouse.scratch import checkpoint
 EDGES_PER_CHUNK = 2_000_000
 
 
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace edges held in memory by one link from each node to the smallest that it reaches."""
+    nodes, numbered = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = np.split(numbered, 2)
+    root = np.arange(len(nodes))
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    linked = nodes != nodes[root]
+    return nodes[linked], nodes[root][linked]
+
+
 def _shorten_paths(edges: DataFrame, chunk_size: int) -> DataFrame:
     """Replace each chunk of edges by direct links to the smallest node reachable within it."""
 
     def link_to_smallest(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(chunk)
-        ends = np.concatenate([column.to_numpy() for column in table.columns])
-        nodes, numbered = np.unique(ends, return_inverse=True)
-        left, right = np.split(numbered, 2)
-        root = np.arange(len(nodes))
-        while (apart := root[left] != root[right]).any():
-            left, right = root[left[apart]], root[right[apart]]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root[root] != root).any():
-                root = root[root]
-        linked = nodes != nodes[root]
-        return pa.record_batch([nodes[linked], nodes[root][linked]], names=["node", "smaller"])
+        ends = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        return pa.record_batch(list(spanning_links(*ends)), names=["node", "smaller"])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk: list[pa.RecordBatch] = []
