@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, sharding, simhash
+from tillhouse.llm import (
+    decontamination,
+    embedding_dedup,
+    main_text,
+    packing,
+    pii,
+    sharding,
+    simhash,
+    toxicity,
+)
+from tillhouse.llm.documents import doc_key
+from tillhouse.llm.pii_labelers import KINDS
+from tillhouse.operators.grouping import aggregate
+from tillhouse.operators.joins import skew_join
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+# The third of the documents whose labels are never learned from, so that accuracy can be measured.
+HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +70,85 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
         "leader.doc_id AS component_id",
     )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, the verdict, and the nearest examples behind it."""
+    scored = toxicity.score_toxicity(
+        read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    )
+    return scored.select("doc_key.doc_id", "score", "evidence").selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {toxicity.THRESHOLD}) AS predicted",
+        "to_json(evidence) AS evidence",
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it stands for the group."""
+    return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents in their natural mixture, adding a checksum of each piece's ids.
+
+    `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack_documents(docs, path, END_OF_DOCUMENT).selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+        "ids",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which stretch of which document lies where in the training windows."""
+    return training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article as plain text."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars"
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    docs = read_table(spark, data_dir, "documents")
+    spans = pii.find_personal_data(docs).withColumn(
+        "place", F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    )
+    ordered = "sort_array(collect_list(struct(place, start, end, kind, certain)))"
+    listed = aggregate(spans, ["doc_key"], found=ordered)
+    rows = skew_join(docs.select(doc_key()), listed, ["doc_key"], "left").selectExpr(
+        "doc_key.doc_id", "found", "coalesce(filter(found, s -> s.certain), array()) AS base"
+    )
+
+    def written(spans: str) -> str:
+        return f"concat_ws(',', transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)))"
+
+    return rows.selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({written('base')}, 256) AS base_sha256",
+        f"{written('found')} AS spans",
+    )

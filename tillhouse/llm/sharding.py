@@ -8,7 +8,6 @@ move once. Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
@@ -17,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import constant_array
 from tillhouse.operators.grouping import aggregate
 from tillhouse.scratch import store
 
@@ -48,13 +48,9 @@ def _spread(low: int, high: int) -> set[int]:
     return {high - (high - low) * step // FAN_OUT for step in range(FAN_OUT)} - {low}
 
 
-def _constant(values: Sequence, element: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
-
-
 def _range_number(starts: Sequence[Position]) -> Column:
     """Binary search for the last of the sorted `starts` at or before a row's position."""
-    bounds = _constant(starts, "array<bigint>")
+    bounds = constant_array(starts, "array<bigint>")
     steps = [2**power for power in reversed(range(len(starts).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
@@ -163,7 +159,7 @@ def assign_shards(
     within_run = F.row_number().over(Window.partitionBy("run").orderBy("key", "tie")) - 1
     labelled = (
         F.col("row")
-        .withField("shard", F.get(_constant(shard_of_run, "int"), "run"))
-        .withField("slot", F.get(_constant(first_slots, "bigint"), "run") + F.col("place"))
+        .withField("shard", F.get(constant_array(shard_of_run, "int"), "run"))
+        .withField("slot", F.get(constant_array(first_slots, "bigint"), "run") + F.col("place"))
     )
     return exchanged.withColumn("place", within_run).select(labelled.alias("row")).select("row.*")
