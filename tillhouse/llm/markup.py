@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
 from enum import IntEnum
-from html import unescape
 from typing import NamedTuple
 
 
@@ -72,10 +72,16 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Classes such as "has-sidebar" or "tag-cookies" describe a page, not the element's purpose.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 
 
+def unescape(text: str) -> str:
+    """Decode character references, even those with more digits than Python will convert."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def attributes(text: str) -> dict[str, str]:
     """The attributes in what follows a tag's name."""
     return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}
@@ -172,10 +178,10 @@ class _Reader:
                 self._open[closed] -= 1
 
 
-def read_page(html: str) -> Page:
+def read_page(source: str) -> Page:
     """Split any text, however broken as HTML. References are decoded and white space collapsed."""
     reader = _Reader()
-    *parts, tail = _MARKUP.split(html)
+    *parts, tail = _MARKUP.split(source)
     for text, raw_tag, raw_text, closing, tag, attribute_text in zip(*[iter(parts)] * 6):
         if text:
             reader.text(text)
