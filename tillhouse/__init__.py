@@ -1,3 +1,10 @@
 """Point-of-sale warehousing and restaurant analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with their code, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
