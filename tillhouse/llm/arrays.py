@@ -1,4 +1,4 @@
-"""Small array helpers that several corpus operators share."""
+"""Small helpers for passing arrays and models to tasks."""
 
 from __future__ import annotations
 
@@ -9,10 +9,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+class _WithCode:
+    """Unpickles as the object that it holds, also where that object's class cannot be imported."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size. Each worker loads it once and keeps it between tasks."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def constant_array(values: Sequence, element: str) -> Column:
     """An array literal, sent to the JVM in one piece instead of value by value."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import by_bytes, ranges
+from tillhouse.llm.arrays import by_bytes, ranges, share
 from tillhouse.llm.tokens import Encoder
 from tillhouse.operators.grouping import aggregate
 from tillhouse.operators.running import running_totals
@@ -98,7 +98,7 @@ def _as_binary(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, stored_as: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):

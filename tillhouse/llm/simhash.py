@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tillhouse.llm.arrays import constant_array
 from tillhouse.llm.documents import keyed_texts, one_row_each, without
 from tillhouse.operators.components import connected_components, spanning_links
 from tillhouse.operators.grouping import aggregate, union_all
@@ -65,15 +66,13 @@ def _bounded_buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFr
     A crowded bucket is covered again on the bits that its mask hides. That halves the hidden bits,
     and with them the logarithm of what a bucket can hold, so a few levels always suffice.
     """
-    spark = fingerprints.sparkSession
     crowd, masks, levels = fingerprints.selectExpr("fingerprint", "0L AS mask"), [0], []
     while masks:
         # The masks depend on the radius and the level alone, however many rows there are.
-        finer = pa.table({"mask": masks, "finer": [covering_masks(radius, m) for m in masks]})
-        entries = (
-            crowd.join(F.broadcast(spark.createDataFrame(finer)), "mask")
-            .selectExpr("fingerprint", "explode(finer) AS mask")
-            .selectExpr("mask", "fingerprint & mask AS shown", "fingerprint")
+        finer = constant_array([covering_masks(radius, mask) for mask in masks], "array<bigint>")
+        own = finer[F.array_position(constant_array(masks, "bigint"), F.col("mask")) - 1]
+        entries = crowd.withColumn("mask", F.explode(own)).selectExpr(
+            "mask", "fingerprint & mask AS shown", "fingerprint"
         )
         if levels:
             entries = store(entries.distinct())

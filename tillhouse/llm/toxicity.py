@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh64_intdigest
 
+from tillhouse.llm.arrays import share
 from tillhouse.llm.block_max import BlockMaxIndex, SparseVector
 from tillhouse.llm.documents import keyed_texts, without
 from tillhouse.operators.grouping import aggregate, first_per_group
@@ -226,7 +227,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     # Ids may repeat among the documents, so the bound is applied again.
     examples = bags.join(sample, is_labelled).orderBy(F.xxhash64("doc_key"))
     examples = store(examples.limit(settings.max_examples).drop("doc_key"))
-    voters = docs.sparkSession.sparkContext.broadcast(Voters(examples.collect(), idf, settings))
+    voters = share(docs.sparkSession, Voters(examples.collect(), idf, settings))
     verdict_type = to_arrow_type(DataType.fromDDL(_VERDICT))
 
     @F.arrow_udf(_VERDICT)
