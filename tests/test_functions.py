@@ -18,7 +18,12 @@ READINGS = {
         "5.": Decimal("5.00"),
         "1.2E3": Decimal("1200.00"),
         "9999999999.99": Decimal("9999999999.99"),
-        **dict.fromkeys(["1e10", "$12.50", "1,204.00", "1\n", "\t1", "١٢", "1e-999999999", "NaN"]),
+        "99999999e-10": Decimal("0.01"),
+        "1" + "0" * 10_000 + "e-10000": Decimal("1.00"),
+        "0." + "0" * 10_000 + "5e10001": Decimal("5.00"),
+        **dict.fromkeys(["1e-10000", "0e50", "-.0E+" + "9" * 30, "1e-999999999"], Decimal("0.00")),
+        **dict.fromkeys(["1e10", "1e999999999", "1e2147483647", "e-50", ".e-50", "0e"]),
+        **dict.fromkeys(["$12.50", "1,204.00", "1\n", "\t1", "١٢", "NaN"]),
     },
     cells.QUANTITY: {"0.125": Decimal("0.13"), "100000000": None, "1/2": None},
     cells.WHOLE: {"2.0": 2, " -3 ": -3, "+007": 7, "2.5": None, "7, 16": None, "2147483648": None},

@@ -38,10 +38,16 @@ MISSING_TOKENS = (
     "null",
 )
 
-# The forms of typed cells. Exponents and the parts of a duration are limited to lengths that cannot
-# overflow the arithmetic.
-DECIMAL_FORM = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+# The forms of typed cells. A number rounds to zero if its digits are zeros, or if its negative
+# exponent outruns them. That is read off the text, because a cast would work out the power of ten.
+# Any other number with an exponent of ten digits is too large for every type.
+_MANTISSA = r"(?:\d++\.?\d*+|\.\d++)"
+_OUTRUN = (rf"\d{{0,{10**n - 3}}}+(?:\.\d*+)?[eE]-0*+\d{{{n + 1},}}" for n in range(1, 10))
+_VANISHING = rf"(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d++|{'|'.join(_OUTRUN)})"
+VANISHING_FORM = f"[+-]?{_VANISHING}"
+DECIMAL_FORM = rf"[+-]?(?:{_MANTISSA}|(?!{_VANISHING}){_MANTISSA}[eE][+-]?0*\d{{1,9}})"
 WHOLE_FORM = r"[+-]?\d++(?:\.0*+)?"
+# The parts of a duration are limited to lengths that cannot overflow the arithmetic.
 DURATION_FORM = r"[+-]?0*\d{1,15}:[+-]?0*\d{1,15}:[+-]?0*\d{1,15}"
 TIME_FORMS = {
     "M/d/yy h:mm a": r"\d\d?/\d\d?/\d\d \d\d?:\d\d [AP]M",
@@ -66,7 +72,9 @@ def read_text(cell: str) -> str:
 
 def read_decimal(cell: str, data_type: str) -> str:
     """A plain or exponent number; excess places are rounded, halves away from zero."""
-    return f"CASE WHEN {_fits(cell, DECIMAL_FORM)} THEN try_cast({cell} AS {data_type}) END"
+    number = f"WHEN {_fits(cell, DECIMAL_FORM)} THEN {cell}"
+    zero = f"WHEN {_fits(cell, VANISHING_FORM)} THEN '0'"
+    return f"try_cast(CASE {number} {zero} END AS {data_type})"
 
 
 def read_whole(cell: str, data_type: str) -> str:
