@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -16,20 +16,33 @@ from tillhouse.warehouse import merge
 from tillhouse.warehouse.schema import Table
 from tillhouse.warehouse.storage import Snapshot
 
+# No row is dropped for being late, so state only grows. RocksDB keeps it on disk, off the heap, and
+# a micro-batch then saves just its changes.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _STARTING = Lock()
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Change the setting just while a stream starts, which is when it copies the session's."""
-    setting = "spark.sql.shuffle.partitions"
+def _while_starting(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings just while a stream starts, which is when it copies the session's."""
     with _STARTING:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count or usual)
+        usual = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(setting, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -79,7 +92,10 @@ class StreamingJob:
             .foreachBatch(lambda batch, _: apply(self._adopt(batch)))
             .trigger(**trigger)
         )
-        with _shuffle_partitions(self.spark, self.state_partitions):
+        settings = dict(STATE_STORE)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        with _while_starting(self.spark, settings):
             return writer.start()
 
     def _keep_stored(self, totals: DataFrame, table: Table) -> StreamingQuery:
