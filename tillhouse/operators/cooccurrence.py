@@ -31,17 +31,23 @@ def _count_in_tiles(members: DataFrame, sizes: DataFrame, tile_size: int) -> Dat
     )
     tiles = aggregate(
         skew_join(members, broadcast_if_small(checkpoint(wide)), ["basket"], "left"),
-        ["basket", "pmod(xxhash64(item), tiles) AS tile"],
+        ["basket", "tiles", "pmod(xxhash64(item), tiles) AS tile"],
         items="sort_array(collect_list(item))",
     )
     within = tiles.selectExpr("items", "posexplode(items) AS (place, one)").selectExpr(
         "one", f"explode({_after('items')}) AS other"
     )
-    parts = tiles.where("tile IS NOT NULL")
+    # Each tile is sent to its pairs of tiles, so no task ever sees a whole wide basket.
+    place = ["basket", "tile", "other_tile"]
+    parts = tiles.where("tile IS NOT NULL").selectExpr(
+        "basket", "tile", "explode(sequence(0, tiles - 1)) AS other_tile", "items"
+    )
+    lower, upper = (
+        side.where("tile < other_tile").repartition(*place)
+        for side in (parts, parts.toDF("basket", "other_tile", "tile", "other_items"))
+    )
     across = (
-        parts.join(parts.toDF("basket", "other_tile", "other_items"), "basket")
-        .where("tile < other_tile")
-        .repartition("basket", "tile", "other_tile")
+        lower.join(upper, place)
         .selectExpr("explode(items) AS one", "other_items")
         .selectExpr("one", "explode(other_items) AS other")
     )

@@ -169,7 +169,10 @@ def recent_orders(
 ) -> DataFrame:
     """The latest orders, with the guest's name."""
     newest_first = ["order_date DESC NULLS LAST", "guest_order_id"]
-    latest = top_per_group(scopes.assign(orders), ["scope"], newest_first, limit, "row_no")
+    shown = orders.select(
+        "restaurant_id", "guest_order_id", "customer_id", "amount", "server_name", "order_date"
+    )
+    latest = top_per_group(scopes.assign(shown), ["scope"], newest_first, limit, "row_no")
     named = _add_details(latest, _names(profiles), ["customer_id"])
     return named.fillna({"customer_name": UNKNOWN_GUEST}).select(
         "scope", "row_no", "guest_order_id", "customer_name", "amount", "server_name", "order_date"
