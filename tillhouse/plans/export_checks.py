@@ -22,12 +22,12 @@ def _cells(
 
 def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores in an export tree, each with its number and range of days."""
-    return quality.locations(open_export_files(spark, data_dir).files())
+    return quality.locations(open_export_files(spark, data_dir).listing())
 
 
 def list_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores and days that have a folder of files, newest day first."""
-    return quality.business_days(open_export_files(spark, data_dir).files())
+    return quality.business_days(open_export_files(spark, data_dir).listing())
 
 
 def scan_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +64,22 @@ def export_file_audit(
     spark: SparkSession, data_dir: str, *, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Each file's encoding and good, short and malformed records; the last go to a quarantine."""
-    audit, malformed = quality.audit_files(open_export_files(spark, data_dir).records())
+    audit, malformed = quality.audit_files(open_export_files(spark, data_dir).texts())
     store(malformed, quarantine_dir)
     return audit
 
 
 def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that lack, add or reorder columns against the usual header of their kind."""
-    return quality.header_drift(open_export_files(spark, data_dir).records())
+    return quality.header_drift(open_export_files(spark, data_dir).texts())
 
 
-def preview_rows(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
+def preview_rows(
+    spark: SparkSession, data_dir: str, *, limit: int = 5, all_columns: bool = False
+) -> DataFrame:
     """The first raw rows of each day's order, payment and item exports."""
-    return quality.preview(_cells(spark, data_dir, _SALES_RECORDS), limit)
+    preview = quality.preview(_cells(spark, data_dir, _SALES_RECORDS), limit)
+    return preview if all_columns else preview.drop("cells")
 
 
 def cell_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tillhouse.operators.grouping import (
 )
 from tillhouse.operators.intervals import number_runs
 from tillhouse.scratch import checkpoint, store
-from tillhouse.sources.csv_files import with_field_count
+from tillhouse.sources.csv_files import field_count, with_records
 from tillhouse.sources.layouts import ITEMS, ORDERS, Layout
 
 _KIND = "substring_index(export_name, '.', 1) AS kind"
@@ -50,39 +50,47 @@ def locations(files: DataFrame) -> DataFrame:
     )
 
 
-def audit_files(split: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From files split into records: each file's encoding and counts, and the malformed records."""
+def audit_files(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From decoded files: each file's encoding and counts, and the malformed records.
+
+    Records are counted within their file's row, and only the malformed ones get rows of their own.
+    """
     file = ["file_path", "kind", "byte_count", "encoding"]
-    records = store(
-        with_field_count(split).selectExpr(
+    measured = with_records(texts).selectExpr(
+        "*",
+        "array_size(header) AS expected",
+        f"transform(records, record -> {field_count('record')}) AS found",
+    )
+    numbered = "struct(coalesce(lines_before, 0) + n + 1 AS line_no, record)"
+    malformed = f"transform(records, (record, n) -> IF(found[n] > expected, {numbered}, NULL))"
+    parts = store(
+        measured.selectExpr(
             "file_path",
             _KIND,
             "byte_count",
             """CASE WHEN export_name IS NULL THEN NULL WHEN byte_count = 0 THEN 'empty'
                     WHEN is_utf8 THEN 'utf-8' ELSE 'latin-1' END AS encoding""",
-            "line_no",
-            "array_size(header) AS expected",
-            "IF(line_no > 0, field_count, NULL) AS found",
-            "IF(field_count > array_size(header), record, NULL) AS record",
+            "expected",
+            "array_size(filter(found, fields -> fields = expected)) AS good",
+            "array_size(filter(found, fields -> fields < expected)) AS short",
+            f"array_compact({malformed}) AS malformed",
         )
     )
     counts = {
         "header_fields": "coalesce(max(expected), 0)",
-        "good_records": "count_if(found = expected)",
-        "short_records": "count_if(found < expected)",
-        "malformed_records": "count_if(found > expected)",
+        "good_records": total("good"),
+        "short_records": total("short"),
+        "malformed_records": total("array_size(malformed)"),
     }
-    audit = aggregate(
-        records, file, **{
-            name: f"IF(kind IS NULL, NULL, {count})" for name, count in counts.items()
-        }
-    )
-    return audit, records.where("record IS NOT NULL").select("file_path", "line_no", "record")
+    unless_stray = {name: f"IF(kind IS NULL, NULL, {count})" for name, count in counts.items()}
+    quarantine = parts.selectExpr("file_path", "inline(malformed)")
+    return aggregate(parts, file, **unless_stray), quarantine
 
 
-def header_drift(split: DataFrame) -> DataFrame:
+def header_drift(texts: DataFrame) -> DataFrame:
     """The exports whose header is not the one that most files of their kind have, and how."""
-    headers = checkpoint(split.where("line_no = 0").selectExpr("file_path", _KIND, "header"))
+    beginnings = with_records(texts.where("lines_before IS NULL"))
+    headers = checkpoint(beginnings.selectExpr("file_path", _KIND, "header")).dropna()
     variants = aggregate(headers, ["kind", "header"], files="count(*)", first_path="min(file_path)")
     usual = first_per_group(variants, ["kind"], ["files DESC", "first_path"])
     # There is one usual header for each of the eight kinds of export.
@@ -97,7 +105,7 @@ def header_drift(split: DataFrame) -> DataFrame:
 
 
 def preview(cells: Mapping[Layout, DataFrame], limit: int = 5) -> DataFrame:
-    """The first rows of each day's exports, with the amount exactly as it was delivered."""
+    """The first rows of each day's exports as delivered: the amount, and all `cells` as JSON."""
     records = union_all(
         clean_columns(rows, {layout.key: ID}).selectExpr(
             f"'{layout.table}' AS table_name",
@@ -105,12 +113,13 @@ def preview(cells: Mapping[Layout, DataFrame], limit: int = 5) -> DataFrame:
             "line_no",
             f"{layout.key} AS record_id",
             f"{'net_price' if layout == ITEMS else 'amount'} AS raw_amount",
+            f"to_json(struct({', '.join(field.name for field in layout.fields)})) AS cells",
         )
         for layout, rows in cells.items()
     )
     file = ["table_name", *STORE_DAY]
     first = top_per_group(records, file, ["line_no"], limit, "row_no")
-    return first.select(*file, "row_no", "line_no", "record_id", "raw_amount")
+    return first.select(*file, "row_no", "line_no", "record_id", "raw_amount", "cells")
 
 
 def cell_profile(cells: Mapping[Layout, DataFrame]) -> DataFrame:

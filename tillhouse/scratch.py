@@ -40,12 +40,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def store(
+    rows: DataFrame, folder: str | None = None, *, partition_by: str | None = None
+) -> DataFrame:
     """Write `rows` as Parquet and read them back, so later steps can skip columns.
 
     `folder` must not exist yet: nothing is ever overwritten. It defaults to a scratch folder.
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "rows")
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -2,8 +2,7 @@
 
 Spark's CSV source needs one encoding and one column order for a whole scan, while exports change
 both from file to file. So files are read as bytes, and decoded, split and matched to their own
-header by column expressions. Ordinary files take a single pass without a shuffle; a file that is
-too large for one task is divided among many.
+header by column expressions. All kinds of export take a single pass, without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,24 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import read_folder_date
 from tillhouse.functions.literals import text_list, text_literal
 from tillhouse.functions.rules import LOAD_ORDER
-from tillhouse.operators.grouping import aggregate
-from tillhouse.operators.joins import broadcast_if_small, skew_join
-from tillhouse.operators.running import running_totals
-from tillhouse.scratch import checkpoint
 from tillhouse.sources.layouts import LAYOUTS, Field, Layout
 
 FILES_SCHEMA = "file_path string, arrived_at timestamp_ntz, content binary"
 
 _DAY_FOLDER = r"^(\d+)/(\d{8})/"
-_QUOTED = r'"(?:[^"]++|"")*+"'
+QUOTED = r'"(?:[^"]++|"")*+"'
 # A record runs to the next line ending outside quotes. A quote opens only at the start of a field.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
+_FIELD = rf"((?:{QUOTED})?+[^,]*+),"
 
 
 def locate(files: DataFrame) -> DataFrame:
@@ -46,9 +40,21 @@ def locate(files: DataFrame) -> DataFrame:
     )
 
 
-def _decode(raw: str) -> str:
-    """The text of some bytes. A file that is not valid UTF-8 is Latin-1 as a whole."""
-    return f"IF(is_utf8, CAST({raw} AS string), decode({raw}, 'ISO-8859-1'))"
+def decode(files: DataFrame) -> DataFrame:
+    """Replace located files' `content` by their `text`, which is null for a stray.
+
+    A file that is not valid UTF-8 is Latin-1 as a whole. `lines_before` is null here; it is set for
+    the parts of a large file that continue it under a copy of its header.
+    """
+    text = """
+        CASE WHEN export_name IS NULL THEN NULL
+             WHEN NOT is_utf8 THEN decode(content, 'ISO-8859-1')
+             WHEN substring(content, 1, 3) = X'EFBBBF' THEN CAST(substring(content, 4) AS string)
+             ELSE CAST(content AS string) END"""
+    checked = files.selectExpr("*", "is_valid_utf8(CAST(content AS string)) AS is_utf8")
+    return checked.selectExpr(
+        "* EXCEPT (content)", f"{text} AS text", "CAST(NULL AS bigint) AS lines_before"
+    )
 
 
 def _split_fields(record: str) -> str:
@@ -61,72 +67,31 @@ def _split_fields(record: str) -> str:
            split({record}, ','))"""
 
 
-def with_field_count(records: DataFrame) -> DataFrame:
-    """Add each record's `field_count`: one more than its commas outside quotes."""
-    unquoted = f"regexp_replace(record, r'(?<![^,]){_QUOTED}', '')"
-    bare = records.selectExpr("*", f"""IF(contains(record, '"'), {unquoted}, record) AS _bare""")
-    commas = "octet_length(_bare) - octet_length(replace(_bare, ',', ''))"
-    return bare.selectExpr("* EXCEPT (_bare)", f"{commas} + 1 AS field_count")
-
-
-def split_files(files: DataFrame, per_file: Sequence[str] = ()) -> DataFrame:
-    """One row per record of located files, with its `line_no` and its text `record`.
-
-    Each row also has its file's `header` and `is_utf8`, and the `per_file` expressions, which are
-    evaluated once for a file. The header is line 0, and empty lines are not records. A stray or a
-    file without records keeps one row with a null `line_no`.
-    """
-    has_mark = "is_utf8 AND substring(content, 1, 3) = X'EFBBBF'"
-    text = _decode(f"IF({has_mark}, substring(content, 4), content)")
-    records = f"IF(export_name IS NULL, NULL, regexp_extract_all({text}, r'{_RECORD}', 0))"
-    return (
-        files.selectExpr("*", "is_valid_utf8(CAST(content AS string)) AS is_utf8")
-        .selectExpr("* EXCEPT (content)", f"{records} AS records")
-        .selectExpr("*", f"{_split_fields('get(records, 0)')} AS header")
-        .selectExpr("*", *per_file)
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (line_no, record)")
-        .withColumn("line_no", F.expr("CAST(line_no AS bigint)"))
-    )
+def field_count(record: str) -> str:
+    """SQL for a record's number of fields: one more than its commas outside quotes."""
+    unquoted = f"regexp_replace({record}, r'(?<![^,]){QUOTED}', '')"
+    return f"""size(split(IF(contains({record}, '"'), {unquoted}, {record}), ','))"""
 
 
-def join_lines(lines: DataFrame, files: DataFrame, per_file: Sequence[str] = ()) -> DataFrame:
-    """What `split_files` gives, for `files` that many tasks have read as `lines`.
+def with_records(texts: DataFrame) -> DataFrame:
+    """Add the fields of each text's `header`, and the `records` after it.
 
-    A line has its `file_path`, its `position` in the file and its undecoded text `line`. It
-    continues a record if an odd number of quotes precede it, so quotes must be properly paired.
+    Empty lines are not records. A text without any has a null header.
     """
-    in_order = (["file_path"], ["position"])
-    quotes = "octet_length(line) - octet_length(replace(line, '\"', ''))"
-    marked = (
-        running_totals(lines, *in_order, quotes_so_far=quotes)
-        .selectExpr("*", f"(quotes_so_far - ({quotes})) % 2 = 1 AS continues")
-        .where(r"continues OR line NOT IN ('', '\r')")
-    )
-    joined = r"array_join(sort_array(collect_list(struct(position, line))).line, '\n')"
-    records = checkpoint(
-        aggregate(
-            running_totals(marked, *in_order, records_so_far="IF(continues, 0, 1)"),
-            ["file_path", "records_so_far - 1 AS line_no"],
-            raw=f"CAST({joined} AS binary)",
-        ).selectExpr(
-            "file_path",
-            "line_no",
-            "IF(endswith(raw, X'0D'), substring(raw, 1, length(raw) - 1), raw) AS raw",
-        )
+    header = _split_fields("first_record")
+    return texts.selectExpr(
+        "*",
+        f"regexp_substr(text, r'{RECORD}') AS first_record",
+        f"regexp_extract_all(text, r'{RECORD}', 0) AS all_records",
+    ).selectExpr(
+        "* EXCEPT (text, first_record, all_records)",
+        f"{header} AS header",
+        "slice(all_records, 2, size(all_records)) AS records",
     )
-    headers = aggregate(
-        records,
-        ["file_path"],
-        is_utf8="bool_and(is_valid_utf8(CAST(raw AS string)))",
-        raw="max(IF(line_no = 0, raw, NULL))",
-    ).selectExpr("file_path", "is_utf8", f"{_split_fields(_decode('raw'))} AS header")
-    described = files.drop("content").join(headers, "file_path").selectExpr("*", *per_file)
-    placed = skew_join(records, broadcast_if_small(checkpoint(described)), ["file_path"])
-    return placed.selectExpr("* EXCEPT (raw)", f"{_decode('raw')} AS record")
 
 
-def header_positions(layout: Layout) -> list[str]:
-    """The `per_file` expressions that `to_cells` needs: where a header has each of the fields."""
+def _header_positions(layout: Layout) -> str:
+    """SQL for the place in a `header` of each of the layout's fields, or -1."""
 
     def name_used(field: Field) -> str:
         usual = text_literal(field.header)
@@ -135,19 +100,37 @@ def header_positions(layout: Layout) -> list[str]:
         return f"IF(array_contains(header, {usual}), {usual}, {text_literal(field.other_header)})"
 
     names = ", ".join(map(name_used, layout.fields))
-    places = f"transform(array({names}), name -> INT(array_position(header, name)) - 1)"
-    return ["size(header) AS _width", f"{places} AS _places"]
+    return f"transform(array({names}), name -> INT(array_position(header, name)) - 1)"
 
 
-def to_cells(records: DataFrame, layout: Layout) -> DataFrame:
-    """The records of one kind of export, with a text column for each of the layout's fields.
+def to_cells(texts: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The records of some kinds of export, with the n-th field of each one's layout in `cell_n`.
 
     Absent columns and the ends of short records are null. A record with more fields than its
     header cannot be trusted, and has its text in `malformed_record`.
     """
-    cells = [f"get(fields, _places[{n}]) AS {field.name}" for n, field in enumerate(layout.fields)]
+    places = " ".join(
+        f"WHEN {text_literal(layout.file_name)} THEN {_header_positions(layout)}"
+        for layout in layouts
+    )
+    widest = max(len(layout.fields) for layout in layouts)
+    cells = [f"get(fields, get(_places, {n})) AS cell_{n}" for n in range(widest)]
     cells.append("IF(size(fields) > _width, record, NULL) AS malformed_record")
     # A generator keeps filters from being pushed below the split and repeating it. It also ends
     # the generated method, which with the cell readers would be too long for the JVM to compile.
     row = f"transform(array({_split_fields('record')}), fields -> struct({', '.join(cells)}))"
-    return records.where("line_no > 0").selectExpr(*LOAD_ORDER, "arrived_at", f"inline({row})")
+    return (
+        with_records(texts)
+        .selectExpr("*", "size(header) AS _width", f"CASE export_name {places} END AS _places")
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
+        .where("place IS NOT NULL")
+        .selectExpr("*", "coalesce(lines_before, 0) + place + 1 AS line_no")
+        .selectExpr("export_name", *LOAD_ORDER, "arrived_at", f"inline({row})")
+    )
+
+
+def name_cells(records: DataFrame, layout: Layout) -> DataFrame:
+    """Of what `to_cells` gives, the well-formed records of one kind under its fields' names."""
+    own = f"export_name = {text_literal(layout.file_name)} AND malformed_record IS NULL"
+    named = (f"cell_{n} AS {field.name}" for n, field in enumerate(layout.fields))
+    return records.where(own).selectExpr(*LOAD_ORDER, "arrived_at", *named)

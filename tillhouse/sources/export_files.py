@@ -3,53 +3,42 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tillhouse.concurrency import run_together
 from tillhouse.folders import Folder, read_parquet
-from tillhouse.functions.literals import text_literal
+from tillhouse.functions.literals import text_list, text_literal
 from tillhouse.functions.rules import DAY_FOLDER, STORE_DAY
 from tillhouse.operators.grouping import union_all
-from tillhouse.scratch import new_folder, store
-from tillhouse.sources import csv_files
-from tillhouse.sources.exports import Exports, read_cells
+from tillhouse.scratch import store
+from tillhouse.sources import csv_files, large_csv
+from tillhouse.sources.exports import Exports
 from tillhouse.sources.landing import stream_options, stream_table
 from tillhouse.sources.layouts import Layout
+from tillhouse.sources.tree_files import Tree
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _well_formed(records: DataFrame) -> DataFrame:
-    return records.where("malformed_record IS NULL").drop("malformed_record")
+_BYTES_PER_TASK = 128 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
 class StagedExports(Exports):
-    """Export files that were parsed once and kept as typed rows in the scratch folder."""
+    """Export files that were split into cells once and kept so in the scratch folder."""
 
-    parsed: Mapping[Layout, DataFrame]
+    records: DataFrame
 
     def cells(self, layout: Layout) -> DataFrame:
-        """The typed rows, since the cells' text is not kept."""
-        return self.rows(layout)
-
-    def rows(self, layout: Layout) -> DataFrame:
-        return self._narrow(_well_formed(self.parsed[layout]))
+        return self._narrow(csv_files.name_cells(self.records, layout))
 
     def malformed_records(self) -> DataFrame:
-        return union_all(
-            records.where("malformed_record IS NOT NULL").selectExpr(
-                f"concat({DAY_FOLDER}, '/', {text_literal(layout.file_name)}) AS file_path",
-                "line_no",
-                "malformed_record AS record",
-            )
-            for layout, records in self.parsed.items()
+        return self.records.where("malformed_record IS NOT NULL").selectExpr(
+            f"concat({DAY_FOLDER}, '/', export_name) AS file_path",
+            "line_no",
+            "malformed_record AS record",
         )
 
 
@@ -60,51 +49,49 @@ class ExportFiles(Exports):
     path: str
 
     @abstractmethod
-    def _scan(self, name: str | None) -> DataFrame:
-        """Files with their `byte_count`. Given a `name`, other and empty files may be left out."""
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        """Files with their `byte_count`. Those not selected or not named may be left out."""
+
+    @abstractmethod
+    def _with_content(self, listed: DataFrame) -> DataFrame:
+        """Listed files with their `content`."""
 
     @abstractmethod
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the `file_path` of each new file."""
 
-    def files(self, name: str | None = None) -> DataFrame:
-        """The exports of one name, or all files with the strays, and what their paths say."""
-        files = self._narrow(csv_files.locate(self._scan(name)))
-        return files.where(f"export_name = {text_literal(name)}") if name else files
+    def listing(self, layouts: Sequence[Layout] = ()) -> DataFrame:
+        """The exports of some kinds, or all files with the strays, and what their paths say."""
+        names = [layout.file_name for layout in layouts]
+        files = self._narrow(csv_files.locate(self._scan(names)))
+        return files.where(f"export_name IN ({text_list(names)})") if names else files
 
-    def records(self, name: str | None = None, per_file: Sequence[str] = ()) -> DataFrame:
-        """Those files split into records, as `csv_files.split_files` describes."""
-        return csv_files.split_files(self.files(name), per_file)
+    def files(self) -> DataFrame:
+        """All files with their bytes."""
+        return self._with_content(self.listing())
 
-    def _all_cells(self, layout: Layout) -> DataFrame:
-        records = self.records(layout.file_name, csv_files.header_positions(layout))
-        return csv_files.to_cells(records, layout)
+    def texts(self, layouts: Sequence[Layout] = ()) -> DataFrame:
+        """The listed files as `csv_files.decode` describes them."""
+        return csv_files.decode(self._with_content(self.listing(layouts)))
 
     def cells(self, layout: Layout) -> DataFrame:
-        return _well_formed(self._all_cells(layout))
+        return csv_files.name_cells(csv_files.to_cells(self.texts([layout]), [layout]), layout)
 
     def days(self) -> DataFrame:
         """The day folders that hold a file. No content is read."""
-        return self.files().where("business_date IS NOT NULL").select(*STORE_DAY).distinct()
+        return self.listing().where("business_date IS NOT NULL").select(*STORE_DAY).distinct()
 
     def staged(self, layouts: Sequence[Layout]) -> Exports:
-        folder = new_folder(self.spark, "parsed-exports")
-        # Listing first lets the jobs below share the one listing.
-        self._scan(layouts[0].file_name)
-
-        def parse(layout: Layout) -> DataFrame:
-            return store(read_cells(self._all_cells(layout), layout), f"{folder}/{layout.table}")
-
-        jobs = {layout: partial(parse, layout) for layout in layouts}
-        return StagedExports(self.spark, run_together(self.spark, jobs))
+        records = csv_files.to_cells(self.texts(layouts), layouts)
+        return StagedExports(self.spark, store(records, partition_by="export_name"))
 
     def pack(self, path: str) -> ExportArchive:
-        """Add the files that the archive at `path` does not have yet to it."""
-        files = self.files().select("file_path", "arrived_at", "content")
-        archive = ExportArchive(self.spark, path)
+        """Add the files that the archive at `path` does not have yet to it, in order of path."""
+        listed, archive = self.listing(), ExportArchive(self.spark, path)
         if Folder(self.spark, path).exists():
-            files = files.join(archive.files(), "file_path", "left_anti")
-        files.write.mode("append").parquet(path)
+            listed = listed.join(archive.listing(), "file_path", "left_anti")
+        files = self._with_content(listed).select("file_path", "arrived_at", "content")
+        files.sortWithinPartitions("file_path").write.mode("append").parquet(path)
         return archive
 
 
@@ -115,8 +102,13 @@ class ExportArchive(ExportFiles):
     parts: tuple[str, ...] | None = None
 
     def _read(self) -> DataFrame:
+        """The table, with a chosen store and dates stated so that Parquet can skip the rest."""
         parts = [self.path] if self.parts is None else self.parts
-        return read_parquet(self.spark, csv_files.FILES_SCHEMA, parts)
+        files = read_parquet(self.spark, csv_files.FILES_SCHEMA, parts)
+        days = [f"/{day:%Y%m%d}/" for day in self.dates]
+        if self.location_id is None:
+            return _paths_that("contains", days, files)
+        return _paths_that("startswith", [self.location_id + day for day in days or "/"], files)
 
     def on_days(self, days: DataFrame) -> ExportArchive:
         """Only the given store-days. A scan of the paths finds the Parquet files that hold them."""
@@ -125,24 +117,32 @@ class ExportArchive(ExportFiles):
         found = chosen._narrow(csv_files.locate(paths)).select("part").distinct()
         return replace(chosen, parts=tuple(unquote(row.part) for row in found.collect()))
 
-    def _scan(self, name: str | None) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         files = self._read().selectExpr("*", "CAST(length(content) AS bigint) AS byte_count")
-        return files.where(f"endswith(file_path, {text_literal(name)})") if name else files
+        return _paths_that("endswith", names, files)
+
+    def _with_content(self, listed: DataFrame) -> DataFrame:
+        return listed
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         files = stream_table(self.spark, self.path, csv_files.FILES_SCHEMA, files_per_batch)
         return files.select("file_path")
 
 
+def _paths_that(test: str, texts: Sequence[str], files: DataFrame) -> DataFrame:
+    conditions = [f"{test}(file_path, {text_literal(text)})" for text in texts]
+    return files.where(" OR ".join(conditions) or "true")
+
+
 @dataclass(frozen=True, eq=False)
 class ExportTree(ExportFiles):
     """The folder tree that stores deliver to. A selection lists only the folders that it names.
 
-    The tree is listed when it is first read. A file of more than `large_file_bytes` is read by
-    many tasks instead of one.
+    The executors list the tree when it is first read. A file of more than `large_file_bytes` is
+    read by many tasks instead of one, with the same result.
     """
 
-    large_file_bytes: int = 128 * 2**20
+    large_file_bytes: int = 32 * 2**20
 
     @cached_property
     def _root(self) -> str:
@@ -151,70 +151,48 @@ class ExportTree(ExportFiles):
             raise FileNotFoundError(f"No export tree at {root.uri}")
         return root.uri
 
-    def _folders(self) -> list[str]:
-        if self.chosen_days is not None:
-            chosen = self.chosen_days.unpack().selectExpr(f"{DAY_FOLDER} AS folder").collect()
-            return [f"{self._root}/{row.folder}" for row in chosen]
-        if self.dates:
-            names = ",".join(f"{day:%Y%m%d}" for day in sorted(set(self.dates)))
-            return [f"{self._root}/{self.location_id or '*'}/{{{names}}}"]
-        return [f"{self._root}/{self.location_id or ''}"]
-
-    def _relative(self, path: str) -> str:
-        return f"substring({path}, {len(self._root) + 2}) AS file_path"
-
     @cached_property
     def _listing(self) -> DataFrame:
-        """The selected folders, listed once for all kinds of export."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        try:
-            return reader.load(self._folders())
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND" or self.chosen_days is not None:
-                raise
-            return reader.load([])
-
-    def _scan(self, name: str | None) -> DataFrame:
-        # A filter on the metadata skips other files without opening them.
-        wanted = f"_metadata.file_name = {text_literal(name)}" if name else "true"
-        files = self._listing.where(wanted).selectExpr(
-            self._relative("path"),
-            "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
-            "content",
-            "length AS byte_count",
-        )
-        return files if name else union_all([files, self._empty_files(files)])
-
-    def _empty_files(self, files: DataFrame) -> DataFrame:
-        """Spark lists files without bytes but gives them no row, so they are added here."""
-        java = self.spark._jvm
-        uris = java.scala.runtime.ScalaRunTime.genericWrapArray(self._listing._jdf.inputFiles())
-        listed = self.spark._jsparkSession.createDataset(uris, java.Encoders.STRING()).toDF()
-        path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^file:///', 'file:/')"
-        return (
-            DataFrame(listed, self.spark)
-            .selectExpr(self._relative(path), "X'' AS content", "0L AS byte_count")
-            .join(files, "file_path", "left_anti")
-        )
+        """The selected folders' files, found level by level: stores, days, and all below those."""
+        tree, tasks = Tree.at(self._root), self.spark.sparkContext.defaultParallelism
+        stores = self.spark.sql(f"SELECT {text_literal(self.location_id or '')} AS file_path")
+        levels = []
+        if self.location_id is None:
+            levels.append(store(tree.entries(stores)))
+            stores = levels[-1].where("NOT is_file").repartition(tasks, "file_path")
+        levels.append(store(tree.entries(stores)))
+        folders = levels[-1].where("NOT is_file").selectExpr("file_path || '/' AS file_path")
+        days = self._narrow(csv_files.locate(folders)).repartition(tasks, "file_path")
+        files = union_all([*levels, tree.entries(days, recursive=True)]).where("is_file")
+        arrived = "CAST(arrived_at AS timestamp_ntz) AS arrived_at"
+        return store(files.selectExpr("file_path", arrived, "byte_count"))
 
-    def records(self, name: str | None = None, per_file: Sequence[str] = ()) -> DataFrame:
-        files = self.files(name)
-        is_large = f"byte_count > {self.large_file_bytes}"
-        ordinary = csv_files.split_files(files.where(f"NOT {is_large}"), per_file)
-        large = files.where(is_large).selectExpr("* EXCEPT (content)", "X'' AS content")
-        found = large.select("file_path", "export_name").collect()
-        if not found:
-            return ordinary
-        exports = [f"{self._root}/{file.file_path}" for file in found if file.export_name]
-        lines = self.spark.read.text(exports, lineSep="\n").selectExpr(
-            "substring_index(_metadata.file_path, '/', -3) AS file_path",
-            "array(_metadata.file_block_start, monotonically_increasing_id()) AS position",
-            "value AS line",
-        )
-        strays = csv_files.split_files(large.where("export_name IS NULL"), per_file)
-        return union_all([ordinary, strays, csv_files.join_lines(lines, large, per_file)])
+    @cached_property
+    def _sizes(self) -> tuple[int, int]:
+        """The largest file's bytes, and how many tasks all bytes call for."""
+        largest, total = self._listing.selectExpr("max(byte_count)", "sum(byte_count)").first()
+        tasks = max((total or 0) // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return largest or 0, tasks
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        return self._listing
+
+    def _with_content(self, listed: DataFrame) -> DataFrame:
+        neighbors = listed.repartitionByRange(self._sizes[1], "file_path")
+        return csv_files.locate(Tree.at(self._root).contents(neighbors))
+
+    def texts(self, layouts: Sequence[Layout] = ()) -> DataFrame:
+        largest, tasks = self._sizes
+        if largest <= self.large_file_bytes:
+            return super().texts(layouts)
+        listed, is_large = self.listing(layouts), f"byte_count > {self.large_file_bytes}"
+        large = listed.where(f"{is_large} AND export_name IS NOT NULL")
+        parts = large_csv.cut_into_parts(Tree.at(self._root), large, self.large_file_bytes, tasks)
+        ordinary = csv_files.decode(self._with_content(listed.where(f"NOT {is_large}")))
+        strays = listed.where(f"{is_large} AND export_name IS NULL")
+        return union_all([ordinary, csv_files.locate(parts), strays])
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
         found = reader.load(self._root, recursiveFileLookup=True, **stream_options(files_per_batch))
-        return found.selectExpr(self._relative("path"))
+        return found.selectExpr(f"substring(path, {len(self._root) + 2}) AS file_path")
