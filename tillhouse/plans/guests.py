@@ -1,4 +1,7 @@
-"""Reports on individual guests and on the campaigns sent to them."""
+"""Reports on individual guests and on the campaigns sent to them.
+
+Given a `customer_id`, a report reads that guest's rows alone.
+"""
 
 from __future__ import annotations
 
@@ -30,47 +33,67 @@ def guest_directory(
     return guests.directory(found, program.orders, program.restaurants)
 
 
-def customer_metrics(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def customer_metrics(
+    spark: SparkSession, data_dir: str, *, customer_id: int | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Each guest's spend, tipping, first and last order, and recency."""
-    program = GuestProgram(spark, data_dir)
+    program = GuestProgram(spark, data_dir, customer_id)
     return guests.metrics(program.profiles, program.orders, as_of)
 
 
 def customer_order_history(
-    spark: SparkSession, data_dir: str, *, newest_first: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int | None = None,
+    newest_first: bool = False,
 ) -> DataFrame:
     """Each guest's orders in sequence, with the entries of the activity panel marked."""
-    program = GuestProgram(spark, data_dir)
+    program = GuestProgram(spark, data_dir, customer_id)
     return guests.order_history(
         program.profiles, program.orders, program.restaurants, newest_first=newest_first
     )
 
 
 def customer_activity(
-    spark: SparkSession, data_dir: str, *, newest_first: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int | None = None,
+    newest_first: bool = False,
 ) -> DataFrame:
     """The four orders on each guest's activity panel, written for display."""
-    program = GuestProgram(spark, data_dir)
+    program = GuestProgram(spark, data_dir, customer_id)
     return guests.activity(program.profiles, program.orders, newest_first=newest_first)
 
 
-def loyalty_ledger(spark: SparkSession, data_dir: str, *, newest_first: bool = False) -> DataFrame:
+def loyalty_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int | None = None,
+    newest_first: bool = False,
+) -> DataFrame:
     """Each guest's points per order, with a balance counted down from today's points."""
-    program = GuestProgram(spark, data_dir)
+    program = GuestProgram(spark, data_dir, customer_id)
     return guests.loyalty_ledger(
         program.profiles, program.orders, program.restaurants, newest_first=newest_first
     )
 
 
-def customer_top_items(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
+def customer_top_items(
+    spark: SparkSession, data_dir: str, *, customer_id: int | None = None, limit: int = 3
+) -> DataFrame:
     """Each guest's most ordered dishes."""
-    program = GuestProgram(spark, data_dir)
+    program = GuestProgram(spark, data_dir, customer_id)
     return guests.favorite_dishes(program.profiles, program.orders, limit)
 
 
-def customer_channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_channel_share(
+    spark: SparkSession, data_dir: str, *, customer_id: int | None = None
+) -> DataFrame:
     """How each guest's orders divide among order types."""
-    program = GuestProgram(spark, data_dir)
+    program = GuestProgram(spark, data_dir, customer_id)
     return guests.channel_share(program.profiles, program.orders)
 
 
@@ -80,9 +103,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return guests.cohort_retention(program.profiles, program.orders)
 
 
-def campaign_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_engagement(
+    spark: SparkSession, data_dir: str, *, customer_id: int | None = None
+) -> DataFrame:
     """Each guest's open rate by marketing channel, and their top channel."""
-    program = GuestProgram(spark, data_dir)
+    program = GuestProgram(spark, data_dir, customer_id)
     return marketing.engagement(program.profiles, program.messages)
 
 

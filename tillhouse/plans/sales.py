@@ -1,4 +1,6 @@
-"""Sales reports and dashboards for every store."""
+"""Sales reports and dashboards, for every store and day unless one `location_id` is chosen or a
+date `preset`, which counts back from each store's newest day.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.rules import STORE_DAY
 from tillhouse.operators import filters
-from tillhouse.plans.periods import AS_OF
+from tillhouse.plans.periods import ALL_DAYS
 from tillhouse.reports import dashboards, menu, sales
 from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.layouts import ITEMS, ORDERS, PAYMENTS, SHIFTS
@@ -19,21 +21,25 @@ from tillhouse.warehouse.batch import Batch
 SERVICE_SEARCH = "^[g-k]|carry out|scan$"
 STANDING_QUESTION = "What is doing best?"
 
+_SALES_RECORDS = (ORDERS, PAYMENTS, ITEMS)
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_exports(spark, data_dir).rows(ORDERS)
 
+def _orders(spark: SparkSession, data_dir: str, location_id: str | None, preset: str) -> DataFrame:
+    return open_exports(spark, data_dir).select(location_id).within(preset).rows(ORDERS)
 
-def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def sales_summary(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Gross and net sales, orders, guests and averages for each store-day."""
-    return sales.key_figures(_orders(spark, data_dir), STORE_DAY)
+    return sales.key_figures(_orders(spark, data_dir, location_id, preset), STORE_DAY)
 
 
 def sales_summary_strict(
-    spark: SparkSession, data_dir: str, *, preset: str = "all_available"
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
 ) -> DataFrame:
     """Each store's key figures for a period; net sales leave out orders of unknown discount."""
-    orders = open_exports(spark, data_dir).within(preset).rows(ORDERS)
+    orders = _orders(spark, data_dir, location_id, preset)
     figures = sales.key_figures(orders, strict=True).drop("net_sales")
     return figures.withColumnRenamed("strict_net_sales", "net_sales")
 
@@ -44,64 +50,90 @@ def date_preset_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_preset(exports.rows(ORDERS), exports.cells(SHIFTS))
 
 
-def dining_option_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def dining_option_mix(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Each store's sales by dining option, ranked."""
-    return sales.sales_mix(_orders(spark, data_dir), "dining_option").drop("sales_share")
+    orders = _orders(spark, data_dir, location_id, preset)
+    return sales.sales_mix(orders, "dining_option").drop("sales_share")
 
 
-def order_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_source_mix(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Each store's sales by order source, with each source's share."""
-    return sales.sales_mix(_orders(spark, data_dir), "order_source").drop("sales_rank")
+    orders = _orders(spark, data_dir, location_id, preset)
+    return sales.sales_mix(orders, "order_source").drop("sales_rank")
 
 
-def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Each store's takings and tips by payment type, ranked."""
-    return sales.payment_mix(open_exports(spark, data_dir).rows(PAYMENTS))
+    exports = open_exports(spark, data_dir).select(location_id).within(preset)
+    return sales.payment_mix(exports.rows(PAYMENTS))
 
 
-def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_day(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Each store's revenue by the calendar day on which orders were opened."""
-    return sales.revenue_by_day(_orders(spark, data_dir))
+    return sales.revenue_by_day(_orders(spark, data_dir, location_id, preset))
 
 
-def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_month(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Each store's revenue by the calendar month in which orders were opened."""
-    return sales.revenue_by_month(_orders(spark, data_dir))
+    return sales.revenue_by_month(_orders(spark, data_dir, location_id, preset))
 
 
-def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_year_over_year(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Each store's revenue by month, beside the same month of the year before."""
-    return sales.year_over_year(_orders(spark, data_dir))
+    return sales.year_over_year(_orders(spark, data_dir, location_id, preset))
 
 
 def revenue_by_year(
-    spark: SparkSession, data_dir: str, *, last_year: int = AS_OF.year, years: int = 2
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
 ) -> DataFrame:
-    """Each store's revenue with a row per month of the year and a column per year."""
-    shown = range(last_year - years + 1, last_year + 1)
-    return sales.revenue_by_year(_orders(spark, data_dir), shown)
+    """Each store's revenue with a row per month of the year and a column for every year."""
+    return sales.revenue_by_year(_orders(spark, data_dir, location_id, preset))
 
 
-def order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_listing(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Every order with its amount and time written for display."""
-    return sales.order_listing(_orders(spark, data_dir))
+    return sales.order_listing(_orders(spark, data_dir, location_id, preset))
 
 
 def search_orders(
-    spark: SparkSession, data_dir: str, *, pattern: str = SERVICE_SEARCH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location_id: str | None = None,
+    preset: str = ALL_DAYS,
+    pattern: str = SERVICE_SEARCH,
 ) -> DataFrame:
     """The listing of the orders whose server, dining option or source matches a pattern."""
-    return sales.order_listing(filters.search_orders(_orders(spark, data_dir), pattern))
+    orders = _orders(spark, data_dir, location_id, preset)
+    return sales.order_listing(filters.search_orders(orders, pattern))
 
 
-def server_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_performance(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Each store's servers ranked by the revenue of all their orders."""
-    return sales.server_performance(_orders(spark, data_dir))
+    return sales.server_performance(_orders(spark, data_dir, location_id, preset))
 
 
-def headline_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_leaders(
+    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+) -> DataFrame:
     """Each store's top dish, its first channel by name and its best channel by sales."""
-    exports = open_exports(spark, data_dir)
+    exports = open_exports(spark, data_dir).select(location_id).within(preset)
     return dashboards.headline_leaders(exports.rows(ORDERS), exports.rows(ITEMS))
 
 
@@ -126,8 +158,7 @@ def performance_report(
     """Write each store's key figures, trends, mixes and top dishes, straight from export files."""
     chosen = open_export_files(spark, data_dir).select(location_id).within(preset)
     stores = chosen.days().select("location_id").distinct()
-    exports = chosen.staged([ORDERS, PAYMENTS, ITEMS])
-    page = dashboards.performance(stores, *map(exports.rows, (ORDERS, PAYMENTS, ITEMS)))
+    page = dashboards.performance(stores, *map(chosen.staged(_SALES_RECORDS).rows, _SALES_RECORDS))
     return ReportFolder(spark, output_dir).write(performance=page)["performance"]
 
 
@@ -141,7 +172,7 @@ def daily_dashboard(
 ) -> DataFrame:
     """From export files, write each store-day's mixes and top dishes, and return its summary."""
     chosen = open_export_files(spark, data_dir).select(location_id, [day] if day else [])
-    orders, payments, items = map(chosen.rows, (ORDERS, PAYMENTS, ITEMS))
+    orders, payments, items = map(chosen.staged(_SALES_RECORDS).rows, _SALES_RECORDS)
     folder = ReportFolder(spark, output_dir)
     parts = folder.write(
         mixes=dashboards.daily_mixes(orders, payments), top_dishes=menu.top_dishes(items, STORE_DAY)
@@ -154,7 +185,7 @@ def service_report(
     data_dir: str,
     *,
     location_id: str | None = None,
-    preset: str = "all_available",
+    preset: str = ALL_DAYS,
     pattern: str = SERVICE_SEARCH,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -173,7 +204,7 @@ def insight_summary(
     *,
     question: str = STANDING_QUESTION,
     location_id: str | None = None,
-    preset: str = "all_available",
+    preset: str = ALL_DAYS,
 ) -> DataFrame:
     """A short briefing for each store from its key figures, top dish and channels."""
     exports = open_exports(spark, data_dir).select(location_id).within(preset)

@@ -1,3 +1,2 @@
-SELECT location_id, sales_month, max(revenue) FILTER (sales_year = 2024) AS revenue_2024,
-       max(revenue) FILTER (sales_year = 2025) AS revenue_2025
-FROM monthly_revenue GROUP BY location_id, sales_month
+PIVOT (SELECT * FROM monthly_revenue) ON 'revenue_' || sales_year USING max(revenue)
+GROUP BY location_id, sales_month

@@ -24,39 +24,42 @@ _KPIS = {
     "per_guest": "per_guest",
 }
 
+# The sections that are summed from orders, and the label that each is divided by.
+_ORDER_SECTIONS = {
+    "kpi": "''",
+    "day": "CAST(CAST(opened_at AS date) AS string)",
+    "month": "left(CAST(opened_at AS string), 7)",
+    "dining_option": "dining_option",
+    "order_source": "order_source",
+}
+
 
 def performance(
     stores: DataFrame, orders: DataFrame, payments: DataFrame, items: DataFrame
 ) -> DataFrame:
     """The multi-day page in long form: a `value` for each store, `section` and `label`.
 
-    Every one of `stores` gets its key figures, which are 0 if it has no orders.
+    Every one of `stores` gets its key figures, which are 0 if it has no orders. Each input is
+    aggregated once, for all of its sections.
     """
-    figures = stores.join(sales.key_figures(orders, strict=True), "location_id", "left")
-    pairs = ", ".join(f"'{label}', CAST({name} AS double)" for label, name in _KPIS.items())
-    kpis = figures.selectExpr("location_id", f"stack({len(_KPIS)}, {pairs}) AS (kpi, figure)")
-    takings = sales.payment_mix(payments)
-    sections = {
-        "kpi": (kpis, "kpi", "coalesce(figure, 0)"),
-        "day": (sales.revenue_by_day(orders), "CAST(opened_date AS string)", "revenue"),
-        "month": (
-            sales.revenue_by_month(orders), "left(CAST(month_start AS string), 7)", "revenue"
+    entry = ["location_id", "section", "label"]
+    sections = ", ".join(f"'{section}', {label}" for section, label in _ORDER_SECTIONS.items())
+    labelled = orders.selectExpr("*", f"explode(map({sections})) AS (section, label)")
+    kpis = ", ".join(f"'{label}', CAST({name} AS double)" for label, name in _KPIS.items())
+    zeros = ", ".join(f"'{label}', 0D" for label in _KPIS)
+    values = f"IF(section = 'kpi', map({kpis}), map(label, CAST(gross_sales AS double)))"
+    parts = [
+        stores.selectExpr("location_id", "'kpi'", f"explode(map({zeros}))"),
+        sales.key_figures(labelled.dropna(subset=["label"]), entry, strict=True).selectExpr(
+            "location_id", "section", f"explode({values})"
         ),
-        "dining_option": (sales.sales_mix(orders, "dining_option"), "dining_option", "sales"),
-        "order_source": (sales.sales_mix(orders, "order_source"), "order_source", "sales"),
-        "top_item": (menu.top_dishes(items), "menu_item_name", "sales"),
-        "payment": (takings, "payment_type", "payment"),
-        "tip": (takings, "payment_type", "tip"),
-    }
-    return union_all(
-        rows.selectExpr(
-            "location_id",
-            f"'{section}' AS section",
-            f"{label} AS label",
-            f"CAST({value} AS double) AS value",
-        )
-        for section, (rows, label, value) in sections.items()
-    )
+        menu.top_dishes(items).selectExpr("location_id", "'top_item'", "menu_item_name", "sales"),
+        sales.payment_mix(payments).selectExpr(
+            "location_id", "stack(2, 'payment', payment_type, payment, 'tip', payment_type, tip)"
+        ),
+    ]
+    stacked = union_all(part.toDF(*entry, "value") for part in parts)
+    return aggregate(stacked, entry, value="sum(CAST(value AS double))")
 
 
 def daily_mixes(orders: DataFrame, payments: DataFrame) -> DataFrame:

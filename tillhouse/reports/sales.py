@@ -15,6 +15,7 @@ from tillhouse.functions.measures import money_total, ratio, ratio_or_zero, tota
 from tillhouse.functions.rules import LOAD_ORDER, STORE, STORE_DAY, UNSPECIFIED
 from tillhouse.operators.filters import PRESET_DAYS
 from tillhouse.operators.grouping import aggregate, over, rank_within, union_all
+from tillhouse.scratch import checkpoint
 
 
 def key_figures(orders: DataFrame, by: Sequence[str] = STORE, *, strict: bool = False) -> DataFrame:
@@ -142,13 +143,11 @@ def year_over_year(orders: DataFrame, by: Sequence[str] = STORE) -> DataFrame:
     )
 
 
-def revenue_by_year(
-    orders: DataFrame, years: Sequence[int], by: Sequence[str] = STORE
-) -> DataFrame:
-    """Monthly revenue laid out for a chart: a row per month, and a column per year."""
+def revenue_by_year(orders: DataFrame, by: Sequence[str] = STORE) -> DataFrame:
+    """Monthly revenue laid out for a chart: a row per month, and a column for every year."""
     months = revenue_by_month(orders, by).selectExpr("*", "'revenue_' || sales_year AS series")
-    series = [f"revenue_{year}" for year in years]
-    return months.groupBy(*by, "sales_month").pivot("series", series).max("revenue")
+    # The pivot reads its input twice, first to find the years.
+    return checkpoint(months).groupBy(*by, "sales_month").pivot("series").max("revenue")
 
 
 def rollup(orders: DataFrame) -> DataFrame:

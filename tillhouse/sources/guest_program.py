@@ -27,14 +27,19 @@ MESSAGES_SCHEMA = (
 
 @dataclass(frozen=True)
 class GuestProgram:
-    """A folder with the programme's four Parquet tables."""
+    """A folder with the programme's four Parquet tables, optionally narrowed to one guest."""
 
     spark: SparkSession
     path: str
+    customer_id: int | None = None
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
 
+    def _of_guests(self, table: str, schema: str) -> DataFrame:
+        rows = self._read(table, schema)
+        return rows if self.customer_id is None else rows.where(rows.customer_id == self.customer_id)
+
     @property
     def restaurants(self) -> DataFrame:
         """One row per restaurant."""
@@ -43,14 +48,14 @@ class GuestProgram:
     @property
     def profiles(self) -> DataFrame:
         """One row per guest; `restaurant_id` is their home restaurant."""
-        return self._read("guest_profiles", PROFILES_SCHEMA)
+        return self._of_guests("guest_profiles", PROFILES_SCHEMA)
 
     @property
     def orders(self) -> DataFrame:
         """The feed of guests' orders. A row may come twice, unchanged."""
-        return self._read("guest_orders", GUEST_ORDERS_SCHEMA)
+        return self._of_guests("guest_orders", GUEST_ORDERS_SCHEMA)
 
     @property
     def messages(self) -> DataFrame:
         """The feed of marketing messages. A row may come twice, unchanged."""
-        return self._read("campaign_messages", MESSAGES_SCHEMA)
+        return self._of_guests("campaign_messages", MESSAGES_SCHEMA)
