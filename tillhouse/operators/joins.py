@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grouping import aggregate
 from tillhouse.scratch import checkpoint
 
 # The most data that is ever broadcast on request, by its size as CSV plus a share for each row.
 BROADCAST_BYTES = 256 * 2**20
 _ROW_OVERHEAD = 48
+# How many ranges of ids a scan is narrowed to, and the resolution at which they are looked for.
+ID_RANGES = 32
+_ID_SLOTS = 4096
 
 
 def _spark_decides(lookup: DataFrame) -> bool:
@@ -59,17 +64,35 @@ def flag_matches(rows: DataFrame, known: DataFrame, on: Sequence[str], flag: str
 class IdSet:
     """The ids in a column of some rows, computed once, by which to search much larger tables.
 
-    Ids mostly rise with time, so their range lets Parquet's statistics skip most of a table. What
-    is left is not shuffled if the ids prove few enough to broadcast.
+    Each store numbers its own records, so a batch's ids lie in clusters. A few narrow ranges around
+    those let Parquet's statistics skip most of a table. What is left is not shuffled if the ids
+    prove few enough to broadcast.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         ids = checkpoint(rows.select(key).dropna().distinct())
-        low, high = ids.selectExpr(f"min({key})", f"max({key})").first()
-        self._key = key
-        self._ids = broadcast_if_small(ids)
-        self._in_range = F.col(key).between(F.lit(low), F.lit(high))
+        low, high, count = ids.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
+        self.key = key
+        if isinstance(low, int):
+            is_small = count * _ROW_OVERHEAD <= BROADCAST_BYTES and not _spark_decides(ids)
+            self._ids = F.broadcast(ids) if is_small else ids
+            ranges = (f"{key} BETWEEN {a}L AND {b}L" for a, b in _id_ranges(ids, low, high))
+            self._in_range = F.expr(" OR ".join(ranges))
+        else:
+            self._ids = broadcast_if_small(ids)
+            self._in_range = F.col(key).between(F.lit(low), F.lit(high))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of these ids."""
-        return skew_join(rows.where(self._in_range), self._ids, [self._key], "left_semi")
+        return skew_join(rows.where(self._in_range), self._ids, [self.key], "left_semi")
+
+
+def _id_ranges(ids: DataFrame, low: int, high: int) -> list[tuple[int, int]]:
+    """At most `ID_RANGES` ranges that hold all the ids and leave out their widest gaps."""
+    (key,) = ids.columns
+    shift = ((high - low) // _ID_SLOTS).bit_length()
+    slots = aggregate(ids, [f"shiftright({key}, {shift})"], low=f"min({key})", high=f"max({key})")
+    gaps = [(one.high, other.low) for one, other in pairwise(sorted(slots.collect()))]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: ID_RANGES - 1]
+    ends = [low, *chain.from_iterable(sorted(widest)), high]
+    return list(zip(ends[::2], ends[1::2]))

@@ -80,9 +80,9 @@ def upsert_by_key(
     older = exports.between(before=stored_before).rows(PAYMENTS)
     warehouse.upsert(FACT_PAYMENT, facts.payments(older))
     newer = last_loaded(exports.between(since=resent_since).rows(PAYMENTS), "payment_id")
-    outcomes = warehouse.upsert(FACT_PAYMENT, checkpoint(newer.select("payment_id", *supplied)))
+    merged = warehouse.upsert(FACT_PAYMENT, newer.select("payment_id", *supplied))
     shown = ("business_date", "payment_type", "amount", "refunded", "tip", "status", "email")
-    return warehouse.read(FACT_PAYMENT).select("payment_id", *shown).join(outcomes, "payment_id")
+    return merged.select("payment_id", *shown, "outcome")
 
 
 def insert_if_absent(

@@ -15,9 +15,9 @@ from tillhouse.plans.star_schema import Target
 from tillhouse.scratch import store
 from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.layouts import ITEMS, MODIFIERS, PAYMENTS
-from tillhouse.warehouse import checks, constraints, totals
+from tillhouse.warehouse import checks, constraints, facts, totals
 from tillhouse.warehouse.batch import Batch, layouts_for
-from tillhouse.warehouse.catalog import open_warehouse
+from tillhouse.warehouse.catalog import Warehouse, open_warehouse
 from tillhouse.warehouse.load import Load, load_sound_days
 from tillhouse.warehouse.schema import DIM_LOCATION, FACT_ORDER, LOADED_TABLES, RUN_LOG, Table
 
@@ -29,7 +29,7 @@ def provision_warehouse(
 
     The report follows a second provisioning, so it shows that repeating one keeps what is stored.
     """
-    target = open_warehouse(spark, warehouse)
+    target = open_warehouse(spark, warehouse or Warehouse.scratch(spark, in_catalog=True))
     target.provision()
     Load(target, open_exports(spark, data_dir), tables=[DIM_LOCATION]).write_tables()
     target.provision()
@@ -100,7 +100,8 @@ def reconcile_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modifiers_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a modifier that a load keeps; the fact holds only the latest use of each."""
-    kept = Batch(open_exports(spark, data_dir)).submitted(MODIFIERS)
+    batch = Batch(open_exports(spark, data_dir))
+    kept = facts.screen_modifiers(batch.rows(MODIFIERS), batch.exports.rows(ITEMS)).where("kept")
     return kept.select(
         *LOAD_ORDER, "modifier_selection_id", "item_selection_id", "modifier_name", "net_price"
     )

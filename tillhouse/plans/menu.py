@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.filters import filter_location, filter_lookback, lookback_start
 from tillhouse.operators.joins import IdSet
-from tillhouse.plans.periods import AS_OF
+from tillhouse.plans.periods import ALL_DAYS, AS_OF
 from tillhouse.plans.star_schema import Target
 from tillhouse.reports import estimates, menu
+from tillhouse.scratch import checkpoint
 from tillhouse.sources import open_exports
-from tillhouse.sources.layouts import ITEMS, MODIFIERS, TICKETS
+from tillhouse.sources.layouts import ITEMS, MODIFIERS, ORDERS, TICKETS
+from tillhouse.warehouse import facts
 from tillhouse.warehouse.batch import Batch
 from tillhouse.warehouse.catalog import open_warehouse
 from tillhouse.warehouse.schema import DIM_MENU_ITEM, FACT_ORDER, FACT_ORDER_ITEM
@@ -32,15 +34,20 @@ def menu_leaders(
 ) -> DataFrame:
     """Each store's best-selling dishes of the last days, from the item, order and menu tables.
 
-    These are read from `warehouse` if one is given, and else derived from the exports.
+    These are read from `warehouse` if one is given, and else derived from the exports. Then only
+    the lines that are ever dated in those days are followed through their corrections.
     """
     if warehouse is None:
-        items, orders, dishes = map(Batch(open_exports(spark, data_dir)).table, _MENU_STAR)
-        items = filter_lookback(items, as_of, lookback_days)
+        batch = Batch(open_exports(spark, data_dir))
+        recent = IdSet(filter_lookback(batch.exports.rows(ITEMS), as_of, lookback_days), ITEMS.key)
+        corrected = facts.order_items(recent.keep(batch.rows(ITEMS))).select(menu.LINE_COLUMNS)
+        items = checkpoint(filter_lookback(corrected, as_of, lookback_days))
+        orders = facts.orders(IdSet(items, "order_id").keep(batch.rows(ORDERS)))
+        dishes = batch.table(DIM_MENU_ITEM)
     else:
         stored = open_warehouse(spark, warehouse)
         items = stored.read(FACT_ORDER_ITEM, since=lookback_start(as_of, lookback_days))
-        orders = IdSet(items, "order_id").keep(stored.read(FACT_ORDER))
+        orders = stored.snapshot(FACT_ORDER).look_up(IdSet(items, "order_id"))
         dishes = stored.read(DIM_MENU_ITEM)
     sold = menu.item_sales(items, filter_location(orders, location_id), dishes)
     return menu.leaders(sold, limit=limit)
@@ -51,9 +58,17 @@ def item_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return menu.item_sales(*map(Batch(open_exports(spark, data_dir)).table, _MENU_STAR))
 
 
-def top_menu_items(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_menu_items(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location_id: str | None = None,
+    preset: str = ALL_DAYS,
+    limit: int = 10,
+) -> DataFrame:
     """Each store's top dishes by sales, with quantities."""
-    return menu.top_dishes(open_exports(spark, data_dir).rows(ITEMS), limit=limit)
+    exports = open_exports(spark, data_dir).select(location_id).within(preset)
+    return menu.top_dishes(exports.rows(ITEMS), limit=limit)
 
 
 def menu_item_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import to_seconds
+from tillhouse.functions.rules import STORE_DAY
+from tillhouse.operators.grouping import union_all
 from tillhouse.scratch import new_folder
 from tillhouse.sources import open_export_files
 from tillhouse.sources.export_files import ExportArchive
 from tillhouse.sources.exports import ExportTables, stream_rows
 from tillhouse.sources.guest_program import GUEST_ORDERS_SCHEMA, GuestProgram
 from tillhouse.sources.landing import stream_table
-from tillhouse.sources.layouts import ORDERS, PAYMENTS, TICKETS, Layout
+from tillhouse.sources.layouts import ITEMS, ORDERS, PAYMENTS, TICKETS, Layout
 from tillhouse.streaming.incremental import follow_exports
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.streaming.kitchen import KitchenRushes
@@ -30,6 +32,7 @@ from tillhouse.streaming.replay import DELIVERIES, Feed, replay
 from tillhouse.streaming.sales import DailySales, HourlyRevenue, OrderPaymentMatch
 from tillhouse.warehouse import totals
 from tillhouse.warehouse.catalog import Warehouse
+from tillhouse.warehouse.schema import DIM_MODIFIER, FACT_ORDER_ITEM_MODIFIER
 
 Job = TypeVar("Job", bound=StreamingJob)
 
@@ -110,11 +113,31 @@ def stream_loyalty_points(
     return job.result()
 
 
+def _follow_files(spark: SparkSession, data_dir: str, arrival: str, deliveries: int) -> Warehouse:
+    files, warehouse = open_export_files(spark, data_dir).files(), Warehouse.scratch(spark)
+    feed = Feed(files, ["file_path", "arrived_at", "content"], arrival, deliveries)
+    replay(lambda: follow_exports(warehouse, ExportArchive(spark, feed.landing)), feed)
+    return warehouse
+
+
 def incremental_load(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Fill a warehouse from export files as they arrive; return each store-day's control totals."""
-    files, warehouse = open_export_files(spark, data_dir).files(), Warehouse.scratch(spark)
-    feed = Feed(files, ["file_path", "arrived_at", "content"], _BY_ARRIVAL, deliveries)
-    replay(lambda: follow_exports(warehouse, ExportArchive(spark, feed.landing)), feed)
+    warehouse = _follow_files(spark, data_dir, _BY_ARRIVAL, deliveries)
     return totals.by_day(warehouse).drop("finished_by", "log_rows")
+
+
+def incremental_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both modifier tables after every day's dish lines have come later than its other files.
+
+    Until then a day keeps all its modifiers, so the late files take some back. The result has each
+    stored key with its name and the store-day that it comes from.
+    """
+    warehouse = _follow_files(spark, data_dir, f"int(export_name <=> '{ITEMS.file_name}')", 2)
+    return union_all(
+        warehouse.read(table)
+        .selectExpr(f"'{table.name}'", f"string({table.key})", "modifier_name", *table.position)
+        .toDF("table_name", "row_key", "modifier_name", *STORE_DAY)
+        for table in (FACT_ORDER_ITEM_MODIFIER, DIM_MODIFIER)
+    )

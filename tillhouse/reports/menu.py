@@ -16,6 +16,9 @@ from tillhouse.operators.grouping import aggregate, first_per_group, over, top_p
 from tillhouse.operators.joins import broadcast_if_small, skew_join
 from tillhouse.scratch import checkpoint
 
+# What `item_sales` reads of the item fact.
+LINE_COLUMNS = "item_selection_id order_id menu_item_id business_date qty net_price".split()
+
 
 def top_dishes(items: DataFrame, by: Sequence[str] = STORE, limit: int = 10) -> DataFrame:
     """The dishes with the highest sales, by the name written on each line."""
@@ -32,9 +35,7 @@ def top_dishes(items: DataFrame, by: Sequence[str] = STORE, limit: int = 10) ->
 
 def item_sales(fact_items: DataFrame, fact_orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Dish lines of known orders, with the order's store and source and the menu's labels."""
-    lines = fact_items.select(
-        "item_selection_id", "order_id", "menu_item_id", "business_date", "qty", "net_price"
-    )
+    lines = fact_items.select(LINE_COLUMNS)
     orders = fact_orders.select("order_id", "location_id", "order_source")
     dishes = checkpoint(menu.select("menu_item_id", "menu_item_name", "menu_group"))
     placed = skew_join(lines, orders, ["order_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import once
@@ -10,6 +11,7 @@ from tillhouse.functions.literals import text_list
 from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
 from tillhouse.operators.grouping import first_per_group
 from tillhouse.operators.joins import skew_join
+from tillhouse.scratch import checkpoint
 from tillhouse.sources import csv_files
 from tillhouse.sources.export_files import ExportFiles
 from tillhouse.sources.exports import Exports
@@ -63,6 +65,7 @@ class CatchUpLoad(Load):
 
     def __init__(self, warehouse: Warehouse, exports: Exports) -> None:
         super().__init__(warehouse, exports, keep_later=True)
+        self._has_no_modifiers = once(lambda: self.batch.rows(MODIFIERS).isEmpty())
         self._contenders = once(self._update_contenders)
 
     def _other_days(self, stored: Snapshot) -> DataFrame:
@@ -82,16 +85,30 @@ class CatchUpLoad(Load):
         )
         named = pool.dropna(subset=["modifier_name"])
         for_dimension = first_per_group(named, ["modifier_id", rivals], dimensions.NEWEST_MENTION)
-        return stored.rewrite(for_fact.union(for_dimension).distinct()).commit().read()
+        return _settle(stored, for_fact.union(for_dimension).distinct()).commit().read()
 
     def draft(self, table: Table) -> Snapshot:
         if table not in _FROM_MODIFIERS:
             return super().draft(table)
         stored = self.warehouse.snapshot(table)
-        winners = self.stamp(_FROM_MODIFIERS[table](self._contenders()))
-        return stored.rewrite(
-            merge.merge(self._other_days(stored), winners, table, keep_later=True)
-        )
+        if self._has_no_modifiers():
+            return stored
+        winners = _FROM_MODIFIERS[table](self._contenders())
+        standing = merge.merge(self._other_days(stored), winners, table, keep_later=True)
+        return _settle(stored, standing.select(winners.columns), self.number)
+
+
+def _settle(stored: Snapshot, rows: DataFrame, run: int | None = None) -> Snapshot:
+    """Draft a table with exactly the keys of `rows`, unless it already agrees with them.
+
+    A surviving key keeps the columns that `rows` lack, and is marked with `run` only if it changes.
+    """
+    merged = checkpoint(merge.merge(stored.read(), rows, stored.table))
+    if merged.where("outcome != 'unchanged'").isEmpty():
+        return stored
+    if run is not None:
+        merged = merged.withColumn("load_run", F.expr(f"IF(outcome = 'unchanged', load_run, {run})"))
+    return stored.rewrite(merged.where("outcome != 'untouched'"))
 
 
 def follow_exports(

@@ -28,6 +28,7 @@ class LoyaltyPoints(StreamingJob):
             Column("rewards", "bigint"),
             Column("last_order", "date"),
         ),
+        buckets=32,
     )
 
     def start(self, orders: DataFrame, profiles: DataFrame) -> StreamingQuery:

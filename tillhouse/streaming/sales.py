@@ -19,10 +19,16 @@ from tillhouse.warehouse.storage import Snapshot
 PAYMENT_WINDOW = "INTERVAL 2 HOURS"
 
 
-def _latest_records(name: str, *columns: Column) -> Table:
+def _latest_records(name: str, *columns: Column, searched_by: tuple[str, ...] = ()) -> Table:
     """A table with each record's last row in load order, and where in that order it stood."""
     origin = (Column("location_id"), Column("business_date", "date"), Column("line_no", "bigint"))
-    return Table(name, (*columns, *origin), dated_by="business_date", position=LOAD_ORDER)
+    return Table(
+        name,
+        (*columns, *origin),
+        dated_by="business_date",
+        position=LOAD_ORDER,
+        searched_by=searched_by,
+    )
 
 
 def _correct(records: Snapshot, arrivals: DataFrame) -> Snapshot:
@@ -139,6 +145,7 @@ class OrderPaymentMatch(StreamingJob):
         Column("status"),
         Column("paid_at", WALL_CLOCK),
         Column("total", MONEY),
+        searched_by=("order_id",),
     )
     MATCHES = Table(
         "matches",
@@ -171,7 +178,7 @@ class OrderPaymentMatch(StreamingJob):
             """The orders that the batch names, and those that its payments named before."""
             named = arrivals.select("order_id")
             if known_payments.periods:
-                replaced = IdSet(new_payments, "payment_id").keep(known_payments.read())
+                replaced = known_payments.look_up(IdSet(new_payments, "payment_id"))
                 named = named.union(replaced.select("order_id"))
             return IdSet(named, "order_id")
 
@@ -181,7 +188,7 @@ class OrderPaymentMatch(StreamingJob):
             "touched": find_touched,
         }
         orders, payments, touched = run_together(self.spark, jobs).values()
-        matches = match_payments(touched.keep(orders.read()), touched.keep(payments.read()))
+        matches = match_payments(orders.look_up(touched), payments.look_up(touched))
         # The sides are committed last, so that a repeated batch touches the same orders.
         for draft in (merge.upsert(self._snapshot(self.MATCHES), matches), orders, payments):
             draft.commit()

@@ -10,7 +10,7 @@ from tillhouse.concurrency import once
 from tillhouse.functions.rules import LOAD_ORDER
 from tillhouse.operators.grouping import last_loaded, union_all
 from tillhouse.operators.store_days import StoreDays
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import store
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.layouts import (
     CASH,
@@ -72,7 +72,7 @@ class Batch:
         self._rows: dict[Layout, DataFrame] = {}
         self.loadable_days = once(lambda: StoreDays(exports.cells(ORDERS)))
         self._screened_modifiers = once(
-            lambda: checkpoint(facts.screen_modifiers(self.rows(MODIFIERS), exports.rows(ITEMS)))
+            lambda: store(facts.screen_modifiers(self.rows(MODIFIERS), exports.rows(ITEMS)))
         )
 
     def rows(self, layout: Layout) -> DataFrame:
@@ -91,7 +91,7 @@ class Batch:
     def submitted(self, layout: Layout) -> DataFrame:
         """The rows that are offered to the tables: all of them, but only the kept modifiers."""
         if layout == MODIFIERS:
-            return self._screened_modifiers().where("problem IS NULL").drop("problem")
+            return self._screened_modifiers().where("kept").drop("kept")
         return self.rows(layout)
 
     def table(self, table: Table) -> DataFrame:
@@ -107,7 +107,9 @@ class Batch:
     def _refused_by(self, table: Table) -> DataFrame | None:
         layout = _DERIVATIONS[table][1][0]
         if table == schema.FACT_ORDER_ITEM_MODIFIER:
-            rows, problem = self._screened_modifiers(), "problem"
+            unkeyed = self.rows(layout).where(f"{table.key} IS NULL")
+            rows = union_all([unkeyed, self._screened_modifiers().where("NOT kept")])
+            problem = f"IF({table.key} IS NULL, 'null_key', 'unknown_line')"
         elif table in NAMED_BY:
             key, name = NAMED_BY[table]
             rows = self.submitted(layout)
@@ -116,10 +118,11 @@ class Batch:
             rows, problem = self.rows(layout), f"IF({table.key} IS NULL, 'null_key', NULL)"
         else:
             return None
+        fields = [field.name for field in layout.fields if field.name in rows.columns]
         return rows.where(f"{problem} IS NOT NULL").selectExpr(
             f"'{table.name}' AS table_name",
             f"{problem} AS reason",
             f"'{layout.file_name}' AS file_name",
             *LOAD_ORDER,
-            f"to_json(struct({', '.join(field.name for field in layout.fields)})) AS record",
+            f"to_json(struct({', '.join(fields)})) AS record",
         )

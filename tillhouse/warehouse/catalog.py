@@ -31,11 +31,18 @@ class Warehouse:
 
     `prefix` goes before the schema names `staging`, `core` and `meta`, so that several warehouses
     can share a catalog. `grain` is the span of dates that new fact tables keep together, and so
-    rewrite together: `day` for a large chain, `month` where a day is only a few megabytes.
+    rewrite together: `day` for a large chain, `month` where a day is only a few megabytes. A
+    warehouse that is not `in_catalog` is read through this class alone, and SQL does not see it.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, *, prefix: str = "", grain: str = "day"
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        prefix: str = "",
+        grain: str = "day",
+        in_catalog: bool = True,
     ) -> None:
         if grain not in PERIOD_WIDTH:
             raise ValueError(f"grain must be one of {', '.join(PERIOD_WIDTH)}, not {grain!r}")
@@ -45,12 +52,13 @@ class Warehouse:
         self.root = Folder(spark, root).uri
         self.prefix = prefix
         self.grain = grain
+        self.in_catalog = in_catalog
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, *, in_catalog: bool = False) -> Warehouse:
         """An empty warehouse in the shared scratch folder, for one-off loads and drills."""
-        prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
-        return cls(spark, new_folder(spark, "warehouse"), prefix=prefix, grain="month")
+        root, prefix = new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_"
+        return cls(spark, root, prefix=prefix, grain="month", in_catalog=in_catalog)
 
     def sql_name(self, table: Table) -> str:
         """The table's name in Spark SQL."""
@@ -76,6 +84,8 @@ class Warehouse:
 
     def provision(self, tables: Sequence[Table] = TABLES) -> None:
         """Create the schemas and tables that are absent. Stored rows are never touched."""
+        if not self.in_catalog:
+            return
         for namespace in NAMESPACES:
             schema, folder = self.prefix + namespace, text_literal(f"{self.root}/{namespace}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {folder}")
@@ -155,25 +165,29 @@ class Warehouse:
         updates = {
             draft.table: partial(self._point_at, draft, draft.changed_periods)
             for draft in drafts
-            if draft.changed_periods
+            if draft.changed_periods and self.in_catalog
         }
         run_together(self.spark, updates)
 
     def upsert(self, table: Table, batch: DataFrame) -> DataFrame:
         """Merge a batch into a table by key. Of a key's rows, the last in load order counts.
 
-        Returns every key's `outcome`, which is only computed if it is asked for.
+        Returns the table as read back, with each row's `outcome` from that one merge.
         """
         self.provision([table])
         order = [name for name in LOAD_ORDER if name in batch.columns] or batch.columns
         latest = first_per_group(batch, table.keys, [f"{name} DESC" for name in order])
-        before = self.snapshot(table)
-        self.commit(merge.upsert(before, latest))
-        return merge.merge(before.read(), latest, table).select(*table.keys, "outcome")
+        after = merge.upsert(self.snapshot(table), latest)
+        self.commit(after)
+        merged, others = after.changed_periods, after.periods.keys() - after.changed_periods
+        untouched = after.read(others).selectExpr("*", "'untouched' AS outcome")
+        return after.read(merged, outcomes=True).union(untouched)
 
     def append_log(self, entries: DataFrame) -> None:
         """Add rows to the provisioned run log, which only ever grows."""
-        merge.conform(entries, RUN_LOG).write.mode("append").insertInto(self.sql_name(RUN_LOG))
+        merge.conform(entries, RUN_LOG).write.mode("append").parquet(self.path(RUN_LOG))
+        if self.in_catalog:
+            self.spark.catalog.refreshTable(self.sql_name(RUN_LOG))
 
     def begin_run(self) -> int:
         """Claim the next run number. A run that dies keeps its number."""

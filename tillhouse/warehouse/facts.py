@@ -14,6 +14,15 @@ from tillhouse.operators.store_days import StoreDays
 from tillhouse.warehouse import schema
 from tillhouse.warehouse.schema import Table
 
+_NOT_STORED_OF_MODIFIERS = (
+    "order_id",
+    "check_id",
+    "parent_item_id",
+    "parent_item_name",
+    "gross_price",
+    "discount",
+)
+
 
 def _fact(rows: DataFrame, table: Table, **derived: str) -> DataFrame:
     """Each key's last row, with the derived columns and those that table and export share."""
@@ -51,23 +60,17 @@ def order_items(rows: DataFrame) -> DataFrame:
 
 
 def screen_modifiers(modifiers: DataFrame, items: DataFrame) -> DataFrame:
-    """Add `on_known_line`, and a `problem` to the modifiers that a load does not keep.
+    """The modifiers that have an id, with `on_known_line` and whether a load has them `kept`.
 
-    A kept modifier has an id and belongs to one of its day's dish lines. A day without dish lines
-    cannot tell, and keeps all that have an id.
+    A kept modifier belongs to one of its day's dish lines. A day without dish lines cannot tell,
+    and keeps them all.
     """
     lines = items.where("item_selection_id IS NOT NULL")
-    matched = flag_matches(modifiers, lines, [*STORE_DAY, "item_selection_id"], "on_known_line")
-    return (
-        StoreDays(lines)
-        .flag(matched, "_day_has_lines")
-        .selectExpr(
-            "*",
-            """CASE WHEN modifier_selection_id IS NULL THEN 'null_key'
-                    WHEN _day_has_lines AND NOT on_known_line THEN 'unknown_line' END AS problem""",
-        )
-        .drop("_day_has_lines")
-    )
+    keyed = modifiers.where("modifier_selection_id IS NOT NULL").drop(*_NOT_STORED_OF_MODIFIERS)
+    matched = flag_matches(keyed, lines, [*STORE_DAY, "item_selection_id"], "on_known_line")
+    flagged = StoreDays(lines).flag(matched, "_day_has_lines")
+    kept = "on_known_line OR NOT _day_has_lines AS kept"
+    return flagged.selectExpr("* EXCEPT (_day_has_lines)", kept)
 
 
 def item_modifiers(kept_modifiers: DataFrame) -> DataFrame:

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.folders import Folder
-from tillhouse.operators.grouping import aggregate
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import IdSet
 from tillhouse.scratch import checkpoint
 from tillhouse.warehouse.schema import Table
 from tillhouse.warehouse.storage import Snapshot
@@ -80,22 +78,12 @@ def merge(
 
 def _affected_periods(target: Snapshot, batch: DataFrame) -> set[str]:
     """The periods that a batch's rows go to, and those that hold its keys today."""
-    table, period = target.table, f"{target.period_of_row} AS period"
-    spans = aggregate(
-        conform(batch, table), [period], low=f"min({table.key})", high=f"max({table.key})"
-    ).collect()
-    affected = {span.period for span in spans}
-    bounds = [bound for span in spans for bound in (span.low, span.high) if bound is not None]
+    dated = conform(batch, target.table).selectExpr(f"{target.period_of_row} AS period")
+    affected = {row.period for row in dated.distinct().collect()}
     elsewhere = target.periods.keys() - affected
-    if not bounds or not elsewhere or table.dated_by in table.keys:
-        return affected
-    # Ids mostly rise with time, so the range lets Parquet's statistics skip most of the history.
-    moved = (
-        target.read(elsewhere)
-        .where(F.col(table.key).between(min(bounds), max(bounds)))
-        .join(broadcast_if_small(batch.select(table.keys)), table.keys, "left_semi")
-    )
-    return affected | {row.period for row in moved.selectExpr(period).distinct().collect()}
+    if affected and elsewhere and target.table.indexed:
+        affected |= target.periods_holding(IdSet(batch, target.table.key), elsewhere)
+    return affected
 
 
 def upsert(
@@ -110,13 +98,13 @@ def upsert(
     table = target.table
     batch = batch.select(*(name for name in table.names if name in batch.columns))
     periods = set(target.periods)
-    if periods and table.dated_by:
+    if periods and (table.dated_by or table.buckets):
         batch = batch if materialized else checkpoint(batch)
         periods = _affected_periods(target, batch)
         if not periods:
             return target
     if periods.isdisjoint(target.periods):
-        rows = conform(batch, table)
+        rows = conform(batch, table).selectExpr("*", "'inserted' AS outcome")
     else:
         rows = merge(target.read(periods), batch, table, keep_later=keep_later)
     return target.rewrite(insist_on_required(rows, table), periods)

@@ -29,8 +29,9 @@ class Column:
 class Table:
     """A keyed table. Its first `key_size` columns are the key.
 
-    `dated_by` is the column by which its files are divided into periods, and `position` names the
-    columns that say where in load order a row came from.
+    `dated_by` is the column by which its files are divided into periods. A table without dates may
+    be divided into `buckets` by key instead. `position` names the columns that say where in load
+    order a row came from, and `searched_by` any column besides the key by which rows are looked up.
     """
 
     name: str
@@ -38,7 +39,15 @@ class Table:
     namespace: str = "core"
     key_size: int = 1
     dated_by: str | None = None
+    buckets: int | None = None
     position: tuple[str, ...] = ()
+    searched_by: tuple[str, ...] = ()
+
+    @property
+    def indexed(self) -> list[str]:
+        """The id columns whose values do not tell which period holds them."""
+        is_dated_apart = self.dated_by is not None and self.dated_by not in self.keys
+        return [self.key, *self.searched_by] if is_dated_apart else []
 
     @property
     def keys(self) -> list[str]:

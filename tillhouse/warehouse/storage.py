@@ -3,6 +3,9 @@
 Overwriting partitions in place loses rows if a job dies halfway, and breaks queries that are
 reading them. So a change goes to a new folder, `version=<n>/period=<p>/`, and takes effect when a
 small file appears beside it that says which version holds each period.
+
+A version also lists its ids with their periods, sorted, in `index=<column>/`. So finding a batch's
+keys reads a few pages of those lists rather than the table.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import Folder, read_parquet
+from tillhouse.operators.joins import IdSet
 from tillhouse.warehouse.schema import Table
 
 # How much of an ISO date names a period.
@@ -60,6 +64,8 @@ class Snapshot:
     @property
     def period_of_row(self) -> str:
         """SQL for the period that a row belongs to."""
+        if self.table.buckets:
+            return f"CAST(pmod(xxhash64({self.table.key}), {self.table.buckets}) AS string)"
         if self.table.dated_by is None:
             return f"'{WHOLE_TABLE}'"
         written = f"CAST({self.table.dated_by} AS string)"
@@ -79,17 +85,46 @@ class Snapshot:
         """The folder with a period's files."""
         return f"{self.folder.uri}/version={self.periods[period]}/period={period}"
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given periods, or of all."""
+    def read(self, periods: Iterable[str] | None = None, *, outcomes: bool = False) -> DataFrame:
+        """The rows of the given periods or of all, if wanted with their last merge's `outcome`."""
         wanted = self.periods if periods is None else self.periods.keys() & set(periods)
-        return read_parquet(self.spark, self.table.schema, sorted(map(self.location, wanted)))
+        schema = f"{self.table.schema}, outcome string" if outcomes else self.table.schema
+        return read_parquet(self.spark, schema, sorted(map(self.location, wanted)))
+
+    def periods_holding(self, ids: IdSet, among: Collection[str]) -> set[str]:
+        """Which of some periods hold one of the ids. A version without an index is searched."""
+        versions = {self.periods[period] for period in among}
+        indexed = {v for v in versions if self.folder.exists(f"version={v}/index={ids.key}")}
+        unindexed = self.read(period for period in among if self.periods[period] not in indexed)
+        entries = unindexed.selectExpr(ids.key, f"{self.period_of_row} AS period")
+        paths = [f"{self.folder.uri}/version={version}/index={ids.key}" for version in indexed]
+        index = read_parquet(self.spark, f"{entries.schema.toDDL()}, written_in int", paths)
+        found = ids.keep(index.unionByName(entries, allowMissingColumns=True))
+        return {
+            period
+            for period, version in found.select("period", "written_in").distinct().collect()
+            if period in among and version in (None, self.periods[period])
+        }
+
+    def look_up(self, ids: IdSet) -> DataFrame:
+        """The rows that have one of the ids, read from only the periods that hold any."""
+        return ids.keep(self.read(self.periods_holding(ids, self.periods)))
+
+    def _write_indexes(self, periods: Collection[str]) -> None:
+        for column in self.table.indexed:
+            entries = self.read(periods).selectExpr(
+                column, f"{self.period_of_row} AS period", f"{self.version} AS written_in"
+            )
+            path = f"{self.folder.uri}/version={self.version}/index={column}"
+            entries.sortWithinPartitions(column).write.mode("errorifexists").parquet(path)
 
     def rewrite(self, rows: DataFrame, periods: Collection[str] | None = None) -> Snapshot:
         """Write `rows` in place of the given periods, or of all. Nobody sees it until `commit`."""
         version = max(self._versions(), default=0) + 1
         draft = self._version_folder(version)
-        rows = rows.selectExpr(*self.table.names, f"{self.period_of_row} AS period")
-        if self.table.dated_by:
+        outcome = ["outcome"] if "outcome" in rows.columns else []
+        rows = rows.selectExpr(*self.table.names, *outcome, f"{self.period_of_row} AS period")
+        if self.table.dated_by or self.table.buckets:
             # Rebalancing splits a large period among tasks and gives a small one a single file.
             rows = rows.hint("rebalance", "period")
         # Sorting lets Parquet's statistics skip the other dates and stores.
@@ -102,7 +137,10 @@ class Snapshot:
         }
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows for {self.table.name} fall in periods not replaced: {strays}")
-        return replace(self, version=version, periods={**kept, **written}, parent=self)
+        drafted = replace(self, version=version, periods={**kept, **written}, parent=self)
+        if written:
+            drafted._write_indexes(written)
+        return drafted
 
     def commit(self) -> Snapshot:
         """Make this version the table's current one, in a single step."""
