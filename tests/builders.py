@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse.functions.cells import ID
 from tillhouse.sources.exports import ExportTables
@@ -75,3 +78,23 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_plans(spark: SparkSession, note: Callable[[str], object]) -> Iterator[None]:
+    """Pass `note` the physical plan of everything that is checkpointed or written as Parquet."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def noted_checkpoint(rows):
+        note(physical_plan(rows))
+        return checkpoint(rows)
+
+    def noted_write(writer, *arguments, **options):
+        note(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame, "checkpoint", noted_checkpoint)
+        patched.setattr(DataFrameWriter, "parquet", noted_write)
+        yield

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import Deliveries
+from tests.builders import Deliveries, watching_plans
 from tests.odd_data import write_odd_tables
 from tillhouse.session import build_session
 from tillhouse.warehouse.catalog import Warehouse
@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,7 +62,7 @@ def delivered(spark: SparkSession, tmp_path: Path) -> Deliveries:
 
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.scratch(spark)
+    return Warehouse.scratch(spark, in_catalog=True)
 
 
 @pytest.fixture
@@ -76,3 +78,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def executed(spark: SparkSession, configure: Callable) -> Iterator[list[str]]:
+    """The plans of all that the test checkpoints or writes, with their scans spelled out."""
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    plans: list[str] = []
+    with watching_plans(spark, plans.append):
+        yield plans

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -9,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import physical_plan, rows_of, write_tree
-from tillhouse.plans import export_checks, sales
-from tillhouse.sources import open_exports
+from tillhouse.plans import export_checks, loads, sales
+from tillhouse.reports import quality
+from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.export_files import ExportTree
 from tillhouse.sources.layouts import HOUSE_ACCOUNTS, ITEMS, ORDERS, PAYMENTS
 
@@ -92,8 +94,7 @@ def test_a_selection_opens_only_its_own_folders(tree):
     exports = tree({f"{day}/OrderDetails.csv": "Order Id\n1\n" for day in days})
 
     def opened(selection):
-        paths = [path for path in selection.rows(ORDERS).inputFiles() if path.endswith(".csv")]
-        return sorted("/".join(path.split("/")[-3:-1]) for path in paths)
+        return [path.rpartition("/")[0] for path, in rows_of(selection._listing, "file_path")]
 
     assert opened(exports.select("1", [date(2025, 1, 1), date(2031, 1, 1)])) == days[:1]
     assert opened(exports.select("2")) == days[3:]
@@ -134,8 +135,11 @@ def test_a_folder_tree_reads_like_its_archive(spark, odd_dir, tree, plan):
     assert rows_of(plan(spark, exports.path)) == rows_of(plan(spark, odd_dir))
 
 
-def test_large_files_are_divided_among_tasks_and_read_the_same(spark, odd_dir, tree, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+def everything_read(exports, layout):
+    return [rows_of(rows) for rows in (exports.cells(layout), *quality.audit_files(exports.texts()))]
+
+
+def test_large_files_are_divided_among_tasks_and_read_the_same(spark, odd_dir, tree):
     archive = pq.read_table(f"{odd_dir}/export_files.parquet").to_pylist()
     files = {
         file["file_path"]: file["content"] for file in archive if "/202503" in file["file_path"]
@@ -143,9 +147,57 @@ def test_large_files_are_divided_among_tasks_and_read_the_same(spark, odd_dir, t
     whole = tree(files | {"07/20250301/notes.txt": "stray\n" * 500})
     divided = ExportTree(spark, whole.path, large_file_bytes=1500)
     assert whole.files().where("byte_count > 1500").count() > 10
-    columns = ("file_path", "line_no", "byte_count", "header", "record")
-    assert rows_of(divided.records(), *columns) == rows_of(whole.records(), *columns)
-    assert rows_of(divided.rows(ITEMS)) == rows_of(whole.rows(ITEMS))
+    assert everything_read(divided, ITEMS) == everything_read(whole, ITEMS)
+
+
+@pytest.mark.parametrize("large_file_bytes", [1, 7, 40])
+def test_any_bytes_read_the_same_at_any_size(spark, tree, large_file_bytes):
+    chance = random.Random(large_file_bytes)
+    bits = [b'"', b'"', b'""', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"7", "é".encode()]
+    starts = [b"", b"\xef\xbb\xbf", b"\n\n"]
+    headers = [b"Order Id,Tab Names\n", b'"Tab\nNames",Server,Order Id\r\n', b""]
+    files = {
+        f"{store}/20250101/OrderDetails.csv": b"".join(
+            [*map(chance.choice, (starts, headers)), *chance.choices(bits, k=store % 50)]
+        )
+        + chance.choice([b"", b"", b"\xe9"])
+        for store in range(300)
+    }
+    whole = tree(files)
+    divided = ExportTree(spark, whole.path, large_file_bytes=large_file_bytes)
+    assert everything_read(divided, ORDERS) == everything_read(whole, ORDERS)
+
+
+@pytest.mark.parametrize("cell", ['6" sub', '"never closed'])
+def test_a_stray_quote_neither_loses_rows_nor_gathers_the_file(spark, tree, cell):
+    text = f"Order Id,Tab Names\n0,{cell}\n" + "".join(f"{n},x\n" for n in range(1, 100))
+    divided = ExportTree(spark, tree({"1/20250101/OrderDetails.csv": text}).path, large_file_bytes=50)
+    assert rows_of(divided.rows(ORDERS), "line_no", "order_id") == [(n + 1, n) for n in range(100)]
+    assert max(rows_of(divided.texts(), "length(text)")) < (80,)
+
+
+def test_hidden_names_count_in_a_tree_as_in_its_archive(spark, tree, tmp_path):
+    names = ["01/OrderDetails.csv", "01/.DS_Store", "01/_old/copy.csv", "02/_note.txt"]
+    exports = tree({f"1/202501{name}": "x" for name in names} | {"_readme": "", "1/.lock": ""})
+    archive = exports.pack(str(tmp_path / "archive.parquet"))
+    for source in (exports, archive):
+        days = export_checks.list_business_days(spark, source.path)
+        assert rows_of(days, "day(business_date)", "file_count") == [(1, 3), (2, 1)]
+        assert source.listing().count() == 6
+
+
+@pytest.mark.parametrize(
+    "plan", [loads.load_export_tree, sales.daily_dashboard, sales.performance_report]
+)
+def test_an_archives_content_is_scanned_once_and_only_for_the_store(spark, odd_dir, executed, plan):
+    plan(spark, odd_dir, location_id="07")
+    (scan,) = (line for line in "".join(executed).splitlines() if "content:binary" in line)
+    assert "StringStartsWith(file_path,07/)" in scan
+
+
+def test_a_chosen_day_reaches_the_archives_scan(spark, odd_dir, executed):
+    orders = open_export_files(spark, odd_dir).select("07", [date(2025, 3, 1)]).rows(ORDERS)
+    assert "StringStartsWith(file_path,07/20250301/)" in physical_plan(orders)
 
 
 def test_selections_and_columns_reach_the_scan(spark, sample_dir, configure):

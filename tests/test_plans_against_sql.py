@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.builders import physical_plan
+from tests.builders import physical_plan, watching_plans
 from tests.compare import assert_same_rows, duckdb_over
 from tillhouse.cli import all_plans
 from tillhouse.plans import loads, sales
@@ -19,14 +20,19 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected plans, run a few at a time since each alone leaves most cores idle."""
+    context, steps = spark.sparkContext, defaultdict(list)
+
+    def note(plan):
+        steps[context.getLocalProperty("plan")].append(plan)
 
     def run(name):
+        context.setLocalProperty("plan", name)
         result = PLANS[name](spark, data_dir)
-        return result.toArrow(), physical_plan(result)
+        return result.toArrow(), "".join([physical_plan(result), *steps[name]])
 
     cases = (getattr(item, "callspec", None) for item in request.session.items)
     selected = dict.fromkeys(case.params.get("plan_name") for case in cases if case)
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with watching_plans(spark, note), ThreadPoolExecutor(max_workers=4) as pool:
         return {name: pool.submit(run, name) for name in selected if name}
 
 

@@ -7,12 +7,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import JANUARY, MARCH, rows_of, write_tree
+from tests.builders import JANUARY, MARCH, physical_plan, rows_of, write_tree
+from tillhouse.plans import guests as guest_plans
 from tillhouse.plans import menu as menu_plans
 from tillhouse.plans import sales as sales_plans
-from tillhouse.plans.chain import chain_dashboard
+from tillhouse.plans.chain import chain_dashboard, recent_orders
 from tillhouse.plans.guests import guest_directory
-from tillhouse.reports import chain, dashboards, guests, sales
+from tillhouse.reports import chain, dashboards, guests, marketing, sales
+from tillhouse.sources.guest_program import MESSAGES_SCHEMA
 from tillhouse.sources.layouts import ITEMS, ORDERS, SHIFTS
 from tillhouse.warehouse.load import Load
 
@@ -194,3 +196,115 @@ def test_one_restaurant_gets_its_part_of_the_whole_report(spark, odd_dir, tmp_pa
     assert rows_of(by_date, "sum(revenue)") == rows_of(dated, "sum(amount)")
     listed = guest_directory(spark, odd_dir, search="", restaurant_id=2)
     assert listed.count() == alone.first().customers
+
+
+def test_orders_show_their_guest_or_that_none_is_known(restaurants, profiles, orders):
+    named = chain.orders_with_customer(profiles, orders)
+    assert rows_of(named, "guest_order_id", "customer_name")[2:] == [
+        (2, "Ann Test"),
+        (3, "Bo Test"),
+        (4, "N/A"),
+    ]
+    twice = orders.union(orders.where("guest_order_id = 3"))
+    recent = chain.recent_orders(chain.Scopes(restaurants), profiles, twice, limit=3)
+    assert rows_of(recent, "scope", "row_no", "guest_order_id") == [
+        *[("1", 1, 3), ("1", 2, 3), ("1", 3, 1), ("2", 1, 2)],
+        *[("all", 1, 4), ("all", 2, 3), ("all", 3, 3)],
+    ]
+
+
+def test_the_directory_lists_guests_without_orders(restaurants, profiles, orders):
+    listed = guests.directory(profiles.selectExpr("*", "NULL AS phone"), orders, restaurants)
+    assert rows_of(listed, "initials", "is_loyalty", "orders", "lifetime_spend") == [
+        ("AT", True, 3, 91),
+        ("BT", False, 1, 95),
+        ("CT", True, 0, 0),
+    ]
+
+
+def test_the_activity_panel_shows_the_four_oldest_orders(restaurants, profiles, orders):
+    twice = orders.union(orders).where("customer_id != 2")
+    history = guests.order_history(profiles, twice, restaurants)
+    assert rows_of(history, "order_no", "address", "short_date", "in_activity")[3:] == [
+        (4, "1 Road", "1/6/2025", True),
+        (5, "2 Road", "3/1/2025", False),
+        (6, "2 Road", "3/1/2025", False),
+    ]
+    assert rows_of(guests.activity(profiles, twice), "order_no", "amount_text", "long_date") == [
+        *((n, "$40.90", "Jan 5, 2025") for n in (1, 2)),
+        *((n, "$30.10", "Jan 6, 2025") for n in (3, 4)),
+    ]
+
+
+def test_favorite_dishes_and_channels_of_known_guests(profiles, orders):
+    favorites = guests.favorite_dishes(profiles, orders, limit=2)
+    assert rows_of(favorites) == [(1, 1, "a", 3), (1, 2, "b", 1), (2, 1, "b", 1), (2, 2, "c", 1)]
+    assert rows_of(guests.channel_share(profiles, orders)) == [
+        (1, "Collect", 1, 33),
+        (1, "Seated", 2, 67),
+        (2, "Seated", 1, 100),
+    ]
+
+
+def test_cohorts_count_calendar_months(spark, profiles):
+    days = [(1, 1, 31), (1, 2, 1), (1, 2, 2), (2, 1, 1), (3, 2, 28), (9, 1, 1)]
+    dated = [(guest, date(2025, month, day)) for guest, month, day in days]
+    orders = spark.createDataFrame([*dated, (3, None)], "customer_id bigint, order_date date")
+    assert rows_of(guests.cohort_retention(profiles, orders)) == [
+        (date(2025, 1, 1), 0, 2, 2, 1),
+        (date(2025, 1, 1), 1, 1, 2, 0.5),
+        (date(2025, 2, 1), 0, 1, 1, 1),
+    ]
+
+
+@pytest.fixture
+def messages(spark):
+    rows = [
+        (1, 1, "Winter", "SMS", date(2024, 12, 29), "OPENED"),
+        *[(2, 1, "Spring", "Email", date(2025, 3, 1), "SENT")] * 2,
+        (3, 1, "Spring", "Email", None, "opened"),
+        (4, 2, "Spring", "SMS", date(2025, 3, 2), "OPENED"),
+        (5, 2, "Winter", "Email", date(2025, 3, 2), "OPENED"),
+    ]
+    return spark.createDataFrame(rows, MESSAGES_SCHEMA)
+
+
+def test_the_top_channel_goes_by_openings_and_then_by_name(profiles, messages):
+    assert rows_of(marketing.engagement(profiles, messages).drop("last_sent")) == [
+        (1, "Email", 2, 0, 0, False),
+        (1, "SMS", 1, 1, 1, True),
+        (2, "Email", 1, 1, 1, True),
+        (2, "SMS", 1, 1, 1, False),
+    ]
+
+
+def test_a_message_earns_orders_from_its_own_day_to_the_seventh(messages, orders):
+    assert rows_of(marketing.attribution(messages, orders.union(orders))) == [
+        ("Spring", 3, 0, 0, None),
+        ("Winter", 2, 2, Decimal("135.90"), 3.5),
+    ]
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        guest_plans.customer_metrics,
+        guest_plans.customer_order_history,
+        guest_plans.customer_activity,
+        guest_plans.loyalty_ledger,
+        guest_plans.customer_top_items,
+        guest_plans.customer_channel_share,
+        guest_plans.campaign_engagement,
+    ],
+)
+def test_one_guests_page_reads_only_their_rows(spark, odd_dir, executed, plan):
+    page = plan(spark, odd_dir, customer_id=1)
+    steps = "".join([physical_plan(page), *executed]).splitlines()
+    scans = [step for step in steps if "FileScan" in step and "customer_id" in step]
+    assert scans and all("EqualTo(customer_id,1)" in scan for scan in scans)
+    assert rows_of(page) == rows_of(plan(spark, odd_dir).where("customer_id = 1")) != []
+
+
+def test_recent_orders_do_not_read_the_dishes(spark, odd_dir, executed):
+    recent_orders(spark, odd_dir)
+    assert "guest_order_id" in executed[0] and "item_names" not in executed[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,12 +10,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from tests.builders import FEBRUARY, JANUARY, MARCH, rows_of
+from tests.builders import FEBRUARY, JANUARY, MARCH, physical_plan, rows_of
 from tillhouse import scratch
+from tillhouse.operators.joins import IdSet
 from tillhouse.warehouse import merge
 from tillhouse.warehouse.catalog import Warehouse
 from tillhouse.warehouse.schema import DIM_MENU_ITEM, FACT_ORDER_ITEM, FACT_PAYMENT
-from tillhouse.warehouse.storage import ConcurrentWriteError
+from tillhouse.warehouse.storage import ConcurrentWriteError, Snapshot
 
 
 def payments(spark, *rows):
@@ -40,7 +42,7 @@ def test_an_upsert_overwrites_only_supplied_columns_even_with_null(spark, wareho
         (3, "OPEN", 5, True),
         (4, "NEW", None, False),
     ]
-    assert rows_of(outcomes) == [
+    assert rows_of(outcomes, "payment_id", "outcome") == [
         (1, "updated"), (2, "unchanged"), (3, "untouched"), (4, "inserted")
     ]
 
@@ -60,6 +62,48 @@ def test_a_key_that_changes_date_leaves_its_period_and_others_are_not_rewritten(
     assert len(warehouse.read(FACT_PAYMENT, since=MARCH).inputFiles()) == 1
 
 
+def test_an_upsert_reads_no_other_period_although_ids_do_not_rise_with_time(spark, warehouse):
+    days = [date(2024, month, 1) for month in range(1, 13)]
+    warehouse.upsert(FACT_PAYMENT, payments(spark, *((n, days[n % 12], "A") for n in range(240))))
+    before = warehouse.snapshot(FACT_PAYMENT)
+    # Files that the upsert has no business with are made unreadable for the test.
+    for period in before.periods.keys() - {"2024-02", "2024-12"}:
+        for file in Path(before.location(period).removeprefix("file:")).glob("*.parquet"):
+            file.write_bytes(b"not Parquet")
+    after = merge.upsert(before, payments(spark, (1, days[11], "B"), (239, days[11], "B")))
+    assert after.changed_periods == {"2024-02", "2024-12"}
+    changed = after.read(after.changed_periods).where("payment_id IN (1, 239)")
+    assert rows_of(changed, "business_date", "status") == [(days[11], "B")] * 2
+
+
+def test_keys_are_found_in_a_version_that_has_no_index(spark, warehouse, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(Snapshot, "_write_indexes", lambda *_: None)
+        warehouse.upsert(FACT_PAYMENT, payments(spark, (1, JANUARY, "A")))
+    warehouse.upsert(FACT_PAYMENT, payments(spark, (1, MARCH, "B")))
+    assert stored(warehouse) == [(1, MARCH, "B")]
+
+
+def test_one_merge_gives_rows_and_outcomes(spark, warehouse, executed):
+    warehouse.upsert(FACT_PAYMENT, payments(spark, (1, JANUARY, "A"), (2, MARCH, "A")))
+    merged = warehouse.upsert(FACT_PAYMENT, payments(spark, (1, JANUARY, "B")))
+    assert rows_of(merged, "status", "outcome") == [("A", "untouched"), ("B", "updated")]
+    assert "".join([*executed, physical_plan(merged)]).count("FullOuter") == 1
+
+
+def test_clusters_of_ids_reach_the_scan_as_narrow_ranges(spark, executed):
+    ids = IdSet(spark.range(10**6).where("id % 100000 < 3"), "id")
+    found = ids.keep(scratch.store(spark.range(0, 10**6, 2)))
+    assert found.count() == 20
+    assert "GreaterThanOrEqual(id,400000),LessThanOrEqual(id,400002)" in physical_plan(found)
+
+
+def test_a_scratch_warehouse_leaves_nothing_in_the_catalog(spark):
+    before = spark.catalog.listDatabases()
+    Warehouse.scratch(spark).upsert(FACT_PAYMENT, payments(spark, (1, JANUARY, "A")))
+    assert spark.catalog.listDatabases() == before
+
+
 def test_a_batch_without_dates_finds_its_keys(spark, warehouse):
     warehouse.upsert(FACT_PAYMENT, payments(spark, (1, JANUARY, "A")))
     warehouse.upsert(

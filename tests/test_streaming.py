@@ -23,6 +23,13 @@ from tillhouse.warehouse.schema import DIM_MODIFIER, FACT_PAYMENT, LOADED_TABLES
 from tillhouse.warehouse.storage import Snapshot
 
 
+def finish(running):
+    """Wait for a job, and check that whatever state it has is kept off the heap."""
+    running.awaitTermination()
+    for operator in running.lastProgress.stateOperators:
+        assert "rocksdbSstFileSize" in operator.customMetrics
+
+
 @pytest.fixture
 def catch_up(spark, delivered, tmp_path):
     """Start a job from its folder, work off what has been delivered, and return its result."""
@@ -30,7 +37,7 @@ def catch_up(spark, delivered, tmp_path):
     def run(kind, *layouts):
         job = kind(spark, str(tmp_path / "job"))
         streams = (stream_rows(spark, delivered.path(layout), layout) for layout in layouts)
-        job.start(*streams).awaitTermination()
+        finish(job.start(*streams))
         return job.result()
 
     return run
@@ -77,6 +84,7 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, de
         running.stop()
     assert len(list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_hourly_revenue_takes_very_late_rows_once(delivered, catch_up, monkeypatch):
@@ -127,19 +135,21 @@ def test_a_late_ticket_unites_two_rushes(delivered, catch_up):
 def test_points_count_each_order_once(spark, tmp_path):
     columns = "guest_order_id bigint, customer_id bigint, amount decimal(12,2), order_date date"
     profiles = spark.createDataFrame(
-        [(1, "active"), (2, "Active")], ["customer_id", "loyalty_status"]
+        [(1, "active"), (2, "Active"), (3, "active")], ["customer_id", "loyalty_status"]
     )
     job, landing = LoyaltyPoints(spark, str(tmp_path / "job")), str(tmp_path / "landing")
 
     def balances(*orders):
         spark.createDataFrame(list(orders), columns).write.mode("append").parquet(landing)
-        job.start(stream_table(spark, landing, columns), profiles).awaitTermination()
+        finish(job.start(stream_table(spark, landing, columns), profiles))
         return rows_of(job.result())
 
     dinner = (1, 1, Decimal("102.99"), JANUARY)
     assert balances(dinner, (2, 2, Decimal(50), MARCH)) == [(1, 1, 102, 1, JANUARY)]
     assert balances(dinner, (3, 1, Decimal("-3.20"), None)) == [(1, 2, 98, 0, JANUARY)]
     assert job.superseded() == [f"file:{job.folder}/balances/version=1"]
+    assert balances((4, 3, Decimal(5), MARCH))[1] == (3, 1, 5, 0, MARCH)
+    assert sorted(job._snapshot(job.BALANCES).periods.values()) == [2, 3]
 
 
 def test_following_a_tree_ends_like_one_load_of_everything(spark, warehouse, tmp_path):
@@ -178,3 +188,21 @@ def test_following_a_tree_ends_like_one_load_of_everything(spark, warehouse, tmp
     for table in LOADED_TABLES:
         names = [n for n in table.names if n not in ("load_run", "created_at", "last_loaded_at")]
         assert rows_of(warehouse.read(table), *names) == rows_of(at_once.read(table), *names)
+
+
+def test_late_files_change_only_the_modifiers_that_they_must(spark, warehouse, tmp_path):
+    def arrive(day, **files):
+        named = {f"1/{day}/{name}.csv": text for name, text in files.items()}
+        tree = ExportTree(spark, write_tree(tmp_path / "tree", named))
+        follow_exports(warehouse, tree).awaitTermination()
+        return rows_of(warehouse.read(DIM_MODIFIER), "modifier_name", "load_run", "created_at")
+
+    order = "Order Id,Location\n1,Quay\n"
+    modifiers = "Modifier Id,Item Selection Id,Master Id,Modifier\n"
+    first = modifiers + "1,20,5,Mild\n2,20,6,Warm\n"
+    created = arrive(20250101, OrderDetails=order, ModifiersSelectionDetails=first)[0][2]
+    unchanged = arrive(20250101, ItemSelectionDetails="Item Selection Id\n20\n")
+    assert unchanged == [("Mild", 1, created), ("Warm", 1, created)]
+    assert warehouse.snapshot(DIM_MODIFIER).version == 1
+    renamed = arrive(20250102, OrderDetails=order, ModifiersSelectionDetails=modifiers + "1,9,5,Hot")
+    assert renamed == [("Hot", 3, created), ("Warm", 1, created)]
