@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.scratch import checkpoint
+from tillhouse.session import overriding
 from tillhouse.warehouse import merge
 from tillhouse.warehouse.schema import Table
 from tillhouse.warehouse.storage import Snapshot
@@ -28,23 +28,6 @@ STATE_STORE = {
 _STARTING = Lock()
 
 
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change settings just while a stream starts, which is when it copies the session's."""
-    with _STARTING:
-        usual = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in usual.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class StreamingJob:
     """A job that keeps its checkpoint and its tables under `folder`.
@@ -95,7 +78,8 @@ class StreamingJob:
         settings = dict(STATE_STORE)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
-        with _while_starting(self.spark, settings):
+        # A stream copies the session's settings when it starts.
+        with _STARTING, overriding(self.spark, settings):
             return writer.start()
 
     def _keep_stored(self, totals: DataFrame, table: Table) -> StreamingQuery:
