@@ -136,7 +136,7 @@ def test_a_folder_tree_reads_like_its_archive(spark, odd_dir, tree, plan):
 
 
 def everything_read(exports, layout):
-    return [rows_of(rows) for rows in (exports.cells(layout), *quality.audit_files(exports.texts()))]
+    return list(map(rows_of, (exports.cells(layout), *quality.audit_files(exports.texts()))))
 
 
 def test_large_files_are_divided_among_tasks_and_read_the_same(spark, odd_dir, tree):
@@ -171,7 +171,8 @@ def test_any_bytes_read_the_same_at_any_size(spark, tree, large_file_bytes):
 @pytest.mark.parametrize("cell", ['6" sub', '"never closed'])
 def test_a_stray_quote_neither_loses_rows_nor_gathers_the_file(spark, tree, cell):
     text = f"Order Id,Tab Names\n0,{cell}\n" + "".join(f"{n},x\n" for n in range(1, 100))
-    divided = ExportTree(spark, tree({"1/20250101/OrderDetails.csv": text}).path, large_file_bytes=50)
+    whole = tree({"1/20250101/OrderDetails.csv": text})
+    divided = ExportTree(spark, whole.path, large_file_bytes=50)
     assert rows_of(divided.rows(ORDERS), "line_no", "order_id") == [(n + 1, n) for n in range(100)]
     assert max(rows_of(divided.texts(), "length(text)")) < (80,)
 

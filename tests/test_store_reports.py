@@ -99,10 +99,12 @@ def test_rollup_medians_of_even_odd_and_no_counts(deliver, report):
 def test_a_day_is_unusual_only_beyond_three_deviations_of_its_eight_weeks(deliver, report):
     # The peers 9, 9, 9 and 13 have a mean of 10 and a sample deviation of 2.
     for store, today in (("1", "16"), ("2", "17")):
-        for back, amount in {0: today, 1: "99", 7: "9", 14: "9", 28: "9", 56: "13", 63: "99"}.items():
+        amounts = {0: today, 1: "99", 7: "9", 14: "9", 28: "9", 56: "13", 63: "99"}
+        for back, amount in amounts.items():
             day = MARCH - timedelta(back)
             deliver(ORDERS, "amount", (int(f"{store}{back}"), amount), store=store, day=day)
-    rows = report(sales.daily_sales_anomalies, "business_date peer_days expected z_score is_unusual")
+    figures = "business_date peer_days expected z_score is_unusual"
+    rows = report(sales.daily_sales_anomalies, figures)
     assert rows[0] == (MARCH - timedelta(63), 0, None, None, False)
     assert rows[-2:] == [(MARCH, 4, 10, 3, False), (MARCH, 4, 10, 3.5, True)]
 
@@ -212,8 +214,8 @@ def test_facts_take_their_last_row_whole(deliver, report):
     deliver(PAYMENTS, "amount refund_amount card_last4", *paid)
     deliver(CASH, "amount note", (1, "5", "typo"), (1, " -2.345 ", "N/A"))
     deliver(CASH, "amount", (1, "99"), day=MARCH)
-    tickets = [(1, at("10:00"), at("09:59")), (2, at("10:00")), (3, "1/1/1900 1:00 AM", at("10:00"))]
-    deliver(TICKETS, "fired_at bumped_at", *tickets)
+    tickets = [(1, at("10:00"), at("09:59")), (2, at("10:00"))]
+    deliver(TICKETS, "fired_at bumped_at", *tickets, (3, "1/1/1900 1:00 AM", at("10:00")))
     assert report(star_schema.fact_payment, "payment_id amount refunded card_last4") == [
         (1, None, False, "0042"),
         (2, 5, True, None),
@@ -234,7 +236,7 @@ def test_an_employee_is_known_by_the_first_named_shift_of_the_last_day(deliver,
 
 
 def test_key_violations_tell_repeats_from_moves(deliver, report):
-    deliver(ORDERS, "location_name", (1, "Quay"), (1, "Quay"), (1, "Quay"), (2, "NA"), (None, "Quay"))
+    deliver(ORDERS, "location_name", *[(1, "Quay")] * 3, (2, "NA"), (None, "Quay"))
     deliver(ORDERS, "location_name", (2, "Quay"), (3, "Quay"), day=MARCH)
     assert report(loads.key_violations) == [("order_details", "1", 7, 1, 2, 3, 1, 1)]
 
@@ -265,7 +267,8 @@ def test_an_export_is_late_only_after_48_hours(deliver, report):
     for day, seconds_over in {1: 0, 2: 1, 3: 1, 6: 0}.items():
         arrived = datetime(2025, 1, day) + timedelta(hours=48, seconds=seconds_over)
         deliver(ORDERS, "arrived_at", (1, arrived), day=date(2025, 1, day))
-    assert report(export_checks.export_delivery_gaps, "table_name problem day(from_date) day_count") == [
+    gaps = report(export_checks.export_delivery_gaps, "table_name problem day(from_date) day_count")
+    assert gaps == [
         ("item_selections", "missing", 1, 6),
         ("order_details", "late", 2, 2),
         ("order_details", "missing", 4, 2),
@@ -291,7 +294,8 @@ def test_stores_headers_and_performance_of_a_tree(spark, tmp_path):
         ("1/20250112/OrderDetails.csv", ["Discount Amount", "Order Source"], ["New"], True)
     ]
     page = rows_of(sales.performance_report(spark, tree))
-    assert {f"{section} {label}": value for store, section, label, value in page if store == "1"} == {
+    values = {f"{section} {label}": value for store, section, label, value in page if store == "1"}
+    assert values == {
         **{"kpi gross": 16, "kpi net": 8, "kpi orders": 2, "kpi avg_check": 4},
         **{"kpi guests": 0, "kpi per_guest": 0, "order_source Web": 10, "top_item Soup": 3},
         **{"day 2025-01-10": 10, "day 2025-01-11": 6, "month 2025-01": 16},

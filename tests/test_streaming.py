@@ -204,5 +204,6 @@ def test_late_files_change_only_the_modifiers_that_they_must(spark, warehouse, t
     unchanged = arrive(20250101, ItemSelectionDetails="Item Selection Id\n20\n")
     assert unchanged == [("Mild", 1, created), ("Warm", 1, created)]
     assert warehouse.snapshot(DIM_MODIFIER).version == 1
-    renamed = arrive(20250102, OrderDetails=order, ModifiersSelectionDetails=modifiers + "1,9,5,Hot")
+    second = modifiers + "1,9,5,Hot\n"
+    renamed = arrive(20250102, OrderDetails=order, ModifiersSelectionDetails=second)
     assert renamed == [("Hot", 3, created), ("Warm", 1, created)]

@@ -37,8 +37,8 @@ class GuestProgram:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
 
     def _of_guests(self, table: str, schema: str) -> DataFrame:
-        rows = self._read(table, schema)
-        return rows if self.customer_id is None else rows.where(rows.customer_id == self.customer_id)
+        rows, guest = self._read(table, schema), self.customer_id
+        return rows if guest is None else rows.where(rows.customer_id == guest)
 
     @property
     def restaurants(self) -> DataFrame:

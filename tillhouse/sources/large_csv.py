@@ -2,8 +2,8 @@
 
 Whether a line break ends a record depends on every quote before it. So each block of lines is first
 surveyed from both possible states, inside and outside quotes. Chaining a file's surveys gives the
-true record boundaries. Each part between two of them gets a copy of the header, and is then split by
-the same expressions as any other file. No content is shuffled.
+true record boundaries. Each part between two of them gets a copy of the header, and is then split
+by the same expressions as any other file. No content is shuffled.
 """
 
 from __future__ import annotations

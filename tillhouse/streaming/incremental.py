@@ -107,7 +107,8 @@ def _settle(stored: Snapshot, rows: DataFrame, run: int | None = None) -> Snapsh
     if merged.where("outcome != 'unchanged'").isEmpty():
         return stored
     if run is not None:
-        merged = merged.withColumn("load_run", F.expr(f"IF(outcome = 'unchanged', load_run, {run})"))
+        stamp = F.expr(f"IF(outcome = 'unchanged', load_run, {run})")
+        merged = merged.withColumn("load_run", stamp)
     return stored.rewrite(merged.where("outcome != 'untouched'"))
 
 
