@@ -41,7 +41,7 @@ class Page:
 
 # HTML elements, by what they mean for text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
 _BLOCK_TAGS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form header hr html legend li main menu nav ol p pre section summary"
@@ -57,8 +57,9 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation"
     " newsletter notice pagination popup promo related replies share sidebar social sponsor"
-    " sponsored subscribe".split()
+    " sponsored subscribe topbar widget".split()
 )
+_PAGE_HEADERS = frozenset("header site-header".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -91,17 +92,20 @@ def _region(tag: str, attribute_text: str, outer: Region) -> Region:
     """The region inside an element that opens in `outer`."""
     if outer is Region.HIDDEN or tag in _HIDDEN_TAGS:
         return Region.HIDDEN
-    # An article's own header holds its title.
-    furniture = tag in _FURNITURE_TAGS and (tag, outer) != ("header", Region.ARTICLE)
-    role = tag
+    furniture, is_header, role = tag in _FURNITURE_TAGS, tag == "header", tag
     if attribute_text and tag not in ("html", "body", "a"):
         named = attributes(attribute_text.lower())
         if "hidden" in named or "display:none" in named.get("style", "").replace(" ", ""):
             return Region.HIDDEN
         role = named.get("role", tag)
-        labels = " ".join(named.get(name, "") for name in ("class", "id", "role"))
-        words = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels))
-        furniture = furniture or not _FURNITURE_WORDS.isdisjoint(words)
+        # The id of a heading repeats its words, and an inline class often only colors code.
+        if tag in _BLOCK_TAGS - HEADINGS:
+            labels = " ".join(named.get(name, "") for name in ("class", "id", "role"))
+            words = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels))
+            furniture |= not _FURNITURE_WORDS.isdisjoint(words)
+            is_header |= not _PAGE_HEADERS.isdisjoint(labels.split())
+    # An article's own header holds its title.
+    furniture |= is_header and outer <= Region.UNMARKED
     if role == "main":
         return max(outer, Region.MAIN)
     if furniture:
