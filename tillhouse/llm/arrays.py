@@ -10,9 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import store
+from tillhouse.session import overriding
+
+# About how much text a Python worker handles at once.
+BATCH_BYTES = 4 * 2**20
+
 
 class _WithCode:
     """Unpickles as the object that it holds, also where that object's class cannot be imported."""
@@ -39,10 +45,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def by_bytes(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about `size` bytes of `column`, to bound working memory."""
+def store_in_small_batches(rows: DataFrame) -> DataFrame:
+    """Store what Python computes from texts, sending it only `BATCH_BYTES` of them at a time.
+
+    Spark's usual batches are sixteen times that, and both the JVM and the reused workers hold on to
+    several times the memory of their largest batch long after the job.
+    """
+    with overriding(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}):
+        return store(rows)
+
+
+def by_bytes(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about `BATCH_BYTES` of `column`, to bound working memory."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1))
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // BATCH_BYTES, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)

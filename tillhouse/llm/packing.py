@@ -19,18 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import by_bytes, ranges, share
+from tillhouse.llm.arrays import by_bytes, ranges, share, store_in_small_batches
 from tillhouse.llm.tokens import Encoder
 from tillhouse.operators.grouping import aggregate
 from tillhouse.operators.running import running_totals
-from tillhouse.scratch import store
 
 WINDOW = 2048
 # Every task holds two numbers for each source.
 MAX_SOURCES = 10_000
 
-_BYTES_AT_ONCE = 4 * 2**20
-
 
 class RoundRobin:
     """The order in which queues of `totals` tokens are served, `quantum` tokens to a cycle."""
@@ -101,7 +98,7 @@ def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, stored_as: str) ->
     shared = share(docs.sparkSession, encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
+        for batch in by_bytes(batches, "text"):
             ids, ends = shared.value.encode(batch["text"])
             ids, lengths = np.insert(ids.astype(stored_as), ends, end_id), np.diff(ends, prepend=0) + 1
             yield (
@@ -141,7 +138,7 @@ def pack_documents(
     """
     encoder = Encoder(tokenizer_path)
     stored_as = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 2**16 else "<u4"
-    tokenized = store(
+    tokenized = store_in_small_batches(
         _tokenize(docs, encoder, end_id, stored_as).selectExpr(
             "*", "xxhash64(ids) AS digest", "monotonically_increasing_id() AS serial"
         )
@@ -159,7 +156,7 @@ def pack_documents(
     sources = pa.array(list(totals), pa.string())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "ids", _BYTES_AT_ONCE):
+        for batch in by_bytes(batches, "ids"):
             sizes = batch["doc_tokens"].to_numpy()
             queue = pc.index_in(batch["source"], sources).to_numpy()
             first = batch["queued"].to_numpy() - sizes

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.arrays import constant_array
+from tillhouse.llm.arrays import constant_array, store_in_small_batches
 from tillhouse.llm.documents import keyed_texts, one_row_each, without
 from tillhouse.operators.components import connected_components, spanning_links
 from tillhouse.operators.grouping import aggregate, union_all
@@ -146,8 +146,8 @@ def near_duplicate_groups(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    encoded = F.col("text").cast("binary")
-    signed = store(keyed_texts(docs).select("doc_key", fingerprints(encoded).alias("fingerprint")))
+    of_text = fingerprints(F.col("text").cast("binary")).alias("fingerprint")
+    signed = store_in_small_batches(keyed_texts(docs).select("doc_key", of_text))
     first = "min(struct(doc_key.doc_id IS NULL AS unnamed, doc_key))"
     distinct = store(aggregate(signed, ["fingerprint"], first=first))
     members = store(fingerprint_components(distinct, radius, bucket_limit))

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.arrays import share
+from tillhouse.llm.arrays import share, store_in_small_batches
 from tillhouse.llm.block_max import BlockMaxIndex, SparseVector
 from tillhouse.llm.documents import keyed_texts, without
 from tillhouse.operators.grouping import aggregate, first_per_group
@@ -85,11 +85,8 @@ def _choose_terms(examples: DataFrame, settings: Settings) -> list[str]:
         return pa.StructArray.from_arrays(columns, ["family", "terms"])
 
     described = examples.select("doc_key", "toxic", describe(_bytes()).alias("about"))
-    families = store(
-        first_per_group(described, ["about.family", "toxic"], ["doc_key"]).select(
-            "toxic", "about.terms"
-        )
-    )
+    families = first_per_group(described, ["about.family", "toxic"], ["doc_key"])
+    families = store_in_small_batches(families.select("toxic", "about.terms"))
     toxic, clean = families.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     counted = aggregate(
         families.selectExpr("toxic", "explode(terms) AS term"),
@@ -149,7 +146,7 @@ class Voters:
         groups = [alike[key] for key in sorted(alike)]
         self._index = BlockMaxIndex([self.vector(g[0].terms, g[0].counts) for g in groups], len(idf))
         self._ids = [min(example.doc_id for example in group) for group in groups]
-        self._sizes = np.array([len(group) for group in groups], int)
+        self._sizes = np.array([sum(example.rows for example in group) for group in groups], int)
         self._toxic = np.array([sum(example.toxic for example in group) for group in groups], int)
 
     def vector(self, terms: Sequence[int], counts: Sequence[int]) -> SparseVector:
@@ -217,7 +214,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     is_labelled = F.col("doc_key.doc_id") == F.col("doc_id")
     vocabulary = _choose_terms(texts.join(sample, is_labelled), settings)
 
-    bags = store(_count_terms(texts, vocabulary))
+    bags = store_in_small_batches(_count_terms(texts, vocabulary))
     frequency = np.zeros(len(vocabulary) + 1)
     for term, documents in bags.selectExpr("explode(terms)").groupBy("col").count().collect():
         frequency[term] = documents
@@ -227,7 +224,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     # Ids may repeat among the documents, so the bound is applied again.
     examples = bags.join(sample, is_labelled).orderBy(F.xxhash64("doc_key"))
     examples = store(examples.limit(settings.max_examples).drop("doc_key"))
-    voters = share(docs.sparkSession, Voters(examples.collect(), idf, settings))
+    distinct = aggregate(
+        examples, ["terms", "counts"], doc_id="min(doc_id)", rows="count(*)", toxic="sum(toxic)"
+    )
+    voters = share(docs.sparkSession, Voters(sorted(distinct.collect()), idf, settings))
     verdict_type = to_arrow_type(DataType.fromDDL(_VERDICT))
 
     @F.arrow_udf(_VERDICT)

@@ -20,12 +20,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm import warc_records
-from tillhouse.llm.arrays import by_bytes
+from tillhouse.llm.arrays import BATCH_BYTES, by_bytes
 from tillhouse.llm.markup import attributes, read_page
 from tillhouse.llm.warc_records import RECORD_END, MalformedRecord, Message
 
-_BYTES_AT_ONCE = 4 * 2**20
-
 
 class Derivative(NamedTuple):
     """A derived `record` with its main headers, or the `problem` that prevented one."""
@@ -140,7 +138,7 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
     carried = [records.schema[name] for name in carry if name.lower() not in Derivative._fields]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "record", _BYTES_AT_ONCE):
+        for batch in by_bytes(batches, "record"):
             made = [
                 (row, *derivative)
                 for row, record in enumerate(batch["record"])
@@ -180,7 +178,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for offset, record in _records_of(content.as_py()):
                 rows.append({"file": file.as_py(), "offset": offset, "record": record})
                 size += len(record or b"")
-                if size >= _BYTES_AT_ONCE:
+                if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
