@@ -132,7 +132,8 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     sizes = aggregate(rows, ["conversation"], turns="count(*)")
     lengthy = store(sizes.where(f"turns > {turns_per_part}"))
     if lengthy.isEmpty():
-        return rows.selectExpr("*", "0L AS part")
+        # This partitioning also serves whatever is later grouped by conversation.
+        return rows.repartition("conv_id").selectExpr("*", "0L AS part")
     lengthy = broadcast_if_small(lengthy)
     numbered = running_totals(
         rows.join(lengthy, "conversation", "left_semi"),
