@@ -63,7 +63,8 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     chance, encoder = random.Random(8), tokens.Encoder(vocabulary(name))
     plain = Tokenizer.from_file(vocabulary(name))
     bits = [*" \n\t\x0b\xa0\x1ć\x00'.!1", *"It s 'll İ ΟΣ 饺 😀 e <|endoftext|>".split()]
-    for _ in range(20):
+    for _ in range(40):
+        bits.append(chr(chance.randrange(0x500)))
         texts = ["".join(chance.choices(bits, k=chance.randrange(30))) for _ in range(12)]
         ids, ends = encoder.encode(pa.array(["skipped", *texts])[1:])
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]

@@ -2,27 +2,75 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm.arrays import ranges
 
 # How many words' ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 1_000
 _SPACING_PROBE = " It's  12 o'clock.\n\tÉté,\r\n(again) \x0b\x0c! ? end "
+# The Latin, Greek and Cyrillic letters, none of which combines with its neighbors.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+
+# The ids of several strings in a row, and how many of them belong to each.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def _take(ids: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> Encoded:
+    starts = np.cumsum(lengths) - lengths
+    return ids[ranges(starts[chosen], lengths[chosen])], lengths[chosen]
+
+
+def _as_list(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+class _Memory:
+    """The ids of the words met so far."""
+
+    def __init__(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int32)
+
+    def recall(self, words: pa.Array, encode: Callable[[list[str]], Encoded]) -> Encoded:
+        """The words' ids. Only those not met before are passed to `encode`."""
+        if len(self._words) > REMEMBERED_WORDS:
+            # Common words were met early, so the oldest are the ones to keep.
+            self._words = self._words[:REMEMBERED_WORDS]
+            self._lengths = self._lengths[:REMEMBERED_WORDS]
+            self._ids = self._ids[: self._lengths.sum()]
+        distinct = words.dictionary_encode()
+        # Hashing the few words at hand is cheaper than hashing all the remembered ones.
+        place = pc.index_in(self._words, distinct.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct.dictionary), -1)
+        numbers[place[place >= 0]] = np.flatnonzero(place >= 0)
+        new = distinct.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+
+        calls = (new[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL))
+        ids, lengths = zip((self._ids, self._lengths), *map(encode, map(_as_list, calls)))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths, dtype=np.int32)
+        return _take(self._ids, self._lengths, numbers[distinct.indices.to_numpy()])
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens, padding or truncation.
 
     A tokenizer that drops white space encodes a word alike wherever it stands. With such a one,
-    each distinct word is encoded once and texts are put together by array look-ups.
+    each distinct word is encoded once and texts are put together by array look-ups. If its model
+    also marks the ends of words, a word of plain letters is lower-cased, parted from trailing
+    punctuation and given straight to the model, which spares most of the tokenizer's time. The
+    letters and marks for which that gives the same ids are found by trying each one.
     """
 
     def __init__(self, path: str) -> None:
@@ -30,14 +78,52 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        word_by_word = chain.from_iterable(map(self._ids_of, _SPACING_PROBE.split()))
-        self._drops_spacing = self._ids_of(_SPACING_PROBE) == list(word_by_word)
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._drops_spacing = self._can_cut(_SPACING_PROBE, _SPACING_PROBE.split())
+        self._plain_words, self._other_words = _Memory(), _Memory()
+
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._letters = self._marks = ""
+        if suffix and not any(token[0].isalpha() for token in added):
+            tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
+            self._ends_word = np.array([token.endswith(suffix) for token in tokens])
+            self._letters = "".join(filter(self._is_plain, _LETTERS))
+            self._marks = "".join(m for m in string.punctuation if self._can_cut(f"a{m}", ["a", m]))
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _can_cut(self, text: str, pieces: list[str]) -> bool:
+        return self._ids_of(text) == list(chain.from_iterable(map(self._ids_of, pieces)))
+
+    def _is_plain(self, letter: str) -> bool:
+        word = f"{letter}a{letter}"
+        return self._encode_plain([pc.utf8_lower(word).as_py()])[0].tolist() == self._ids_of(word)
+
+    def _encode_plain(self, words: list[str]) -> Encoded:
+        bare = Tokenizer(self._tokenizer.model)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        ids = np.array(bare.encode_batch_fast([" ".join(words)])[0].ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+    def _encode_other(self, words: list[str]) -> Encoded:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, int), minlength=len(words))
+        return np.array(encoded.ids, np.uint32), lengths
+
+    def _encode_distinct(self, words: pa.Array) -> Encoded:
+        """Each word as its plain letters and its punctuation, or else as nothing and itself."""
+        heads, tails = pc.ascii_rtrim(words, self._marks), pc.utf8_ltrim(words, self._letters)
+        whole, head, tail = (pc.binary_length(part).to_numpy() for part in (words, heads, tails))
+        is_plain = (head > 0) & (head + tail == whole)
+        lengths = np.zeros((2, len(words)), np.int32)
+        heads, tails = pc.utf8_lower(heads.filter(is_plain)), pc.if_else(is_plain, tails, words)
+        head_ids, lengths[0, is_plain] = self._plain_words.recall(heads, self._encode_plain)
+        tail_ids, lengths[1] = self._other_words.recall(tails, self._encode_other)
+        alternating = np.arange(lengths.size).reshape(2, -1).T.ravel()
+        return _take(np.r_[head_ids, tail_ids], lengths.ravel(), alternating)[0], sum(lengths)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and the place where each text's ids end."""
         if not self._drops_spacing:
@@ -45,34 +131,5 @@ class Encoder:
             return np.concatenate(each), np.cumsum([len(ids) for ids in each])
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        numbers = self._look_up(words.dictionary)
-        starts, uses = self._offsets[numbers], words.indices.to_numpy()
-        lengths = (self._offsets[numbers + 1] - starts)[uses]
-        ends = np.r_[0, np.cumsum(lengths)][split.offsets.to_numpy()[1:]]
-        return self._ids[ranges(starts[uses], lengths)], ends
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Where distinct words stand among the remembered ones, after learning the new."""
-        if len(self._words) > REMEMBERED_WORDS:
-            # Common words were met early, so the older half is the one to keep.
-            kept = REMEMBERED_WORDS // 2
-            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        # Hashing the few words at hand is cheaper than hashing all the remembered ones.
-        place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        numbers = np.full(len(words), -1)
-        numbers[place[place >= 0]] = np.flatnonzero(place >= 0)
-        new = words.filter(numbers < 0)
-        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
-        self._learn(new)
-        return numbers
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [np.diff(self._offsets, prepend=0)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._offsets = np.concatenate(ids), np.cumsum(np.concatenate(lengths))
+        ids, lengths = _take(*self._encode_distinct(words.dictionary), words.indices.to_numpy())
+        return ids, np.r_[0, np.cumsum(lengths)][split.offsets.to_numpy()[1:]]
