@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -14,7 +15,7 @@ from tillhouse.plans import export_checks, loads, sales
 from tillhouse.reports import quality
 from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.export_files import ExportTree
-from tillhouse.sources.layouts import HOUSE_ACCOUNTS, ITEMS, ORDERS, PAYMENTS
+from tillhouse.sources.layouts import DAILY_RECORDS, HOUSE_ACCOUNTS, ITEMS, ORDERS, PAYMENTS
 
 
 @pytest.fixture
@@ -210,3 +211,9 @@ def test_selections_and_columns_reach_the_scan(spark, sample_dir, configure):
     assert "ReadSchema: struct<location_id:string,business_date:date,amount:string>" in plan
     listing = physical_plan(export_checks.list_business_days(spark, sample_dir))
     assert "ReadSchema: struct<file_path:string>" in listing
+
+
+@pytest.mark.parametrize("layout", DAILY_RECORDS, ids=lambda layout: layout.table)
+def test_generated_readers_are_short_enough_for_the_jvm_to_compile(spark, odd_dir, capsys, layout):
+    open_export_files(spark, odd_dir).rows(layout).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

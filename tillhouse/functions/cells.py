@@ -50,8 +50,7 @@ WHOLE_FORM = r"[+-]?\d++(?:\.0*+)?"
 # The parts of a duration are limited to lengths that cannot overflow the arithmetic.
 DURATION_FORM = r"[+-]?0*\d{1,15}:[+-]?0*\d{1,15}:[+-]?0*\d{1,15}"
 TIME_FORMS = {
-    "M/d/yy h:mm a": r"\d\d?/\d\d?/\d\d \d\d?:\d\d [AP]M",
-    "M/d/yyyy h:mm a": r"\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d [AP]M",
+    "M/d/[yyyy][yy] h:mm a": r"\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)? \d\d?:\d\d [AP]M",
     "yyyy-MM-dd HH:mm:ss": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
 
@@ -91,13 +90,13 @@ def read_boolean(cell: str) -> str:
 def read_time(cell: str) -> str:
     """A time on the store's wall clock, as `timestamp_ntz`.
 
-    The text is parsed as if it were UTC, which has no hours that daylight saving skips.
+    The text is parsed as if it were UTC, which has no hours that daylight saving skips. One pattern
+    covers all forms, which keeps an export's generated code short enough for the JVM to compile.
     """
-    branches = " ".join(
-        f"WHEN {_fits(cell, form)} THEN try_to_timestamp(concat(trim({cell}), 'Z'), '{pattern}X')"
-        for pattern, form in TIME_FORMS.items()
-    )
-    return from_seconds(f"unix_seconds(CASE {branches} END)")
+    form = f"(?:{'|'.join(TIME_FORMS.values())})"
+    pattern = "".join(f"[{pattern}]" for pattern in TIME_FORMS)
+    parsed = f"try_to_timestamp(concat(trim({cell}), 'Z'), '{pattern}X')"
+    return from_seconds(f"unix_seconds(CASE WHEN {_fits(cell, form)} THEN {parsed} END)")
 
 
 def read_duration(cell: str) -> str:
