@@ -10,7 +10,7 @@ from tests.builders import rows_of
 from tests.llm.corpus import smallest_reachable, table
 from tillhouse.llm import pruned_graph
 from tillhouse.llm.embedding_dedup import Settings, embedding_groups
-from tillhouse.llm.vector_cells import Cells
+from tillhouse.llm.vector_cells import Cells, Cores
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -21,10 +21,10 @@ def unit(points):
 
 @pytest.fixture(scope="module")
 def points():
-    """A clump that holds a third, pairs on both sides of the threshold, and loners."""
+    """A clump with a core and a fringe, pairs on both sides of the threshold, and loners."""
     chance = np.random.default_rng(4)
     values = chance.normal(size=(1500, 32))
-    values[:500] = values[0] + 0.1 * chance.normal(size=(500, 32))
+    values[:500] = values[0] + np.linspace(0, 0.25, 500)[:, None] * chance.normal(size=(500, 32))
     values[500:800] = values[800:1100] + 0.3 * chance.normal(size=(300, 32))
     return unit(values)
 
@@ -43,6 +43,12 @@ def test_close_vectors_share_a_cell_of_a_two_level_codebook(points):
     assert np.mean(shared) > 0.9
 
 
+def test_the_members_of_a_core_are_all_linked(points):
+    core = points[Cores(pa.chunked_array([points.tolist()]), 0.95, 100).containing(points) != 0]
+    assert 200 < len(core) < 500
+    assert (core @ core.T).min() >= 0.95
+
+
 @pytest.mark.parametrize(
     "settings",
     [Settings(shard_size=256), Settings(shard_size=256, overlap=1, degree=8, beam=4, min_recall=0.97)],

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import pruned_graph
-from tillhouse.llm.vector_cells import Cells, by_length, unit_matrix
+from tillhouse.llm.vector_cells import Cells, Cores, by_length, unit_matrix
 from tillhouse.operators.components import connected_components, spanning_links
-from tillhouse.operators.grouping import aggregate
+from tillhouse.operators.grouping import aggregate, over
 from tillhouse.operators.joins import broadcast_if_small, skew_join
 from tillhouse.scratch import store
 
@@ -50,15 +50,27 @@ class Settings:
     min_recall: float = 0.9
 
 
-def _assign_cells(nodes: DataFrame, cells: Cells, overlap: int) -> DataFrame:
+def _place(nodes: DataFrame, cells: Cells, cores: Cores, overlap: int) -> DataFrame:
+    """Add each node's `core` and `cells`."""
+
     @F.arrow_udf("array<bigint>")
-    def nearest(vectors: pa.Array) -> pa.Array:
+    def locate(vectors: pa.Array) -> pa.Array:
         found = {}
         for rows, points in by_length(vectors):
-            found.update(zip(rows.tolist(), cells.nearest(points, overlap).tolist()))
+            places = np.column_stack([cores.containing(points), cells.nearest(points, overlap)])
+            found.update(zip(rows.tolist(), places.tolist()))
         return pa.array([found[row] for row in range(len(vectors))], pa.list_(pa.int64()))
 
-    return nodes.withColumn("cells", nearest("embedding"))
+    located = nodes.select("node", "rank", "copies", "embedding", locate("embedding").alias("at"))
+    return located.selectExpr("* EXCEPT (at)", "at[0] AS core", "slice(at, 2, size(at)) AS cells")
+
+
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    """All members of a core are linked, so they are counted instead of searched."""
+    members = placed.where("core != 0").select("core", "node", "copies")
+    totals = aggregate(members, ["core"], rows="sum(copies)", root="min(node)")
+    # There are fewer cores than audited vectors.
+    return members.join(F.broadcast(totals), "core").selectExpr("node", "rows - copies", "root")
 
 
 def _build_shard(shard: pa.Table, settings: Settings) -> pa.Table:
@@ -121,21 +133,25 @@ def _search_tiles(rows: pa.Table, threshold: float, beam: int) -> pa.Table:
     )
 
 
-def _find_links(nodes: DataFrame, cells: Cells, threshold: float, settings: Settings) -> DataFrame:
+def _find_links(placed: DataFrame, threshold: float, settings: Settings) -> DataFrame:
     """Rows that each give a `node` some of its `links`, or a `root` that it is connected to."""
-    placed = store(_assign_cells(nodes.drop("digest", "first_id"), cells, settings.overlap))
+    # A cell's tiles are numbered core by core, and the members of no core come last.
     sizes = aggregate(
-        placed.selectExpr("explode(cells) AS cell"),
-        ["cell"],
+        placed.selectExpr("explode(cells) AS cell", "core"),
+        ["cell", "core"],
         tiles=f"ceil(count(*) / {settings.shard_size})",
+    ).selectExpr(
+        "*",
+        f"sum(tiles) {over(['cell'], ['core DESC'])} - tiles AS first_tile",
+        f"sum(tiles) {over(['cell'])} AS all_tiles",
     )
-    sizes = store(sizes)
+    sizes = broadcast_if_small(store(sizes))
     # A shard is little data and much work, so adaptive execution must not merge these tasks.
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def in_shards(rows: DataFrame) -> DataFrame:
-        members = rows.withColumn("cell", F.explode("cells")).join(broadcast_if_small(sizes), "cell")
-        return members.withColumn("tile", F.pmod("rank", "tiles"))
+        members = rows.withColumn("cell", F.explode("cells")).join(sizes, ["cell", "core"])
+        return members.selectExpr("*", "first_tile + pmod(rank, tiles) AS tile")
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(shard, settings)
@@ -152,14 +168,18 @@ def _find_links(nodes: DataFrame, cells: Cells, threshold: float, settings: Sett
         .applyInArrow(build, "node bigint, neighbors array<bigint>")
     )
     united = aggregate(built, ["node"], neighbors="array_distinct(flatten(collect_list(neighbors)))")
-    return (
+    searched = (
         in_shards(placed.join(united, "node"))
-        .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
+        .selectExpr("*", "if(core = 0, 0, tiles) AS own_core")
+        .where("own_core < all_tiles")
+        .selectExpr("*", "explode(sequence(own_core, all_tiles - 1)) AS step")
+        .selectExpr("*", "(first_tile + step) % all_tiles AS other")
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .repartition(tasks, *tile_pair)
         .groupBy(*tile_pair)
         .applyInArrow(search, "node bigint, links bigint, root bigint")
     )
+    return searched.union(_links_within_cores(placed))
 
 
 def _true_links(nodes: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
@@ -199,8 +219,8 @@ def embedding_groups(
     """For each row of (vec_id, embedding): `n_links`, `component_id`, `kept` and `audited_recall`.
 
     Rows link at a cosine of `threshold` or more, never below. A component is named after, and keeps,
-    its smallest id. Exact copies cost no search. Near copies are counted tile against tile, in time
-    that is quadratic in their number but spread evenly over tasks.
+    its smallest id. Exact copies cost no search, and neither do the links within the tight core of
+    a clump too large for a shard. The rest of such a clump is searched tile against tile.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     neither do vectors of different lengths. Rows with null or repeated ids are vectors like any
@@ -222,11 +242,14 @@ def embedding_groups(
     drawn = nodes.orderBy("rank").select("node").limit(settings.sample_size)
     sample = nodes.join(F.broadcast(drawn), "node").select("node", "rank", "embedding")
     sample = sample.toArrow().sort_by("rank")
-    truth = store(_true_links(nodes, sample.slice(0, settings.audit_size), threshold))
+    audited = sample.slice(0, settings.audit_size)
+    truth = store(_true_links(nodes, audited, threshold))
 
     cells = Cells(sample["embedding"], 2 * count * settings.overlap // settings.shard_size + 1)
+    cores = Cores(audited["embedding"], threshold, settings.shard_size * len(audited) / (count or 1))
     while True:
-        found = store(_find_links(nodes, cells, threshold, settings))
+        placed = store(_place(nodes, cells, cores, settings.overlap))
+        found = store(_find_links(placed, threshold, settings))
         if (recall := _recall(found, truth)) >= settings.min_recall:
             break
         if settings.beam > settings.shard_size:

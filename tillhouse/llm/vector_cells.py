@@ -72,3 +72,29 @@ class Cells:
             left_over = left_over[rows, path] - centroids[chosen]
             cells = cells[rows, path] * len(centroids) + chosen
         return cells << _LENGTH_BITS | points.shape[1]
+
+
+class Cores:
+    """Balls around the densest spots of a sample, so small that any two members are linked.
+
+    A member lies within half the threshold's angle of the center, and angles obey the triangle
+    inequality. A spot is dense if at least `min_members` of the sample link to one of its vectors.
+    """
+
+    def __init__(self, sample: pa.ChunkedArray, threshold: float, min_members: float) -> None:
+        self._reach = math.cos(math.acos(threshold) / 2) + 1e-9
+        self._centers: dict[int, list[np.ndarray]] = {}
+        for _, points in by_length(sample):
+            linked = points @ points.T >= threshold
+            while (members := linked[linked.sum(axis=1).argmax()]).sum() >= max(min_members, 8):
+                center = points[members].sum(axis=0)
+                self._centers.setdefault(len(center), []).append(center / np.linalg.norm(center))
+                linked = linked & ~members
+
+    def containing(self, points: np.ndarray) -> np.ndarray:
+        """For each point, the number of its core, or 0 if it is in none."""
+        length = points.shape[1]
+        if length not in self._centers:
+            return np.zeros(len(points), np.int64)
+        inside = points @ np.array(self._centers[length]).T >= self._reach
+        return np.where(inside.any(axis=1), inside.argmax(axis=1) << _LENGTH_BITS | length, 0)
