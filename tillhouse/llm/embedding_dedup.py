@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import pruned_graph
+from tillhouse.llm.sampling import hash_sample
 from tillhouse.llm.vector_cells import Cells, Cores, by_length, unit_matrix
 from tillhouse.operators.components import connected_components, spanning_links
 from tillhouse.operators.grouping import aggregate, over
@@ -239,7 +240,7 @@ def embedding_groups(
     nodes = store(nodes.selectExpr("*", "digest.rank", "monotonically_increasing_id() AS node"))
     count = nodes.count()
     # The sample is drawn by id first, so that only its own vectors travel.
-    drawn = nodes.orderBy("rank").select("node").limit(settings.sample_size)
+    drawn = hash_sample(nodes, settings.sample_size, "rank").select("node")
     sample = nodes.join(F.broadcast(drawn), "node").select("node", "rank", "embedding")
     sample = sample.toArrow().sort_by("rank")
     audited = sample.slice(0, settings.audit_size)

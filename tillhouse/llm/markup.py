@@ -57,7 +57,7 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation"
     " newsletter notice pagination popup promo related replies share sidebar social sponsor"
-    " sponsored subscribe topbar widget".split()
+    " sponsored subscribe topbar".split()
 )
 _PAGE_HEADERS = frozenset("header site-header".split())
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import constant_array
 from tillhouse.llm.documents import keyed_texts, with_findings
 from tillhouse.llm.pii_labelers import KINDS, LABELERS, votes
+from tillhouse.llm.sampling import hash_sample
 from tillhouse.operators.grouping import aggregate, over
 from tillhouse.scratch import store
 
@@ -165,7 +166,7 @@ def find_personal_data(docs: DataFrame, training_spans: int = TRAINING_SPANS) ->
     """
     spans = store(_voted_spans(docs))
     cases = spans.select("kind", "votes", "features").distinct()
-    sample = cases.orderBy(F.xxhash64("kind", "votes", "features")).limit(training_spans).collect()
+    sample = hash_sample(cases, training_spans, *cases.columns).collect()
     fitted = _fit_classifier(sample, _reliabilities(spans))
     weights = constant_array(fitted.round(6).tolist(), "double")
     odds = F.aggregate("features", F.lit(_BASE_ODDS), lambda total, slot: total + weights[slot])

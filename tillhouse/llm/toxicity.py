@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from tillhouse.llm.arrays import share, store_in_small_batches
 from tillhouse.llm.block_max import BlockMaxIndex, SparseVector
 from tillhouse.llm.documents import keyed_texts, without
+from tillhouse.llm.sampling import hash_sample
 from tillhouse.operators.grouping import aggregate, first_per_group
 from tillhouse.scratch import store
 
@@ -62,7 +63,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     """Up to `limit` labelled ids that occur in `docs`, chosen by hash. Conflicts count as toxic."""
     known = aggregate(labels.where("int(toxic) IN (0, 1)"), ["doc_id"], toxic="max(int(toxic))")
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    return store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    return store(hash_sample(present, limit, "doc_id"))
 
 
 def _choose_terms(examples: DataFrame, settings: Settings) -> list[str]:
@@ -222,8 +223,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     idf = 1 + np.log((1 + frequency[-1]) / (1 + frequency))
 
     # Ids may repeat among the documents, so the bound is applied again.
-    examples = bags.join(sample, is_labelled).orderBy(F.xxhash64("doc_key"))
-    examples = store(examples.limit(settings.max_examples).drop("doc_key"))
+    examples = bags.join(sample, is_labelled).distinct()
+    examples = store(hash_sample(examples, settings.max_examples, "doc_key").drop("doc_key"))
     distinct = aggregate(
         examples, ["terms", "counts"], doc_id="min(doc_id)", rows="count(*)", toxic="sum(toxic)"
     )
