@@ -55,21 +55,23 @@ def test_only_conflicting_content_is_escaped(spark):
 
 def test_random_mixtures_of_marks_and_escapes_read_back(spark):
     chance = random.Random(6)
-    bits = [*chat.INSTRUCTION_TEMPLATE.controls, *"& < [ ] lt; amp; #91; s> INST] é 😀 $1 \\".split()]
+    bits = chat.INSTRUCTION_TEMPLATE.controls + "& < [ ] lt; amp; #91; s> INST] é 😀 $1 \\".split()
 
     def said():
         return "".join(chance.choices([*bits, "\n"], k=chance.randrange(8)))
 
     roles = ["user", "assistant", "system"]
     rows = [(n // 6, n % 6, chance.choice([*roles, said()]), said()) for n in range(1800)]
-    assert read_back(chat.format_conversations(conversations(spark, rows))) == expected_digests(rows)
+    formatted = chat.format_conversations(conversations(spark, rows))
+    assert read_back(formatted) == expected_digests(rows)
 
 
 def test_odd_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "assistant", "")]
     rows += [(2, 0, "assistant", "b"), (2, 0, "assistant", "a"), (2, 0, "assistant", "a")]
     rows += [(None, 0, "user", "x"), (None, 1, "assistant", "[<&</s>" * 100_000)]
-    assert read_back(chat.format_conversations(conversations(spark, rows))) == expected_digests(rows)
+    formatted = chat.format_conversations(conversations(spark, rows))
+    assert read_back(formatted) == expected_digests(rows)
 
 
 def test_a_long_conversation_is_formatted_in_parts(spark):

@@ -66,8 +66,8 @@ def test_similarity_weighs_shared_phrases_less_and_rejects_reordered_words(spark
 
 def test_odd_rows(spark):
     item = "Die Straße, über die wir gehen, führt 12 Meilen nach Süden."
-    docs = [(1, None), (2, ""), (None, item.upper().replace(" ", "!!\n")), *[(4, f"{item} {item}")] * 2]
-    docs.append((5, f"{prose(100_000, 9)} {item}"))
+    docs = [(1, None), (2, ""), (None, item.upper().replace(" ", "!!\n"))]
+    docs += [(4, f"{item} {item}")] * 2 + [(5, f"{prose(100_000, 9)} {item}")]
     assert find(spark, docs, [(None, item), (None, item), (2, None), (3, "?!")]) == [
         (4, None, 0, 11, 1.0),
         (5, None, 100_000, 11, 1.0),

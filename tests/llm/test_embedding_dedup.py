@@ -51,7 +51,10 @@ def test_the_members_of_a_core_are_all_linked(points):
 
 @pytest.mark.parametrize(
     "settings",
-    [Settings(shard_size=256), Settings(shard_size=256, overlap=1, degree=8, beam=4, min_recall=0.97)],
+    [
+        Settings(shard_size=256),
+        Settings(shard_size=256, overlap=1, degree=8, beam=4, min_recall=0.97),
+    ],
     ids=["tiled", "widened after the audit"],
 )
 def test_links_are_true_and_nearly_all_found(spark, points, settings):

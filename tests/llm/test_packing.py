@@ -82,7 +82,9 @@ def test_odd_documents_come_back_whole_from_full_windows(spark):
     assert (grid[-1, windows[-1].tokens :] == 9).all()
 
     plain = Tokenizer.from_file(vocabulary())
-    encoded = [(n, [*plain.encode(text or "", add_special_tokens=False).ids, 1]) for n, text, _ in rows]
+    encoded = [
+        (n, [*plain.encode(text or "", add_special_tokens=False).ids, 1]) for n, text, _ in rows
+    ]
     assert Counter(
         (p.doc_id, p.doc_tokens, p.start + n, grid[p.sequence_id, p.offset + n])
         for p in pieces.collect()

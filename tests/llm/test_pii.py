@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -37,7 +38,8 @@ def certain_spans(text):
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(9)
-    bits = [*"@.+- (\n😀é0", *"a@b.c x 25 256 1.2 3.4. 4111 +44 4111111111111111 00000000007".split()]
+    bits = [*"@.+- (\n😀é0"]
+    bits += "a@b.c x 25 256 1.2 3.4. 4111 +44 4111111111111111 00000000007".split()
     texts = ["".join(chance.choices(bits, k=25)) for _ in range(1500)]
     found = pii.find_personal_data(documents(spark, enumerate(texts))).where("certain")
     expected = sorted((n, *span) for n, text in enumerate(texts) for span in certain_spans(text))
@@ -49,7 +51,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
     chance, reliability = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.55])
     truth = chance.choice([-1, 1], (40_000, 1))
     votes = np.where(chance.random((40_000, 4)) < reliability, truth, -truth)
-    patterns, counts = np.unique(votes * (chance.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes[chance.random(votes.shape) >= 0.7] = 0
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert pii.estimate_reliabilities(patterns, counts) == pytest.approx(reliability, abs=0.02)
 
 
@@ -76,7 +79,7 @@ def test_odd_rows_and_overlapping_spans(spark):
     changes = [
         (1, None, None),
         (2, "", ""),
-        *[(3, "﻿😀 root@10.0.0.1﻿ é", "﻿😀 [EMAIL]﻿ é")] * 2,
+        *[(3, "\ufeff😀 root@10.0.0.1\ufeff é", "\ufeff😀 [EMAIL]\ufeff é")] * 2,
         (3, "+1 20.30.40.50@example.org!", "[PHONE][EMAIL]!"),
         (5, "é a@example.org " * 20_000, "é [EMAIL] " * 20_000),
         (6, *["@ " + "a" * 300_000 + " " + "1 " * 300_000] * 2),
@@ -85,8 +88,8 @@ def test_odd_rows_and_overlapping_spans(spark):
     docs = documents(spark, [row[:2] for row in changes]).selectExpr("*", "length(text) AS n_chars")
     redacted = pii.redact_personal_data(docs)
     assert redacted.dtypes == docs.dtypes
-    expected = [(n, text, text and len(text) or (None if text is None else 0)) for n, _, text in changes]
-    assert sorted(rows_of(redacted, "doc_id", "text", "n_chars"), key=repr) == sorted(expected, key=repr)
+    expected = [(n, text, None if text is None else len(text)) for n, _, text in changes]
+    assert Counter(rows_of(redacted, "doc_id", "text", "n_chars")) == Counter(expected)
 
 
 def test_sample_documents_report_their_certain_spans(spark, sample_dir):

@@ -62,7 +62,7 @@ def test_groups_of_odd_documents_equal_brute_force(spark):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(2, "a"), (2, "a"), (None, "a"), (5, "A"), (2, "b"), (None, "c"), (None, "c"), (7, None)]
+    rows = [(2, "a"), (None, "c")] * 2 + [(None, "a"), (5, "A"), (2, "b"), (7, None)]
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

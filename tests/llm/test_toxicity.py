@@ -25,7 +25,7 @@ def test_the_index_finds_what_brute_force_does_and_skips_blocks(monkeypatch):
     vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
     index, visited = BlockMaxIndex(vectors, 40, block_size=16), []
     score = index._score
-    monkeypatch.setattr(index, "_score", lambda q, blocks: visited.extend(blocks) or score(q, blocks))
+    monkeypatch.setattr(index, "_score", lambda q, some: visited.extend(some) or score(q, some))
     for number in range(0, 6000, 60):
         cosines = (dense @ dense[number]).round(12)
         rows, scores = index.nearest(vectors[number], 7)

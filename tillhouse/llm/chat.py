@@ -48,7 +48,7 @@ class Template:
         for mark in self.controls:
             opens_others = sum(other.startswith(mark) for other in set(self.controls)) > 1
             if opens_others or not re.fullmatch(r"[<\[][^<\[&]+", mark):
-                raise ValueError(f"{mark!r} must have one '<' or '[', first, and begin no other mark")
+                raise ValueError(f"{mark!r} needs one '<' or '[', first, and may begin no other")
 
     @property
     def controls(self) -> list[str]:
@@ -105,13 +105,14 @@ class Template:
                 result = F.when(turn.startswith(opening), known).otherwise(result)
             return result
 
-        return F.transform(F.regexp_extract_all(begun, F.lit(rf"\G(?:{'|'.join(forms)})"), 0), fields)
+        next_turn = F.lit(rf"\G(?:{'|'.join(forms)})")
+        return F.transform(F.regexp_extract_all(begun, next_turn, 0), fields)
 
     def turns(self, text: Column) -> Column:
         """The (role, text) turns that a rendered text stands for."""
         return F.transform(
             self.parse(text),
-            lambda turn: F.struct(turn["role"].alias("role"), unescape(turn["content"]).alias("text")),
+            lambda turn: F.struct(turn.role.alias("role"), unescape(turn.content).alias("text")),
         )
 
 
@@ -142,7 +143,8 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
         part="1",
     )
     whole = rows.join(lengthy, "conversation", "left_anti").selectExpr("*", "0L AS part")
-    return whole.unionByName(numbered.withColumn("part", F.expr(f"(part - 1) div {turns_per_part}")))
+    divided = numbered.withColumn("part", F.expr(f"(part - 1) div {turns_per_part}"))
+    return whole.unionByName(divided)
 
 
 def _loss_spans(parsed: Column, first: int, role: str) -> Column:
@@ -154,7 +156,8 @@ def _loss_spans(parsed: Column, first: int, role: str) -> Column:
         return F.struct(at.alias("at"), spans.otherwise(state["spans"]).alias("spans"))
 
     none = F.array().cast("array<struct<start int, end int>>")
-    return F.aggregate(parsed, F.struct(F.lit(first).alias("at"), none.alias("spans")), advance).spans
+    at_first = F.struct(F.lit(first).alias("at"), none.alias("spans"))
+    return F.aggregate(parsed, at_first, advance)["spans"]
 
 
 def format_conversations(
@@ -175,7 +178,8 @@ def format_conversations(
     """
     cleaned = (f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text"))
     rows = _in_parts(conversations.selectExpr("conv_id", "turn", *cleaned), turns_per_part)
-    ordered = "sort_array(collect_list(struct(turn IS NULL, turn, struct(role, text) AS said))).said"
+    placed = "struct(turn IS NULL, turn, struct(role, text) AS said)"
+    ordered = f"sort_array(collect_list({placed})).said"
     rendered = aggregate(rows, ["conv_id", "part"], turns=ordered).withColumn(
         "text", F.concat_ws("", F.lit(template.begin), F.transform("turns", template.render))
     )
@@ -192,17 +196,19 @@ def format_conversations(
 
 def trained_text(text: Column, spans: Column) -> Column:
     """All that lies under the loss mask, unescaped and joined."""
-    said = F.transform(spans, lambda s: unescape(text.substr(s["start"] + 1, s["end"] - s["start"])))
+    said = F.transform(spans, lambda s: unescape(text.substr(s.start + 1, s.end - s.start)))
     return F.concat_ws("", said)
 
 
-def conversation_digests(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE
+) -> DataFrame:
     """Counts and SHA-256 digests of each conversation, read back from its formatted parts alone.
 
     SHA-256 cannot be split, so this audit, unlike the formatting, joins a conversation in one task.
     """
     turns = template.turns(F.col("text"))
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read = formatted.select(
         "conv_id",
         "part",

@@ -52,7 +52,7 @@ def _window_fingerprint(widest: int) -> str:
     for bit in range(8):
         counters = [f"(63 - shiftright(width, 1)) * {each_byte}L"]
         for group in groups:
-            small = " + ".join(f"(shiftright({word}, {bit % 4}) & {each_nibble}L)" for word in group)
+            small = " + ".join(f"(shiftright({one}, {bit % 4}) & {each_nibble}L)" for one in group)
             counters.append(f"(shiftright({small}, {bit // 4 * 4}) & {15 * each_byte}L)")
         lanes.append(f"shiftleft(shiftright({' + '.join(counters)}, 6) & {each_byte}L, {bit})")
     return f"coalesce({' | '.join(lanes)}, 0L)"

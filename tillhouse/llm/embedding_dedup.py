@@ -119,7 +119,8 @@ def _search_tiles(rows: pa.Table, threshold: float, beam: int) -> pa.Table:
     if low == high:
         linked = np.triu(linked | linked.T, 1)
     one, other = np.nonzero(linked)
-    linked[one, other] = verified = pruned_graph.paired_cosines(left, one, right, other) >= threshold
+    verified = pruned_graph.paired_cosines(left, one, right, other) >= threshold
+    linked[one, other] = verified
 
     counted = linked & ~_meet_earlier(queries, graph, cell)
     links = np.r_[counted @ graph["copies"].to_numpy(), queries["copies"].to_numpy() @ counted]
@@ -168,7 +169,8 @@ def _find_links(placed: DataFrame, threshold: float, settings: Settings) -> Data
         .groupBy(*shard)
         .applyInArrow(build, "node bigint, neighbors array<bigint>")
     )
-    united = aggregate(built, ["node"], neighbors="array_distinct(flatten(collect_list(neighbors)))")
+    union = "array_distinct(flatten(collect_list(neighbors)))"
+    united = aggregate(built, ["node"], neighbors=union)
     searched = (
         in_shards(placed.join(united, "node"))
         .selectExpr("*", "if(core = 0, 0, tiles) AS own_core")
@@ -247,7 +249,8 @@ def embedding_groups(
     truth = store(_true_links(nodes, audited, threshold))
 
     cells = Cells(sample["embedding"], 2 * count * settings.overlap // settings.shard_size + 1)
-    cores = Cores(audited["embedding"], threshold, settings.shard_size * len(audited) / (count or 1))
+    audited_per_shard = settings.shard_size * len(audited) / (count or 1)
+    cores = Cores(audited["embedding"], threshold, audited_per_shard)
     while True:
         placed = store(_place(nodes, cells, cores, settings.overlap))
         found = store(_find_links(placed, threshold, settings))

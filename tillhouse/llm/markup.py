@@ -32,7 +32,7 @@ class Block(NamedTuple):
 
 @dataclass
 class Page:
-    """A page's visible blocks, and the name and attribute text of each tag that refers elsewhere."""
+    """A page's visible blocks, and the name and attributes of each tag that refers elsewhere."""
 
     title: str = ""
     blocks: list[Block] = field(default_factory=list)

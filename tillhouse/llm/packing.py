@@ -36,7 +36,7 @@ class RoundRobin:
         # Earnings are exact binary fractions, as fine as 64-bit products allow.
         self.bits = (62 - quantum.bit_length()) // 2
         whole = sum(map(Fraction, weights))
-        earned = [math.ceil(Fraction(weight) / whole * (quantum << self.bits)) for weight in weights]
+        earned = [math.ceil(Fraction(own) / whole * (quantum << self.bits)) for own in weights]
         self.earned, self._totals = np.array(earned, np.int64), np.array(totals, np.int64)
         self._lifetimes = self._cycle_of(np.arange(len(totals)), self._totals - 1) + 1
 
@@ -100,7 +100,8 @@ def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, stored_as: str) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
             ids, ends = shared.value.encode(batch["text"])
-            ids, lengths = np.insert(ids.astype(stored_as), ends, end_id), np.diff(ends, prepend=0) + 1
+            ids = np.insert(ids.astype(stored_as), ends, end_id)
+            lengths = np.diff(ends, prepend=0) + 1
             yield (
                 batch.drop_columns("text")
                 .append_column("doc_tokens", pa.array(lengths))
@@ -185,7 +186,7 @@ def pack_documents(
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """Each sequence's padded `ids`, its number of real `tokens`, and the `offsets` of its pieces."""
+    """Each sequence's padded `ids`, its number of real `tokens`, and its pieces' `offsets`."""
     gathered = aggregate(
         pieces,
         ["sequence_id"],

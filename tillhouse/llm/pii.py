@@ -44,7 +44,8 @@ def _proposals(docs: DataFrame) -> DataFrame:
     """
     found = [
         f"""CASE WHEN ({kind.hint}) AND text RLIKE r'{kind.pattern}' THEN transform(
-            arrays_zip(regexp_extract_all(text, r'{kind.pattern}', 0), split(text, r'{kind.pattern}')),
+            arrays_zip(regexp_extract_all(text, r'{kind.pattern}', 0),
+                       split(text, r'{kind.pattern}')),
             (pair, n) -> named_struct(
                 'kind', '{name}', 'n', n, 'value', pair['0'], 'gap', length(pair['1']),
                 'before', right(pair['1'], {_CONTEXT_CHARS}),
@@ -82,10 +83,9 @@ def _voted_spans(docs: DataFrame) -> DataFrame:
         r"lower(regexp_extract(after, r'(\p{L}++)'))",
         r"regexp_extract(value, r'^(\p{L}*+)')",
     ]
-    slots = (
-        f"transform(concat(transform(votes, v -> string(nullif(v, 0))), array({', '.join(surface)})),"
-        f" (seen, n) -> if(seen IS NULL, NULL, int(pmod(xxhash64(kind, n, seen), {FEATURE_SLOTS}))))"
-    )
+    signs = f"concat(transform(votes, v -> string(nullif(v, 0))), array({', '.join(surface)}))"
+    slot = f"int(pmod(xxhash64(kind, n, seen), {FEATURE_SLOTS}))"
+    slots = f"transform({signs}, (seen, n) -> if(seen IS NULL, NULL, {slot}))"
     voted = _proposals(docs).withColumn("votes", F.expr(by_kind([*map(votes, KINDS.values())])))
     return voted.selectExpr(
         "doc_key",
@@ -113,11 +113,12 @@ def estimate_reliabilities(patterns: np.ndarray, counts: np.ndarray) -> np.ndarr
     """
     contested = np.count_nonzero(patterns, axis=1) > 1
     patterns, counts = patterns[contested], counts[contested]
+    cast = counts @ (patterns != 0)
     reliability = np.full(patterns.shape[1], PRIOR_RELIABILITY)
     for _ in range(200):
         personal = _chance(patterns @ _log_odds(reliability))
         right = (counts * personal) @ (patterns > 0) + (counts * (1 - personal)) @ (patterns < 0)
-        estimate = (right + PRIOR_RELIABILITY * PRIOR_VOTES) / (counts @ (patterns != 0) + PRIOR_VOTES)
+        estimate = (right + PRIOR_RELIABILITY * PRIOR_VOTES) / (cast + PRIOR_VOTES)
         # A labeler may prove useless, but is never taken to mean the opposite of what it says.
         reliability = estimate.clip(0.5, 0.99)
     return reliability

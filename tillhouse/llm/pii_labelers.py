@@ -17,9 +17,9 @@ def _any_of(words: str) -> str:
 GIVEN_NAMES = _any_of(
     "Alice Ana Andreas Anna Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David"
     " Elizabeth Emily Emma Francisco Hans Isabel James Jane Javier Jean Jennifer Jessica John José"
-    " Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Louis Lucía Luis Manuel Maria María Marie"
-    " Mark Mary Michael Michel Monika Nathalie Patricia Paul Peter Philippe Pierre Richard Robert"
-    " Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang"
+    " Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Louis Lucía Luis Manuel Maria María"
+    " Marie Mark Mary Michael Michel Monika Nathalie Patricia Paul Peter Philippe Pierre Richard"
+    " Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang"
 )
 FAMILY_NAMES = _any_of(
     "Anderson Becker Bernard Brown Clark Davis Doe Dubois Dupont Durand Fernández Fischer Garcia"
@@ -124,10 +124,13 @@ KINDS = {
         certain=_DIALABLE,
     ),
     # A card number next to other numbers, which the pattern above takes for one long number.
-    "listed_card": Kind("has_digit", r"\d(?<!\d\d)\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)", _CARD_VOTES),
+    "listed_card": Kind(
+        "has_digit", r"\d(?<!\d\d)\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)", _CARD_VOTES
+    ),
     "local_phone": Kind(
         "has_digit",
-        r"(?=[(\d])(?<!\d)(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ ./-]?\d){8,9})(?!\d)",
+        r"(?=[(\d])(?<!\d)"
+        r"(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ ./-]?\d){8,9})(?!\d)",
         {
             "format": _in_favor(_matches(r"^(?:(?:\(\d+\) ?|\d+-)\d{3}-\d{4}|0\d(?: \d\d){4})$")),
             "cue": _PHONE_CUE,

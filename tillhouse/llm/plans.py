@@ -115,7 +115,9 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Which stretch of which document lies where in the training windows."""
     return training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

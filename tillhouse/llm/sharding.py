@@ -122,7 +122,13 @@ def _runs(buckets: Sequence[_Bucket], shards: int, tasks: int) -> list[tuple[Pos
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, *, key: Column, tie: Column, size: Column, tolerance: float = 0.002
+    rows: DataFrame,
+    shards: int,
+    *,
+    key: Column,
+    tie: Column,
+    size: Column,
+    tolerance: float = 0.002,
 ) -> DataFrame:
     """Add `shard` (from 0) and `slot` (gapless from 0 in each shard), in the order of `key`.
 
