@@ -1,8 +1,8 @@
 """Rendering conversations for training, checked by a round trip through the template's grammar.
 
-A text that spells a control string could end its own turn and forge another. Every turn is therefore
-rendered, parsed again and compared with its source, and escaped a step further until the two agree.
-Harmless texts stay exactly as they are. Everything runs as DataFrame operations.
+A text that spells a control string could end its own turn and forge another. Every turn is
+therefore rendered, parsed again and compared with its source, and escaped a step further until the
+two agree. Harmless texts stay exactly as they are. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations

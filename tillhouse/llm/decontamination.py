@@ -8,13 +8,13 @@
    compared with the whole item by weighted Jaccard similarity of word shingles.
 
 A window for every item length at every word would cost dozens of fingerprints per word. Lengths are
-therefore rounded down to a few sizes, and a window is shortened by just the stride that it moves in.
-An item is indexed at every offset, so any verbatim copy contains a window with an equal fingerprint.
+therefore rounded down to a few sizes, and a window is shortened by just the stride that it moves
+in. An item is indexed at every offset, so any verbatim copy contains a window with an equal
+fingerprint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -175,9 +175,9 @@ def find_benchmark_passages(
     """One row for each document and item of `benchmark` (item_id, text) that it contains.
 
     Returns `doc_key`, `item_id`, and the `first_word` (from 0), `n_words` and `similarity` of the
-    best passage; of equally good ones the first. Case, punctuation and spacing are ignored. Verbatim
-    copies are always found, and edited ones if a window stays within `radius`. Only candidate
-    passages are shuffled, never documents.
+    best passage; of equally good ones the first. Case, punctuation and spacing are ignored.
+    Verbatim copies are always found, and edited ones if a window stays within `radius`. Only
+    candidate passages are shuffled, never documents.
 
     Documents of any length are searched whole. A null or wordless text, on either side, matches
     nothing. Null ids are reported as such, repeated rows once. Other columns are ignored, and if

@@ -1,10 +1,10 @@
 """Near-duplicate embeddings from a robustly pruned proximity graph.
 
 Equal vectors become one node. Every node joins several clusters, each cluster shard builds a graph,
-and a node's adjacency lists are united. Every node then searches the united graph within each of its
-shards, from the shard's medoids, and what it finds is verified in double precision. Tasks return
-link counts and spanning trees, never pairs. Last, a sample of nodes is compared with all nodes, and
-if too many links were missed, the search is repeated more widely.
+and a node's adjacency lists are united. Every node then searches the united graph within each of
+its shards, from the shard's medoids, and what it finds is verified in double precision. Tasks
+return link counts and spanning trees, never pairs. Last, a sample of nodes is compared with all
+nodes, and if too many links were missed, the search is repeated more widely.
 """
 
 from __future__ import annotations
@@ -221,9 +221,9 @@ def embedding_groups(
 ) -> DataFrame:
     """For each row of (vec_id, embedding): `n_links`, `component_id`, `kept` and `audited_recall`.
 
-    Rows link at a cosine of `threshold` or more, never below. A component is named after, and keeps,
-    its smallest id. Exact copies cost no search, and neither do the links within the tight core of
-    a clump too large for a shard. The rest of such a clump is searched tile against tile.
+    Rows link at a cosine of `threshold` or more, never below. A component is named after, and
+    keeps, its smallest id. Exact copies cost no search, and neither do the links within the tight
+    core of a clump too large for a shard. The rest of such a clump is searched tile against tile.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     neither do vectors of different lengths. Rows with null or repeated ids are vectors like any

@@ -1,12 +1,13 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
-After Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). The first pass
-judges each block alone, by length, link density and stop-word density. The second lets the blocks
-left in doubt inherit from their nearest decided neighbors.
-
-Markup narrows the field beforehand: what it names as navigation, advert or comment is set aside, and
-if it marks an article, only that is judged. The edges of a marked article count as good neighbors,
-where those of a bare page count as bad, so tables, verse and unknown languages in it are kept.
+After Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). The first
+pass judges each block alone, by length, link density and stop-word density. The second lets the
+blocks left in doubt inherit from their nearest decided neighbors.
+
+Markup narrows the field beforehand: what it names as navigation, advert or comment is set aside,
+and if it marks an article, only that is judged. The edges of a marked article count as good
+neighbors, where those of a bare page count as bad, so tables, verse and unknown languages in it are
+kept.
 """
 
 from __future__ import annotations

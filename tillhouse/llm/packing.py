@@ -2,8 +2,8 @@
 
 Each source's documents form a queue of tokens. Deficit round-robin (Shreedhar and Varghese, 1995)
 visits the queues in cycles: a queue earns its share of a window, sends the whole tokens that it has
-earned, and carries the rest forward as its deficit. What has been sent after any number of cycles has
-a closed form. So a task that knows where its documents stand in their queues also knows every
+earned, and carries the rest forward as its deficit. What has been sent after any number of cycles
+has a closed form. So a task that knows where its documents stand in their queues also knows every
 deficit there, and all tasks together give just what one sequential packer would.
 """
 
@@ -129,9 +129,10 @@ def pack_documents(
     token lies in exactly one piece, and every window but the last is full.
 
     `weights` gives each source a positive target share; by default it is the source's share of all
-    tokens. When a source runs dry, the others fill its place in proportion. More `windows_per_cycle`
-    give longer pieces, and the mixture then holds over that many windows. Queues are in order of id,
-    whatever the partitioning, and a large source is spread over many tasks.
+    tokens. When a source runs dry, the others fill its place in proportion. More
+    `windows_per_cycle` give longer pieces, and the mixture then holds over that many windows.
+    Queues are in order of id, whatever the partitioning, and a large source is spread over many
+    tasks.
 
     A null or empty text is just `end_id`, and a long one spans windows. A null source is a source,
     and null ids come last. Repeated rows are each packed, equal ids in the order of a hash. Other

@@ -1,12 +1,12 @@
 """Finding and redacting personal data by weak supervision, with no labelled examples.
 
-Patterns propose spans, and labelers vote on them. Expectation-maximization infers from the agreement
-of all votes in the corpus how reliable each labeler is for each kind of span (Ratner et al., "Data
-Programming", 2016). The resulting soft labels train a logistic classifier that also sees a span's
-shape and neighboring words, and that classifier decides.
+Patterns propose spans, and labelers vote on them. Expectation-maximization infers from the
+agreement of all votes in the corpus how reliable each labeler is for each kind of span (Ratner et
+al., "Data Programming", 2016). The resulting soft labels train a logistic classifier that also sees
+a span's shape and neighboring words, and that classifier decides.
 
-Texts and spans pass through DataFrame operations only. Fitting works on a table of vote patterns and
-on a bounded sample of hashed features, so no personal data leaves the executors.
+Texts and spans pass through DataFrame operations only. Fitting works on a table of vote patterns
+and on a bounded sample of hashed features, so no personal data leaves the executors.
 """
 
 from __future__ import annotations

@@ -134,8 +134,8 @@ def assign_shards(
 
     Each shard's total `size` is within `tolerance` of the mean, or as near as whole rows allow.
     Rows with an equal bigint `key` are neighbors, ordered by a hash of `tie`; they straddle shards
-    only where balance needs it. A shard is sorted by many tasks, because the histogram already tells
-    how many rows precede each part. Write the result with `partitionBy("shard")`.
+    only where balance needs it. A shard is sorted by many tasks, because the histogram already
+    tells how many rows precede each part. Write the result with `partitionBy("shard")`.
 
     A null key sorts first and a null size counts as 0. Repeated rows each get a slot. With few rows
     some shards stay empty, and an empty table stays so. Columns named `shard` or `slot` are

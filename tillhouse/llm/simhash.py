@@ -47,8 +47,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def covering_masks(radius: int, agreed: int = 0) -> list[int]:
     """Signed masks that all show the bits of `agreed`, while any `radius` others are hidden by one.
 
-    Each free bit gets a non-zero vector of radius + 1 binary digits, and mask v shows the bits whose
-    vector has an odd product with v. Any `radius` vectors have a common orthogonal v.
+    Each free bit gets a non-zero vector of radius + 1 binary digits, and mask v shows the bits
+    whose vector has an odd product with v. Any `radius` vectors have a common orthogonal v.
     """
     vectors = range(1, 2 ** (radius + 1))
     free = [bit for bit in range(64) if not agreed >> bit & 1]

@@ -1,9 +1,9 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
-Over all words, the nearest texts share a topic rather than a tone, because abuse is a few words in a
-hundred. The TF-IDF space therefore has a dimension for each term that is significantly more common
-in toxic examples, and one that pools all words, so that the density of such terms counts as well.
-Document frequencies come from the whole corpus, and neighbors in that space are exact.
+Over all words, the nearest texts share a topic rather than a tone, because abuse is a few words in
+a hundred. The TF-IDF space therefore has a dimension for each term that is significantly more
+common in toxic examples, and one that pools all words, so that the density of such terms counts as
+well. Document frequencies come from the whole corpus, and neighbors in that space are exact.
 """
 
 from __future__ import annotations
@@ -145,7 +145,8 @@ class Voters:
             key = tuple(terms[heaviest].tolist()), tuple(weights[heaviest].round(12).tolist())
             alike.setdefault(key, []).append(example)
         groups = [alike[key] for key in sorted(alike)]
-        self._index = BlockMaxIndex([self.vector(g[0].terms, g[0].counts) for g in groups], len(idf))
+        vectors = [self.vector(group[0].terms, group[0].counts) for group in groups]
+        self._index = BlockMaxIndex(vectors, len(idf))
         self._ids = [min(example.doc_id for example in group) for group in groups]
         self._sizes = np.array([sum(example.rows for example in group) for group in groups], int)
         self._toxic = np.array([sum(example.toxic for example in group) for group in groups], int)
@@ -198,12 +199,14 @@ def _calibrate(votes: DataFrame) -> Column:
     return 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """For each row its `doc_key`, a calibrated `score` from 0 to 1, and the `evidence` for it.
 
     `labels` (doc_id, toxic) names the examples among `docs` by integer id. The evidence lists the
-    nearest ones with their cosine and label. A score depends on nothing of a row but its whole text,
-    and texts outside the sample are never shuffled.
+    nearest ones with their cosine and label. A score depends on nothing of a row but its whole
+    text, and texts outside the sample are never shuffled.
 
     Null and empty texts score like any text without a telling term. Labels that are null, not 0 or
     1, or without a document are ignored; with none left, every score is 0.5. Repeated rows are each

@@ -69,7 +69,7 @@ def build_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def split_archive(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    """Each record's offset and bytes. A damaged stretch comes as one piece, up to the next record."""
+    """Each record's offset and bytes. A damaged stretch up to the next record is one piece."""
     offset, line = 0, stream.readline()
     while line:
         pieces = [line]
