@@ -2,8 +2,10 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet to the shared folder and read back, so a lost executor never repeats an
-earlier stage. All stages but the last return the columns that they were given, whatever their names.
-A table without rows passes through as one.
+earlier stage.
+
+All stages read texts of any length whole, accept a null in any column, and give no rows for none.
+All but the last return exactly the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,22 +22,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each SimHash group. Null and blank texts are a group."""
+    """Keep one row of each SimHash group, with the smallest id.
+
+    Null and blank texts are one group. Of repeated rows or tied ids, a hash picks the one to keep.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every row that contains a benchmark item anywhere. Null and empty texts stay."""
+    """Remove every row, repeated or not, with a benchmark item. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, plans.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount `n_chars` there. Every row stays, nulls as nulls."""
+    """Replace personal data by marks, and recount `n_chars` there.
+
+    Every row stays, repeated ones too. Null and empty texts are left as they are.
+    """
     return pii.redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces of training windows, with their token ids. A null text is empty."""
+    """Cut every row into pieces of training windows, with their token ids.
+
+    Repeated rows are each packed, a null text is empty, and a null source is a source of its own.
+    """
     return plans.training_pieces(docs)
 
 
