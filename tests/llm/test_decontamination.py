@@ -57,11 +57,12 @@ def test_similarity_weighs_shared_phrases_less_and_rejects_reordered_words(spark
     edited, swapped = first.split(), first.split()
     edited[-6] = "changed"
     swapped[::2], swapped[1::2] = swapped[1::2], swapped[::2]
-    docs = [(1, " ".join(edited)), (2, " ".join(swapped)), (3, f"{stock} {prose(54, 3)}")]
+    passages = [" ".join(edited), " ".join(swapped), f"{stock} {prose(54, 3)}"]
+    docs = [(n, f"{prose(20, 4)} {text} {prose(20, 5)}") for n, text in enumerate(passages, 1)]
     # Of 56 shingles, 2 are in both items, and the edit replaces 5.
     rare, common = math.log(3), math.log(2)
     expected = (49 * rare + 2 * common) / (59 * rare + 2 * common)
-    assert find(spark, docs, [(1, first), (2, second)]) == [(1, 1, 0, 60, pytest.approx(expected))]
+    assert find(spark, docs, [(1, first), (2, second)]) == [(1, 1, 20, 60, pytest.approx(expected))]
 
 
 def test_odd_rows(spark):
