@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import json
+import platform
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -17,7 +19,7 @@ from tillhouse.scratch import store
 from tillhouse.session import overriding
 
 # About how much text a Python worker handles at once.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 
 class _WithCode:
@@ -48,7 +50,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def store_in_small_batches(rows: DataFrame) -> DataFrame:
     """Store what Python computes from texts, sending it only `BATCH_BYTES` of them at a time.
 
-    Spark's usual batches are sixteen times that, and both the JVM and the reused workers hold on to
+    Spark's usual batches are 32 times that, and both the JVM and the reused workers hold on to
     several times the memory of their largest batch long after the job.
     """
     with overriding(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}):
@@ -62,3 +64,11 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Reco
         cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // BATCH_BYTES, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the peak for later stages."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
