@@ -24,6 +24,7 @@ from tillhouse.llm.documents import keyed_texts, without
 from tillhouse.operators.grouping import aggregate, union_all
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.scratch import store
+from tillhouse.session import overriding
 
 RADIUS = 7
 SHINGLE_WORDS = 5
@@ -65,7 +66,9 @@ def fingerprint_blocks(windows: DataFrame, widest: int) -> DataFrame:
         f" | (shiftright(fingerprint, {number * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1})"
         for number in range(BLOCKS)
     )
-    signed = windows.selectExpr("*", f"{_window_fingerprint(widest)} AS fingerprint")
+    # The counters cannot overflow, and checking every sum costs the JVM's compiler 200 MB.
+    with overriding(windows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        signed = windows.selectExpr("*", f"{_window_fingerprint(widest)} AS fingerprint")
     return signed.selectExpr("*", f"explode(array({blocks})) AS block")
 
 
