@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.clock import HOUR
-from tillhouse.operators.grouping import aggregate, first_per_group, over
+from tillhouse.operators.grouping import aggregate, first_per_group, over, union_all
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.running import running_totals
 
 
 def _cut(spans: DataFrame, length: int, number: str) -> DataFrame:
@@ -53,6 +54,54 @@ def covering_span(
     return first_per_group(covered, [*on, "second"], prefer).drop("hour", "starts", "ends")
 
 
+def count_overlaps(spans: DataFrame, key: str, on: Sequence[str]) -> DataFrame:
+    """For the `key` of each non-empty span, how many `others` with the same `on` share time with it.
+
+    Those are the spans that open before it ends, less those that have closed when it starts. Both
+    are running counts, so no pairs are formed and a large group is spread over many tasks.
+    """
+    edges = spans.where("starts < ends").selectExpr(
+        key, *on, "stack(2, starts, 1, ends, 0) AS (second, opens)"
+    )
+    passed = running_totals(edges, on, ["second", "opens"], opened="opens", closed="1 - opens")
+    return aggregate(passed, [key], others="sum(IF(opens = 1, -closed, opened)) - 1")
+
+
+def join_nearest(
+    moments: DataFrame, events: DataFrame, on: Sequence[str], within: int, tie: str
+) -> DataFrame:
+    """Add to each moment the event with the same `on` whose `second` is nearest to its own.
+
+    Of equally near events, that with the smallest `tie` is taken. Its columns are null if none lies
+    `within` so many seconds, and nulls match nothing. Both sides are reduced to one row a second
+    and merged into short stretches of a timeline, so a task's work is bounded by the clock.
+    """
+    instant, stretch = [*on, "second"], 16 * max(within, 1)
+    carried = ", ".join(name for name in events.columns if name not in instant)
+    reached = ", ".join(f"floor((second {side} {within}) / {stretch})" for side in "-+")
+    offered = first_per_group(events.dropna(subset=instant), instant, [tie]).selectExpr(
+        *instant,
+        f"struct(second, struct({carried}) AS fields) AS event",
+        f"explode(sequence({reached})) AS stretch",
+    )
+    asked = moments.select(instant).dropna().distinct()
+    timeline = union_all([offered, asked.selectExpr("*", f"floor(second / {stretch}) AS stretch")])
+
+    so_far = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    neighbors = ", ".join(
+        f"last(event) IGNORE NULLS {over([*on, 'stretch'], [f'second {way}'], so_far)}"
+        for way in ("ASC", "DESC")
+    )
+    ranked = f"struct(abs(one.second - second) AS gap, one.fields.{tie}, one.fields AS fields)"
+    in_reach = f"filter(transform(neighbors, one -> {ranked}), one -> one.gap <= {within})"
+    nearest = (
+        timeline.selectExpr("*", f"array({neighbors}) AS neighbors")
+        .where("event IS NULL")
+        .selectExpr(*instant, f"array_min({in_reach}).fields AS fields")
+    )
+    return skew_join(moments, nearest.select(*instant, "fields.*"), instant, "left")
+
+
 def number_runs(
     rows: DataFrame, by: Sequence[str], first: str, last: str, max_gap: str
 ) -> DataFrame:

@@ -1,13 +1,21 @@
-"""Back-office reports on staff and money."""
+"""Back-office reports on staff, the kitchen and money."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports import estimates, labor, money
+from tillhouse.operators.filters import filter_location
+from tillhouse.plans.star_schema import Target
+from tillhouse.reports import closing, estimates, kitchen, labor, money
 from tillhouse.sources import open_exports
-from tillhouse.sources.layouts import CASH, ITEMS, ORDERS, PAYMENTS, SHIFTS, Layout
+from tillhouse.sources.layouts import CASH, ITEMS, ORDERS, PAYMENTS, SHIFTS, TICKETS, Layout
+from tillhouse.sources.report_files import ReportFolder
 from tillhouse.warehouse.batch import Batch
+from tillhouse.warehouse.catalog import open_warehouse
+from tillhouse.warehouse.load import Load
+from tillhouse.warehouse.schema import DIM_EMPLOYEE, FACT_ORDER_ITEM, FACT_PAYMENT
 
 
 def _stored(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFrame]:
@@ -31,6 +39,48 @@ def server_shift_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return labor.shift_sales(*_stored(spark, data_dir, ORDERS, SHIFTS))
 
 
+def employee_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's weekly hours, pay and tips for payroll, with the shifts to review counted."""
+    batch = Batch(open_exports(spark, data_dir).staged([ORDERS, SHIFTS]))
+    return labor.timesheets(batch.stored(SHIFTS), batch.table(DIM_EMPLOYEE))
+
+
+def kitchen_ticket_orders(
+    spark: SparkSession, data_dir: str, *, hours: int = kitchen.MATCH_HOURS
+) -> DataFrame:
+    """Each kitchen ticket's order, found by check number and time, and how long the guest waited."""
+    exports = open_exports(spark, data_dir).staged([ORDERS, TICKETS])
+    checks = kitchen.order_checks(exports.cells(ORDERS))
+    return kitchen.ticket_orders(Batch(exports).stored(TICKETS), checks, hours)
+
+
+def monthly_close(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Target = None,
+    location_id: str | None = None,
+    month: date | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write and return each store's books for a month, and write its sales and tax by category.
+
+    `month` is any day of the one month to close. A given warehouse is only read. Without one, all
+    exports are loaded first, because a correction can move a record to another month or store.
+    """
+    source, tables = open_warehouse(spark, warehouse), [FACT_ORDER_ITEM, FACT_PAYMENT]
+    if warehouse is None:
+        Load(source, open_exports(spark, data_dir), tables=tables).write_tables()
+    since = month and month.replace(day=1)
+    before = since and (since + timedelta(days=31)).replace(day=1)
+    items, payments = (
+        filter_location(source.read(table, since, before), location_id) for table in tables
+    )
+    folder = ReportFolder(spark, output_dir)
+    categories = folder.write(categories=closing.sales_by_category(items))["categories"]
+    return folder.write(months=closing.month_figures(categories, payments))["months"]
+
+
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that disagree with their dish lines or their payments."""
     return money.reconcile_orders(*_stored(spark, data_dir, ORDERS, ITEMS, PAYMENTS))

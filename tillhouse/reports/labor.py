@@ -9,7 +9,8 @@ from tillhouse.functions.display import first_name_first
 from tillhouse.functions.measures import money_total, ratio, total
 from tillhouse.functions.rules import STORE_DAY
 from tillhouse.operators.grouping import aggregate, union_all
-from tillhouse.operators.intervals import covering_span, split_by_hour
+from tillhouse.operators.intervals import count_overlaps, covering_span, split_by_hour
+from tillhouse.scratch import checkpoint
 
 # A longer shift is taken for a forgotten clock-out.
 LONGEST_SHIFT = 24 * HOUR
@@ -83,3 +84,42 @@ def shift_sales(orders: DataFrame, shifts: DataFrame) -> DataFrame:
     )
     listed = staff.drop("clock_in", "starts", "ends").join(credited, "time_entry_id", "left")
     return listed.fillna(0, ["orders", "sales", "tips"])
+
+
+def timesheets(shifts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Each employee's hours, tips and pay without overtime premium, by week from Monday.
+
+    A shift is broken unless it ends after it starts, and overlapping if it shares time with another
+    unbroken shift of that employee, in any store or week. Both kinds stay in the sums.
+    """
+    worked = checkpoint(
+        shifts.where("employee_id IS NOT NULL").selectExpr(
+            "time_entry_id",
+            "employee_id",
+            "trunc(business_date, 'week') AS week_start",
+            "location_id",
+            "payable_hours",
+            "overtime_hours",
+            "non_cash_tips",
+            "wage",
+            *_ON_THE_CLOCK,
+        )
+    )
+    unbroken = count_overlaps(worked, "time_entry_id", ["employee_id"])
+    figures = {
+        "shifts": "count(*)",
+        "stores": "count(DISTINCT location_id)",
+        "hours_worked": total("payable_hours"),
+        "overtime_hours": total("overtime_hours"),
+        "tips": money_total("non_cash_tips"),
+        "base_pay": money_total("payable_hours * wage"),
+        "broken_shifts": "count_if(others IS NULL)",
+        "overlapping_shifts": "count_if(others > 0)",
+    }
+    weeks = aggregate(
+        worked.join(unbroken, "time_entry_id", "left"),
+        ["CAST(employee_id AS string) AS employee_id", "week_start"],
+        **figures,
+    )
+    named = weeks.join(employees, "employee_id", "left")
+    return named.select("employee_id", "week_start", "display_name", *figures)

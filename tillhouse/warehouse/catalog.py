@@ -72,15 +72,17 @@ class Warehouse:
         """A dimension or fact as it is now."""
         return Snapshot.current(self.spark, table, self.path(table), self.grain)
 
-    def read(self, table: Table, since: date | None = None) -> DataFrame:
-        """A table's rows. With `since`, a fact's earlier periods are not even listed."""
+    def read(
+        self, table: Table, since: date | None = None, before: date | None = None
+    ) -> DataFrame:
+        """A table's rows. With `since` or `before`, a fact's other periods are not even listed."""
         if table == RUN_LOG:
             written = [self.path(table)] if Folder(self.spark, self.path(table)).exists() else []
             rows = read_parquet(self.spark, table.schema, written)
         else:
             snapshot = self.snapshot(table)
-            rows = snapshot.read(snapshot.periods_since(since) if since else None)
-        return filter_date_range(rows, since)
+            rows = snapshot.read(snapshot.periods_between(since, before))
+        return filter_date_range(rows, since, before)
 
     def provision(self, tables: Sequence[Table] = TABLES) -> None:
         """Create the schemas and tables that are absent. Stored rows are never touched."""

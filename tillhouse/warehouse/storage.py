@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,9 +77,12 @@ class Snapshot:
         before = self.parent.periods if self.parent else self.periods
         return {p for p in {*before, *self.periods} if before.get(p) != self.periods.get(p)}
 
-    def periods_since(self, first_day: date) -> list[str]:
-        """The periods that can hold rows dated `first_day` or later."""
-        return [p for p in self.periods if p >= first_day.isoformat()[: len(p)]]
+    def periods_between(self, since: date | None, before: date | None) -> list[str]:
+        """The periods that can hold rows dated from `since` and before `before`, where given."""
+        if self.table.dated_by is None or not (since or before):
+            return list(self.periods)
+        first, last = str(since or date.min), str((before or date.max) - timedelta(days=1))
+        return [p for p in self.periods if first[: len(p)] <= p <= last[: len(p)]]
 
     def location(self, period: str) -> str:
         """The folder with a period's files."""
