@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.filters import filter_location, search_customers
 from tillhouse.plans.periods import AS_OF
-from tillhouse.reports import guests, marketing
+from tillhouse.reports import guest_page, guests, marketing
 from tillhouse.sources.guest_program import GuestProgram
+from tillhouse.sources.report_files import ReportFolder
 
 # The directory's saved searches: everyone, part of a name, and part of a phone number.
 SAVED_SEARCHES = ("", "N KEL", "417")
@@ -33,6 +34,20 @@ def guest_directory(
     return guests.directory(found, program.orders, program.restaurants)
 
 
+def guest_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int | None = None,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write each guest's overview, orders, loyalty and marketing, and return the page's summary."""
+    folder = ReportFolder(spark, output_dir)
+    stored = folder.write(**guest_page.parts(GuestProgram(spark, data_dir, customer_id), as_of))
+    return folder.write(summary=guest_page.summary(stored))["summary"]
+
+
 def customer_metrics(
     spark: SparkSession, data_dir: str, *, customer_id: int | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -111,7 +126,9 @@ def campaign_engagement(
     return marketing.engagement(program.profiles, program.messages)
 
 
-def campaign_attribution(spark: SparkSession, data_dir: str, *, window_days: int = 7) -> DataFrame:
+def campaign_attribution(
+    spark: SparkSession, data_dir: str, *, window_days: int = marketing.WINDOW_DAYS
+) -> DataFrame:
     """The spend credited to each campaign, and the time from message to purchase."""
     program = GuestProgram(spark, data_dir)
     return marketing.attribution(program.messages, program.orders, window_days)

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.measures import money_total, ratio, total
 from tillhouse.operators.grouping import aggregate, over, union_all
 
+WINDOW_DAYS = 7
+
 _IS_OPENED = "status = 'OPENED'"
+_CREDIT = {
+    "attributed_orders": total("orders"),
+    "attributed_spend": money_total("spend"),
+    "avg_days_to_purchase": ratio("sum(waited * orders)", "sum(orders)"),
+}
 
 
 def engagement(profiles: DataFrame, messages: DataFrame) -> DataFrame:
@@ -32,13 +39,16 @@ def engagement(profiles: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def attribution(messages: DataFrame, orders: DataFrame, window_days: int = 7) -> DataFrame:
+def _campaign_messages(messages: DataFrame) -> DataFrame:
+    return messages.dropna(subset=["campaign"]).drop("channel").distinct()
+
+
+def _credited_orders(sent: DataFrame, orders: DataFrame, window_days: int) -> DataFrame:
     """Credit each order to the last message that its guest opened in the `window_days` before it.
 
     Both sides are first reduced to one row per guest and day and then merged into one timeline, so
     even a shared account's history is no longer than the calendar.
     """
-    sent = messages.dropna(subset=["campaign"]).drop("channel").distinct()
     touches = aggregate(
         sent.where(_IS_OPENED),
         ["customer_id", "sent_date AS day"],
@@ -52,18 +62,32 @@ def attribution(messages: DataFrame, orders: DataFrame, window_days: int = 7) ->
     )
     # The frame includes the whole current day, so a message sent that day counts.
     so_far = over(["customer_id"], ["day"], "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-    credited = (
+    return (
         union_all([touches, purchases])
         .dropna(subset=["customer_id", "day"])
-        .selectExpr("day", "orders", "spend", f"last(touch) IGNORE NULLS {so_far} AS touch")
-        .selectExpr("touch.campaign", "orders", "spend", "datediff(day, touch.sent_date) AS waited")
+        .selectExpr("* EXCEPT (touch)", f"last(touch) IGNORE NULLS {so_far} AS touch")
+        .selectExpr("*", "touch.campaign", "datediff(day, touch.sent_date) AS waited")
         .where(f"orders IS NOT NULL AND waited <= {int(window_days)}")
     )
+
+
+def attribution(
+    messages: DataFrame, orders: DataFrame, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Each campaign's messages, and the orders placed within `window_days` of an opened one."""
+    sent = _campaign_messages(messages)
+    credited = _credited_orders(sent, orders, window_days)
     return aggregate(
         union_all([sent.select("campaign", "message_id"), credited]),
         ["campaign"],
         messages="count(message_id)",
-        attributed_orders=total("orders"),
-        attributed_spend=money_total("spend"),
-        avg_days_to_purchase=ratio("sum(waited * orders)", "sum(orders)"),
+        **_CREDIT,
     )
+
+
+def attribution_by_guest(
+    messages: DataFrame, orders: DataFrame, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """The same credit across all campaigns, for each guest who has a credited order."""
+    credited = _credited_orders(_campaign_messages(messages), orders, window_days)
+    return aggregate(credited, ["customer_id"], **_CREDIT)
