@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
+from tillhouse.operators.filters import filter_dates, filter_location
 from tillhouse.operators.grouping import aggregate
 from tillhouse.plans.star_schema import Target
 from tillhouse.scratch import store
 from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.layouts import ITEMS, MODIFIERS, PAYMENTS
-from tillhouse.warehouse import checks, constraints, facts, totals
+from tillhouse.warehouse import checks, constraints, facts, raw, totals
 from tillhouse.warehouse.batch import Batch, layouts_for
 from tillhouse.warehouse.catalog import Warehouse, open_warehouse
 from tillhouse.warehouse.load import Load, load_sound_days
@@ -55,6 +56,25 @@ def load_export_tree(
     return totals.by_table(target)
 
 
+def stage_raw_exports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Target = None,
+    location_id: str | None = None,
+    dates: Iterable[date] = (),
+) -> DataFrame:
+    """Store the chosen exports' records with all their columns untouched, and read them back.
+
+    This keeps what the star schema drops or cannot read, under `staging/raw_exports`. Each file's
+    first five rows are marked for previews.
+    """
+    target = open_warehouse(spark, warehouse)
+    files = open_export_files(spark, data_dir).select(location_id, dates)
+    raw.stage(target, files)
+    return filter_dates(filter_location(target.read(raw.RAW_EXPORTS), location_id), files.dates)
+
+
 def load_business_days(
     spark: SparkSession,
     data_dir: str,

@@ -21,11 +21,9 @@ from tillhouse.operators.grouping import (
 )
 from tillhouse.operators.intervals import number_runs
 from tillhouse.scratch import checkpoint, store
-from tillhouse.sources.csv_files import field_count, with_records
+from tillhouse.sources.csv_files import KIND, field_count, with_records
 from tillhouse.sources.layouts import ITEMS, ORDERS, Layout
 
-_KIND = "substring_index(export_name, '.', 1) AS kind"
-
 
 def business_days(files: DataFrame) -> DataFrame:
     """Each store's day folders, newest first. No file's content is read."""
@@ -66,7 +64,7 @@ def audit_files(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = store(
         measured.selectExpr(
             "file_path",
-            _KIND,
+            KIND,
             "byte_count",
             """CASE WHEN export_name IS NULL THEN NULL WHEN byte_count = 0 THEN 'empty'
                     WHEN is_utf8 THEN 'utf-8' ELSE 'latin-1' END AS encoding""",
@@ -90,7 +88,7 @@ def audit_files(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def header_drift(texts: DataFrame) -> DataFrame:
     """The exports whose header is not the one that most files of their kind have, and how."""
     beginnings = with_records(texts.where("lines_before IS NULL"))
-    headers = checkpoint(beginnings.selectExpr("file_path", _KIND, "header")).dropna()
+    headers = checkpoint(beginnings.selectExpr("file_path", KIND, "header")).dropna()
     variants = aggregate(headers, ["kind", "header"], files="count(*)", first_path="min(file_path)")
     usual = first_per_group(variants, ["kind"], ["files DESC", "first_path"])
     # There is one usual header for each of the eight kinds of export.

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.cells import read_folder_date
 from tillhouse.functions.literals import text_list, text_literal
-from tillhouse.functions.rules import LOAD_ORDER
+from tillhouse.functions.rules import LOAD_ORDER, STORE_DAY
 from tillhouse.sources.layouts import LAYOUTS, Field, Layout
 
 FILES_SCHEMA = "file_path string, arrived_at timestamp_ntz, content binary"
+KIND = "substring_index(export_name, '.', 1) AS kind"
 
 _DAY_FOLDER = r"^(\d+)/(\d{8})/"
 QUOTED = r'"(?:[^"]++|"")*+"'
@@ -90,6 +91,25 @@ def with_records(texts: DataFrame) -> DataFrame:
     )
 
 
+def raw_records(texts: DataFrame) -> DataFrame:
+    """The well-formed records as untouched `cells` under their own file's `column_names`.
+
+    A short record is filled with nulls. `place` counts the rows of one text from 0.
+    """
+    numbered = "struct(coalesce(lines_before, 0) + n + 1 AS line_no, record)"
+    fits = f"{field_count('record')} <= size(header)"
+    sound = f"array_compact(transform(records, (record, n) -> IF({fits}, {numbered}, NULL)))"
+    filling = "array_repeat(CAST(NULL AS string), size(column_names) - size(fields))"
+    return (
+        with_records(texts)
+        .selectExpr(
+            KIND, *STORE_DAY, "header AS column_names", f"posexplode({sound}) AS (place, line)"
+        )
+        .selectExpr("* EXCEPT (line)", "line.line_no", f"{_split_fields('line.record')} AS fields")
+        .selectExpr("* EXCEPT (fields)", f"concat(fields, {filling}) AS cells")
+    )
+
+
 def _header_positions(layout: Layout) -> str:
     """SQL for the place in a `header` of each of the layout's fields, or -1."""
 
