@@ -96,11 +96,10 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     database = Database.at(
         spark, args.url, **address, namespace=args.namespace, password=os.getenv("PGPASSWORD")
     )
-    for table in schema.LOADED_TABLES:
-        rows = warehouse.read(table)
-        if args.from_run is not None:
-            rows = rows.where(f"load_run >= {args.from_run}")
-        database.publish(table, rows)
+    is_due = "true" if args.from_run is None else f"load_run >= {args.from_run}"
+    database.publish_together(
+        {table: warehouse.read(table).where(is_due) for table in schema.LOADED_TABLES}
+    )
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -8,10 +8,11 @@ zone of whichever machine holds it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import chain
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -24,8 +25,7 @@ from tillhouse.warehouse.schema import WALL_CLOCK, Column, Table
 
 URL_SETTING = "spark.tillhouse.database.url"
 
-# Databases cannot index or compare text of unlimited length.
-_TEXT_KEY = "varchar(1000)"
+_KEY_DIGEST = Column("key_digest", "varchar(64)")
 _TIME_TEXT = "varchar(32)"
 
 
@@ -80,11 +80,19 @@ class Database:
     def _name(self, table_name: str) -> str:
         return ".".join(_quoted(part) for part in (self.namespace, table_name) if part)
 
-    def _sql_type(self, table: Table, column: Column) -> str:
-        if self.url.startswith("jdbc:derby:"):
-            text = _TEXT_KEY if column.name == table.key else "clob"
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _primary_key(self, table: Table) -> Column:
+        """Derby ignores trailing spaces and cannot index long text, so it gets a text's SHA-256."""
+        key = table.columns[0]
+        return _KEY_DIGEST if self._is_derby and key.data_type == "string" else key
+
+    def _sql_type(self, column: Column) -> str:
+        if self._is_derby:
             # Derby's own timestamps cannot hold a time that daylight saving skips in its zone.
-            own_names = {"string": text, WALL_CLOCK: _TIME_TEXT}
+            own_names = {"string": "clob", WALL_CLOCK: _TIME_TEXT}
         else:
             own_names = {"string": "text", WALL_CLOCK: "timestamp", "timestamp": "timestamptz"}
         return own_names.get(column.data_type, column.data_type)
@@ -129,9 +137,9 @@ class Database:
 
     def _send(self, rows: DataFrame, staging: str) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-        key, key_type = rows.dtypes[0]
-        if key_type == "string":
-            writer = writer.option("createTableColumnTypes", f"{key} {_TEXT_KEY}")
+        if _KEY_DIGEST.name in rows.columns:
+            declared = f"{_KEY_DIGEST.name} {_KEY_DIGEST.data_type}"
+            writer = writer.option("createTableColumnTypes", declared)
         writer.jdbc(self.url, staging, "append", self._login)
 
     def _stage(self, rows: DataFrame, key: str, staging: str) -> None:
@@ -154,9 +162,10 @@ class Database:
                 execute(f"DELETE FROM {staging} WHERE {name} IN ({repeated})")
 
     def _create_statement(self, table: Table) -> str:
-        columns = [f"{_quoted(c.name)} {self._sql_type(table, c)}" for c in table.columns]
-        columns[0] += " NOT NULL PRIMARY KEY"
-        return f"CREATE TABLE {self._name(table.name)} ({', '.join(columns)})"
+        key = self._primary_key(table)
+        columns = {c: f"{_quoted(c.name)} {self._sql_type(c)}" for c in (*table.columns, key)}
+        columns[key] += " NOT NULL PRIMARY KEY"
+        return f"CREATE TABLE {self._name(table.name)} ({', '.join(columns.values())})"
 
     def _merge_statement(self, table: Table, columns: list[Column], staging: str) -> str:
         values = {}
@@ -164,42 +173,58 @@ class Database:
             value = f"sent.{_quoted(column.name)}"
             if column.data_type == WALL_CLOCK:
                 value = f"CAST({value} AS {_TIME_TEXT})"
-            values[_quoted(column.name)] = f"CAST({value} AS {self._sql_type(table, column)})"
-        key = _quoted(table.key)
-        updates = ", ".join(f"{name} = {value}" for name, value in values.items() if name != key)
+            values[_quoted(column.name)] = f"CAST({value} AS {self._sql_type(column)})"
+        key = _quoted(self._primary_key(table).name)
+        fixed = {key, _quoted(table.key), _quoted("created_at")}
+        updates = ", ".join(f"{name} = {values[name]}" for name in values if name not in fixed)
         return f"""
             MERGE INTO {self._name(table.name)} kept USING {staging} sent ON kept.{key} = sent.{key}
             {f"WHEN MATCHED THEN UPDATE SET {updates}" if updates else ""}
             WHEN NOT MATCHED THEN
                 INSERT ({", ".join(values)}) VALUES ({", ".join(values.values())})"""
 
-    def publish(self, table: Table, rows: DataFrame) -> None:
-        """Upsert rows, one per key, into the table of that name, creating it if it is absent.
-
-        Executors fill a staging table in parallel. One transaction then merges it into the target,
-        so a run that fails at any point leaves the target as it was.
-        """
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[list[str]]:
+        """Hold rows in a new staging table, and give the statements that would publish them."""
         columns = [column for column in table.columns if column.name in {table.key, *rows.columns}]
-        outgoing = rows.selectExpr(
+        typed = rows.selectExpr(
             *(
                 f"CAST({c.name} AS {c.data_type.replace(WALL_CLOCK, 'string')}) AS {c.name}"
                 for c in columns
             )
         )
+        outgoing, key = insist_on_required(typed, table), self._primary_key(table)
+        if key not in columns:
+            columns.append(key)
+            outgoing = outgoing.selectExpr("*", f"sha2({table.key}, 256) AS {key.name}")
         staging_name = f"staging_{uuid.uuid4().hex}"
         staging = self._name(staging_name)
         try:
-            self._stage(insist_on_required(outgoing, table), table.key, staging)
-            is_new = not self.has_table(table.name)
-            with self.transaction() as execute:
-                if is_new:
-                    execute(self._create_statement(table))
-                execute(self._merge_statement(table, columns, staging))
+            self._stage(outgoing, key.name, staging)
+            creation = [] if self.has_table(table.name) else [self._create_statement(table)]
+            yield [*creation, self._merge_statement(table, columns, staging)]
         finally:
             if self.has_table(staging_name):
                 with self.transaction() as execute:
                     execute(f"DROP TABLE {staging}")
 
+    def publish_together(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Upsert rows, one per key, into the tables of those names, creating any that is absent.
+
+        Executors fill staging tables in parallel. One transaction then merges them in the given
+        order, so a run that fails at any point leaves every table as it was. An update keeps
+        `created_at`.
+        """
+        with ExitStack() as staged:
+            steps = [staged.enter_context(self._staged(*each)) for each in tables.items()]
+            with self.transaction() as execute:
+                for statement in chain.from_iterable(steps):
+                    execute(statement)
+
+    def publish(self, table: Table, rows: DataFrame) -> None:
+        """`publish_together` for a single table."""
+        self.publish_together({table: rows})
+
     def read(
         self,
         table: Table,
