@@ -1,9 +1,4 @@
-SELECT * FROM (
-    SELECT location_id, business_date, line_no, @id(cell['Modifier Id']) AS modifier_selection_id,
-           @id(cell['Item Selection Id']) AS item_selection_id,
-           @id(cell['Master Id']) AS modifier_id, @text(cell['Modifier']) AS modifier_name,
-           @money(cell['Net Price']) AS net_price
-    FROM file_records WHERE kind = 'ModifiersSelectionDetails')
+SELECT * FROM file_modifier_rows
 LEFT JOIN (SELECT location_id, business_date, list(item_selection_id) AS lines
            FROM file_items WHERE item_selection_id IS NOT NULL GROUP BY ALL)
     USING (location_id, business_date)

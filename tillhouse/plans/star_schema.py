@@ -18,13 +18,11 @@ from tillhouse.warehouse.schema import Table
 
 Target = Warehouse | str | None
 
-_BOOKKEEPING = ("created_at", "last_loaded_at", "load_run", "source_location_id", "source_date")
-
 
 def _fill(spark: SparkSession, data_dir: str, warehouse: Target, table: Table) -> DataFrame:
     target = open_warehouse(spark, warehouse)
     Load(target, open_exports(spark, data_dir), tables=[table]).write_tables()
-    return target.read(table).drop(*_BOOKKEEPING)
+    return target.read(table).drop(*schema.BOOKKEEPING)
 
 
 def dim_location(spark: SparkSession, data_dir: str, *, warehouse: Target = None) -> DataFrame:

@@ -23,7 +23,7 @@ from tillhouse.sources.export_files import ExportArchive
 from tillhouse.sources.exports import ExportTables, stream_rows
 from tillhouse.sources.guest_program import GUEST_ORDERS_SCHEMA, GuestProgram
 from tillhouse.sources.landing import stream_table
-from tillhouse.sources.layouts import ITEMS, ORDERS, PAYMENTS, TICKETS, Layout
+from tillhouse.sources.layouts import MODIFIERS, ORDERS, PAYMENTS, TICKETS, Layout
 from tillhouse.streaming.incremental import follow_exports
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.streaming.kitchen import KitchenRushes
@@ -113,31 +113,47 @@ def stream_loyalty_points(
     return job.result()
 
 
-def _follow_files(spark: SparkSession, data_dir: str, arrival: str, deliveries: int) -> Warehouse:
-    files, warehouse = open_export_files(spark, data_dir).files(), Warehouse.scratch(spark)
-    feed = Feed(files, ["file_path", "arrived_at", "content"], arrival, deliveries)
-    replay(lambda: follow_exports(warehouse, ExportArchive(spark, feed.landing)), feed)
-    return warehouse
+def _follow_files(warehouse: Warehouse, files: DataFrame, deliveries: int) -> None:
+    archive = ExportArchive(warehouse.spark, f"{warehouse.root}/landing")
+    columns = ["file_path", "arrived_at", "content"]
+    feed = Feed(files, columns, _BY_ARRIVAL, deliveries, archive.path)
+    replay(lambda: follow_exports(warehouse, archive), feed)
 
 
 def incremental_load(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Fill a warehouse from export files as they arrive; return each store-day's control totals."""
-    warehouse = _follow_files(spark, data_dir, _BY_ARRIVAL, deliveries)
+    warehouse = Warehouse.scratch(spark)
+    _follow_files(warehouse, open_export_files(spark, data_dir).files(), deliveries)
     return totals.by_day(warehouse).drop("finished_by", "log_rows")
 
 
-def incremental_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both modifier tables after every day's dish lines have come later than its other files.
+def incremental_modifiers(
+    spark: SparkSession, data_dir: str, *, late_deliveries: int = 2
+) -> DataFrame:
+    """What becomes of the stored modifiers when the dish lines come after orders and modifiers.
 
-    Until then a day keeps all its modifiers, so the late files take some back. The result has each
-    stored key with its name and the store-day that it comes from.
+    A day keeps all its modifiers until its dish lines are there, so the late files take some back.
+    Each key that either modifier table had before them is returned with its outcome and final row.
     """
-    warehouse = _follow_files(spark, data_dir, f"int(export_name <=> '{ITEMS.file_name}')", 2)
-    return union_all(
-        warehouse.read(table)
-        .selectExpr(f"'{table.name}'", f"string({table.key})", "modifier_name", *table.position)
-        .toDF("table_name", "row_key", "modifier_name", *STORE_DAY)
-        for table in (FACT_ORDER_ITEM_MODIFIER, DIM_MODIFIER)
+    files, warehouse = open_export_files(spark, data_dir).files(), Warehouse.scratch(spark)
+    is_early = " OR ".join(f"export_name <=> '{kind.file_name}'" for kind in (ORDERS, MODIFIERS))
+    _follow_files(warehouse, files.where(is_early), deliveries=1)
+    earlier = [warehouse.snapshot(table) for table in (FACT_ORDER_ITEM_MODIFIER, DIM_MODIFIER)]
+    _follow_files(warehouse, files.where(f"NOT ({is_early})"), late_deliveries)
+    return union_all(totals.changes_since(warehouse, version) for version in earlier).select(
+        "table_name",
+        "row_key",
+        "outcome",
+        "item_selection_id",
+        "modifier_id",
+        "modifier_name",
+        "option_group_id",
+        "option_group_name",
+        "sales_category",
+        "price_delta",
+        "qty",
+        "voided",
+        *STORE_DAY,
     )

@@ -17,13 +17,19 @@ DELIVERIES = 3
 class Feed:
     """Columns of a stored table, delivered to a landing folder in parts of about equal size.
 
-    `arrival` is SQL for a non-null whole number that says how early a row came.
+    `arrival` is SQL for a non-null whole number that says how early a row came. The landing folder
+    is a new one, unless the feed continues in that of another.
     """
 
     def __init__(
-        self, rows: DataFrame, columns: Sequence[str], arrival: str, deliveries: int = DELIVERIES
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        arrival: str,
+        deliveries: int = DELIVERIES,
+        landing: str | None = None,
     ) -> None:
-        self.landing = new_folder(rows.sparkSession, "landing")
+        self.landing = landing or new_folder(rows.sparkSession, "landing")
         self.deliveries = deliveries
         shares = ", ".join(f"{part / deliveries}D" for part in range(1, deliveries + 1))
         quantiles = f"percentile_approx({arrival}, array({shares}))"

@@ -13,6 +13,9 @@ MONEY_SUM = "decimal(22,2)"
 QUANTITY = "decimal(10,2)"
 WALL_CLOCK = "timestamp_ntz"
 
+# The columns that tell how a row got into the warehouse, and nothing about the business.
+BOOKKEEPING = ("created_at", "last_loaded_at", "load_run", "source_location_id", "source_date")
+
 
 @dataclass(frozen=True)
 class Column:
