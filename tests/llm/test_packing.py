@@ -105,5 +105,15 @@ def test_every_window_holds_the_target_mixture_whatever_the_partitioning(spark):
         packing.pack_documents(docs, vocabulary(), 1, weights={"a": 1})
 
 
+def test_a_long_tail_of_sources_shares_one_queue_and_loses_nothing(spark):
+    rows = [(n, "word " * 24, f"site{n}" if n % 4 == 0 else "large") for n in range(80)]
+    pieces = packing.pack_documents(
+        documents(spark, rows), vocabulary(), 1, window=100, own_queues=1
+    )
+    assert rows_of(pieces, "doc_id", "length", "source") == [(n, 25, own) for n, _, own in rows]
+    tail = rows_of(pieces.where("source != 'large'"), "sequence_id", "offset")
+    assert tail == [(window, 75) for window in range(20)]
+
+
 def test_no_rows(spark):
     assert packing.pack_documents(documents(spark, []), vocabulary(), 1).isEmpty()

@@ -15,18 +15,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import by_bytes, ranges, share, store_in_small_batches
+from tillhouse.functions.measures import total
+from tillhouse.llm.arrays import by_bytes, constant_array, ranges, share, store_in_small_batches
 from tillhouse.llm.tokens import Encoder
 from tillhouse.operators.grouping import aggregate
 from tillhouse.operators.running import running_totals
 
 WINDOW = 2048
-# Every task holds two numbers for each source.
-MAX_SOURCES = 10_000
+# With more queues than this, a turn would send only a few tokens.
+OWN_QUEUES = 256
 
 
 class RoundRobin:
@@ -114,6 +114,28 @@ def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, stored_as: str) ->
     return texts.mapInArrow(encode, "doc_id bigint, source string, doc_tokens bigint, ids binary")
 
 
+def _queues(
+    tokenized: DataFrame, weights: Mapping[str | None, float] | None, own_queues: int
+) -> tuple[list[str | None], list[int], list[float]]:
+    """The sources that have a queue of their own, and every queue's tokens and weight.
+
+    If there are other sources, they share one more queue, which comes last.
+    """
+    limit = own_queues if weights is None else len(weights) + 1
+    sizes = aggregate(tokenized, ["source"], tokens="sum(doc_tokens)")
+    largest = dict(sizes.orderBy(F.desc("tokens"), "source").limit(limit).collect())
+    sources = sorted(largest, key=lambda source: (source is not None, source))
+    totals = [largest[source] for source in sources]
+    if weights is not None:
+        if unweighted := [source for source in sources if not weights.get(source, 0) > 0]:
+            raise ValueError(f"Every source needs a positive weight: {unweighted}")
+        return sources, totals, [weights[source] for source in sources]
+    if len(sources) == limit:
+        if others := tokenized.selectExpr(total("doc_tokens")).first()[0] - sum(totals):
+            totals.append(others)
+    return sources, totals, totals
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -121,6 +143,7 @@ def pack_documents(
     window: int = WINDOW,
     weights: Mapping[str | None, float] | None = None,
     windows_per_cycle: int = 1,
+    own_queues: int = OWN_QUEUES,
 ) -> DataFrame:
     """Tokenize (doc_id, source, text) rows, end each with `end_id`, and cut them into windows.
 
@@ -132,7 +155,8 @@ def pack_documents(
     tokens. When a source runs dry, the others fill its place in proportion. More
     `windows_per_cycle` give longer pieces, and the mixture then holds over that many windows.
     Queues are in order of id, whatever the partitioning, and a large source is spread over many
-    tasks.
+    tasks. Without `weights`, any sources beyond the `own_queues` largest share one queue, which
+    gets their joint share of every window.
 
     A null or empty text is just `end_id`, and a long one spans windows. A null source is a source,
     and null ids come last. Repeated rows are each packed, equal ids in the order of a hash. Other
@@ -145,22 +169,13 @@ def pack_documents(
             "*", "xxhash64(ids) AS digest", "monotonically_increasing_id() AS serial"
         )
     )
-    totals = aggregate(tokenized, ["source"], tokens="sum(doc_tokens)")
-    totals = dict(totals.orderBy("source").limit(MAX_SOURCES + 1).collect())
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"A mixture has at most {MAX_SOURCES} sources; group them first")
-    weights = totals if weights is None else weights
-    if unweighted := [source for source in totals if not weights.get(source, 0) > 0]:
-        raise ValueError(f"Every source needs a positive weight: {unweighted}")
-    schedule = RoundRobin(
-        list(totals.values()), [weights[source] for source in totals], window * windows_per_cycle
-    )
-    sources = pa.array(list(totals), pa.string())
+    sources, totals, shares = _queues(tokenized, weights, own_queues)
+    schedule = RoundRobin(totals, shares, window * windows_per_cycle)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "ids"):
             sizes = batch["doc_tokens"].to_numpy()
-            queue = pc.index_in(batch["source"], sources).to_numpy()
+            queue = batch["queue"].to_numpy()
             first = batch["queued"].to_numpy() - sizes
             doc, start, place = schedule.pieces(queue, first, sizes, window)
             ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), stored_as).astype("<u4")
@@ -176,10 +191,16 @@ def pack_documents(
                 }
             )
 
-    queued = running_totals(
-        tokenized.drop("ids"), ["source"], ["doc_id", "digest"], queued="doc_tokens"
+    numbers = docs.sparkSession.range(1).select(
+        F.posexplode(constant_array(sources, "string")).alias("queue", "owner")
+    )
+    waiting = (
+        tokenized.join(F.broadcast(numbers), F.expr("source <=> owner"), "left")
+        .select("serial", "queue", "doc_id", "digest", "doc_tokens")
+        .fillna({"queue": len(sources)})
     )
-    return tokenized.join(queued.select("serial", "queued"), "serial").mapInArrow(
+    queued = running_totals(waiting, ["queue"], ["doc_id", "digest"], queued="doc_tokens")
+    return tokenized.join(queued.select("serial", "queue", "queued"), "serial").mapInArrow(
         cut,
         "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint,"
         " sequence_id bigint, offset bigint, ids binary",
