@@ -65,6 +65,35 @@ def test_text_keys(spark, database):
     assert rows_of(database.read(DIM_LOCATION, stores.columns)) == [("7", "New")]
 
 
+def test_text_keys_are_exact_and_an_update_keeps_the_creation_time(spark, database):
+    keys = sorted(["a", "A", "a ", "a  ", "", "饺" * 40_000])
+    for year in (2024, 2025):
+        stores = spark.createDataFrame([(key,) for key in keys], ["location_id"]).selectExpr(
+            "*", f"'{year}' AS location_name", f"TIMESTAMP '{year}-06-01' AS created_at"
+        )
+        database.publish(DIM_LOCATION, stores)
+    published = database.read(DIM_LOCATION, stores.columns)
+    assert rows_of(published, "location_id", "location_name", "year(created_at)") == [
+        (key, "2025", 2024) for key in keys
+    ]
+
+
+def test_a_refused_fact_takes_back_the_dimensions_sent_with_it(spark, database):
+    def tables(name, order_id):
+        return {
+            DIM_LOCATION: spark.sql(f"SELECT '7' AS location_id, '{name}' AS location_name"),
+            FACT_ORDER: spark.sql(f"SELECT {order_id} AS order_id"),
+        }
+
+    database.publish_together(tables("Old", 1))
+    with database.transaction() as execute:
+        execute('ALTER TABLE "fact_order" ADD CHECK ("order_id" < 10)')
+    with pytest.raises(Py4JJavaError):
+        database.publish_together(tables("New", 10))
+    assert rows_of(database.read(DIM_LOCATION, ["location_name"])) == [("Old",)]
+    assert rows_of(database.read(FACT_ORDER, ["order_id"])) == [(1,)]
+
+
 def test_a_failed_run_leaves_the_table_as_it_was(database):
     publish(database, (1, JANUARY, "a"))
     with database.transaction() as execute:

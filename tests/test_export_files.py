@@ -16,6 +16,7 @@ from tillhouse.reports import quality
 from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.export_files import ExportTree
 from tillhouse.sources.layouts import DAILY_RECORDS, HOUSE_ACCOUNTS, ITEMS, ORDERS, PAYMENTS
+from tillhouse.warehouse import raw
 
 
 @pytest.fixture
@@ -217,3 +218,29 @@ def test_selections_and_columns_reach_the_scan(spark, sample_dir, configure):
 def test_generated_readers_are_short_enough_for_the_jvm_to_compile(spark, odd_dir, capsys, layout):
     open_export_files(spark, odd_dir).rows(layout).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("large_file_bytes", [2**20, 12])
+def test_raw_records_are_untouched_at_any_file_size(spark, tmp_path, warehouse, large_file_bytes):
+    text = 'Odd,Id\n N/A ,""\n1,2,3\n\n"a\n""b"""\n' + "".join(f"x,{n}\n" for n in range(9))
+    root = write_tree(tmp_path, {"1/20250110/CashEntries.csv": text, "1/20250110/copy.csv": text})
+    raw.stage(warehouse, ExportTree(spark, root, large_file_bytes))
+    stored = warehouse.read(raw.RAW_EXPORTS)
+    assert rows_of(stored.select("kind", "column_names").distinct()) == [
+        ("CashEntries", ["Odd", "Id"])
+    ]
+    assert rows_of(stored, "line_no", "cells", "in_preview") == [
+        (1, [" N/A ", ""], True),
+        (3, ['a\n"b"', None], True),
+        *((4 + n, ["x", str(n)], n < 3) for n in range(9)),
+    ]
+
+
+def test_staging_a_file_again_replaces_its_rows_and_no_others(spark, tmp_path, warehouse):
+    files = {f"{store}/20250110/OrderDetails.csv": "Order Id\n1\n1\n" for store in "12"}
+    root = write_tree(tmp_path, files)
+    assert loads.stage_raw_exports(spark, root, warehouse=warehouse).count() == 4
+    write_tree(tmp_path, {"1/20250110/OrderDetails.csv": "Order Id\n3\n"})
+    assert loads.stage_raw_exports(spark, root, warehouse=warehouse, location_id="1").count() == 1
+    stored = rows_of(warehouse.read(raw.RAW_EXPORTS), "location_id", "cells")
+    assert stored == [("1", ["3"]), ("2", ["1"]), ("2", ["1"])]

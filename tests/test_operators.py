@@ -13,7 +13,7 @@ from tests.builders import physical_plan, rows_of
 from tillhouse.operators import cooccurrence, filters, joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.grouping import aggregate, top_per_group
-from tillhouse.operators.intervals import covering_span, split_by_hour
+from tillhouse.operators.intervals import count_overlaps, covering_span, join_nearest, split_by_hour
 from tillhouse.operators.joins import flag_matches, skew_join
 from tillhouse.operators.running import running_totals
 from tillhouse.operators.store_days import StoreDays
@@ -219,3 +219,44 @@ def test_guest_search_is_literal(spark):
         ("a.", 2),
         ("x1", 1),
     ]
+
+
+def test_overlaps_are_counted_without_forming_pairs(spark, configure):
+    configure(MANY_PARTITIONS)
+    chance = Random(11)
+    spans = [
+        (n, chance.choice("aaab"), starts, starts + chance.randint(-1, 6))
+        for n, starts in enumerate(chance.choices(range(300), k=400))
+    ]
+    sound = [span for span in spans if span[2] < span[3]]
+    expected = [
+        (n, sum(who == other and starts < b and a < ends for _, other, a, b in sound) - 1)
+        for n, who, starts, ends in sound
+    ]
+    table = spark.createDataFrame(spans, ["n", "who", "starts", "ends"])
+    assert rows_of(count_overlaps(table, "n", ["who"])) == expected
+
+
+def test_the_nearest_event_is_found_on_either_side_of_a_stretch(spark):
+    chance, seconds = Random(12), [None, *range(-200, 200)]
+    moments, events = (
+        [(n, chance.choice([*"aaab", None]), chance.choice(seconds)) for n in range(size)]
+        for size in (900, 150)
+    )
+
+    def nearest(who, second):
+        fitting = [
+            (abs(at - second), n)
+            for n, other, at in events
+            if None not in (who, second, at) and who == other and abs(at - second) <= 3
+        ]
+        return min(fitting)[1] if fitting else None
+
+    joined = join_nearest(
+        spark.createDataFrame(moments, "moment int, who string, second bigint"),
+        spark.createDataFrame(events, "found int, who string, second bigint"),
+        ["who"],
+        within=3,
+        tie="found",
+    )
+    assert rows_of(joined, "moment", "found") == [(n, nearest(*rest)) for n, *rest in moments]

@@ -16,6 +16,7 @@ from tillhouse.plans.guests import guest_directory
 from tillhouse.reports import chain, dashboards, guests, marketing, sales
 from tillhouse.sources.guest_program import MESSAGES_SCHEMA
 from tillhouse.sources.layouts import ITEMS, ORDERS, SHIFTS
+from tillhouse.sources.report_files import ReportFolder
 from tillhouse.warehouse.load import Load
 
 # Made-up guests: id, restaurant, day in 2025, amount, tip percent, type and dishes.
@@ -308,3 +309,35 @@ def test_one_guests_page_reads_only_their_rows(spark, odd_dir, executed, plan):
 def test_recent_orders_do_not_read_the_dishes(spark, odd_dir, executed):
     recent_orders(spark, odd_dir)
     assert "guest_order_id" in executed[0] and "item_names" not in executed[0]
+
+
+def test_a_guests_page_is_the_same_alone_and_among_all(
+    spark, restaurants, profiles, orders, tmp_path, executed
+):
+    sent = [
+        *[(1, 1, "Winter", "SMS", date(2024, 12, 29), "OPENED")] * 2,
+        (2, 1, None, "Email", date(2025, 3, 1), "OPENED"),
+        (3, 1, "Spring", "Email", date(2025, 3, 1), "SENT"),
+    ]
+    ReportFolder(spark, str(tmp_path)).write(
+        **{
+            "restaurants.parquet": restaurants,
+            "guest_profiles.parquet": profiles.selectExpr(
+                "* EXCEPT (loyalty_points)", "int(loyalty_points)"
+            ),
+            "guest_orders.parquet": orders,
+            "campaign_messages.parquet": spark.createDataFrame(sent, MESSAGES_SCHEMA),
+        }
+    )
+    regular, _, idle = rows_of(guest_plans.guest_pages(spark, str(tmp_path)))
+    assert regular[:9] == (1, "Ann Test", "Quay", 3, 91, 31, ["a", "b"], [0, 1, 2], -10)
+    assert regular[9:] == ("Email", 2 / 3, Decimal("40.90"), 7)
+    assert idle == (3, "Cy Test", "Quay", 0, 0, None, [], [], None, None, None, 0, None)
+
+    executed.clear()
+    page = tmp_path / "page"
+    alone = guest_plans.guest_pages(spark, str(tmp_path), customer_id=1, output_dir=str(page))
+    assert rows_of(alone) == [regular]
+    assert rows_of(spark.read.parquet(str(page / "messages")), "message_id") == [(1,), (2,), (3,)]
+    scans = [line for line in "\n".join(executed).splitlines() if "guest_orders.parquet" in line]
+    assert scans and all("EqualTo(customer_id,1)" in scan for scan in scans)

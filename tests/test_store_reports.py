@@ -32,7 +32,7 @@ def report(spark, delivered):
 
 
 def at(time: str, day: int = 10) -> str:
-    return f"2025-01-{day} {time}:00"
+    return f"2025-01-{day:02} {time}:00"
 
 
 def test_mixes_rank_ties_by_name_and_leave_out_missing_labels(deliver, report):
@@ -330,3 +330,89 @@ def test_a_preset_counts_from_each_stores_own_newest_day(deliver, report):
         deliver(ORDERS, "", (1,), store=store, day=day)
     days = report(sales.sales_summary, "location_id business_date", preset="past_week")
     assert days == [("1", MARCH), ("2", JANUARY)]
+
+
+def test_timesheets_count_overlaps_across_stores_and_weeks(deliver, report):
+    columns = "employee_id employee_name clock_in clock_out payable_hours wage non_cash_tips"
+    deliver(ORDERS, "", (1,))
+    deliver(
+        SHIFTS,
+        columns,
+        (1, 7, "Test, Ann", at("08:00"), at("12:00"), "0.25", "0.01", "3"),
+        (2, 7, None, at("12:00"), at("09:00", 13), "0.25", "0.01"),
+        (3, 7, None, at("10:00"), at("10:00"), "2", None),
+        (4, 8, None, at("08:00"), None),
+        (5, None, "Test, Bo", at("08:00"), at("12:00")),
+    )
+    monday = date(2025, 1, 13)
+    deliver(ORDERS, "", (2,), store="2", day=monday)
+    deliver(SHIFTS, columns, (6, 7, None, at("08:59", 13), at("10:00", 13)), store="2", day=monday)
+    assert report(operations.employee_timesheets) == [
+        ("7", date(2025, 1, 6), "Test, Ann", 3, 1, Decimal("2.5"), 0, 3, Decimal("0.01"), 1, 1),
+        ("7", monday, "Test, Ann", 1, 1, 0, 0, 0, 0, 0, 1),
+        ("8", date(2025, 1, 6), None, 1, 1, 0, 0, 0, 0, 1, 0),
+    ]
+
+
+def test_a_ticket_takes_the_nearest_order_that_lists_its_check(deliver, report):
+    deliver(
+        ORDERS,
+        "checks opened_at dining_option",
+        (5, "7, 16,x,7.0,", at("10:00"), "Bar"),
+        (4, "7", at("12:00"), "To go"),
+        (3, "7", at("11:00")),
+        (3, "9", None),
+    )
+    deliver(
+        TICKETS,
+        "check_number fired_at bumped_at",
+        (1, "7", at("11:00"), at("11:30")),
+        (2, "7", at("10:59"), None),
+        (3, "16", at("22:00", 9), at("10:01")),
+        (4, "16", at("22:01"), at("22:05")),
+        (5, "9", at("11:00")),
+        (6, None, None),
+    )
+    columns = "kitchen_event_id order_id dining_option order_checks wait_seconds"
+    assert report(operations.kitchen_ticket_orders, columns) == [
+        (1, 4, "To go", 1, -1800),
+        (2, 5, "Bar", 2, None),
+        (3, 5, "Bar", 2, 60),
+        *((ticket, None, None, None, None) for ticket in (4, 5, 6)),
+    ]
+
+
+def test_a_corrected_line_is_closed_in_its_last_month(spark, deliver, report, warehouse, tmp_path):
+    columns = "gross_price discount net_price tax sales_category voided tax_exempt is_deferred"
+    deliver(ORDERS, "", (1,))
+    deliver(
+        ITEMS,
+        columns,
+        (1, "10", "1", "9", "0.9", "Food", None, None, "true"),
+        (2, "5", None, "5", "0", None, "false", "true"),
+        (3, "7", "0", "7", "0.7", "Food", "true", "true"),
+        (4, "99", "0", "99", "9", "Food"),
+    )
+    deliver(
+        PAYMENTS,
+        "status total tip gratuity refund_amount refund_tip_amount",
+        (1, None, "20", "2", "1", "4", None),
+        (2, "CAPTURED", "10", None, None, "0", "5"),
+        (3, "VOIDED", "8", "1", "1", "8", "1"),
+        (4, "DENIED", "50"),
+    )
+    deliver(ORDERS, "", (2,), day=FEBRUARY)
+    deliver(ITEMS, columns, (4, "3", "0", "3", "0", "Food"), day=FEBRUARY)
+    tax = Decimal("0.9")
+    january = ("1", date(2025, 1, 1), 15, 1, 14, tax, 5, 9, 7, 30, 2, 1, 4, 26, 8)
+    february = ("1", date(2025, 2, 1), 3, 0, 3, *[0] * 10)
+    assert report(operations.monthly_close, month=JANUARY, output_dir=str(tmp_path)) == [january]
+    categories = spark.read.parquet(str(tmp_path / "categories"))
+    assert rows_of(categories, "sales_category", "net_sales", "tax") == [
+        ("Food", 9, tax),
+        (None, 5, 0),
+    ]
+
+    report(star_schema.fact_order_item, warehouse=warehouse)
+    assert report(operations.monthly_close, warehouse=warehouse, month=FEBRUARY) == [february]
+    assert report(operations.monthly_close, warehouse=warehouse, location_id="2") == []

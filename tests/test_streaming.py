@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import FEBRUARY, JANUARY, MARCH, rows_of, write_tree
+from tillhouse.plans.streams import incremental_modifiers
 from tillhouse.sources.export_files import ExportTree
 from tillhouse.sources.exports import stream_rows
 from tillhouse.sources.landing import stream_table
@@ -207,3 +208,23 @@ def test_late_files_change_only_the_modifiers_that_they_must(spark, warehouse, t
     second = modifiers + "1,9,5,Hot\n"
     renamed = arrive(20250102, OrderDetails=order, ModifiersSelectionDetails=second)
     assert renamed == [("Hot", 3, created), ("Warm", 1, created)]
+
+
+def test_late_dish_lines_remove_a_modifier_or_hand_it_back_to_an_earlier_day(spark, tmp_path):
+    header = "Modifier Id,Item Selection Id,Master Id,Modifier\n"
+    files = {
+        "1/20250201/OrderDetails.csv": "Order Id\n1\n",
+        "1/20250201/ModifiersSelectionDetails.csv": header + "1,20,5,Mild\n3,20,7,Warm\n",
+        "1/20250301/OrderDetails.csv": "Order Id\n2\n",
+        "1/20250301/ModifiersSelectionDetails.csv": header + "1,99,5,Hot\n2,99,6,Cold\n",
+        "1/20250301/ItemSelectionDetails.csv": "Item Selection Id\n30\n",
+    }
+    outcomes = incremental_modifiers(spark, write_tree(tmp_path, files))
+    assert rows_of(outcomes, "row_key", "outcome", "modifier_name") == [
+        ("1", "changed", "Mild"),
+        ("2", "removed", None),
+        ("3", "unchanged", "Warm"),
+        ("5", "changed", "Mild"),
+        ("6", "removed", None),
+        ("7", "unchanged", "Warm"),
+    ]
