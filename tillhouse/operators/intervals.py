@@ -55,7 +55,7 @@ def covering_span(
 
 
 def count_overlaps(spans: DataFrame, key: str, on: Sequence[str]) -> DataFrame:
-    """For the `key` of each non-empty span, how many `others` with the same `on` share time with it.
+    """For each non-empty span's `key`, how many `others` with the same `on` share time with it.
 
     Those are the spans that open before it ends, less those that have closed when it starts. Both
     are running counts, so no pairs are formed and a large group is spread over many tasks.

@@ -48,7 +48,7 @@ def employee_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def kitchen_ticket_orders(
     spark: SparkSession, data_dir: str, *, hours: int = kitchen.MATCH_HOURS
 ) -> DataFrame:
-    """Each kitchen ticket's order, found by check number and time, and how long the guest waited."""
+    """Each kitchen ticket's order, found by check number and time, and the guest's wait."""
     exports = open_exports(spark, data_dir).staged([ORDERS, TICKETS])
     checks = kitchen.order_checks(exports.cells(ORDERS))
     return kitchen.ticket_orders(Batch(exports).stored(TICKETS), checks, hours)
