@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -25,6 +26,11 @@ def test_first_pass():
     assert labels == [Label.GOOD, Label.NEARLY_GOOD, Label.DOUBTFUL, *[Label.BAD] * 3]
 
 
+def test_punctuation_hides_no_stop_word_and_is_no_word_itself():
+    page = read_page(f"<p>{LONG.replace(' ', '! ')}<p>{'* ' * 100}")
+    assert [classify(block) for block in page.blocks] == [Label.GOOD, Label.BAD]
+
+
 def test_short_blocks_of_a_bare_page_follow_their_neighbors():
     page = f"""<div>Log in</div>{LINKS}<div>Weather</div>{LINKS}<h2>Soup</h2>
         <div><p>{LONG}</p><p>Really.</p><p>{LONG}</p><p>Enjoy.</p></div>
@@ -48,13 +54,36 @@ def test_what_surrounds_or_interrupts_an_article_goes():
     ]
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="layout sidebar-left">', "<nav>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_furniture_around_the_whole_page_is_looked_through(wrapper, tag):
+    page = f"""{wrapper}{LINKS}<{tag}><h1>Soup</h1><p>{LONG}</p>
+        <div class="userComments"><p>{LONG}</p></div></{tag}><aside>{LONG}</aside>"""
+    assert main_text(page) == f"Soup\n\n{LONG}"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    page = f"""<header><h1>Site</h1><p>{LONG}</p></header><div class="cookieNotice">{LONG}</div>
+        <section id="comments"><article><p>{LONG}</p></article></section>"""
+    assert main_text(page) == ""
+
+
+def test_paragraphs_without_stop_words_stay_beside_good_siblings():
+    kept = [KEYWORDS, LONG, "© The cook", LONG, KEYWORDS]
+    article = "".join(f"<p>{text}</p>" for text in kept)
+    page = f'<div>{article}<p><a href="/">{SENTENCE}</a></p><p>© Site</p></div><p>{KEYWORDS}</p>'
+    assert main_text(page).split("\n\n") == kept
+
+
 def test_references_white_space_and_inline_markup():
     page = """<MAIN><P title="a > b">  Fish&nbsp;&amp;\n<B>chi</b>ps &lt;b&gt; &#x1F600; 1 < 2
         <!-- <p>no</p> --><br>same<br> <br>next<ul><li>one<li>two</ul></i><svg/>last"""
     assert main_text(page) == "Fish & chips <b> 😀 1 < 2 same\n\nnext\n\none\n\ntwo\n\nlast"
 
 
-@pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</b>", "&#"])
+@pytest.mark.parametrize(
+    "junk", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</b>", "&#", "<form><h1>"]
+)
 def test_endlessly_broken_markup_takes_linear_time(junk):
     assert main_text(f"<p>{LONG}</p>{junk * 100_000}").startswith(LONG)
 
@@ -86,3 +115,13 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     pages = rows_of(plans.read_table(spark, sample_dir, "pages"), "page_id", "html")
     extracted = rows_of(plans.page_texts(spark, sample_dir), "page_id", "text", "n_chars")
     assert extracted == [(n, article(html), len(article(html))) for n, html in pages]
+
+
+def test_the_rules_alone_find_the_articles_of_pages_stripped_of_telling_markup(spark, sample_dir):
+    wanted, found = Counter(), Counter()
+    for page, html in rows_of(plans.read_table(spark, sample_dir, "pages"), "page_id", "html"):
+        bare = re.sub(r"<(/?)(?:article|div|footer|nav)\b[^>]*>", r"<\1div>", html)
+        wanted.update((page, word) for word in main_text(html).split())
+        found.update((page, word) for word in main_text(bare).split())
+    assert (wanted & found).total() > 0.95 * wanted.total()
+    assert (wanted & found).total() > 0.99 * found.total()

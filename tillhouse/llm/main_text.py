@@ -7,11 +7,14 @@ blocks left in doubt inherit from their nearest decided neighbors.
 Markup narrows the field beforehand: what it names as navigation, advert or comment is set aside,
 and if it marks an article, only that is judged. The edges of a marked article count as good
 neighbors, where those of a bare page count as bad, so tables, verse and unknown languages in it are
-kept.
+kept. If that leaves no text, the markup may have misled: a form or a layout can wrap the whole
+page, and so does a menu that is never closed. The page is then read again, without setting aside
+what holds its main heading.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence, Set
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.markup import HEADINGS, Block, Region, read_page
+from tillhouse.llm.markup import HEADINGS, Block, Page, Region, read_page
 
 # Common function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -35,6 +38,7 @@ STOP_WORDS = frozenset(
     al como con del el ella este fue ha las lo los más no o para pero por su sus una y ya
     """.split()
 )
+_WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,21 @@ class Label(Enum):
     BAD = auto()
 
 
+def _is_link_list(block: Block, rules: Rules) -> bool:
+    marked = block.region > Region.UNMARKED
+    most_links = rules.link_density_in_article if marked else rules.link_density
+    return block.link_chars > most_links * len(block.text) and block.tag != "h1"
+
+
 def classify(block: Block, rules: Rules = Rules()) -> Label:
     """The first pass."""
     marked = block.region > Region.UNMARKED
-    most_links = rules.link_density_in_article if marked else rules.link_density
-    if block.link_chars > most_links * len(block.text) and block.tag != "h1":
-        return Label.BAD
-    if not marked and "©" in block.text:
+    if _is_link_list(block, rules) or not marked and "©" in block.text:
         return Label.BAD
     if len(block.text) < rules.short:
         return Label.DOUBTFUL
-    words = block.text.lower().split()
-    density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    words = _WORD.findall(block.text.lower())
+    density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if density >= rules.many_stop_words and len(block.text) >= rules.long:
         return Label.GOOD
     if density >= rules.few_stop_words:
@@ -78,6 +85,31 @@ def classify(block: Block, rules: Rules = Rules()) -> Label:
     return Label.DOUBTFUL if marked else Label.BAD
 
 
+def _reopen_paragraphs(
+    blocks: Sequence[Block], labels: Sequence[Label], rules: Rules
+) -> list[Label]:
+    """Put back in doubt a paragraph that only its wording speaks against, if a sibling is good.
+
+    Lists of figures and quotations in other languages have few stop words. A copyright line needs
+    good siblings on both sides, because at the end it is the page's own.
+    """
+    first_good, last_good = {}, {}
+    for number, (block, label) in enumerate(zip(blocks, labels)):
+        if label is Label.GOOD and block.tag == "p":
+            first_good.setdefault(block.parent, number)
+            last_good[block.parent] = number
+
+    def reopened(number: int, block: Block) -> bool:
+        if block.tag != "p" or block.parent not in first_good or _is_link_list(block, rules):
+            return False
+        return "©" not in block.text or first_good[block.parent] < number < last_good[block.parent]
+
+    return [
+        Label.DOUBTFUL if label is Label.BAD and reopened(number, block) else label
+        for number, (block, label) in enumerate(zip(blocks, labels))
+    ]
+
+
 def _nearest_decided(labels: Sequence[Label], order: Iterable[int]) -> dict[int, int | None]:
     """For each block, the last good or bad one met before it in `order`."""
     nearest, last = {}, None
@@ -115,20 +147,27 @@ def inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> list[bool]:
     return [kept(number) for number in numbers]
 
 
-def main_text(html: str, rules: Rules = Rules()) -> str:
-    """The kept blocks of the most promising region that has any, joined by blank lines."""
-    page = read_page(html)
+def _kept_text(page: Page, rules: Rules) -> str:
     for region in (Region.ARTICLE, Region.MAIN, Region.UNMARKED):
         blocks = [block for block in page.blocks if block.region is region]
         labels = [classify(block, rules) for block in blocks]
         if Label.GOOD not in labels:
             # A brief page has no long paragraph for the others to lean on.
             labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
+        labels = _reopen_paragraphs(blocks, labels, rules)
         if texts := [block.text for block, kept in zip(blocks, inherit(blocks, labels)) if kept]:
             return "\n\n".join(texts)
     return ""
 
 
+def main_text(html: str, rules: Rules = Rules()) -> str:
+    """The kept blocks of the most promising region that has any, joined by blank lines."""
+    page = read_page(html)
+    if (text := _kept_text(page, rules)) or not page.wrappers:
+        return text
+    return _kept_text(read_page(html, page.wrappers), rules)
+
+
 def extract_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add the `text` of each row's whole `html`, without any shuffle.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 from enum import IntEnum
 from typing import NamedTuple
@@ -32,11 +33,15 @@ class Block(NamedTuple):
 
 @dataclass
 class Page:
-    """A page's visible blocks, and the name and attributes of each tag that refers elsewhere."""
+    """A page's visible blocks, and the name and attributes of each tag that refers elsewhere.
+
+    `wrappers` are the numbers of the elements that look like furniture but hold a main heading.
+    """
 
     title: str = ""
     blocks: list[Block] = field(default_factory=list)
     references: list[tuple[str, str]] = field(default_factory=list)
+    wrappers: set[int] = field(default_factory=set)
 
 
 # HTML elements, by what they mean for text.
@@ -73,6 +78,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_CAMEL_CASE_JOINT = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{3})")
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Classes such as "has-sidebar" or "tag-cookies" describe a page, not the element's purpose.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
@@ -88,13 +94,13 @@ def attributes(text: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}
 
 
-def _region(tag: str, attribute_text: str, outer: Region) -> Region:
+def _region(tag: str, attribute_text: str, outer: Region, is_wrapper: bool) -> Region:
     """The region inside an element that opens in `outer`."""
     if outer is Region.HIDDEN or tag in _HIDDEN_TAGS:
         return Region.HIDDEN
     furniture, is_header, role = tag in _FURNITURE_TAGS, tag == "header", tag
     if attribute_text and tag not in ("html", "body", "a"):
-        named = attributes(attribute_text.lower())
+        named = attributes(_CAMEL_CASE_JOINT.sub("-", attribute_text).lower())
         if "hidden" in named or "display:none" in named.get("style", "").replace(" ", ""):
             return Region.HIDDEN
         role = named.get("role", tag)
@@ -104,6 +110,7 @@ def _region(tag: str, attribute_text: str, outer: Region) -> Region:
             words = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels))
             furniture |= not _FURNITURE_WORDS.isdisjoint(words)
             is_header |= not _PAGE_HEADERS.isdisjoint(labels.split())
+    furniture &= not is_wrapper
     # An article's own header holds its title.
     furniture |= is_header and outer <= Region.UNMARKED
     if role == "main":
@@ -116,6 +123,7 @@ def _region(tag: str, attribute_text: str, outer: Region) -> Region:
 class _Element(NamedTuple):
     """An open element, with the tag, number and parent of the innermost block at or around it."""
 
+    number: int
     tag: str
     region: Region
     block_tag: str
@@ -126,12 +134,13 @@ class _Element(NamedTuple):
 class _Reader:
     """Follows the open elements and gathers the text between block boundaries."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Set[int]) -> None:
         self.page = Page()
-        self._stack = [_Element("", Region.UNMARKED, "", 0, 0)]
+        self._wrappers = wrappers
+        self._stack = [_Element(0, "", Region.UNMARKED, "", 0, 0)]
         self._open: Counter[str] = Counter(a=0, p=0)
         self._pieces: list[str] = []
-        self._link_chars = self._blocks_opened = 0
+        self._link_chars = self._opened = 0
         self._after_break = False
 
     def text(self, text: str) -> None:
@@ -145,7 +154,7 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                _, region, tag, _, parent = self._stack[-1]
+                *_, region, tag, _, parent = self._stack[-1]
                 self.page.blocks.append(Block(text, self._link_chars, tag, region, parent))
             self._pieces, self._link_chars = [], 0
 
@@ -166,11 +175,20 @@ class _Reader:
         if tag in _VOID_TAGS or tag in _HIDDEN_TAGS and attribute_text.endswith("/"):
             return
         outer = self._stack[-1]
-        self._blocks_opened += 1
-        place = (tag, self._blocks_opened, outer.block) if tag in _BLOCK_TAGS else outer[2:]
-        self._stack.append(_Element(tag, _region(tag, attribute_text, outer.region), *place))
+        self._opened += 1
+        place = (tag, self._opened, outer.block) if tag in _BLOCK_TAGS else outer[-3:]
+        region = _region(tag, attribute_text, outer.region, self._opened in self._wrappers)
+        if tag == "h1":
+            self._note_wrappers()
+        self._stack.append(_Element(self._opened, tag, region, *place))
         self._open[tag] += 1
 
+    def _note_wrappers(self) -> None:
+        for element in reversed(self._stack):
+            if element.region is not Region.FURNITURE or element.number in self.page.wrappers:
+                break
+            self.page.wrappers.add(element.number)
+
     def close(self, tag: str) -> None:
         """Close the innermost such element and all left open inside it. A stray end tag is idle."""
         if self._open[tag]:
@@ -182,9 +200,12 @@ class _Reader:
                 self._open[closed] -= 1
 
 
-def read_page(source: str) -> Page:
-    """Split any text, however broken as HTML. References are decoded and white space collapsed."""
-    reader = _Reader()
+def read_page(source: str, wrappers: Set[int] = frozenset()) -> Page:
+    """Split any text, however broken as HTML. References are decoded and white space collapsed.
+
+    The elements in `wrappers`, from an earlier reading, are not taken for furniture.
+    """
+    reader = _Reader(wrappers)
     *parts, tail = _MARKUP.split(source)
     for text, raw_tag, raw_text, closing, tag, attribute_text in zip(*[iter(parts)] * 6):
         if text:
