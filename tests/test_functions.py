@@ -43,6 +43,10 @@ READINGS = {
         " 01:02:03 ": 3723,
         "-1:30:00": -1800,
         "0:75:+5": 4505,
+        f" {10**50}:{-60 * 10**50 + 2}:+5 ": 125,
+        f"-{10**20}:0:{3600 * 10**20 - 2**31}": -(2**31),
+        f"-{10**20}:0:{3600 * 10**20 + 2**31}": None,
+        "0" * 5000 + "1:-0:" + "0" * 20: 3600,
         **dict.fromkeys(["12:07", "1:02:03:04", "00:12:07.5", "600000:00:00", "9" * 40 + ":0:0"]),
     },
 }
@@ -67,6 +71,10 @@ def test_cells_are_read_by_their_form(spark, configure, cell, ansi):
         (cells.read_folder_date("'20240229'"), date(2024, 2, 29)),
         (cells.read_folder_date("'20250229'"), None),
         (cells.read_folder_date("'2025031'"), None),
+        (cells.count_listed("' 7, 16,2.0 '"), 3),
+        (cells.count_listed("'41'"), 1),
+        (cells.count_listed("'7,'"), None),
+        (cells.count_listed("'N/A'"), None),
         (display.dollars("-1204.5BD"), "$-1,204.50"),
         (display.dollars("2.50BD", 0), "$2"),
         (display.dollars("1003.50BD", 0), "$1,004"),

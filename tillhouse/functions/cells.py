@@ -47,8 +47,9 @@ _VANISHING = rf"(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d++|{'|'.join(_OUTRUN)})"
 VANISHING_FORM = f"[+-]?{_VANISHING}"
 DECIMAL_FORM = rf"[+-]?(?:{_MANTISSA}|(?!{_VANISHING}){_MANTISSA}[eE][+-]?0*\d{{1,9}})"
 WHOLE_FORM = r"[+-]?\d++(?:\.0*+)?"
-# The parts of a duration are limited to lengths that cannot overflow the arithmetic.
-DURATION_FORM = r"[+-]?0*\d{1,15}:[+-]?0*\d{1,15}:[+-]?0*\d{1,15}"
+DURATION_FORM = r"[+-]?\d++:[+-]?\d++:[+-]?\d++"
+# Parts this short cannot overflow a bigint.
+_SHORT_DURATION_FORM = r"[+-]?\d{1,15}:[+-]?\d{1,15}:[+-]?\d{1,15}"
 TIME_FORMS = {
     "M/d/[yyyy][yy] h:mm a": r"\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)? \d\d?:\d\d [AP]M",
     "yyyy-MM-dd HH:mm:ss": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
@@ -99,12 +100,34 @@ def read_time(cell: str) -> str:
     return from_seconds(f"unix_seconds(CASE WHEN {_fits(cell, form)} THEN {parsed} END)")
 
 
+def _seconds_digit_by_digit(cell: str) -> str:
+    """A duration whose parts are too long for any number type, yet may cancel each other.
+
+    The parts are added up in each decimal place, and the places then from the left. A total beyond
+    2 ** 40 can never return to the range of an int, so it is held there.
+    """
+    digits = "split(lpad(trim(LEADING '+-' FROM _part), size(_places), '0'), '')"
+    add = "(_place, _digit) -> 60 * _place + IF(startswith(_part, '-'), -1, 1) * INT(_digit)"
+    places = f"""aggregate(split(trim({cell}), ':'), transform(split({cell}, ''), _sign -> 0),
+        (_places, _part) -> zip_with(_places, {digits}, {add}))"""
+    carry = f"(_total, _place) -> greatest(least(10 * _total + _place, {2**40}), {-(2**40)})"
+    return f"aggregate({places}, 0L, {carry})"
+
+
 def read_duration(cell: str) -> str:
     """Seconds in `hours:minutes:seconds`. Parts may be signed and are not range-checked."""
     hours, seconds = (f"BIGINT(substring_index({cell}, ':', {end}))" for end in (1, -1))
     minutes = f"BIGINT(substring_index(substring_index({cell}, ':', 2), ':', -1))"
     length = f"3600 * {hours} + 60 * {minutes} + {seconds}"
-    return f"CASE WHEN {_fits(cell, DURATION_FORM)} THEN try_cast({length} AS int) END"
+    short = f"WHEN {_fits(cell, _SHORT_DURATION_FORM)} THEN {length}"
+    long = f"WHEN {_fits(cell, DURATION_FORM)} THEN {_seconds_digit_by_digit(cell)}"
+    return f"try_cast(CASE {short} {long} END AS int)"
+
+
+def count_listed(cell: str) -> str:
+    """How many whole numbers a list such as `7, 16` holds."""
+    is_list = _fits(cell, f"{WHOLE_FORM}(?: *+, *+{WHOLE_FORM})*+")
+    return f"CASE WHEN {is_list} THEN size(split({cell}, ',')) END"
 
 
 def read_folder_date(name: str) -> str:
