@@ -325,6 +325,18 @@ def test_the_chosen_store_reaches_the_scan(spark, delivered, executed, plan):
     assert "EqualTo(location_id,7)" in physical_plan(result)
 
 
+def test_a_listing_can_use_the_twelve_hour_clock(spark, delivered):
+    times = ["2025-03-04 13:05:09", "2025-03-05 00:10:00", "2025-03-09 02:30:00", None]
+    delivered.add(ORDERS, *({"opened_at": time} for time in times))
+    listing = sales.order_listing(spark, str(delivered.folder), twelve_hour=True)
+    assert rows_of(listing, "line_no", "opened_text") == [
+        (1, "Mar 4, 2025 01:05 PM"),
+        (2, "Mar 5, 2025 12:10 AM"),
+        (3, "Mar 9, 2025 02:30 AM"),
+        (4, None),
+    ]
+
+
 def test_a_preset_counts_from_each_stores_own_newest_day(deliver, report):
     for store, day in (("1", JANUARY), ("1", MARCH), ("2", JANUARY)):
         deliver(ORDERS, "", (1,), store=store, day=day)

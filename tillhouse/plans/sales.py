@@ -103,10 +103,16 @@ def revenue_by_year(
 
 
 def order_listing(
-    spark: SparkSession, data_dir: str, *, location_id: str | None = None, preset: str = ALL_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    location_id: str | None = None,
+    preset: str = ALL_DAYS,
+    twelve_hour: bool = False,
 ) -> DataFrame:
     """Every order with its amount and time written for display."""
-    return sales.order_listing(_orders(spark, data_dir, location_id, preset))
+    orders = _orders(spark, data_dir, location_id, preset)
+    return sales.order_listing(orders, twelve_hour=twelve_hour)
 
 
 def search_orders(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.display import date_and_minute, dollars
+from tillhouse.functions.display import clock_time, date_and_minute, dollars, long_date
 from tillhouse.functions.measures import money_total, ratio, ratio_or_zero, total
 from tillhouse.functions.rules import LOAD_ORDER, STORE, STORE_DAY, UNSPECIFIED
 from tillhouse.operators.filters import PRESET_DAYS
@@ -96,8 +96,14 @@ def server_performance(orders: DataFrame, by: Sequence[str] = STORE) -> DataFram
     return rank_within(servers, by, ["revenue DESC", "server_name"], "server_rank")
 
 
-def order_listing(orders: DataFrame) -> DataFrame:
-    """Orders with their amount and opening time written out. Absent columns are left out."""
+def order_listing(orders: DataFrame, *, twelve_hour: bool = False) -> DataFrame:
+    """Orders with their amount and opening time written out. Absent columns are left out.
+
+    A time reads `2025-03-04 13:05`, or with `twelve_hour` `Mar 4, 2025 01:05 PM`.
+    """
+    opened = date_and_minute("opened_at")
+    if twelve_hour:
+        opened = f"concat({long_date('to_date(opened_at)')}, ' ', {clock_time('opened_at')})"
     shown = {name: name for name in LOAD_ORDER} | {
         "check_id": "check_id",
         "server_name": "server_name",
@@ -105,7 +111,7 @@ def order_listing(orders: DataFrame) -> DataFrame:
         "order_source": "order_source",
         "amount": f"coalesce({dollars('amount')}, '') AS amount_text",
         "guest_count": "guest_count",
-        "opened_at": f"{date_and_minute('opened_at')} AS opened_text",
+        "opened_at": f"{opened} AS opened_text",
     }
     return orders.selectExpr(*(column for name, column in shown.items() if name in orders.columns))
 
