@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tests.builders import rows_of
+from tests.builders import physical_plan, rows_of
 from tests.llm.corpus import documents, prose, table
 from tillhouse.llm import decontamination
 
@@ -51,6 +51,15 @@ def test_items_of_every_size_are_found_at_every_offset(spark, entries_per_scan):
     ]
 
 
+def test_no_job_broadcasts_more_than_one_slice_of_a_large_index(spark, executed):
+    benchmark = table(spark, [(1, prose(20, 1))], "item_id bigint, text string")
+    docs = documents(spark, [(1, prose(20, 1))])
+    found = decontamination.find_benchmark_passages(docs, benchmark, entries_per_scan=150)
+    slices = [plan.count("BroadcastHashJoin [block") for plan in (*executed, physical_plan(found))]
+    assert [count for count in slices if count] == [1, 1, 1]
+    assert rows_of(found, *FOUND) == [(1, 1, 0, 20, 1.0)]
+
+
 def test_similarity_weighs_shared_phrases_less_and_rejects_reordered_words(spark):
     stock = "which of the following is true"
     first, second = f"{stock} {prose(54, 1)}", f"{stock} {prose(54, 2)}"

@@ -140,7 +140,9 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, entries_per_scan
             " AS passage",
         )
 
-    return union_all(map(scan, range(scans))).distinct()
+    # In one job, all slices of the index would be broadcast together.
+    earlier = [store(scan(number).distinct()) for number in range(1, scans)]
+    return union_all([*earlier, scan(0)]).distinct()
 
 
 def _similarities(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
