@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 
 import pytest
 
-from tests.builders import FEBRUARY, JANUARY, MARCH, rows_of
+from tests.builders import FEBRUARY, JANUARY, MARCH, physical_plan, rows_of
 from tillhouse.plans.star_schema import fact_house_account_txn
 from tillhouse.sources.layouts import ITEMS, MODIFIERS, ORDERS, PAYMENTS, SHIFTS
 from tillhouse.warehouse import constraints, load, schema, totals
@@ -72,6 +73,20 @@ def test_checks_come_from_both_payments_and_dish_lines(delivered):
     ]
 
 
+def test_a_check_takes_nothing_from_a_side_that_ends_on_an_earlier_day(delivered):
+    for day, (paid, ordered) in {JANUARY: (1, 2), MARCH: (2, 1)}.items():
+        delivered.add(ORDERS, order(1), day=day)
+        delivered.add(PAYMENTS, {"check_id": paid, "amount": "10"}, day=day)
+        lines = (item(1, check_id=ordered, tab_name=name) for name in ("First", "Second"))
+        delivered.add(ITEMS, *lines, day=day)
+    checks = Batch(delivered.exports).table(schema.FACT_CHECK)
+    assert len(re.findall(r"Exchange hashpartitioning\(check_id", physical_plan(checks))) == 2
+    assert rows_of(checks, "check_id", "business_date", "tab_name", "amount") == [
+        (1, MARCH, "First", None),
+        (2, MARCH, None, 10),
+    ]
+
+
 def test_modifiers_need_a_dish_line_unless_the_day_has_none(delivered):
     for day, ids in {JANUARY: [(1, 1), (2, 5), (None, 1)], MARCH: [(3, 5)]}.items():
         delivered.add(ORDERS, order(1), day=day)

@@ -13,6 +13,17 @@ from tillhouse.operators.store_days import StoreDays
 
 _DAY_CHECK = [*STORE_DAY, "check_id"]
 _ON_BOTH_SIDES = ("order_id", "check_number", "tab_name", "dining_option")
+_FROM_FIRST_LINE = ("order_id", "order_number AS check_number", "tab_name", "dining_option")
+# A check's columns from its two sides. Payments know best, and dish lines fill their gaps.
+_RECONCILED = (
+    *(f"coalesce(paid.{name}, ordered.{name}) AS {name}" for name in _ON_BOTH_SIDES),
+    "paid.status",
+    "paid.paid_at",
+    "paid.paid_at AS closed_at",
+    "paid.amount",
+    "paid.tip",
+    "paid.gratuity",
+)
 
 
 def from_payments(payments: DataFrame) -> DataFrame:
@@ -28,24 +39,13 @@ def from_payments(payments: DataFrame) -> DataFrame:
 def from_items(items: DataFrame) -> DataFrame:
     """Each day's checks as their first dish line shows them, numbered like their order."""
     first_lines = first_per_group(items.where("check_id IS NOT NULL"), _DAY_CHECK, ["line_no"])
-    return first_lines.selectExpr(
-        *_DAY_CHECK, "order_id", "order_number AS check_number", "tab_name", "dining_option"
-    )
+    return first_lines.selectExpr(*_DAY_CHECK, *_FROM_FIRST_LINE)
 
 
 def reconcile(payments: DataFrame, items: DataFrame) -> DataFrame:
-    """Each day's checks from either side. Payments know best, and dish lines fill their gaps."""
+    """Each day's checks, from its payments and its dish lines together."""
     paid, ordered = from_payments(payments).alias("paid"), from_items(items).alias("ordered")
-    return paid.join(ordered, _DAY_CHECK, "full").selectExpr(
-        *_DAY_CHECK,
-        *(f"coalesce(paid.{name}, ordered.{name}) AS {name}" for name in _ON_BOTH_SIDES),
-        "status",
-        "paid_at",
-        "paid_at AS closed_at",
-        "amount",
-        "tip",
-        "gratuity",
-    )
+    return paid.join(ordered, _DAY_CHECK, "full").selectExpr(*_DAY_CHECK, *_RECONCILED)
 
 
 def detach_unknown_orders(checks: DataFrame, orders: DataFrame) -> DataFrame:
@@ -61,6 +61,25 @@ def detach_unknown_orders(checks: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def derive(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per check, from the last store-day on which it appears."""
-    latest = last_loaded(reconcile(payments, items), "check_id", STORE_DAY)
-    return detach_unknown_orders(latest, orders)
+    """One row per check, from the last store-day on which it appears.
+
+    Each side is reduced to one row per check before they meet, so the dish lines are shuffled once
+    and the join needs no shuffle of its own. A side counts only if it reaches that last day.
+    """
+
+    def side(checks: DataFrame, name: str) -> DataFrame:
+        day = f"struct({', '.join(STORE_DAY)}) AS {name}_on"
+        return checks.selectExpr("check_id", day, f"struct(*) AS {name}")
+
+    paid = last_loaded(from_payments(payments), "check_id", STORE_DAY)
+    newest = [*(f"{column} DESC" for column in STORE_DAY), "line_no"]
+    first_lines = first_per_group(items.where("check_id IS NOT NULL"), ["check_id"], newest)
+    ordered = first_lines.selectExpr(*STORE_DAY, "check_id", *_FROM_FIRST_LINE)
+    both = side(paid, "paid").join(side(ordered, "ordered"), "check_id", "full")
+    latest = both.selectExpr(
+        "check_id",
+        "greatest(paid_on, ordered_on) AS last_day",
+        "IF(paid_on < ordered_on, NULL, paid) AS paid",
+        "IF(ordered_on < paid_on, NULL, ordered) AS ordered",
+    )
+    return detach_unknown_orders(latest.selectExpr("last_day.*", "check_id", *_RECONCILED), orders)
