@@ -5,7 +5,7 @@ import pytest
 from tests.builders import rows_of, write_tree
 from tillhouse import cli
 from tillhouse.sources.database import embedded_database
-from tillhouse.warehouse.schema import FACT_ORDER
+from tillhouse.warehouse.schema import FACT_ORDER, FACT_ORDER_ITEM_MODIFIER
 
 
 @pytest.fixture
@@ -39,6 +39,22 @@ def test_pack_a_day_and_follow_the_archive(warehouse, tree, tmp_path):
     assert rows_of(warehouse.read(FACT_ORDER), "order_id") == [(11,)]
 
 
+@pytest.mark.parametrize("command", ["load", "resume", "follow"])
+def test_checks_can_be_counted_and_modifiers_kept_by_line(warehouse, tmp_path, command):
+    files = {
+        "1/20250110/OrderDetails.csv": 'Order Id,Checks\n1,41\n2,"7, 16"\n3,',
+        "1/20250110/ModifiersSelectionDetails.csv": (
+            "Modifier Id,Item Selection Id,Net Price\n5,100,1\n5,101,2\n,102,3"
+        ),
+    }
+    target = [write_tree(tmp_path / "tree", files), warehouse.root, "--prefix", warehouse.prefix]
+    cli.main([command, *target, "--count-checks", "--modifier-key", "item_selection_id"])
+    orders, modifiers = warehouse.read(FACT_ORDER), warehouse.read(FACT_ORDER_ITEM_MODIFIER)
+    assert rows_of(orders, "order_id", "check_count") == [(1, 1), (2, 2), (3, None)]
+    kept = rows_of(modifiers, "modifier_selection_id", "price_delta")
+    assert kept == [(100, 1), (101, 2), (102, 3)]
+
+
 def test_run_passes_typed_options_to_a_plan(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     cli.main(

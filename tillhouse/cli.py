@@ -18,6 +18,7 @@ from tillhouse.scratch import store
 from tillhouse.session import build_session
 from tillhouse.sources import open_export_files, open_exports
 from tillhouse.sources.database import Database
+from tillhouse.sources.exports import MODIFIER_KEYS, Conventions
 from tillhouse.streaming.incremental import follow_exports
 from tillhouse.warehouse import load, schema, totals
 from tillhouse.warehouse.catalog import Warehouse
@@ -50,6 +51,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, prefix=args.prefix, grain=args.grain)
 
 
+def _conventions(args: argparse.Namespace) -> Conventions:
+    return Conventions(args.count_checks, args.modifier_key)
+
+
 def _provision(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the schemas and tables that are absent."""
     warehouse = _warehouse(spark, args)
@@ -60,7 +65,8 @@ def _provision(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load exports, replacing what earlier runs stored for the same keys."""
     warehouse = _warehouse(spark, args)
-    exports = open_exports(spark, args.exports).select(args.location, args.date)
+    exports = open_exports(spark, args.exports).read_by(_conventions(args))
+    exports = exports.select(args.location, args.date)
     if args.sound_days_only or args.all_or_nothing:
         statuses = load.load_sound_days(warehouse, exports, all_or_nothing=args.all_or_nothing)
         statuses.groupBy("status", "reason").count().show()
@@ -73,13 +79,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the store-days that no run has finished."""
     warehouse = _warehouse(spark, args)
-    load.resume(warehouse, open_exports(spark, args.exports))
+    load.resume(warehouse, open_exports(spark, args.exports).read_by(_conventions(args)))
     totals.by_table(warehouse).show(truncate=False)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the days of the files that are new since this command last ran."""
-    files = open_export_files(spark, args.exports)
+    files = open_export_files(spark, args.exports).read_by(_conventions(args))
     options = {"every": args.every, "files_per_batch": args.files_per_batch}
     follow_exports(_warehouse(spark, args), files, **options).awaitTermination()
 
@@ -178,12 +184,23 @@ def build_parser() -> argparse.ArgumentParser:
     policy.add_argument("--all-or-nothing", action="store_true", help="fail if a day has bad rows")
     policy.add_argument("--days-without-orders", action="store_true", help="load these days too")
 
-    command(_resume, "exports", "warehouse")
+    resuming = command(_resume, "exports", "warehouse")
 
     following = command(_follow, "exports", "warehouse")
     following.add_argument("--every", help="keep running and look this often, e.g. '10 minutes'")
     following.add_argument("--files-per-batch", type=int)
 
+    for reading in (loading, resuming, following):
+        reading.add_argument(
+            "--count-checks", action="store_true", help="store how many checks an order lists"
+        )
+        reading.add_argument(
+            "--modifier-key",
+            choices=MODIFIER_KEYS,
+            default=Conventions.modifier_key,
+            help="the id for which one modifier row is kept",
+        )
+
     publishing = command(_publish, "warehouse")
     publishing.add_argument("--url", help="JDBC or postgresql:// URL; overrides the address")
     publishing.add_argument("--host", default="localhost")

@@ -83,7 +83,8 @@ class ExportFiles(Exports):
 
     def staged(self, layouts: Sequence[Layout]) -> Exports:
         records = csv_files.to_cells(self.texts(layouts), layouts)
-        return StagedExports(self.spark, store(records, partition_by="export_name"))
+        stored = store(records, partition_by="export_name")
+        return StagedExports(self.spark, stored, conventions=self.conventions)
 
     def pack(self, path: str) -> ExportArchive:
         """Add the files that the archive at `path` does not have yet to it, in order of path."""

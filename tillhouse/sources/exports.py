@@ -14,7 +14,9 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.cells import count_listed
 from tillhouse.functions.rules import STORE_DAY
 from tillhouse.operators.cleaning import clean_columns
 from tillhouse.operators.filters import (
@@ -27,7 +29,10 @@ from tillhouse.operators.filters import (
 from tillhouse.operators.grouping import union_all
 from tillhouse.operators.store_days import StoreDays
 from tillhouse.sources.landing import stream_table
-from tillhouse.sources.layouts import ORDERS, SHIFTS, Layout
+from tillhouse.sources.layouts import MODIFIERS, ORDERS, SHIFTS, Layout
+
+# The ids by which a modifier's uses can be told apart.
+MODIFIER_KEYS = (MODIFIERS.key, "item_selection_id")
 
 
 def read_cells(cells: DataFrame, layout: Layout) -> DataFrame:
@@ -35,6 +40,32 @@ def read_cells(cells: DataFrame, layout: Layout) -> DataFrame:
     return clean_columns(cells, {field.name: field.cell for field in layout.fields})
 
 
+@dataclass(frozen=True)
+class Conventions:
+    """How to read the two export columns that can be understood in more than one way.
+
+    `Checks` lists an order's check numbers. It reads as that number, and as null for a longer list,
+    unless `count_checks` asks for how many there are. `Modifier Id` is a catalogue id, so as a key
+    it keeps only the latest use of each modifier. With `item_selection_id` as the `modifier_key`,
+    one row is kept for each line instead. Fill a warehouse under one set of conventions only.
+    """
+
+    count_checks: bool = False
+    modifier_key: str = MODIFIERS.key
+
+    def __post_init__(self) -> None:
+        if self.modifier_key not in MODIFIER_KEYS:
+            raise ValueError(f"The modifier key must be one of {', '.join(MODIFIER_KEYS)}")
+
+    def apply(self, cells: DataFrame, layout: Layout) -> DataFrame:
+        """One kind of record, with the cells that these conventions put in place of its own."""
+        if layout == ORDERS and self.count_checks:
+            return cells.withColumn("checks", F.expr(count_listed("checks")))
+        if layout == MODIFIERS and self.modifier_key != layout.key:
+            return cells.withColumn(layout.key, F.col(self.modifier_key))
+        return cells
+
+
 @dataclass(frozen=True, eq=False)
 class Exports(ABC):
     """Export records, optionally narrowed to a store, to dates or to a list of store-days."""
@@ -46,6 +77,7 @@ class Exports(ABC):
     since: date | None = None
     before: date | None = None
     chosen_days: StoreDays | None = None
+    conventions: Conventions = Conventions()
 
     @abstractmethod
     def cells(self, layout: Layout) -> DataFrame:
@@ -53,7 +85,7 @@ class Exports(ABC):
 
     def rows(self, layout: Layout) -> DataFrame:
         """One kind of record with typed values; missing and junk cells are null."""
-        return read_cells(self.cells(layout), layout)
+        return read_cells(self.conventions.apply(self.cells(layout), layout), layout)
 
     def days(self) -> DataFrame:
         """The store-days on which a store reported, if only its staff's hours."""
@@ -66,6 +98,10 @@ class Exports(ABC):
             self, location_id=location_id or self.location_id, dates=tuple(dates) or self.dates
         )
 
+    def read_by(self, conventions: Conventions) -> Self:
+        """The same records under other conventions."""
+        return replace(self, conventions=conventions)
+
     def between(self, since: date | None = None, before: date | None = None) -> Self:
         """Only the dates from `since` up to, but not including, `before`."""
         return replace(self, since=since or self.since, before=before or self.before)
