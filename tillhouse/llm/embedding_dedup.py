@@ -22,7 +22,7 @@ from tillhouse.llm import pruned_graph
 from tillhouse.llm.sampling import hash_sample
 from tillhouse.llm.vector_cells import Cells, Cores, by_length, unit_matrix
 from tillhouse.operators.components import connected_components, spanning_links
-from tillhouse.operators.grouping import aggregate, over
+from tillhouse.operators.grouping import aggregate, over, union_all
 from tillhouse.operators.joins import broadcast_if_small, skew_join
 from tillhouse.scratch import store
 
@@ -34,6 +34,12 @@ _USABLE = (
     "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     " AND exists(embedding, x -> x != 0)"
 )
+# A graph only guides the search, so it is built from vectors rounded to one byte a number.
+_SKETCH = (
+    "transform(array(greatest(array_max(embedding), -array_min(embedding))),"
+    " peak -> transform(embedding, x -> tinyint(rint(x / peak * 127))))[0]"
+)
+_ADJACENCY_LISTS = "node bigint, rank bigint, core bigint, cell bigint, neighbors array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -75,19 +81,27 @@ def _links_within_cores(placed: DataFrame) -> DataFrame:
 
 
 def _build_shard(shard: pa.Table, settings: Settings) -> pa.Table:
+    """The shard's adjacency lists, addressed to every `cell` that holds both ends of an edge."""
     shard = shard.sort_by("rank")
-    nodes, points = shard["node"].to_numpy(), unit_matrix(shard["embedding"]).astype(np.float32)
+    nodes, points = shard["node"].to_numpy(), unit_matrix(shard["sketch"]).astype(np.float32)
     adjacency = pruned_graph.build(points, settings.degree, settings.beam)
-    offsets = np.r_[0, (adjacency >= 0).sum(axis=1).cumsum()].astype(np.int32)
-    neighbors = pa.ListArray.from_arrays(offsets, nodes[adjacency[adjacency >= 0]])
-    return pa.table({"node": nodes, "neighbors": neighbors})
+    cells, owners = np.array(shard["cells"].to_pylist()), shard.select(["node", "rank", "core"])
+
+    def lists_for(cell: np.ndarray) -> pa.Table:
+        inside = (adjacency >= 0) & (cells[adjacency] == cell[:, None, None]).any(axis=2)
+        offsets = np.r_[0, inside.sum(axis=1).cumsum()].astype(np.int32)
+        neighbors = pa.ListArray.from_arrays(offsets, nodes[adjacency[inside]])
+        lists = owners.append_column("cell", pa.array(cell)).append_column("neighbors", neighbors)
+        return lists.filter(inside.any(axis=1))
+
+    return pa.concat_tables(map(lists_for, cells.T))
 
 
-def _local_edges(graph: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The united adjacency lists as row numbers. Edges that leave are followed in other shards."""
-    lists = graph["neighbors"].combine_chunks()
-    targets = pc.index_in(lists.flatten(), graph["node"].combine_chunks()).fill_null(-1).to_numpy()
-    owners = pc.list_parent_indices(lists).to_numpy()
+def _united_edges(graph: pa.Table, lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The edges between a tile's nodes, whichever shard made them, as row numbers."""
+    nodes, neighbors = graph["node"].combine_chunks(), lists["neighbors"].combine_chunks()
+    ends = lists["node"].take(pc.list_parent_indices(neighbors)), neighbors.flatten()
+    owners, targets = (pc.index_in(end, nodes).fill_null(-1).to_numpy() for end in ends)
     return owners[targets >= 0], targets[targets >= 0]
 
 
@@ -103,7 +117,8 @@ def _meet_earlier(queries: pa.Table, graph: pa.Table, cell: int) -> np.ndarray:
 
 def _search_tiles(rows: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Search one tile's graph for the nodes of another tile, or of the same one."""
-    rows = rows.sort_by("rank")
+    lists = rows.filter(rows["neighbors"].is_valid())
+    rows = rows.filter(rows["neighbors"].is_null()).sort_by("rank")
     cell, low, high = (rows[name][0].as_py() for name in ("cell", "low", "high"))
     queries, graph = (rows.filter(pc.equal(rows["tile"], tile)) for tile in (low, high))
     if not len(queries) or not len(graph):
@@ -111,7 +126,7 @@ def _search_tiles(rows: pa.Table, threshold: float, beam: int) -> pa.Table:
     left, right = unit_matrix(queries["embedding"]), unit_matrix(graph["embedding"])
     linked = pruned_graph.range_search(
         right.astype(np.float32),
-        _local_edges(graph),
+        _united_edges(graph, lists),
         left.astype(np.float32),
         beam,
         threshold - _ROUNDING,
@@ -151,9 +166,9 @@ def _find_links(placed: DataFrame, threshold: float, settings: Settings) -> Data
     # A shard is little data and much work, so adaptive execution must not merge these tasks.
     tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def in_shards(rows: DataFrame) -> DataFrame:
-        members = rows.withColumn("cell", F.explode("cells")).join(sizes, ["cell", "core"])
-        return members.selectExpr("*", "first_tile + pmod(rank, tiles) AS tile")
+    def in_tiles(rows: DataFrame) -> DataFrame:
+        sized = rows.join(sizes, ["cell", "core"])
+        return sized.selectExpr("*", "first_tile + pmod(rank, tiles) AS tile")
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(shard, settings)
@@ -162,22 +177,23 @@ def _find_links(placed: DataFrame, threshold: float, settings: Settings) -> Data
         return _search_tiles(rows, threshold, settings.beam)
 
     shard, tile_pair = ["cell", "tile"], ["cell", "low", "high"]
-    built = (
-        in_shards(placed)
-        .select(*shard, "node", "rank", "embedding")
+    sketched = placed.withColumn("sketch", F.expr(_SKETCH))
+    lists = (
+        in_tiles(sketched.withColumn("cell", F.explode("cells")))
+        .select(*shard, "node", "rank", "core", "cells", "sketch")
         .repartition(tasks, *shard)
         .groupBy(*shard)
-        .applyInArrow(build, "node bigint, neighbors array<bigint>")
+        .applyInArrow(build, _ADJACENCY_LISTS)
     )
-    union = "array_distinct(flatten(collect_list(neighbors)))"
-    united = aggregate(built, ["node"], neighbors=union)
     searched = (
-        in_shards(placed.join(united, "node"))
+        in_tiles(union_all([placed.withColumn("cell", F.explode("cells")), lists]))
         .selectExpr("*", "if(core = 0, 0, tiles) AS own_core")
         .where("own_core < all_tiles")
         .selectExpr("*", "explode(sequence(own_core, all_tiles - 1)) AS step")
         .selectExpr("*", "(first_tile + step) % all_tiles AS other")
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .where("neighbors IS NULL OR tile = high")
+        .select(*tile_pair, "tile", "node", "rank", "copies", "cells", "embedding", "neighbors")
         .repartition(tasks, *tile_pair)
         .groupBy(*tile_pair)
         .applyInArrow(search, "node bigint, links bigint, root bigint")
