@@ -8,9 +8,10 @@ import pytest
 
 from tests.builders import rows_of
 from tests.llm.corpus import smallest_reachable, table
-from tillhouse.llm import pruned_graph
+from tillhouse.llm import embedding_dedup, pruned_graph
 from tillhouse.llm.embedding_dedup import Settings, embedding_groups
 from tillhouse.llm.vector_cells import Cells, Cores
+from tillhouse.scratch import store
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -19,6 +20,13 @@ def unit(points):
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def partners(points, cosine, chance):
+    """For each unit vector, another at exactly this cosine."""
+    aside = chance.normal(size=points.shape)
+    aside = unit(aside - (aside * points).sum(axis=1, keepdims=True) * points)
+    return cosine * points + math.sqrt(1 - cosine**2) * aside
+
+
 @pytest.fixture(scope="module")
 def points():
     """A clump with a core and a fringe, pairs on both sides of the threshold, and loners."""
@@ -71,6 +79,45 @@ def test_links_are_true_and_nearly_all_found(spark, points, settings):
     assert rows[0][4] == pytest.approx(min(links.sum() / expected.sum(), by_node))
 
 
+@pytest.mark.parametrize("nodes", [50_000, 10_000_000, 100_000_000])
+def test_pairs_near_the_threshold_share_a_cell_in_tables_of_any_size(nodes):
+    chance = np.random.default_rng(1)
+    sample, ones = (unit(chance.normal(size=(size, 64))) for size in (16_384, 2000))
+    count, overlap = embedding_dedup._cell_layout(nodes, Settings())
+    cells = Cells(pa.chunked_array([sample.tolist()]), count)
+    left, right = (cells.nearest(side, overlap) for side in (ones, partners(ones, 0.955, chance)))
+    assert np.mean([bool({*one} & {*other}) for one, other in zip(left, right)]) > 0.93
+
+
+def test_the_audit_grows_with_the_table_and_is_exact_across_blocks(spark):
+    chance = np.random.default_rng(2)
+    ones = unit(chance.normal(size=(5000, 32)))
+    paired = np.vstack([ones, partners(ones, 0.96, chance)])
+    vectors = store(table(spark, enumerate(paired.tolist()), SCHEMA))
+    nodes = vectors.selectExpr(
+        "vec_id AS node", "xxhash64(embedding) AS rank", "2L AS copies", "embedding"
+    )
+    truth = embedding_dedup._true_links(nodes, 10_000, 0.95, Settings(audit_size=8, sample_size=40))
+    rows = rows_of(truth, "node", "expected", "neighbors")
+    assert 70 < len(rows) == len(set(rows)) < 130
+    assert {row[1:] for row in rows} == {(2, 1)}
+
+
+def test_a_clump_does_not_hide_the_links_missed_outside_it(spark):
+    chance = np.random.default_rng(3)
+    ones = unit(chance.normal(size=(100, 32)))
+    clump = unit(chance.normal(size=32) + 0.01 * chance.normal(size=(1500, 32)))
+    values = np.vstack([ones, partners(ones, 0.951, chance), clump, chance.normal(size=(2000, 32))])
+    vectors = store(table(spark, enumerate(values.tolist()), SCHEMA))
+    rows = rows_of(embedding_groups(vectors, settings=Settings(shard_size=128, overlap=1)))
+    assert sum(row[1] for row in rows[:200]) >= 180
+
+
+def test_an_audit_without_links_measures_no_recall(spark):
+    groups = embedding_groups(table(spark, enumerate(np.eye(3).tolist()), SCHEMA))
+    assert rows_of(groups, "vec_id", "audited_recall") == [(n, None) for n in range(3)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e299]), (None, [1e-300, 0.0])]

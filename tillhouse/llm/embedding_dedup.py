@@ -3,8 +3,9 @@
 Equal vectors become one node. Every node joins several clusters, each cluster shard builds a graph,
 and a node's adjacency lists are united. Every node then searches the united graph within each of
 its shards, from the shard's medoids, and what it finds is verified in double precision. Tasks
-return link counts and spanning trees, never pairs. Last, a sample of nodes is compared with all
-nodes, and if too many links were missed, the search is repeated more widely.
+return link counts and spanning trees, never pairs. Last, a fixed share of the nodes is compared with
+all nodes, and if too many links were missed, overall or outside clumps, the search is repeated more
+widely.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import pruned_graph
 from tillhouse.llm.sampling import hash_sample
-from tillhouse.llm.vector_cells import Cells, Cores, by_length, unit_matrix
+from tillhouse.llm.vector_cells import CENTROIDS_PER_LEVEL, Cells, Cores, by_length, unit_matrix
 from tillhouse.operators.components import connected_components, spanning_links
 from tillhouse.operators.grouping import aggregate, over, union_all
 from tillhouse.operators.joins import broadcast_if_small, skew_join
@@ -40,21 +41,34 @@ _SKETCH = (
     " peak -> transform(embedding, x -> tinyint(rint(x / peak * 127))))[0]"
 )
 _ADJACENCY_LISTS = "node bigint, rank bigint, core bigint, cell bigint, neighbors array<bigint>"
+# A node with this many true neighbors lies in a clump, where links are much easier to find.
+_CLUMP_NEIGHBORS = 8
 
 
 @dataclass(frozen=True)
 class Settings:
     """How widely to search, and the bounds on what one task or the Spark driver process holds."""
 
+    # The clusters that a node joins with one codebook level. Each further level doubles them.
     overlap: int = 3
     degree: int = 24
     beam: int = 16
     # A larger cluster is cut into tiles of about this size, and every tile searches every other.
     shard_size: int = 2048
-    # The vectors that the clusters are fitted to, and how many of them are audited.
+    # The vectors that the clusters are fitted to. Audited ones travel in blocks of about as many.
     sample_size: int = 16_384
+    # The audit takes about `audit_size` nodes, or `audit_share` of all if that is more.
     audit_size: int = 2048
     min_recall: float = 0.9
+    audit_share: float = 0.01
+
+
+def _cell_layout(nodes: int, settings: Settings) -> tuple[int, int]:
+    """The number of cells, and how many a node joins. Each codebook level can part a close pair."""
+    overlap, capacity = settings.overlap, CENTROIDS_PER_LEVEL
+    while (cells := 2 * nodes * overlap // settings.shard_size + 1) > capacity:
+        overlap, capacity = 2 * overlap, capacity * CENTROIDS_PER_LEVEL
+    return cells, overlap
 
 
 def _place(nodes: DataFrame, cells: Cells, cores: Cores, overlap: int) -> DataFrame:
@@ -201,35 +215,60 @@ def _find_links(placed: DataFrame, threshold: float, settings: Settings) -> Data
     return searched.union(_links_within_cores(placed))
 
 
-def _true_links(nodes: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
-    """The `expected` links of those audited nodes that have any, by brute force over all nodes."""
-    ids = audited["node"].to_numpy()
+def _compare_with_all(nodes: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
+    """The `expected` links and distinct `neighbors` of the audited nodes that have any."""
     queries = nodes.sparkSession.sparkContext.broadcast(
-        {points.shape[1]: (ids[rows], points) for rows, points in by_length(audited["embedding"])}
+        [
+            (part["node"].to_numpy()[rows], points)
+            for part in audited.combine_chunks().to_batches(2048)
+            for rows, points in by_length(part["embedding"])
+        ]
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (b.slice(first, 1024) for b in batches for first in range(0, len(b), 1024)):
             for rows, points in by_length(block["embedding"]):
-                if points.shape[1] in queries.value:
-                    node, wanted = queries.value[points.shape[1]]
-                    others = node[:, None] != block["node"].to_numpy()[rows]
-                    close = others & (wanted @ points.T >= threshold)
-                    links = close @ block["copies"].to_numpy()[rows]
-                    yield pa.record_batch({"node": node[links > 0], "links": links[links > 0]})
+                for node, wanted in queries.value:
+                    if wanted.shape[1] == points.shape[1]:
+                        others = node[:, None] != block["node"].to_numpy()[rows]
+                        close = others & (wanted @ points.T >= threshold)
+                        links = close @ block["copies"].to_numpy()[rows]
+                        counts = {"node": node, "links": links, "neighbors": close.sum(axis=1)}
+                        yield pa.record_batch(counts).filter(links > 0)
 
     vectors = nodes.select("node", "copies", "embedding")
-    counts = vectors.mapInArrow(compare, "node bigint, links bigint")
-    return aggregate(counts, ["node"], expected="sum(links)")
+    counts = vectors.mapInArrow(compare, "node bigint, links bigint, neighbors bigint")
+    truth = store(aggregate(counts, ["node"], expected="sum(links)", neighbors="sum(neighbors)"))
+    queries.destroy()
+    return truth
+
+
+def _true_links(nodes: DataFrame, count: int, threshold: float, settings: Settings) -> DataFrame:
+    """Brute force for a share of the nodes, drawn by hash so that no pattern of ids can bias it."""
+    share = min(max(settings.audit_share, settings.audit_size / (count or 1)), 1)
+    drawn = nodes.where(F.col("rank") / 2.0**64 + 0.5 <= share)
+    audited = store(drawn.select("node", "rank", "embedding"))
+    blocks = int(count * share) // settings.sample_size + 1
+    return union_all(
+        _compare_with_all(nodes, audited.where(f"pmod(rank, {blocks}) = {n}").toArrow(), threshold)
+        for n in range(blocks)
+    )
+
 
+def _recalls(found: DataFrame, truth: DataFrame) -> tuple[float | None, float | None]:
+    """The recall of all audited nodes, and of those outside clumps. None if they have no links.
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
-    """The lower of the recall by link and by node, so that one dense group cannot hide the rest."""
-    audited = found.join(F.broadcast(truth), "node", "left_semi")
+    Each is the lower of the recall by link and by node.
+    """
+    audited = found.join(broadcast_if_small(truth), "node", "left_semi")
     compared = truth.join(aggregate(audited, ["node"], links="sum(links)"), "node", "left")
     hits = "least(coalesce(links, 0), expected)"
-    recall = f"coalesce(least(sum({hits}) / sum(expected), avg({hits} / expected)), 1)"
-    return compared.selectExpr(recall).first()[0]
+
+    def recall(among: str) -> str:
+        only = f"FILTER (WHERE {among})"
+        return f"least(sum({hits}) {only} / sum(expected) {only}, avg({hits} / expected) {only})"
+
+    return compared.selectExpr(recall("true"), recall(f"neighbors < {_CLUMP_NEIGHBORS}")).first()
 
 
 def embedding_groups(
@@ -240,6 +279,7 @@ def embedding_groups(
     Rows link at a cosine of `threshold` or more, never below. A component is named after, and
     keeps, its smallest id. Exact copies cost no search, and neither do the links within the tight
     core of a clump too large for a shard. The rest of such a clump is searched tile against tile.
+    `audited_recall` is null if no audited vector links to a different one: nothing was measured.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     neither do vectors of different lengths. Rows with null or repeated ids are vectors like any
@@ -261,19 +301,22 @@ def embedding_groups(
     drawn = hash_sample(nodes, settings.sample_size, "rank").select("node")
     sample = nodes.join(F.broadcast(drawn), "node").select("node", "rank", "embedding")
     sample = sample.toArrow().sort_by("rank")
-    audited = sample.slice(0, settings.audit_size)
-    truth = store(_true_links(nodes, audited, threshold))
+    truth = store(_true_links(nodes, count, threshold, settings))
 
-    cells = Cells(sample["embedding"], 2 * count * settings.overlap // settings.shard_size + 1)
-    audited_per_shard = settings.shard_size * len(audited) / (count or 1)
-    cores = Cores(audited["embedding"], threshold, audited_per_shard)
+    cell_count, overlap = _cell_layout(count, settings)
+    settings = replace(settings, overlap=overlap)
+    cells = Cells(sample["embedding"], cell_count)
+    probes = sample["embedding"].slice(0, settings.audit_size)
+    cores = Cores(probes, threshold, settings.shard_size * len(probes) / (count or 1))
     while True:
         placed = store(_place(nodes, cells, cores, settings.overlap))
         found = store(_find_links(placed, threshold, settings))
-        if (recall := _recall(found, truth)) >= settings.min_recall:
+        recall, outside_clumps = _recalls(found, truth)
+        lowest = min((one for one in (recall, outside_clumps) if one is not None), default=None)
+        if lowest is None or lowest >= settings.min_recall:
             break
         if settings.beam > settings.shard_size:
-            raise RuntimeError(f"Recall stays at {recall:.3f}; raise shard_size or the threshold")
+            raise RuntimeError(f"Recall stays at {lowest:.3f}; raise shard_size or the threshold")
         wider = {name: 2 * getattr(settings, name) for name in ("overlap", "degree", "beam")}
         settings = replace(settings, **wider)
 
@@ -294,5 +337,5 @@ def embedding_groups(
         "coalesce(links, 0) AS n_links",
         "coalesce(name, vec_id) AS component_id",
         "vec_id <=> coalesce(name, vec_id) AS kept",
-        f"double({recall}) AS audited_recall",
+        f"double({'NULL' if recall is None else recall}) AS audited_recall",
     )
