@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -74,6 +76,46 @@ def test_similarity_weighs_shared_phrases_less_and_rejects_reordered_words(spark
     assert find(spark, docs, [(1, first), (2, second)]) == [(1, 1, 20, 60, pytest.approx(expected))]
 
 
+def best_passages(docs, items):
+    """By brute force: every item against the passage from every word of every document."""
+
+    def shingles(words):
+        return {tuple(words[n : n + 5]) for n in range(len(words) - 4)}
+
+    holders = Counter(shingle for _, text in items for shingle in shingles(text.split()))
+
+    def weight(some):
+        return math.fsum(math.log(1 + len(items) / holders.get(one, 1)) for one in some)
+
+    for (doc_id, text), (item_id, item) in product(docs, items):
+        words, wanted, length = text.split(), shingles(item.split()), len(item.split())
+        scored = []
+        for start in range(1 - length, len(words)):
+            passage = words[max(start, 0) : start + length]
+            held = shingles(passage)
+            similarity = round(weight(held & wanted) / weight(held | wanted), 9)
+            scored.append((-similarity, max(start, 0), len(passage), similarity))
+        _, first_word, n_words, similarity = min(scored)
+        if similarity >= 0.8:
+            yield doc_id, item_id, first_word, n_words, pytest.approx(similarity)
+
+
+@pytest.mark.parametrize("options", [{}, {"radius": 0}])
+def test_edited_copies_are_found_as_by_brute_force(spark, options):
+    # The items and their corrupted copies are made up for the test.
+    items = [(n, f"which of the following is true {prose(n - 6, n)}") for n in (20, 59, 79, 130)]
+    chance, docs = random.Random(3), []
+    for n in range(240):
+        words = items[n % 4][1].split()
+        at, removed, added = chance.randrange(len(words)), chance.randrange(5), chance.randrange(5)
+        words[at : at + removed] = [f"edit{n}x{k}" for k in range(added)]
+        before, after = (prose(chance.choice([0, 3, 70]), seed + n) for seed in (1000, 2000))
+        docs.append((n, " ".join([before, *words, after])))
+    found, expected = find(spark, docs, items, **options), list(best_passages(docs, items))
+    assert 100 < len(found) == len(expected) < len(docs)
+    assert found == expected
+
+
 def test_odd_rows(spark):
     item = "Die Straße, über die wir gehen, führt 12 Meilen nach Süden."
     docs = [(1, None), (2, ""), (None, item.upper().replace(" ", "!!\n"))]

@@ -6,6 +6,9 @@
    most r // BLOCKS bits in some block, so indexing those variants of each block finds them all.
 3. A hit tells where the item would begin. The passage of exactly the item's length from there is
    compared with the whole item by weighted Jaccard similarity of word shingles.
+4. An edit can move a fingerprint by any number of bits, so no radius finds every edited copy. But a
+   passage that is similar enough must hold one of the item's heaviest shingles (prefix filtering,
+   Chaudhuri et al., 2006), so the passages around those are compared in the same way.
 
 A window for every item length at every word would cost dozens of fingerprints per word. Lengths are
 therefore rounded down to a few sizes, and a window is shortened by just the stride that it moves
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import keyed_texts, without
-from tillhouse.operators.grouping import aggregate, union_all
+from tillhouse.operators.grouping import aggregate, over, union_all
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.scratch import store
 from tillhouse.session import overriding
@@ -81,10 +84,14 @@ def block_variants(radius: int) -> list[int]:
     ]
 
 
-def _shingles(words: str, length: int) -> str:
-    """SQL for the distinct shingles of an array of words. A shorter array is one shingle."""
+def _shingles_in_order(words: str, length: int) -> str:
+    """SQL for the shingles of an array of words. A shorter array is one shingle."""
     starts = f"sequence(1, greatest(size({words}) - {length - 1}, 1))"
-    return f"array_distinct(transform({starts}, n -> xxhash64(slice({words}, n, {length}))))"
+    return f"transform({starts}, n -> xxhash64(slice({words}, n, {length})))"
+
+
+def _shingles(words: str, length: int) -> str:
+    return f"array_distinct({_shingles_in_order(words, length)})"
 
 
 def _sized_items(benchmark: DataFrame) -> DataFrame:
@@ -145,17 +152,83 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, entries_per_scan
     return union_all([*earlier, scan(0)]).distinct()
 
 
-def _similarities(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The weight of the shingles that passage and item share, over that of the shingles in either.
+def _weigh(items: DataFrame, count: int, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each shingle's `weight`, and each item's shingles with that and their sum, `item_weight`.
 
     A shingle weighs less the more items hold it, so stock phrases of a benchmark count for little.
     """
-    count = items.count()
     owned = items.selectExpr("item", f"explode({_shingles('words', shingle_words)}) AS shingle")
     weights = store(aggregate(owned, ["shingle"], weight=f"ln(1 + {count} / count(*))"))
     totals = aggregate(owned.join(weights, "shingle"), ["item"], item_weight="sum(weight)")
-    owned = store(owned.join(totals, "item"))
+    return weights, store(owned.join(totals, "item"))
+
+
+def _anchors(weighed: DataFrame, min_similarity: float) -> DataFrame:
+    """Each item's heaviest shingles, so many that the rest cannot reach `min_similarity`.
+
+    `needed` is the fewest of all the item's shingles that can reach it.
+    """
+    heavier = f"sum(weight) {over(['item'], ['weight DESC', 'shingle'])} - weight"
+    # Similarities are rounded before they are compared.
+    bound = min_similarity - 1e-9
+    return (
+        weighed.selectExpr("item", "shingle", f"({heavier}) / item_weight AS ahead")
+        .selectExpr("*", f"count_if(ahead < {bound}) {over(['item'])} AS needed")
+        .where(F.col("ahead") <= 1 - bound)
+        .drop("ahead")
+    )
+
 
+def _anchored_stretches(
+    docs: DataFrame, anchors: DataFrame, shingle_words: int, entries_per_scan: int
+) -> DataFrame:
+    """Stretches of words that together hold every item-long passage with an anchor in it.
+
+    A `stretch` serves the `length` passages that begin from its `origin`, a multiple of `length`.
+    The many anchors of one copy thus yield the same few stretches.
+    """
+    starts = f"if(size(words) < {shingle_words}, NULL, sequence(0, size(words) - {shingle_words}))"
+    shingles = (
+        keyed_texts(docs)
+        .selectExpr("doc_key", f"{_WORDS} AS words")
+        .selectExpr("*", f"explode({starts}) AS start")
+        .selectExpr("*", f"xxhash64(slice(words, start + 1, {shingle_words})) AS shingle")
+    )
+    origins = "array(start - start % length - length, start - start % length)"
+    stretch = "slice(words, greatest(origin, 0) + 1, 2 * length - 1 + least(origin, 0))"
+    scans = anchors.count() // entries_per_scan + 1
+
+    def scan(number: int) -> DataFrame:
+        index = anchors.where(f"pmod(xxhash64(item, shingle), {scans}) = {number}")
+        return (
+            shingles.join(F.broadcast(index), "shingle")
+            .selectExpr("*", f"explode({origins}) AS origin")
+            .selectExpr("doc_key", "item", "length", "needed", "origin", f"{stretch} AS stretch")
+        )
+
+    return union_all(store(scan(number).distinct()) for number in range(scans)).distinct()
+
+
+def _passages_within(stretches: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each `passage` of the stretches that has the `needed` number of its item's shingles."""
+    wanted = items.selectExpr("item", f"{_shingles('words', shingle_words)} AS wanted")
+    first, words = "first_word - greatest(origin, 0) + 1", "length + least(start, 0)"
+    held = f"slice(shingles, {first}, greatest({words} - {shingle_words - 1}, 0))"
+    return (
+        stretches.join(broadcast_if_small(wanted), "item")
+        .selectExpr("*", f"{_shingles_in_order('stretch', shingle_words)} AS shingles")
+        .selectExpr("*", "explode(sequence(origin, origin + length - 1)) AS start")
+        .selectExpr("*", "greatest(start, 0) AS first_word")
+        .where(f"size(array_intersect({held}, wanted)) >= needed")
+        .selectExpr("doc_key", "item", "first_word", f"slice(stretch, {first}, {words}) AS passage")
+        .distinct()
+    )
+
+
+def _similarities(
+    candidates: DataFrame, weights: DataFrame, owned: DataFrame, count: int, shingle_words: int
+) -> DataFrame:
+    """The weight of the shingles that passage and item share, over that of those in either."""
     place = ["doc_key", "item", "first_word", "n_words"]
     found = candidates.withColumn("n_words", F.size("passage")).selectExpr(
         *place, f"explode({_shingles('passage', shingle_words)}) AS shingle"
@@ -181,18 +254,29 @@ def find_benchmark_passages(
 
     Returns `doc_key`, `item_id`, and the `first_word` (from 0), `n_words` and `similarity` of the
     best passage; of equally good ones the first. Case, punctuation and spacing are ignored.
-    Verbatim copies are always found, and edited ones if a window stays within `radius`. Only
-    candidate passages are shuffled, never documents.
+    A passage is as long as its item, or cut short by an end of the document. Every copy that
+    reaches a positive `min_similarity` is found, edited or not, whatever the `radius`. Only
+    candidate passages and the words around them are shuffled, never documents.
 
     Documents of any length are searched whole. A null or wordless text, on either side, matches
     nothing. Null ids are reported as such, repeated rows once. Other columns are ignored, and if
     either table is empty, so is the result.
     """
     items = store(_sized_items(benchmark))
-    candidates = _candidates(docs, items, radius, entries_per_scan)
-    verified = _similarities(candidates, items, shingle_words).where(
-        F.col("similarity") >= min_similarity
-    )
+    count = items.count()
+    weights, owned = _weigh(items, count, shingle_words)
+
+    def verify(candidates: DataFrame) -> DataFrame:
+        compared = _similarities(candidates, weights, owned, count, shingle_words)
+        return compared.where(F.col("similarity") >= min_similarity)
+
+    close = store(verify(_candidates(docs, items, radius, entries_per_scan)))
+    # An item of one shingle is similar only to its verbatim copies.
+    lengths = items.selectExpr("item", "size(words) AS length").where(f"length > {shingle_words}")
+    anchors = store(_anchors(owned.join(weights, "shingle"), min_similarity).join(lengths, "item"))
+    stretches = _anchored_stretches(docs, anchors, shingle_words, entries_per_scan)
+    unsettled = stretches.join(close.where("similarity = 1"), ["doc_key", "item"], "left_anti")
+    verified = close.unionByName(verify(_passages_within(unsettled, items, shingle_words)))
     named = verified.join(broadcast_if_small(items.select("item", "item_id")), "item")
     best = "min(struct(-similarity AS distance, first_word, n_words, similarity))"
     return aggregate(named, ["doc_key", "item_id"], best=best).select(
