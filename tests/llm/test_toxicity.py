@@ -65,6 +65,17 @@ def test_odd_rows_and_evidence(spark):
     assert [row[1] for row in rows[6:-1]] == [True] * 30 + [False] * 60 + [True] * 60
 
 
+@pytest.mark.parametrize("common", [0, 30], ids=["no significant term", "one significant term"])
+def test_toxic_examples_with_rare_insults_do_not_score_like_an_empty_text(spark, common):
+    insults = ["zarg", "plonf", "vrask"] * 3 + ["grobnik"] * common
+    toxic = [(n, f"{prose(8, n)} {insult}") for n, insult in enumerate(insults)]
+    clean = [(n, prose(40, n)) for n in range(100, 160)]
+    labels = spark.createDataFrame([(n, int(n < 100)) for n, _ in toxic + clean], LABELS)
+    scored = score_toxicity(documents(spark, [*toxic, *clean, (-1, "")]), labels)
+    flagged = rows_of(scored.where("score >= 0.7"), "doc_key.doc_id")
+    assert flagged == [(n,) for n, _ in toxic]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], LABELS)
     unlabelled = score_toxicity(documents(spark, [(1, "a text")]), none)

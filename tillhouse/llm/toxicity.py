@@ -3,7 +3,8 @@
 Over all words, the nearest texts share a topic rather than a tone, because abuse is a few words in
 a hundred. The TF-IDF space therefore has a dimension for each term that is significantly more
 common in toxic examples, and one that pools all words, so that the density of such terms counts as
-well. Document frequencies come from the whole corpus, and neighbors in that space are exact.
+well. A toxic example without any such term adds its best one, or it would look like an empty text.
+Document frequencies come from the whole corpus, and neighbors in that space are exact.
 """
 
 from __future__ import annotations
@@ -40,7 +41,10 @@ _VERDICT = (
 
 @dataclass(frozen=True)
 class Settings:
-    """The model holds at most `max_examples` vectors of at most `max_terms` + 1 weights."""
+    """The model holds at most `max_examples` vectors.
+
+    Their terms are up to `max_terms` significant ones, and at most one more for each toxic example.
+    """
 
     max_examples: int = 50_000
     max_terms: int = 2_000
@@ -70,7 +74,7 @@ def _choose_terms(examples: DataFrame, settings: Settings) -> list[str]:
     """The words and stems that best mark toxic examples, by Dunning's log-likelihood ratio.
 
     Near copies mostly share their smallest shingle hash and then count once. Otherwise every word
-    of one much-copied insult would look toxic.
+    of one much-copied insult would look toxic. Every toxic example that has words gets a term.
     """
 
     @F.arrow_udf("struct<family bigint, terms array<string>>")
@@ -86,8 +90,9 @@ def _choose_terms(examples: DataFrame, settings: Settings) -> list[str]:
         return pa.StructArray.from_arrays(columns, ["family", "terms"])
 
     described = examples.select("doc_key", "toxic", describe(_bytes()).alias("about"))
-    families = first_per_group(described, ["about.family", "toxic"], ["doc_key"])
-    families = store_in_small_batches(families.select("toxic", "about.terms"))
+    described = store_in_small_batches(described.select("doc_key", "toxic", "about.*"))
+    families = first_per_group(described, ["family", "toxic"], ["doc_key"])
+    families = store(families.select("toxic", "terms"))
     toxic, clean = families.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     counted = aggregate(
         families.selectExpr("toxic", "explode(terms) AS term"),
@@ -102,9 +107,18 @@ def _choose_terms(examples: DataFrame, settings: Settings) -> list[str]:
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
     apart = likelihood(in_toxic, toxic) + likelihood(in_clean, clean)
     ratio = 2 * (apart - likelihood(in_toxic + in_clean, toxic + clean))
-    marked = counted.where(in_toxic * clean > settings.min_lift * in_clean * toxic)
-    best = marked.where(ratio >= settings.min_significance).orderBy(ratio.desc(), "term")
-    return [row.term for row in best.limit(settings.max_terms).collect()]
+    marked = in_toxic * clean > settings.min_lift * in_clean * toxic
+    best = counted.where(marked & (ratio >= settings.min_significance))
+    chosen = [row.term for row in best.orderBy(ratio.desc(), "term").take(settings.max_terms)]
+
+    held = described.where("toxic = 1").selectExpr("doc_key", "explode(terms) AS term")
+    covered = held.where(F.col("term").isin(chosen)).select("doc_key").distinct()
+    offers = held.join(covered, "doc_key", "left_anti").join(counted, "term", "left").fillna(0)
+    # The ratio is just as high for a term that marks clean examples.
+    leaning = F.when(in_toxic * clean >= in_clean * toxic, ratio).otherwise(-ratio)
+    order = F.struct((~marked).alias("weak"), (-leaning).alias("doubt"), "term")
+    added = offers.groupBy("doc_key").agg(F.min(order)["term"].alias("term"))
+    return chosen + sorted(row.term for row in added.select("term").distinct().collect())
 
 
 def _bytes() -> Column:
