@@ -75,6 +75,14 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
     assert rows_of(redacted, "doc_id", "text") == list(enumerate([*redactions.values(), *harmless]))
 
 
+def test_every_spelling_of_an_email_address_is_redacted_on_its_own(spark):
+    # The address is made up for the test.
+    ats, dots = (" at ", "[at]", " (at) ", " [at) ", "(at]"), (".", " [dot] ", "(dot)", " dot ")
+    texts = [f"write to john{at}example{dot}com" for at in ats for dot in dots]
+    redacted = pii.redact_personal_data(documents(spark, enumerate(texts)))
+    assert rows_of(redacted, "text") == [("write to [SPELLED_EMAIL]",)] * len(texts)
+
+
 def test_odd_rows_and_overlapping_spans(spark):
     changes = [
         (1, None, None),

@@ -137,7 +137,7 @@ KINDS = {
         },
     ),
     "spelled_email": Kind(
-        "contains(text, '[at]') OR contains(text, '(at)') OR contains(text, ' dot ')",
+        "contains(text, '[at') OR contains(text, '(at') OR contains(text, ' at ')",
         r"(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++"
         r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++",
         {"format": _in_favor(_matches(r"[\[(]at")), **_EMAIL_VOTES},
