@@ -98,6 +98,18 @@ def test_clusters_of_ids_reach_the_scan_as_narrow_ranges(spark, executed):
     assert "GreaterThanOrEqual(id,400000),LessThanOrEqual(id,400002)" in physical_plan(found)
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+@pytest.mark.parametrize("threshold", ["1", "10m"])
+def test_only_a_few_ids_are_broadcast(spark, configure, kind, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    typed = f"CAST(id AS {kind}) AS id"
+    rows = spark.range(0, 10**6, 10).selectExpr(typed)
+    for count, is_broadcast in {100: True, 100_000: False}.items():
+        found = IdSet(spark.range(count).selectExpr(typed), "id").keep(rows)
+        assert sorted(int(row.id) for row in found.collect()) == list(range(0, count, 10))
+        assert ("BroadcastExchange" in physical_plan(found)) == is_broadcast
+
+
 def test_a_scratch_warehouse_leaves_nothing_in_the_catalog(spark):
     before = spark.catalog.listDatabases()
     Warehouse.scratch(spark).upsert(FACT_PAYMENT, payments(spark, (1, JANUARY, "A")))

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import FEBRUARY, JANUARY, MARCH, rows_of, write_tree
+from tests.builders import FEBRUARY, JANUARY, MARCH, physical_plan, rows_of, write_tree
 from tillhouse.plans.streams import incremental_modifiers
 from tillhouse.sources.export_files import ExportTree
 from tillhouse.sources.exports import stream_rows
@@ -17,7 +17,7 @@ from tillhouse.sources.layouts import ORDERS, PAYMENTS, TICKETS
 from tillhouse.streaming.incremental import follow_exports
 from tillhouse.streaming.kitchen import KitchenRushes
 from tillhouse.streaming.loyalty import LoyaltyPoints
-from tillhouse.streaming.sales import DailySales, HourlyRevenue, OrderPaymentMatch
+from tillhouse.streaming.sales import DailySales, HourlyRevenue, OrderPaymentMatch, match_payments
 from tillhouse.warehouse.catalog import Warehouse
 from tillhouse.warehouse.load import Load
 from tillhouse.warehouse.schema import DIM_MODIFIER, FACT_PAYMENT, LOADED_TABLES, RUN_LOG
@@ -228,3 +228,12 @@ def test_late_dish_lines_remove_a_modifier_or_hand_it_back_to_an_earlier_day(spa
         ("6", "removed", None),
         ("7", "unchanged", "Warm"),
     ]
+
+
+def test_matching_broadcasts_neither_orders_nor_payments(delivered):
+    noon = "1/10/25 12:00 PM"
+    delivered.add(ORDERS, {"order_id": 1, "opened_at": noon}, {"order_id": 2, "opened_at": noon})
+    delivered.add(PAYMENTS, {"order_id": 1, "paid_at": noon, "status": "CAPTURED", "total": "5"})
+    matches = match_payments(delivered.rows(ORDERS), delivered.rows(PAYMENTS))
+    assert sorted((row.order_id, row.paid_total) for row in matches.collect()) == [(1, 5), (2, 0)]
+    assert "Broadcast" not in physical_plan(matches)

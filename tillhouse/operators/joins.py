@@ -14,6 +14,8 @@ from tillhouse.scratch import checkpoint
 # The most data that is ever broadcast on request, by its size as CSV plus a share for each row.
 BROADCAST_BYTES = 256 * 2**20
 _ROW_OVERHEAD = 48
+# The most ids that are broadcast. Every search by them collects them anew, so they must be few.
+BROADCAST_IDS = 50_000
 # How many ranges of ids a scan is narrowed to, and the resolution at which they are looked for.
 ID_RANGES = 32
 _ID_SLOTS = 4096
@@ -47,11 +49,14 @@ def skew_join(
     downstream relies on the join's partitioning. A lookup that was just grouped by the join key
     breaks the first condition, and a following group-by breaks the second. Joining on the keys
     packed into a struct gives the join a shuffle of its own, so that both always hold.
+
+    Spark sorts structs slowly, so the last column of `on`, ideally an id, goes before it.
     """
-    packed = f"struct({', '.join(on)}) AS _join_key"
+    keys = {"_lead_key": on[-1], "_join_key": f"struct({', '.join(on)})"}
+    packed = [f"{value} AS {name}" for name, value in keys.items()]
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in on)
-    right = lookup.where(has_key).selectExpr("*", packed).drop(*on)
-    return rows.selectExpr("*", packed).join(right, "_join_key", how).drop("_join_key")
+    right = lookup.where(has_key).selectExpr("*", *packed).drop(*on)
+    return rows.selectExpr("*", *packed).join(right, list(keys), how).drop(*keys)
 
 
 def flag_matches(rows: DataFrame, known: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -66,20 +71,23 @@ class IdSet:
 
     Each store numbers its own records, so a batch's ids lie in clusters. A few narrow ranges around
     those let Parquet's statistics skip most of a table. What is left is not shuffled if the ids
-    prove few enough to broadcast.
+    prove few enough to broadcast. More are joined by a shuffle, however small Spark guesses them.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         ids = checkpoint(rows.select(key).dropna().distinct())
         low, high, count = ids.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
         self.key = key
+        if count > BROADCAST_IDS:
+            self._ids = ids.hint("merge")
+        elif isinstance(low, int):
+            self._ids = ids if _spark_decides(ids) else F.broadcast(ids)
+        else:
+            self._ids = broadcast_if_small(ids)
         if isinstance(low, int):
-            is_small = count * _ROW_OVERHEAD <= BROADCAST_BYTES and not _spark_decides(ids)
-            self._ids = F.broadcast(ids) if is_small else ids
             ranges = (f"{key} BETWEEN {a}L AND {b}L" for a, b in _id_ranges(ids, low, high))
             self._in_range = F.expr(" OR ".join(ranges))
         else:
-            self._ids = broadcast_if_small(ids)
             self._in_range = F.col(key).between(F.lit(low), F.lit(high))
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -115,6 +115,8 @@ class HourlyRevenue(StreamingJob):
 def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order with the count, sum and first time of its accepted, timely payments."""
     accepted = payments.where("status IN ('CAPTURED', 'AUTHORIZED')")
+    # Both sides grow with the feed and their files understate them, so neither is broadcast.
+    orders = orders.hint("merge")
     timely = skew_join(accepted, orders.select("order_id", "opened_at"), ["order_id"]).where(
         f"paid_at BETWEEN opened_at AND opened_at + {PAYMENT_WINDOW}"
     )
