@@ -231,3 +231,15 @@ def test_the_house_ledger_follows_corrections(delivered, warehouse):
     assert ledger() == first
     delivered.add(PAYMENTS, charge(1, status="VOIDED"), day=MARCH)
     assert ledger() == [(2, 7, first[1][2])]
+
+
+def test_one_scan_finds_the_rows_that_a_fact_and_its_dimension_refuse(delivered):
+    delivered.add(ITEMS, item(1), item(None), item(None, menu_item_name=None))
+    batch = Batch(delivered.exports, require_orders=False)
+    refused = batch.set_aside([schema.DIM_MENU_ITEM, schema.FACT_ORDER_ITEM])
+    assert physical_plan(refused).count("FileScan") == 1
+    assert rows_of(refused, "line_no", "table_name", "reason") == [
+        (2, "fact_order_item", "null_key"),
+        (3, "dim_menu_item", "null_name"),
+        (3, "fact_order_item", "null_key"),
+    ]

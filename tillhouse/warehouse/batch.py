@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -101,28 +102,32 @@ class Batch:
 
     def set_aside(self, tables: Iterable[Table]) -> DataFrame | None:
         """The export rows that cannot enter the tables and why, or None if they take any row."""
-        refused = [rows for rows in map(self._refused_by, tables) if rows is not None]
+        refused, problems = [], defaultdict(dict)
+        for table in tables:
+            layout = _DERIVATIONS[table][1][0]
+            if table == schema.FACT_ORDER_ITEM_MODIFIER:
+                unkeyed = self.rows(layout).where(f"{table.key} IS NULL")
+                rows = union_all([unkeyed, self._screened_modifiers().where("NOT kept")])
+                problem = f"IF({table.key} IS NULL, 'null_key', 'unknown_line')"
+                refused.append(_refused(rows, layout, {table: problem}))
+            elif table in NAMED_BY:
+                key, name = NAMED_BY[table]
+                problem = f"IF({key} IS NULL, 'null_key', IF({name} IS NULL, 'null_name', NULL))"
+                problems[layout][table] = problem
+            elif table.key == layout.key:
+                problems[layout][table] = f"IF({table.key} IS NULL, 'null_key', NULL)"
+        refused += [_refused(self.submitted(kind), kind, each) for kind, each in problems.items()]
         return union_all(refused) if refused else None
 
-    def _refused_by(self, table: Table) -> DataFrame | None:
-        layout = _DERIVATIONS[table][1][0]
-        if table == schema.FACT_ORDER_ITEM_MODIFIER:
-            unkeyed = self.rows(layout).where(f"{table.key} IS NULL")
-            rows = union_all([unkeyed, self._screened_modifiers().where("NOT kept")])
-            problem = f"IF({table.key} IS NULL, 'null_key', 'unknown_line')"
-        elif table in NAMED_BY:
-            key, name = NAMED_BY[table]
-            rows = self.submitted(layout)
-            problem = f"IF({key} IS NULL, 'null_key', IF({name} IS NULL, 'null_name', NULL))"
-        elif table.key == layout.key:
-            rows, problem = self.rows(layout), f"IF({table.key} IS NULL, 'null_key', NULL)"
-        else:
-            return None
-        fields = [field.name for field in layout.fields if field.name in rows.columns]
-        return rows.where(f"{problem} IS NOT NULL").selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{problem} AS reason",
-            f"'{layout.file_name}' AS file_name",
-            *LOAD_ORDER,
-            f"to_json(struct({', '.join(fields)})) AS record",
-        )
+
+def _refused(rows: DataFrame, layout: Layout, problems: Mapping[Table, str]) -> DataFrame:
+    """An export's rows, once for each table whose SQL names a problem with them, in one scan."""
+    fields = [field.name for field in layout.fields if field.name in rows.columns]
+    reasons = ", ".join(f"'{table.name}', {problem}" for table, problem in problems.items())
+    flawed = rows.where(" OR ".join(f"{problem} IS NOT NULL" for problem in problems.values()))
+    return flawed.selectExpr(
+        f"stack({len(problems)}, {reasons}) AS (table_name, reason)",
+        f"'{layout.file_name}' AS file_name",
+        *LOAD_ORDER,
+        f"to_json(struct({', '.join(fields)})) AS record",
+    ).where("reason IS NOT NULL")
