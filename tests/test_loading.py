@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -243,3 +244,18 @@ def test_one_scan_finds_the_rows_that_a_fact_and_its_dimension_refuse(delivered)
         (3, "dim_menu_item", "null_name"),
         (3, "fact_order_item", "null_key"),
     ]
+
+
+def test_judging_and_loading_days_screen_the_modifiers_once(delivered, warehouse, monkeypatch):
+    for day, order_id in {JANUARY: 1, MARCH: 2}.items():
+        delivered.add(ORDERS, order(order_id), day=day)
+        delivered.add(ITEMS, item(day.month), day=day)
+        uses = ({"modifier_selection_id": n, "item_selection_id": n} for n in (day.month, 9))
+        delivered.add(MODIFIERS, *uses, day=day)
+    screen = Mock(wraps=load.facts.screen_modifiers)
+    monkeypatch.setattr(load.facts, "screen_modifiers", screen)
+    statuses = load.load_sound_days(warehouse, delivered.exports)
+    assert rows_of(statuses, "business_date", "reason") == [(JANUARY, None), (MARCH, "orphan_item")]
+    stored = warehouse.read(schema.FACT_ORDER_ITEM_MODIFIER)
+    assert rows_of(stored, "modifier_selection_id") == [(1,)]
+    assert screen.call_count == 1

@@ -76,6 +76,11 @@ class Batch:
             lambda: store(facts.screen_modifiers(self.rows(MODIFIERS), exports.rows(ITEMS)))
         )
 
+    def share_screening(self, wider: Batch) -> None:
+        """Take the screened modifiers from the batch out of which this one's days were chosen."""
+        days = self.loadable_days() if self._require_orders else self.exports.chosen_days
+        self._screened_modifiers = once(lambda: days.keep(wider._screened_modifiers()))
+
     def rows(self, layout: Layout) -> DataFrame:
         """One export's typed rows, repeats and corrections included."""
         if layout not in self._rows:

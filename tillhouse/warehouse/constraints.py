@@ -130,17 +130,26 @@ def still_missing(violations: DataFrame, parents: Mapping[Table, DataFrame]) ->
 
 def judge_days(exports: Exports) -> DataFrame:
     """Every store-day's `status` (loaded, rejected or skipped) and, if rejected, the `reason`."""
-    batch = Batch(exports, require_orders=False)
+    return judge_batch(Batch(exports, require_orders=False))
+
+
+def _orphan_items(batch: Batch) -> DataFrame:
+    """The store-day of each order that dish lines name, but that their day's export lacks."""
+    mentions = union_all(
+        batch.rows(layout).selectExpr(*STORE_DAY, "order_id", f"{layout == ITEMS} AS on_line")
+        for layout in (ITEMS, ORDERS)
+    ).where("order_id IS NOT NULL")
+    orders = aggregate(mentions, ["order_id", *STORE_DAY], orphan_item="every(on_line)")
+    return orders.where("orphan_item").drop("order_id")
+
+
+def judge_batch(batch: Batch) -> DataFrame:
+    """`judge_days` for a batch that does not require orders."""
     findings = [
         batch.rows(ORDERS).selectExpr(
             *STORE_DAY, "true AS has_orders", "location_name IS NOT NULL AS has_name"
         ),
-        skew_join(
-            batch.rows(ITEMS).where("order_id IS NOT NULL").select(*STORE_DAY, "order_id"),
-            batch.rows(ORDERS).select(*STORE_DAY, "order_id").distinct(),
-            [*STORE_DAY, "order_id"],
-            "left_anti",
-        ).selectExpr(*STORE_DAY, "true AS orphan_item"),
+        _orphan_items(batch),
         batch.submitted(MODIFIERS).selectExpr(
             *STORE_DAY, "item_selection_id IS NOT NULL AND NOT on_known_line AS orphan_modifier"
         ),

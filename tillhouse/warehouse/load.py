@@ -129,12 +129,14 @@ def load_sound_days(
     other day, unless `all_or_nothing` is asked for. The statuses are kept in the run's folder.
     """
     exports = exports.staged(layouts_for(LOADED_TABLES))
-    statuses = checkpoint(constraints.judge_days(exports))
+    judged = Batch(exports, require_orders=False)
+    statuses = checkpoint(constraints.judge_batch(judged))
     rejected = statuses.where("status = 'rejected'").orderBy(*STORE_DAY)
     if all_or_nothing and (bad := rejected.first()):
         raise RejectedDayError(f"Store {bad.location_id} on {bad.business_date}: {bad.reason}")
     sound = exports.on_days(statuses.where("status = 'loaded'"))
     load = Load(warehouse, sound, require_orders=False)
+    load.batch.share_screening(judged)
     statuses = store(statuses, f"{load.folder}/{DAY_STATUS}")
     load.run()
     return statuses
