@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import re
 from decimal import Decimal
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from tests.builders import FEBRUARY, JANUARY, MARCH, physical_plan, rows_of
+from tillhouse.operators import corrections
 from tillhouse.plans.star_schema import fact_house_account_txn
 from tillhouse.sources.layouts import ITEMS, MODIFIERS, ORDERS, PAYMENTS, SHIFTS
 from tillhouse.warehouse import constraints, load, schema, totals
@@ -259,3 +260,16 @@ def test_judging_and_loading_days_screen_the_modifiers_once(delivered, warehouse
     stored = warehouse.read(schema.FACT_ORDER_ITEM_MODIFIER)
     assert rows_of(stored, "modifier_selection_id") == [(1,)]
     assert screen.call_count == 1
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_a_load_sorts_only_repeated_ids_if_they_are_few(delivered, warehouse, executed, limit):
+    delivered.add(ORDERS, order(1, amount="1"), order(2, amount="2"), order(None))
+    delivered.add(ORDERS, order(1, amount="3"), order(1, amount="4"), order(None), day=MARCH)
+    for _ in range(2):
+        delivered.add(ORDERS, order(3, amount="5"), day=FEBRUARY)
+    with patch.object(corrections, "BROADCAST_REPEATS", limit):
+        Load(warehouse, delivered.exports, tables=[schema.FACT_ORDER]).write_tables()
+    stored = warehouse.read(schema.FACT_ORDER)
+    assert rows_of(stored, "order_id", "amount") == [(1, 4), (2, 2), (3, 5)]
+    assert ("LeftAnti" in "".join(executed)) == (limit > 1)

@@ -87,6 +87,11 @@ class Exports(ABC):
         """One kind of record with typed values; missing and junk cells are null."""
         return read_cells(self.conventions.apply(self.cells(layout), layout), layout)
 
+    def keyed_cells(self, layout: Layout) -> DataFrame:
+        """`rows` with only the id typed, to choose records before `read_cells` does the rest."""
+        cells = self.conventions.apply(self.cells(layout), layout)
+        return clean_columns(cells, {layout.key: layout.fields[0].cell})
+
     def days(self) -> DataFrame:
         """The store-days on which a store reported, if only its staff's hours."""
         reported = (self.cells(kind).select(*STORE_DAY) for kind in (ORDERS, SHIFTS))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import once
 from tillhouse.functions.rules import LOAD_ORDER
+from tillhouse.operators.corrections import last_loaded_in_place
 from tillhouse.operators.grouping import last_loaded, union_all
 from tillhouse.operators.store_days import StoreDays
 from tillhouse.scratch import store
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.exports import Exports, read_cells
 from tillhouse.sources.layouts import (
     CASH,
     DAILY_RECORDS,
@@ -44,6 +45,9 @@ _DERIVATIONS = {
     schema.FACT_KITCHEN_TIMING: (facts.kitchen_timings, [TICKETS]),
 }
 
+# The facts with the most and widest rows, which are the dearest to sort and shuffle.
+_WIDE_FACTS = (schema.FACT_ORDER, schema.FACT_PAYMENT, schema.FACT_ORDER_ITEM)
+
 # The export columns that give a dimension its key and its required name.
 NAMED_BY = {
     schema.DIM_LOCATION: ("location_id", "location_name"),
@@ -84,12 +88,14 @@ class Batch:
     def rows(self, layout: Layout) -> DataFrame:
         """One export's typed rows, repeats and corrections included."""
         if layout not in self._rows:
-            rows = self.exports.rows(layout)
-            if self._require_orders and layout != ORDERS:
-                rows = self.loadable_days().keep(rows)
-            self._rows[layout] = rows
+            self._rows[layout] = self._loadable(self.exports.rows(layout), layout)
         return self._rows[layout]
 
+    def _loadable(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        if self._require_orders and layout != ORDERS:
+            return self.loadable_days().keep(rows)
+        return rows
+
     def stored(self, layout: Layout) -> DataFrame:
         """The rows that a load keeps: for each id, the last in load order."""
         return last_loaded(self.rows(layout), layout.key)
@@ -105,6 +111,14 @@ class Batch:
         derive, layouts = _DERIVATIONS[table]
         return derive(*map(self.submitted, layouts))
 
+    def staged_table(self, table: Table) -> DataFrame:
+        """`table` for staged exports, where a first pass over the ids saves sorting every row."""
+        if table not in _WIDE_FACTS:
+            return self.table(table)
+        derive, (layout,) = _DERIVATIONS[table]
+        cells = self._loadable(self.exports.keyed_cells(layout), layout)
+        return derive(read_cells(last_loaded_in_place(cells, layout.key), layout), corrected=True)
+
     def set_aside(self, tables: Iterable[Table]) -> DataFrame | None:
         """The export rows that cannot enter the tables and why, or None if they take any row."""
         refused, problems = [], defaultdict(dict)

@@ -24,36 +24,45 @@ _NOT_STORED_OF_MODIFIERS = (
 )
 
 
-def _fact(rows: DataFrame, table: Table, **derived: str) -> DataFrame:
-    """Each key's last row, with the derived columns and those that table and export share."""
+def _fact(rows: DataFrame, table: Table, corrected: bool = False, **derived: str) -> DataFrame:
+    """Each key's last row, with the derived columns and those that table and export share.
+
+    Rows that are `corrected` are each key's last already.
+    """
     values = {name: name for name in rows.columns} | derived
     columns = (f"{values[name]} AS {name}" for name in table.names if name in values)
-    return last_loaded(rows, table.key).selectExpr(*columns)
+    return (rows if corrected else last_loaded(rows, table.key)).selectExpr(*columns)
 
 
-def orders(rows: DataFrame) -> DataFrame:
+def orders(rows: DataFrame, *, corrected: bool = False) -> DataFrame:
     """Orders, voided ones included. An order with a list of checks has no `check_count`."""
     return _fact(
         rows,
         schema.FACT_ORDER,
+        corrected,
         revenue_center_id=CENTER_ID,
         check_count="checks",
         duration_seconds="duration",
     )
 
 
-def payments(rows: DataFrame) -> DataFrame:
+def payments(rows: DataFrame, *, corrected: bool = False) -> DataFrame:
     """Payment attempts of every status. Who voided one is not carried into the warehouse."""
     return _fact(
-        rows.drop("void_user"), schema.FACT_PAYMENT, refunded=IS_REFUNDED, source="payment_source"
+        rows.drop("void_user"),
+        schema.FACT_PAYMENT,
+        corrected,
+        refunded=IS_REFUNDED,
+        source="payment_source",
     )
 
 
-def order_items(rows: DataFrame) -> DataFrame:
+def order_items(rows: DataFrame, *, corrected: bool = False) -> DataFrame:
     """Dish lines, each under the name it was sold by."""
     return _fact(
         rows,
         schema.FACT_ORDER_ITEM,
+        corrected,
         menu_item_id="CAST(menu_item_id AS string)",
         deferred="is_deferred",
     )

@@ -70,7 +70,7 @@ class Load:
 
     def draft(self, table: Table) -> Snapshot:
         """Write, but do not commit, the next version of one table."""
-        rows = self.stamp(self.batch.table(table))
+        rows = self.stamp(self.batch.staged_table(table))
         return merge.upsert(self.warehouse.snapshot(table), rows, keep_later=self.keep_later)
 
     def _set_aside(self) -> None:
